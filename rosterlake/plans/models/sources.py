@@ -1,0 +1,18 @@
+"""The sources as the models see them."""
+
+from pyspark.sql import SparkSession
+
+from rosterlake.plans.staging.rollups import BOX_SCORES, SCHEDULE
+from rosterlake.sources.catalog import Catalog
+from rosterlake.sources.lake import Lake
+from rosterlake.sources.schemas import SCHEMAS
+
+
+def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> tuple[Lake, Catalog]:
+    """The lake, and a catalogue in which game data staged there stands in for the delivered."""
+    lake, catalog = Lake(spark, lake_dir), Catalog(spark, data_dir)
+    for dataset in (SCHEDULE, BOX_SCORES):
+        if lake.is_complete(dataset.staged_table):
+            location = lake.path(dataset.staged_table)
+            catalog.register(dataset.source, location, SCHEMAS[dataset.source])
+    return lake, catalog
