@@ -1,0 +1,47 @@
+"""The keys that the feeds deliver."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rosterlake.functions.names import api_name, csv_name
+from rosterlake.functions.payloads import json_objects
+from rosterlake.operators.shaping import append_by_name
+from rosterlake.sources.catalog import read_source
+
+FEEDS = ("schedule_replies", "box_replies", "transaction_replies")
+
+
+def key_usage(replies: DataFrame) -> DataFrame:
+    """One row per ``source_name`` and raw key. Objects are first counted by their list of keys."""
+    shapes = (
+        replies.select("source_name", "fetched_at", F.explode(json_objects("body")).alias("object"))
+        .groupBy("source_name", F.expr("map_keys(object) AS keys"))
+        .agg(
+            F.expr("count(*) AS objects"),
+            F.expr("min(fetched_at) AS earliest"),
+            F.expr("max(fetched_at) AS latest"),
+        )
+    )
+    return (
+        shapes.withColumn("names", F.transform("keys", api_name))
+        .withColumn("raw_name", F.explode("keys"))
+        .withColumn("api_name", api_name(F.col("raw_name")))
+        .withColumn("csv_name", csv_name(F.col("raw_name")))
+        .groupBy("source_name", "raw_name", "api_name", "csv_name")
+        .agg(
+            F.expr("sum(objects) AS object_count"),
+            F.expr("min(earliest) AS first_fetched_at"),
+            F.expr("max(latest) AS last_fetched_at"),
+            F.expr("bool_or(size(names) - size(array_remove(names, api_name)) > 1) AS clashes"),
+        )
+    )
+
+
+def column_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each raw key of the feeds with its two names, when it was seen, and if it clashes."""
+    return key_usage(
+        append_by_name(
+            read_source(spark, data_dir, name).withColumn("source_name", F.lit(name))
+            for name in FEEDS
+        )
+    )
