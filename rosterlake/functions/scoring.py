@@ -51,26 +51,24 @@ def with_points(lines: DataFrame) -> DataFrame:
     Unreadable stats become null and add nothing. Thousandths of a stat times tenths of a weight
     are whole numbers, so the sums are exact without decimal arithmetic on every term.
     """
-    counted = lines.withColumns({name: read_thousandths(name) for name in STAT_COLUMNS})
-    summed = counted.withColumns(
+    summed = lines.withColumn("_stats", read_thousandths(STAT_COLUMNS)).withColumns(
         {"batting_points": _weighted_sum(BATTING), "pitching_points": _weighted_sum(PITCHING)}
     )
     return summed.withColumns(
         {
-            **{name: _decimal(name, places=3) for name in STAT_COLUMNS},
+            **{stat.column: _decimal(_thousandths(stat), places=3) for stat in STATS},
             "batting_points": _decimal("batting_points", places=4),
             "pitching_points": _decimal("pitching_points", places=4),
             "total_points": _decimal("batting_points + pitching_points", places=4),
         }
-    )
+    ).drop("_stats")
 
 
 def with_points_per_stat(lines: DataFrame) -> DataFrame:
     """Add one points column per stat, null where the stat is unreadable. Stats stay text."""
-    counted = lines.withColumns({s.points_column: read_thousandths(s.column) for s in STATS})
-    return counted.withColumns(
-        {s.points_column: _decimal(f"{s.points_column} * {_tenths(s)}", places=4) for s in STATS}
-    )
+    points = {stat.points_column: _decimal(_weighted(stat), places=4) for stat in STATS}
+    counted = lines.withColumn("_stats", read_thousandths(STAT_COLUMNS))
+    return counted.withColumns(points).drop("_stats")
 
 
 def sum_of_points() -> Column:
@@ -89,12 +87,16 @@ def outs_of(innings: str) -> Column:
     return F.expr(f"cast({innings} AS bigint) * 3 + cast({innings} % 1 * 10 AS bigint)")
 
 
-def _tenths(stat: Stat) -> int:
-    return int(stat.weight * 10)
+def _thousandths(stat: Stat) -> str:
+    return f"get(_stats, {STATS.index(stat)})"
+
+
+def _weighted(stat: Stat) -> str:
+    return f"{_thousandths(stat)} * {int(stat.weight * 10)}"
 
 
 def _weighted_sum(stats: Sequence[Stat]) -> Column:
-    return F.expr(" + ".join(f"coalesce({stat.column}, 0) * {_tenths(stat)}" for stat in stats))
+    return F.expr(" + ".join(f"coalesce({_weighted(stat)}, 0)" for stat in stats))
 
 
 def _decimal(units: str, places: int) -> Column:

@@ -4,6 +4,8 @@ Each reader takes a column name, or any SQL expression, and gives null for text
 expected form. None of them raises, and none depends on the session's time zone or ANSI mode.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,9 +43,19 @@ def read_number(text: str) -> Column:
     return _if_matches(text, _NUMBER, f"try_cast({text} AS decimal(18, 3))")
 
 
-def read_thousandths(text: str) -> Column:
-    """Like ``read_number``, but as a whole count of thousandths, for fast and exact arithmetic."""
-    return _if_matches(text, _NUMBER, f"cast(rint(cast({text} AS double) * 1000) AS bigint)")
+def read_thousandths(texts: Sequence[str]) -> Column:
+    """Like ``read_number`` for many columns, as an array of whole counts of thousandths.
+
+    One loop over an array keeps the generated code small enough for the JVM to compile, and the
+    commonest values, words and single digits, get by without the pattern.
+    """
+    return F.expr(
+        rf"""transform(array({", ".join(texts)}), text -> CASE
+            WHEN text IS NULL OR text >= ':' THEN NULL
+            WHEN octet_length(text) = 1 AND text >= '0' THEN bigint(text) * 1000
+            WHEN text RLIKE r'\A{_NUMBER}\z' THEN bigint(rint(double(text) * 1000))
+        END)"""
+    )
 
 
 def read_id(text: str) -> Column:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rosterlake.functions.names import api_name, csv_name
 from rosterlake.functions.payloads import csv_cells, json_objects
 from rosterlake.functions.text import NULL_WORDS
+from rosterlake.operators.shaping import computed_once
+from rosterlake.sources.parallelism import widened
 
 # Fields beyond this many stay together in one map column, so a runaway feed loses nothing.
 MAX_EXTRA_COLUMNS = 500
@@ -21,7 +23,7 @@ def json_records(replies: DataFrame, normalise_keys: bool) -> DataFrame:
     body is not a list of flat objects, 'empty' if the list is, or 'clashing_keys' if two keys of
     one object get the same name, which ``clashing_names`` then lists.
     """
-    parsed = replies.withColumn("objects", json_objects("body"))
+    parsed = computed_once(widened(replies), "objects", json_objects("body"))
     if normalise_keys:
         parsed = _with_normalised_keys(parsed)
     else:
@@ -48,9 +50,10 @@ def csv_records(exports: DataFrame) -> DataFrame:
     'too_many_fields', has no fields.
     """
     kept = [name for name in exports.columns if name != "csv_text"]
-    headed = (
-        exports.withColumn("lines", F.expr(r"array_remove(split(csv_text, r'\r?\n'), '')"))
-        .withColumn("names", F.transform(csv_cells("get(lines, 0)"), csv_name))
+    lines = (
+        widened(exports)
+        .withColumn("lines", F.expr(r"array_remove(split(csv_text, r'\r?\n'), '')"))
+        .transform(computed_once, "names", F.transform(csv_cells("get(lines, 0)"), csv_name))
         .selectExpr(*kept, "names", "posexplode_outer(lines) AS (position, line)")
     )
     problem = """CASE
@@ -61,8 +64,8 @@ def csv_records(exports: DataFrame) -> DataFrame:
     values = f"transform({cells}, cell -> if(cell IN {NULL_WORDS}, NULL, cell))"
     fields = f"if(problem IS NULL, map_from_arrays(array_distinct(names), {values}), NULL)"
     return (
-        headed.where("position > 0")
-        .withColumn("cells", csv_cells("line"))
+        lines.where("position > 0")
+        .transform(computed_once, "cells", csv_cells("line"))
         .withColumn("problem", F.expr(problem))
         .selectExpr(*kept, "position", "line", "problem", f"{fields} AS fields")
     )
@@ -99,9 +102,11 @@ def _with_normalised_keys(parsed: DataFrame) -> DataFrame:
     clashing = f"array_distinct(flatten(transform(name_lists, {repeated})))"
     names = "element_at(name_lists, int(array_position(key_lists, map_keys(o))))"
     renamed = f"transform(objects, o -> map_from_arrays({names}, map_values(o)))"
+    key_lists = F.expr("array_distinct(transform(objects, o -> map_keys(o)))")
+    name_lists = F.transform("key_lists", lambda keys: F.transform(keys, api_name))
     return (
-        parsed.withColumn("key_lists", F.array_distinct(F.transform("objects", F.map_keys)))
-        .withColumn("name_lists", F.transform("key_lists", lambda keys: F.transform(keys, api_name)))
+        parsed.transform(computed_once, "key_lists", key_lists)
+        .transform(computed_once, "name_lists", name_lists)
         .withColumn("clashing_names", F.expr(clashing))
         .withColumn("objects", F.expr(f"if(size(clashing_names) = 0, {renamed}, NULL)"))
     )

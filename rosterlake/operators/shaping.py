@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,15 @@ def append_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, for a costly value that later steps use more than once.
+
+    The optimizer copies a plain column's expression into every filter and lambda that mentions
+    it, which can parse a payload once per element. It moves nothing across a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def text_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "string"]
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.scoring import STAT_COLUMNS, with_points
 from rosterlake.functions.text import read_time
 from rosterlake.operators.latest import latest
+from rosterlake.sources.parallelism import widened
 
 LINE_KEY = ("game_pk", "player_id")
 LINE_VERSION = ("load_time", "line_id")
@@ -16,17 +17,20 @@ HAS_PITCHED = "pitching_innings_pitched IS NOT NULL"
 
 def scored_lines(box_score: DataFrame) -> DataFrame:
     """Every line with its ``game_time``, its stats as decimals, and its points."""
-    game_time = read_time("game_date").alias("game_time")
-    return with_points(box_score.select(*LINE_KEY, "line_id", "load_time", game_time, *STAT_COLUMNS))
+    timed = box_score.withColumn("game_time", read_time("game_date"))
+    return with_points(
+        timed.selectExpr(*LINE_KEY, "line_id", "load_time", "game_time", *STAT_COLUMNS)
+    )
 
 
 def current_lines(box_score: DataFrame) -> DataFrame:
     """The latest scored line of each game and known player.
 
-    Lines are scored before they are shuffled, so a job that needs only points moves one number
-    per line instead of sixteen texts.
+    A large table is scored before it is shuffled, so a job that needs only points moves one
+    number per line instead of sixteen texts.
     """
-    return latest(scored_lines(box_score.where("player_id IS NOT NULL")), LINE_KEY, LINE_VERSION)
+    known = widened(box_score.where("player_id IS NOT NULL"), *LINE_KEY)
+    return latest(scored_lines(known), LINE_KEY, LINE_VERSION)
 
 
 def with_season(lines: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ FREE_AGENT = {"team_id": -999, "team_name": "FA"}
 BEFORE_FIRST_TRANSACTION = date(1901, 1, 1)
 
 LOG_ORDER = ("transaction_time", "transaction_id")
-IS_VALID = "fantasy_id IS NOT NULL AND transaction_type IS NOT NULL AND transaction_time IS NOT NULL"
+IS_VALID = "NOT (fantasy_id IS NULL OR transaction_type IS NULL OR transaction_time IS NULL)"
 
 
 def timed_rows(log: DataFrame) -> DataFrame:
@@ -40,8 +40,9 @@ def valid_rows(log: DataFrame) -> DataFrame:
 
 
 def valid_transactions(log: DataFrame) -> DataFrame:
-    """Each valid row once."""
-    return valid_rows(log).dropDuplicates(["transaction_id"])
+    """Each valid row once, without its names."""
+    columns = ("fantasy_id", *LOG_ORDER, "transaction_type", "team_id", "salary", "trade_id")
+    return valid_rows(log).selectExpr(*columns).distinct()
 
 
 def with_cuts_applied(rows: DataFrame) -> DataFrame:

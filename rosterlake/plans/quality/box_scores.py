@@ -16,21 +16,24 @@ VALIDATED_TABLE = "stage/validated_box_score"
 
 def with_reasons(lines: DataFrame) -> DataFrame:
     """Add ``reasons``, the rules that each line breaks. A rule that lacks a stat is not broken."""
-    unreadable = (f"n.{name} IS NULL AND {name} NOT IN {NULL_WORDS}" for name in STAT_COLUMNS)
+    stat = {name: f"get(thousandths, {index})" for index, name in enumerate(STAT_COLUMNS)}
+    texts = f"array({', '.join(STAT_COLUMNS)})"
+    is_junk = f"(text, number) -> number IS NULL AND text NOT IN {NULL_WORDS}"
     rules = {
         "bad_date": "game_time IS NULL",
-        "bad_innings": "abs(n.pitching_innings_pitched) % 1000 NOT IN (0, 100, 200)",
-        "bad_number": " OR ".join(unreadable),
+        "bad_innings": "abs({pitching_innings_pitched}) % 1000 NOT IN (0, 100, 200)",
+        "bad_number": f"array_contains(zip_with({texts}, thousandths, {is_junk}), true)",
         "extra_bases_over_hits": (
-            "n.batting_doubles + n.batting_triples + n.batting_home_runs > n.batting_hits"
+            "{batting_doubles} + {batting_triples} + {batting_home_runs} > {batting_hits}"
         ),
-        "hits_over_at_bats": "n.batting_hits > n.batting_at_bats",
-        "negative_stat": " OR ".join(f"n.{name} < 0" for name in STAT_COLUMNS),
+        "hits_over_at_bats": "{batting_hits} > {batting_at_bats}",
+        "negative_stat": "array_min(thousandths) < 0",
         "no_player": "player_id IS NULL",
     }
-    broken = ", ".join(f"if({condition}, '{rule}', NULL)" for rule, condition in rules.items())
-    thousandths = F.struct(*[read_thousandths(name).alias(name) for name in STAT_COLUMNS])
-    parsed = lines.withColumns({"n": thousandths, "game_time": read_time("game_date")})
+    broken = ", ".join(f"if({test.format(**stat)}, '{rule}', NULL)" for rule, test in rules.items())
+    parsed = lines.withColumns(
+        {"thousandths": read_thousandths(STAT_COLUMNS), "game_time": read_time("game_date")}
+    )
     return parsed.selectExpr(*lines.columns, f"array_compact(array({broken})) AS reasons")
 
 

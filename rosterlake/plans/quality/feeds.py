@@ -1,12 +1,14 @@
-"""The keys that the feeds deliver."""
+"""What the feeds deliver: their keys, and how many of their replies can be used."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.names import api_name, csv_name
 from rosterlake.functions.payloads import json_objects
+from rosterlake.operators.records import json_records
 from rosterlake.operators.shaping import append_by_name
 from rosterlake.sources.catalog import read_source
+from rosterlake.sources.parallelism import widened
 
 FEEDS = ("schedule_replies", "box_replies", "transaction_replies")
 
@@ -14,7 +16,8 @@ FEEDS = ("schedule_replies", "box_replies", "transaction_replies")
 def key_usage(replies: DataFrame) -> DataFrame:
     """One row per ``source_name`` and raw key. Objects are first counted by their list of keys."""
     shapes = (
-        replies.select("source_name", "fetched_at", F.explode(json_objects("body")).alias("object"))
+        widened(replies)
+        .select("source_name", "fetched_at", F.explode(json_objects("body")).alias("object"))
         .groupBy("source_name", F.expr("map_keys(object) AS keys"))
         .agg(
             F.expr("count(*) AS objects"),
@@ -37,11 +40,32 @@ def key_usage(replies: DataFrame) -> DataFrame:
     )
 
 
+def reply_outcomes(replies: DataFrame) -> DataFrame:
+    """Replies by outcome, and the records that they gave, per ``source_name`` and day."""
+    return (
+        json_records(replies, normalise_keys=True)
+        .groupBy("source_name", F.expr("date(fetched_at) AS fetch_day"))
+        .agg(
+            F.expr("count_if(position = 1) AS usable_replies"),
+            F.expr("count_if(problem = 'empty') AS empty_replies"),
+            F.expr("count_if(problem = 'failed') AS failed_replies"),
+            F.expr("count_if(problem = 'clashing_keys') AS clashing_replies"),
+            F.expr("count(position) AS records"),
+        )
+    )
+
+
 def column_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each raw key of the feeds with its two names, when it was seen, and if it clashes."""
-    return key_usage(
-        append_by_name(
-            read_source(spark, data_dir, name).withColumn("source_name", F.lit(name))
-            for name in FEEDS
-        )
+    return key_usage(_all_replies(spark, data_dir))
+
+
+def reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each feed's usable, empty, failed and clashing replies per day, to spot outages."""
+    return reply_outcomes(_all_replies(spark, data_dir))
+
+
+def _all_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return append_by_name(
+        read_source(spark, data_dir, name).withColumn("source_name", F.lit(name)) for name in FEEDS
     )

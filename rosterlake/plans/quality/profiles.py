@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import month_of
+from rosterlake.functions.names import quoted
 from rosterlake.functions.scoring import STAT_COLUMNS
-from rosterlake.functions.text import is_null_word, read_number, read_time
+from rosterlake.functions.text import is_null_word, read_number, read_time, without_null_word
 from rosterlake.operators.quantiles import distribution
 from rosterlake.operators.shaping import append_by_name, literal_table, text_columns, value_counts
 from rosterlake.sources.catalog import read_source
@@ -55,6 +56,26 @@ def best_types(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def with_best_types(rows: DataFrame) -> DataFrame:
+    """Give each text column its best type. The few values that do not fit it become null."""
+    typed = {}
+    for name, best_type in best_types({"": rows}).select("column_name", "best_type").collect():
+        text = quoted(name)
+        number = read_number(text)
+        typed[name] = {
+            "bigint": F.when(number % 1 == 0, number.cast("bigint")),
+            "decimal": number,
+            "timestamp": read_time(text),
+            "string": without_null_word(text),
+        }[best_type]
+    return rows.withColumns(typed)
+
+
+def schedule_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every text column of the schedule the best type that its values allow."""
+    return with_best_types(read_source(spark, data_dir, "game_schedule"))
+
+
 def column_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find what the game data's text columns really hold, and the best type for each."""
     names = ("box_score", "game_schedule")

@@ -15,6 +15,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The length of a file in bytes."""
+    system, target = _resolve(spark, path)
+    return system.getFileStatus(target).getLen()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
