@@ -51,24 +51,26 @@ def with_points(lines: DataFrame) -> DataFrame:
     Unreadable stats become null and add nothing. Thousandths of a stat times tenths of a weight
     are whole numbers, so the sums are exact without decimal arithmetic on every term.
     """
-    summed = lines.withColumn("_stats", read_thousandths(STAT_COLUMNS)).withColumns(
-        {"batting_points": _weighted_sum(BATTING), "pitching_points": _weighted_sum(PITCHING)}
+    stats = {stat.column: f"{_decimal(_thousandths(stat), 3)} AS {stat.column}" for stat in STATS}
+    return (
+        lines.withColumn("_stats", read_thousandths(STAT_COLUMNS))
+        .selectExpr("*", f"{_weighted(BATTING)} AS _batting", f"{_weighted(PITCHING)} AS _pitching")
+        .selectExpr(
+            *[stats.get(name, name) for name in lines.columns],
+            f"{_decimal('_batting', 4)} AS batting_points",
+            f"{_decimal('_pitching', 4)} AS pitching_points",
+            f"{_decimal('_batting + _pitching', 4)} AS total_points",
+        )
     )
-    return summed.withColumns(
-        {
-            **{stat.column: _decimal(_thousandths(stat), places=3) for stat in STATS},
-            "batting_points": _decimal("batting_points", places=4),
-            "pitching_points": _decimal("pitching_points", places=4),
-            "total_points": _decimal("batting_points + pitching_points", places=4),
-        }
-    ).drop("_stats")
 
 
 def with_points_per_stat(lines: DataFrame) -> DataFrame:
     """Add one points column per stat, null where the stat is unreadable. Stats stay text."""
-    points = {stat.points_column: _decimal(_weighted(stat), places=4) for stat in STATS}
+    tenths = tuple(map(_tenths, STATS))
+    weigh = f"zip_with(_stats, array{tenths}, (n, weight) -> {_decimal('n * weight', places=4)})"
+    points = [f"get(_points, {index}) AS {name}" for index, name in enumerate(POINTS_COLUMNS)]
     counted = lines.withColumn("_stats", read_thousandths(STAT_COLUMNS))
-    return counted.withColumns(points).drop("_stats")
+    return counted.withColumn("_points", F.expr(weigh)).selectExpr(*lines.columns, *points)
 
 
 def sum_of_points() -> Column:
@@ -91,14 +93,13 @@ def _thousandths(stat: Stat) -> str:
     return f"get(_stats, {STATS.index(stat)})"
 
 
-def _weighted(stat: Stat) -> str:
-    return f"{_thousandths(stat)} * {int(stat.weight * 10)}"
+def _tenths(stat: Stat) -> int:
+    return int(stat.weight * 10)
 
 
-def _weighted_sum(stats: Sequence[Stat]) -> Column:
-    return F.expr(" + ".join(f"coalesce({_weighted(stat)}, 0)" for stat in stats))
+def _weighted(stats: Sequence[Stat]) -> str:
+    return " + ".join(f"coalesce({_thousandths(stat)}, 0) * {_tenths(stat)}" for stat in stats)
 
 
-def _decimal(units: str, places: int) -> Column:
-    unit = Decimal(1).scaleb(-places)
-    return F.expr(f"cast(({units}) * {unit} AS decimal(18, {places}))")
+def _decimal(units: str, places: int) -> str:
+    return f"cast(({units}) * {Decimal(1).scaleb(-places)} AS decimal(18, {places}))"

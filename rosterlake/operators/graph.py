@@ -7,6 +7,8 @@ from rosterlake.operators.joins import lookup
 from rosterlake.operators.linear import solve_fixed_point
 from rosterlake.sources.scratch import materialize, materialize_measured
 
+_EDGES_PER_PASS = 8
+
 
 def groups_by_shared_value(holdings: DataFrame) -> DataFrame:
     """Group the ``node`` ids that are connected through any chain of a shared ``value``.
@@ -43,27 +45,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """For each ``node`` of an acyclic graph, the longest chain of ``parent`` edges that ends in it.
 
-    ``depth`` counts the chain's nodes and ``root`` is its first, the least if several tie. Besides
-    its parents, a node also builds on the start of its best chain so far, so known chains double
-    in length with each pass.
+    ``depth`` counts the chain's nodes and ``root`` is its first, the least if several tie. A pass
+    extends all chains by a few edges, and then each node puts the best chain of its own chain's
+    start in front, so that a very long chain takes only logarithmically many passes.
     """
-    state = nodes.selectExpr("node", "1 AS depth", "node AS root")
-    steps = edges.selectExpr("node", "parent AS via", "1 AS hops")
-    while True:
-        jumps = state.selectExpr("node", "root AS via", "depth - 1 AS hops").where("hops > 1")
-        reached = lookup(steps.union(jumps), state.withColumnRenamed("node", "via"), ["via"])
-        offers = reached.selectExpr("node", "depth + hops AS depth", "root", "false AS held")
-        ranked = "struct(-depth AS shortfall, root)"
-        best = (
-            offers.unionByName(state.withColumn("held", F.lit(True)))
-            .groupBy("node")
-            .agg(F.expr(f"min({ranked}) AS new"), F.expr(f"min(if(held, {ranked}, NULL)) AS old"))
-            .selectExpr("node", "-new.shortfall AS depth", "new.root", "new != old AS moved")
+    links = materialize(
+        edges.selectExpr("parent AS node", "node AS target", "1 AS hops").union(
+            nodes.selectExpr("node", "node AS target", "0 AS hops")
         )
-        stored, measured = materialize_measured(best, moved=F.count_if("moved"))
-        state = stored.drop("moved")
+    )
+    chains = nodes.selectExpr("node", "1 AS depth", "node AS root")
+    while True:
+        for _ in range(_EDGES_PER_PASS):
+            chains = _extended(chains, links)
+        chains, measured = materialize_measured(chains, moved=F.count_if("moved"))
         if not measured["moved"]:
-            return state
+            return chains.drop("moved")
+        jumps = "stack(2, root, node, depth - 1, node, node, 0) AS (start, target, hops)"
+        chains = _extended(chains, chains.selectExpr(jumps).toDF(*links.columns))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, accuracy: float = 0.001) -> DataFrame:
@@ -85,3 +84,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85, accuracy: float = 0.001)
     )
     total = solution.agg(F.sum("value")).first()[0] or 1.0
     return solution.select("node", (F.col("value") / total).alias("score"))
+
+
+def _extended(chains: DataFrame, links: DataFrame) -> DataFrame:
+    """Offer each chain to the targets of its links and keep each target's best offer."""
+    offer = "struct(-depth - hops AS shortfall, root)"
+    return (
+        lookup(links, chains, ["node"], "inner")
+        .groupBy(F.expr("target AS node"))
+        .agg(F.expr(f"min({offer}) AS best"), F.expr(f"min(if(hops = 0, {offer}, NULL)) AS own"))
+        .selectExpr("node", "-best.shortfall AS depth", "best.root", "best != own AS moved")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rosterlake.functions.text import read_log_time, read_time
 from rosterlake.plans.common.schedule import current_entries
 from rosterlake.plans.models.sources import open_lake
+from rosterlake.sources.parallelism import widened
 
 
 def clean_box_scores(box_score: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def box_score_clean(spark: SparkSession, data_dir: str, lake_dir: str | None = N
     lake, catalog = open_lake(spark, data_dir, lake_dir)
     return lake.publish(
         "tables/box_score_clean",
-        clean_box_scores(catalog.read("box_score")),
+        clean_box_scores(widened(catalog.read("box_score"), "game_pk")),
         unreadable_dates=F.expr("count_if(game_date IS NULL)"),
     )
 

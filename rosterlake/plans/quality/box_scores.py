@@ -109,10 +109,12 @@ def box_score_quarantine(
     judged = with_reasons(lines).withColumn(
         "verdict", F.expr("if(size(reasons) = 0, 'accepted', 'quarantined')")
     )
-    stored = Lake(spark, lake_dir).replace(VALIDATED_TABLE, judged, partition_by="verdict")
-    return stored.where("verdict = 'quarantined'").select(
-        "line_id", *LINE_KEY, "partition_key", "reasons"
-    )
+    lake = Lake(spark, lake_dir)
+    # The rows are evenly spread already, so each task writes to both tables without a shuffle.
+    writer = judged.write.partitionBy("verdict").option("partitionOverwriteMode", "static")
+    writer.parquet(lake.path(VALIDATED_TABLE), mode="overwrite")
+    quarantined = lake.read(VALIDATED_TABLE, judged.schema).where("verdict = 'quarantined'")
+    return quarantined.select("line_id", *LINE_KEY, "partition_key", "reasons")
 
 
 def box_score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Keeping all cores busy when a day's delivery is one small file."""
 
-import math
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -10,16 +9,22 @@ from rosterlake.sources import files
 # Spark does not cut a file into pieces smaller than this, however costly its rows are to parse.
 _SMALLEST_SPLIT = 4 << 20
 
+# Less input than this is not worth a task, and more files than this are not worth measuring.
+_SMALLEST_SHARE = 64 << 10
+_MOST_FILES = 32
+
 
 def widened(rows: DataFrame, *keys: str) -> DataFrame:
-    """Repartition rows by ``keys`` if their files would leave most cores without a task.
+    """Spread rows over all cores, by ``keys``, if their files are too small to occupy half of them.
 
     Larger inputs, and rows that come from no files, are returned as they are.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     paths = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(paths) <= cores // 2:
+    if not 0 < len(paths) <= _MOST_FILES:
+        return rows
+    size = sum(files.size(spark, unquote(path)) for path in paths)
+    if size > _SMALLEST_SPLIT * cores // 2:
         return rows
-    tasks = sum(math.ceil(files.size(spark, unquote(path)) / _SMALLEST_SPLIT) for path in paths)
-    return rows.repartition(cores, *keys) if tasks <= cores // 2 else rows
+    return rows.repartition(min(cores, size // _SMALLEST_SHARE + 1), *keys)

@@ -19,7 +19,7 @@ from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.partitions import write_partitions
 from rosterlake.sources.scratch import cached
-from rosterlake.streaming.runner import drain, source_stream
+from rosterlake.streaming.runner import drain, drain_appending, source_stream
 
 REPLY_LINES_TABLE = "live/reply_lines"
 REJECTED_REPLIES_TABLE = "live/rejected_replies"
@@ -80,16 +80,12 @@ def stream_rostered_lines(
         .dropDuplicates(["line_id"])
     )
 
-    def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as lines:
-            tagged = with_holder(lines, log, player_universe).selectExpr(
-                *lines.columns, "team_id", "if(team_id IS NULL, NULL, salary) AS salary"
-            )
-            lake.replace(f"{ROSTERED_LINES_TABLE}/batch={number}", tagged)
+    def tag(lines: DataFrame) -> DataFrame:
+        return with_holder(lines, log, player_universe).selectExpr(
+            *lines.columns, "team_id", "if(team_id IS NULL, NULL, salary) AS salary"
+        )
 
-    drain(lake, ROSTERED_LINES_TABLE, new_lines, store)
-    shape = new_lines.selectExpr("*", "bigint(NULL) AS team_id", "int(NULL) AS salary")
-    return lake.read(ROSTERED_LINES_TABLE, shape.schema)
+    return drain_appending(lake, ROSTERED_LINES_TABLE, new_lines, tag)
 
 
 def stream_player_totals(

@@ -9,23 +9,20 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from rosterlake.operators.shaping import empty_table
 from rosterlake.session import tuned
 from rosterlake.sources import files
 from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.partitions import read_parquet
+from rosterlake.sources.scratch import cached
 
 # A backlog is worked off in about this many batches, of at most this many files.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-# The columns that give the order in which each source's rows arrived.
-ARRIVAL_ORDER = {
-    "box_score": ("load_time", "line_id"),
-    "game_schedule": ("load_time", "entry_id"),
-    "league_transactions": ("transaction_id",),
-    "box_replies": ("fetched_at", "reply_id"),
-}
+# A replayed file is cut into pieces of about this many rows, as far as there are cores for them.
+_ROWS_PER_PIECE = 25_000
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -43,11 +40,9 @@ def source_stream(lake: Lake, catalog: Catalog, name: str) -> DataFrame:
     """
     location, schema = catalog.sources[name]
     if files.is_file(lake.spark, location):
-        replay = f"landing/{name}"
-        if not lake.is_complete(replay):
-            rows = catalog.read(name)
-            lake.replace(replay, rows.repartitionByRange(BACKLOG_BATCHES, *ARRIVAL_ORDER[name]))
-        location = lake.path(replay)
+        location = lake.path(f"replay/{name}")
+        if not files.is_complete(lake.spark, location):
+            _write_pieces(catalog.read(name), location)
     backlog = len(read_parquet(lake.spark, location, schema).inputFiles())
     per_batch = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     reader = lake.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
@@ -86,3 +81,29 @@ def drain_into(lake: Lake, name: str, updates: DataFrame, keys: Sequence[str]) -
     table = lake.keyed(name, keys, updates.schema)
     drain(lake, name, updates, lambda batch, _: table.upsert(batch), output_mode="update")
     return table.read()
+
+
+def drain_appending(
+    lake: Lake,
+    name: str,
+    stream: DataFrame,
+    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+) -> DataFrame:
+    """Append each batch, after ``finish``, to a table and return the table.
+
+    Every batch has a folder of its own, so a repeated batch replaces its first attempt.
+    """
+
+    def store(batch: DataFrame, number: int) -> None:
+        with cached(batch) as rows:
+            lake.replace(f"{name}/batch={number}", finish(rows))
+
+    drain(lake, name, stream, store)
+    return lake.read(name, finish(empty_table(lake.spark, stream.schema)).schema)
+
+
+def _write_pieces(rows: DataFrame, path: str) -> None:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    per_batch = math.ceil(rows.count() / BACKLOG_BATCHES)
+    per_piece = math.ceil(per_batch / min(per_batch // _ROWS_PER_PIECE + 1, cores))
+    rows.write.option("maxRecordsPerFile", per_piece).parquet(path, mode="overwrite")

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.dates import epoch_seconds
 from rosterlake.functions.text import read_time
+from rosterlake.operators.merge import overlay
 from rosterlake.operators.shaping import append_by_name
 from rosterlake.plans.common.schedule import ENTRY_VERSION
+from rosterlake.session import run_together
 from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
-from rosterlake.sources.scratch import cached
-from rosterlake.streaming.runner import drain, drain_into, source_stream
+from rosterlake.streaming.runner import drain_appending, drain_into, source_stream
 
 SCHEDULE_TABLE = "live/schedule"
 MATCH_TABLE = "live/box_schedule_match"
@@ -70,21 +71,20 @@ def stream_box_schedule_match(
     """Pair box score loads with the schedule entries loaded shortly before, exposing lone loads.
 
     An outer stream join would need a watermark, which drops late rows and holds back the last
-    ones. Instead a new load is stored as unmatched, and that row is removed by its first match.
+    ones. Instead the stored table gets every pair and, without an entry, every load; that row is
+    shown only for as long as the load has no pair.
     """
     lake, catalog = Lake(spark, lake_dir), Catalog(spark, data_dir)
-    loads = source_stream(lake, catalog, "box_score").select(*_LOAD_KEY).dropDuplicates()
-    pairs = matched_loads(loads, source_stream(lake, catalog, "game_schedule"))
-    table = lake.keyed(MATCH_TABLE, [*_LOAD_KEY, "entry_id"], pairs.schema)
-
-    def store(batch: DataFrame, _: int) -> None:
-        with cached(batch) as rows:
-            lone = rows.groupBy(*_LOAD_KEY).agg(F.expr("count(entry_id) > 0 AS withdrawn"))
-            changes = append_by_name([rows.where("entry_id IS NOT NULL"), lone])
-            table.upsert(changes, removed="withdrawn IS TRUE")
-
-    drain(lake, MATCH_TABLE, append_by_name([pairs, loads]), store)
-    return table.read()
+    box_score, game_schedule = run_together(
+        spark,
+        lambda: source_stream(lake, catalog, "box_score"),
+        lambda: source_stream(lake, catalog, "game_schedule"),
+    )
+    loads = box_score.select(*_LOAD_KEY).dropDuplicates()
+    rows = append_by_name([matched_loads(loads, game_schedule), loads])
+    stored = drain_appending(lake, MATCH_TABLE, rows)
+    pairs = stored.where("entry_id IS NOT NULL")
+    return overlay(stored.where("entry_id IS NULL"), pairs, _LOAD_KEY)
 
 
 def _period(time: str) -> Column:

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlake import plain_sql
 from rosterlake.jobs import AREAS, stream_player_totals
-from rosterlake.streaming.runner import ARRIVAL_ORDER
 from tests.awkward_tables import awkward_tables
 from tests.support import assert_same_table, line, rows_of, run_sql, write_table
 
@@ -31,7 +30,7 @@ def stop_after_first_batch_is_stored(patch):
 def test_restart_and_late_files(spark, tmp_path, lake_dir, monkeypatch, job):
     tables = awkward_tables(seed=11)
     fixed = {"league_transactions"} if job.__name__ == "stream_rostered_lines" else set()
-    growing = ARRIVAL_ORDER.keys() - fixed
+    growing = {"box_score", "box_replies", "game_schedule", "league_transactions"} - fixed
     data_dir = str(tmp_path / "data")
     for name, rows in tables.items():
         early = rows[::2] if name in growing else rows
