@@ -65,9 +65,14 @@ def hour_of(column: str) -> Column:
     return F.expr(f"{midnight} + make_dt_interval(0, hour({column}))")
 
 
+def since_epoch(column: str, number_type: str) -> str:
+    """SQL for the seconds between 1970 and a zoneless timestamp."""
+    return f"cast({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS {number_type})"
+
+
 def epoch_seconds(column: str) -> Column:
     """Whole seconds between 1970 and a zoneless timestamp."""
-    return F.expr(f"cast({column} - TIMESTAMP_NTZ '1970-01-01 00:00:00' AS bigint)")
+    return F.expr(since_epoch(column, "bigint"))
 
 
 def midnight(day: date) -> Column:

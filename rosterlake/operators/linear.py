@@ -64,10 +64,14 @@ def _improved(state: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _least_mix(gram: np.ndarray) -> np.ndarray:
-    """Shares that sum to 1 and make the shortest mix of vectors with these inner products."""
-    ridge = 1e-13 * np.trace(gram) * np.eye(len(gram))
-    shares = np.linalg.solve(gram + ridge, np.ones(len(gram)))
-    return shares / shares.sum()
+    """Shares that sum to 1 and make the shortest mix of vectors with these inner products.
+
+    If that mix is hardly shorter than the first vector, the last is taken: plain steps converge.
+    """
+    identity = np.eye(len(gram))
+    shares = np.linalg.solve(gram + 1e-13 * np.trace(gram) * identity, np.ones(len(gram)))
+    shares /= shares.sum()
+    return shares if shares @ gram @ shares < 0.95 * gram[0, 0] else identity[-1]
 
 
 def _combination(factors: np.ndarray, names: list[str]) -> str:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
@@ -20,7 +20,7 @@ from rosterlake.sources.scratch import materialize
 
 _SAMPLES_PER_CELL = 16
 _MAX_SAMPLES = 1 << 20
-_DISTANCES_PER_BLOCK = 1 << 20
+_DISTANCES_PER_BLOCK = 1 << 16
 
 # Executors get this module's task code with the job, so they do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -82,9 +82,15 @@ def _search(candidates: DataFrame, trees: dict[int, Tree], count: int) -> DataFr
         repeated = seekers[["group", "vector"]].iloc[np.arange(len(seekers)).repeat(ids.shape[1])]
         return repeated.assign(neighbour=ids.ravel(), distance=distances.ravel())
 
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # Cells are small in bytes but costly in time, so their tasks must not be merged.
+        cells = max(sum(2 ** len(tree) for tree in trees.values()), 1)
+        tasks = min(cells, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition(tasks, "group", "cell").groupBy("group", "cell")
+
     in_cell = "group bigint, id bigint, vector array<double>, place int, cell bigint"
-    members = materialize(candidates.mapInPandas(place, in_cell)).groupBy("group", "cell")
-    visits = members.applyInPandas(plan_visits, in_cell).groupBy("group", "cell")
+    members = by_cell(materialize(candidates.mapInPandas(place, in_cell)))
+    visits = by_cell(members.applyInPandas(plan_visits, in_cell))
     return visits.cogroup(members).applyInPandas(
         visit, "group bigint, vector array<double>, neighbour bigint, distance double"
     )
@@ -129,10 +135,13 @@ def _closest(
     """The ids and distances of each seeker's nearest members of one cell, nearest first."""
     members = members.sort_values("id")
     sought, held = np.stack(seekers["vector"]), np.stack(members["vector"])
-    ids, distances = [], []
-    for block in np.array_split(sought, len(sought) * len(held) // _DISTANCES_PER_BLOCK + 1):
-        apart = np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(block.T, held.T)))
-        order = apart.argsort(axis=1, kind="stable")[:, :count]
-        ids.append(members["id"].to_numpy()[order])
-        distances.append(np.take_along_axis(apart, order, axis=1))
-    return np.concatenate(ids), np.concatenate(distances)
+    nearest = np.empty((len(sought), min(count, len(held))), dtype=np.int64)
+    distances = np.empty(nearest.shape)
+    blocks = len(sought) * len(held) // _DISTANCES_PER_BLOCK + 1
+    for block in np.array_split(np.arange(len(sought)), blocks):
+        apart = np.sqrt(sum(np.subtract.outer(a, b) ** 2 for a, b in zip(sought[block].T, held.T)))
+        for place in range(nearest.shape[1]):
+            best = np.arange(len(block)), apart.argmin(axis=1)
+            nearest[block, place], distances[block, place] = best[1], apart[best]
+            apart[best] = np.inf
+    return members["id"].to_numpy()[nearest], distances

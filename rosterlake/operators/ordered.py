@@ -1,71 +1,42 @@
-"""Window functions that never sort a whole key in one task.
+"""Window functions that never sort a hot key in one task.
 
-``Window.partitionBy(player)`` hands every row of the busiest player to one task. Here a key's rows
-are cut into slices that follow the order. Windows run within each slice, and only a row or two per
-slice meet in a second window that carries values across the cuts. Results are exact.
+``Window.partitionBy(player)`` hands every row of the busiest player to one task. Here the rows of
+such a key are cut into slices that follow the order. Windows run within each slice, and only a row
+or two per slice meet in a second window that carries values across the cuts. All other keys take
+one ordinary window. Results are exact either way.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rosterlake.functions.dates import epoch_seconds
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.latest import latest
 from rosterlake.operators.shaping import append_by_name
+from rosterlake.operators.slicing import Slicing
 
-_HOUR = 3600
-_SEASON = 183 * 24 * _HOUR
-_AFTER_ALL_TIMES = 1 << 60
+_FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
-def time_slice(spark: SparkSession, time: str) -> Column:
-    """Number stretches of time so that a season has as many as a shuffle has tasks.
+class Ordered:
+    """Rows in an order within each key; nulls come last. Large inputs are sampled at once.
 
-    No stretch is shorter than an hour, so the calendar bounds the slices of a key.
+    ``identity`` names columns that tell rows apart, by default the last one of the order.
     """
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return F.floor(epoch_seconds(time) / max(_SEASON // tasks, _HOUR))
-
-
-class Ordered:
-    """Rows in an order within each key. ``slice_id`` must never decrease along that order."""
 
     def __init__(
-        self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column], slice_id: Column
-    ):
-        self._rows = rows.withColumn("_slice", slice_id)
-        self._keys = list(keys)
-        self._order = list(order)
-
-    @classmethod
-    def by_time(
-        cls,
+        self,
         rows: DataFrame,
         keys: Sequence[str],
-        time: str,
-        ties: Sequence[str] = (),
+        order: Sequence[str],
         descending: bool = False,
-    ) -> "Ordered":
-        """Order by a timestamp, then by ``ties``; nulls come last.
-
-        If the first of ``ties`` is an id, rows without a time are sliced by it instead.
-        """
-        sign, direction = (-1, F.desc_nulls_last) if descending else (1, F.asc_nulls_last)
-        slices = [time_slice(rows.sparkSession, time) * sign]
-        if ties and dict(rows.dtypes)[ties[0]] == "bigint":
-            slices.append(F.expr(f"{_AFTER_ALL_TIMES} + shiftright({ties[0]}, 20) * {sign}"))
-        slice_id = F.coalesce(*slices, F.lit(2 * _AFTER_ALL_TIMES))
-        return cls(rows, keys, [direction(name) for name in (time, *ties)], slice_id)
-
-    @classmethod
-    def by_value(
-        cls, rows: DataFrame, keys: Sequence[str], value: str, descending: bool = False
-    ) -> "Ordered":
-        """Order by a number that occurs once per key, null first. A slice spans 32 units."""
-        sign, direction = (-1, F.desc_nulls_first) if descending else (1, F.asc_nulls_first)
-        return cls(rows, keys, [direction(value)], F.expr(f"bigint({value} / 32) * {sign}"))
+        identity: Sequence[str] = (),
+    ):
+        self._slicing = Slicing(rows, keys, order, identity or order[-1:], descending)
+        self._rows = self._slicing.sliced(rows)
+        self._keys = list(keys)
+        self._order = [(F.desc_nulls_last if descending else F.asc_nulls_last)(n) for n in order]
 
     def with_neighbours(self, *columns: str) -> DataFrame:
         """Add structs ``previous`` and ``following`` with these columns of the adjacent rows.
@@ -73,112 +44,120 @@ class Ordered:
         They are null at the ends of a key. The order must have no ties.
         """
         payload = F.struct(*columns)
-        within = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
-        linked = self._rows.repartition(*self._keys, "_slice").withColumns(
+        rows, each_slice = self._slicing.grouped(self._rows)
+        within = each_slice.orderBy(*self._order)
+        linked = rows.withColumns(
             {"previous": F.lag(payload).over(within), "following": F.lead(payload).over(within)}
         )
-        at_edge = "previous IS NULL OR following IS NULL"
+        if not self._slicing.has_hot_keys:
+            return linked.drop("_slice")
+
+        at_cut = "_slice IS NOT NULL AND (previous IS NULL OR following IS NULL)"
         across = Window.partitionBy(*self._keys).orderBy(*self._order)
-        edges = linked.where(at_edge).withColumns(
+        mended = linked.where(at_cut).withColumns(
             {
                 "previous": F.coalesce("previous", F.lag(payload).over(across)),
                 "following": F.coalesce("following", F.lead(payload).over(across)),
             }
         )
-        return linked.where(f"NOT ({at_edge})").unionByName(edges).drop("_slice")
+        return linked.where(f"NOT ({at_cut})").unionByName(mended).drop("_slice")
 
     def with_running_sums(self, **terms: Column) -> DataFrame:
         """For each named term add its sum so far, and its sum over the key as ``<name>_overall``.
 
         Rows that tie in the order include each other.
         """
-        rows = self._rows.withColumns(terms)
-        key = Window.partitionBy(*self._keys).orderBy("_slice")
-        earlier = key.rowsBetween(Window.unboundedPreceding, -1)
-        whole = key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        openings = (
-            rows.groupBy(*self._keys, "_slice")
+        rows = self._rows.withColumns({**terms, "_side": F.lit(0)})
+        if self._slicing.has_hot_keys:
+            rows = append_by_name([rows, self._other_slices(rows, list(terms))])
+        rows, each_slice = self._slicing.grouped(rows)
+        so_far = each_slice.orderBy("_side", *self._order)
+        whole = so_far.rowsBetween(_FIRST, _LAST)
+        sums = {name: F.sum(name).over(so_far) for name in terms}
+        totals = {f"{name}_overall": F.sum(name).over(whole) for name in terms}
+        return rows.withColumns(sums | totals).where("_side = 0").drop("_slice", "_side")
+
+    def _other_slices(self, rows: DataFrame, terms: Sequence[str]) -> DataFrame:
+        """Two rows per slice that stand in for all slices before it and all slices after it."""
+        passed = Window.partitionBy(*self._keys).rowsBetween(_FIRST, -1)
+        frames = {-1: passed.orderBy("_slice"), 1: passed.orderBy(F.desc("_slice"))}
+        sides = [
+            F.struct(F.lit(side).alias("_side"), *[F.sum(n).over(frame).alias(n) for n in terms])
+            for side, frame in frames.items()
+        ]
+        return (
+            rows.where("_slice IS NOT NULL")
+            .groupBy(*self._keys, "_slice")
             .agg(*[F.sum(name).alias(name) for name in terms])
-            .select(
-                *self._keys,
-                "_slice",
-                *[F.sum(name).over(earlier).alias(name) for name in terms],
-                *[F.sum(name).over(whole).alias(f"{name}_overall") for name in terms],
-                F.lit(True).alias("_opening"),
-            )
+            .withColumn("sides", F.array(*sides))
+            .select(*self._keys, "_slice", F.inline("sides"))
         )
-        within = Window.partitionBy(*self._keys, "_slice").orderBy(F.desc("_opening"), *self._order)
-        sums = {name: F.sum(name).over(within) for name in terms}
-        totals = {f"{name}_overall": F.first(f"{name}_overall").over(within) for name in terms}
-        summed = append_by_name([rows, openings]).withColumns(sums | totals)
-        return summed.where("_opening IS NULL").drop("_slice", "_opening")
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], score: str, name: str) -> DataFrame:
     """Add one plus the number of the key's rows with a greater score, so that ties share a rank."""
     scores = rows.groupBy(*keys, score).agg(F.count("*").alias("tied"))
-    counted = Ordered.by_value(scores, keys, score, descending=True).with_running_sums(
-        at_least=F.col("tied")
+    ordered = Ordered(scores, keys, [score], descending=True)
+    ranks = ordered.with_running_sums(at_least=F.col("tied")).selectExpr(
+        *keys, score, f"at_least - tied + 1 AS {name}"
     )
-    ranks = counted.selectExpr(*keys, score, f"at_least - tied + 1 AS {name}")
     return lookup(rows, ranks, [*keys, score])
 
 
-def with_sums_before(probes: DataFrame, events: DataFrame, key: str, time: str) -> DataFrame:
+def with_sums_before(
+    probes: DataFrame, events: DataFrame, key: str, time: str, identity: Sequence[str]
+) -> DataFrame:
     """Give each probe the sums of the other columns of its key's strictly earlier events.
 
-    Sums over no events are 0. Probes and events are sorted together, never paired.
+    Sums over no events are 0. Probes and events are sorted together, never paired. Between them,
+    the ``identity`` columns tell the rows of either side apart.
     """
-    terms = [name for name in events.columns if name not in (key, time)]
-    rows = append_by_name([probes, events.withColumn("_event", F.lit(True))])
-    order = [F.asc(time), F.asc_nulls_first("_event")]
-    summed = Ordered(rows, [key], order, time_slice(rows.sparkSession, time)).with_running_sums(
+    terms = [name for name in events.columns if name not in (key, time, *identity)]
+    rows = append_by_name(
+        [probes.withColumn("_event", F.lit(0)), events.withColumn("_event", F.lit(1))]
+    ).withColumn("_id", F.xxhash64(*identity))
+    summed = Ordered(rows, [key], [time, "_event", "_id"]).with_running_sums(
         **{name: F.col(name) for name in terms}
     )
     sums = [f"coalesce({name}, 0) AS {name}" for name in terms]
-    return summed.where("_event IS NULL").selectExpr(*probes.columns, *sums)
+    return summed.where("_event = 0").selectExpr(*probes.columns, *sums)
 
 
 def as_of_join(
-    facts: DataFrame, states: DataFrame, key: str, fact_time: str, state_time: str, spread_by: str
+    facts: DataFrame, states: DataFrame, key: str, time: str, identity: Sequence[str]
 ) -> DataFrame:
     """Give each fact the other columns of its key's last state at or before its time, or nulls.
 
-    ``states`` has at most one row per key and time, neither of them null. Facts and states are
-    sorted together slice by slice rather than paired, so the cost stays linear for a key with very
-    many of both. Facts without a time are spread over tasks by the column ``spread_by``.
+    ``states`` has at most one row per key and time, neither of them null, and ``identity`` tells
+    facts apart. Facts and states are sorted together rather than paired, so the cost stays linear
+    for a key with very many of both.
     """
-    payload = [name for name in states.columns if name not in (key, state_time)]
-    spark = facts.sparkSession
-    changes = states.select(
-        key,
-        time_slice(spark, state_time).alias("_slice"),
-        F.col(state_time).alias(fact_time),
-        F.struct(*payload).alias("_state"),
+    payload = ", ".join(name for name in states.columns if name not in (key, time))
+    changes = states.selectExpr(
+        key, time, f"struct({payload}) AS _state", "0 AS _fact", f"xxhash64({key}, {time}) AS _id"
     )
-    probes = facts.withColumns(
-        {
-            "_slice": F.coalesce(time_slice(spark, fact_time), F.xxhash64(spread_by)),
-            "_fact": F.lit(True),
-        }
+    probes = facts.selectExpr("*", "1 AS _fact", f"xxhash64({', '.join(identity)}) AS _id")
+    rows = append_by_name([probes, changes])
+    slicing = Slicing(rows, [key], [time, "_fact", "_id"], identity=["_id"])
+
+    rows = slicing.sliced(rows)
+    if slicing.has_hot_keys:
+        rows = append_by_name([rows, _opening_states(changes, slicing, key, time)])
+    rows, each_slice = slicing.grouped(rows)
+    # Opening states have no time and so come first, like the facts without one, which get nothing.
+    so_far = each_slice.orderBy(time, "_fact").rowsBetween(_FIRST, 0)
+    in_force = F.last("_state", ignorenulls=True).over(so_far)
+    merged = rows.withColumn("_state", F.when(F.col(time).isNotNull(), in_force))
+    return merged.where("_fact = 1").selectExpr(*facts.columns, "_state.*")
+
+
+def _opening_states(changes: DataFrame, slicing: Slicing, key: str, time: str) -> DataFrame:
+    """For each slice of a hot key, the last state of the slices before it."""
+    sliced = slicing.sliced(changes).where("_slice IS NOT NULL")
+    next_changed = F.lead("_slice").over(Window.partitionBy(key).orderBy("_slice"))
+    return (
+        latest(sliced, [key, "_slice"], [time])
+        .withColumn("_until", F.coalesce(next_changed, slicing.last_slice()))
+        .where("_slice < _until")
+        .selectExpr(key, "_state", "explode(sequence(_slice + 1, _until)) AS _slice")
     )
-
-    closings = latest(changes, [key, "_slice"], [fact_time]).drop(fact_time)
-    wanted = probes.dropna(subset=[key, fact_time]).select(key, "_slice", "_fact").distinct()
-    across = Window.partitionBy(key).orderBy("_slice", F.desc("_fact"))
-    openings = (
-        append_by_name([closings, wanted])
-        .withColumn("_state", _last_state(across))
-        .where("_fact AND _state IS NOT NULL")
-        .drop("_fact")
-    )
-
-    within = Window.partitionBy(key, "_slice").orderBy(fact_time, "_fact")
-    state = F.when(F.col(fact_time).isNotNull(), _last_state(within))
-    merged = append_by_name([probes, changes, openings]).withColumn("_state", state)
-    return merged.where("_fact").select(*facts.columns, "_state.*")
-
-
-def _last_state(window) -> Column:
-    so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.last("_state", ignorenulls=True).over(so_far)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.ordered import Ordered
+from rosterlake.sources.scratch import materialize
 
 
 def distribution(
@@ -18,7 +19,7 @@ def distribution(
     values are not counted; a key that has no others gets null figures.
     """
     counted = frequencies.withColumn("frequency", F.expr("if(value IS NULL, 0, frequency)"))
-    placed = Ordered.by_value(counted, keys, "value").with_running_sums(
+    placed = Ordered(materialize(counted), keys, ["value"]).with_running_sums(
         reached=F.col("frequency"), amount=F.expr("value * cast(frequency AS decimal(16, 0))")
     )
     mean = "try_divide(double(amount_overall), reached_overall)"

@@ -69,7 +69,13 @@ def final_states(log: DataFrame) -> DataFrame:
 
 def in_log_order(rows: DataFrame) -> Ordered:
     """Distinct valid rows, ordered within each player."""
-    return Ordered.by_time(rows, ["fantasy_id"], "transaction_time", ["transaction_id"])
+    return Ordered(rows, ["fantasy_id"], LOG_ORDER)
+
+
+def states_in_order(log: DataFrame) -> Ordered:
+    """The roster states, ordered within each player."""
+    instant = ["fantasy_id", "transaction_time"]
+    return Ordered(roster_states(log), instant[:1], instant[1:], identity=instant)
 
 
 def with_previous_holder(log: DataFrame) -> DataFrame:
@@ -82,10 +88,10 @@ def with_previous_holder(log: DataFrame) -> DataFrame:
 
 def with_roster_state(lines: DataFrame, log: DataFrame) -> DataFrame:
     """Add the team and salary in force for each line's ``fantasy_id`` at its ``game_time``."""
-    states = roster_states(log).select(
-        "fantasy_id", "transaction_time", "team_id", "team_name", "salary"
+    states = roster_states(log).selectExpr(
+        "fantasy_id", "transaction_time AS game_time", "team_id", "team_name", "salary"
     )
-    return as_of_join(lines, states, "fantasy_id", "game_time", "transaction_time", "game_pk")
+    return as_of_join(lines, states, "fantasy_id", "game_time", identity=LINE_KEY)
 
 
 def with_holder(lines: DataFrame, log: DataFrame, player_universe: DataFrame) -> DataFrame:

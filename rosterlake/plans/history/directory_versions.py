@@ -51,7 +51,7 @@ def player_universe_history(
 def _spans(exports: DataFrame) -> DataFrame:
     """One row per download and player, valid until the next download."""
     times = exports.selectExpr("fetched_at AS valid_from").distinct()
-    linked = Ordered.by_time(times, [], "valid_from").with_neighbours("valid_from")
+    linked = Ordered(times, [], ["valid_from"]).with_neighbours("valid_from")
     downloads = linked.selectExpr("valid_from", "following.valid_from AS valid_to")
 
     records = listing_records(exports).withColumn("fantasy_id", read_id("fantasy_id"))

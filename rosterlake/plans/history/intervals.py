@@ -9,8 +9,7 @@ from rosterlake.operators.merge import ANY_DIFFERENCE, merge_changes, with_merge
 from rosterlake.plans.common.log import (
     BEFORE_FIRST_TRANSACTION,
     IS_VALID,
-    in_log_order,
-    roster_states,
+    states_in_order,
     timed_rows,
 )
 from rosterlake.plans.history.merges import log_update
@@ -31,7 +30,7 @@ def validity_intervals(log: DataFrame) -> DataFrame:
     An interval includes its ``effective_date`` but not its ``expiration_date``, which is null for
     the state that still holds.
     """
-    linked = in_log_order(roster_states(log)).with_neighbours("transaction_time")
+    linked = states_in_order(log).with_neighbours("transaction_time")
     opening = F.col("opening")
     start = F.when(opening, midnight(BEFORE_FIRST_TRANSACTION)).otherwise(F.col("transaction_time"))
     return (

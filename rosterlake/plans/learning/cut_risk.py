@@ -79,4 +79,4 @@ def _with_record(adds: DataFrame, key: str, prefix: str) -> DataFrame:
     events = adds.selectExpr(
         key, f"stack(2, transaction_time, 1, 0, cut_time, 0, 1) AS (transaction_time, {counts})"
     )
-    return with_sums_before(adds, events.dropna(), key, "transaction_time")
+    return with_sums_before(adds, events.dropna(), key, "transaction_time", ["transaction_id"])

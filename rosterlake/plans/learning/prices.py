@@ -9,7 +9,7 @@ from rosterlake.functions.dates import midnight
 from rosterlake.operators.ordered import with_sums_before
 from rosterlake.operators.shaping import append_by_name
 from rosterlake.plans.common.directory import with_fantasy_id
-from rosterlake.plans.common.lines import season_lines
+from rosterlake.plans.common.lines import LINE_KEY, season_lines
 from rosterlake.plans.learning.fitting import fit_linear
 from rosterlake.plans.teams.market import purchases
 from rosterlake.sources.catalog import read_sources
@@ -37,12 +37,13 @@ def predict_prices(
     """Predict the purchases from ``cutoff`` on, each from what happened strictly before it."""
     time = "transaction_time"
     bought = purchases(log).select("transaction_id", "fantasy_id", time, "salary")
-    sales = bought.selectExpr("fantasy_id", time, "1 AS sales", f"{_LOG_PRICE} AS log_prices")
+    sales = bought.selectExpr("* EXCEPT (salary)", "1 AS sales", f"{_LOG_PRICE} AS log_prices")
     games = with_fantasy_id(lines, player_universe, "inner").selectExpr(
-        "fantasy_id", f"game_time AS {time}", "1 AS games", "double(total_points) AS points"
+        *LINE_KEY, "fantasy_id", f"game_time AS {time}", "1 AS games", "1d * total_points AS points"
     )
     history = append_by_name([sales, games])
-    known = materialize(with_sums_before(bought, history, "fantasy_id", time))
+    identity = ["transaction_id", *LINE_KEY]
+    known = materialize(with_sums_before(bought, history, "fantasy_id", time, identity))
 
     is_past = F.col(time) < midnight(cutoff)
     fallback = F.expr(FEATURES["mean_log_price"])

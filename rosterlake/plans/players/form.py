@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.latest import top_rows
 from rosterlake.operators.ordered import Ordered
-from rosterlake.plans.common.lines import point_totals, season_lines
+from rosterlake.plans.common.lines import LINE_KEY, point_totals, season_lines
 from rosterlake.sources.catalog import read_source
 
 RECENT_GAMES = 10
@@ -52,7 +52,7 @@ def with_trailing_points(lines: DataFrame) -> DataFrame:
         .selectExpr("game_pk", "player_id", "total_points", events)
         .where("year IS NOT NULL")
     )
-    summed = Ordered.by_time(moves, ["player_id", "year"], "moment").with_running_sums(
+    summed = Ordered(moves, ["player_id", "year"], ["moment"], identity=LINE_KEY).with_running_sums(
         games_30d=F.col("step"),
         points_30d=F.expr("if(step > 0, total_points, -total_points)"),
         season_points=F.expr("if(is_line, total_points, NULL)"),
@@ -73,11 +73,10 @@ def streaks(lines: DataFrame) -> DataFrame:
     batted = lines.where("batting_hits IS NOT NULL AND batting_at_bats > 0").select(
         "player_id", "game_time", "game_pk", "batting_hits"
     )
-    counted = Ordered.by_time(batted, ["player_id"], "game_time", ["game_pk"]).with_running_sums(
-        hitless=F.expr("int(batting_hits <= 0)")
-    )
     return (
-        counted.where("batting_hits > 0")
+        Ordered(batted, ["player_id"], ["game_time", "game_pk"], identity=LINE_KEY)
+        .with_running_sums(hitless=F.expr("int(batting_hits <= 0)"))
+        .where("batting_hits > 0")
         .groupBy("player_id", "hitless")
         .agg(
             F.expr("min_by(game_pk, struct(game_time, game_pk)) AS first_game_pk"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.functions.text import read_time
 from rosterlake.operators.ordered import Ordered
+from rosterlake.plans.common.schedule import ENTRY_VERSION
 from rosterlake.sources.catalog import read_source
 
 # Each field that is shown, with the column by which it is compared.
@@ -21,9 +22,7 @@ def revised_fields(game_schedule: DataFrame) -> DataFrame:
     """One row per entry and field that differs from the game's entry before it."""
     entries = game_schedule.dropna(subset="game_pk").drop("partition_key").distinct()
     timed = entries.withColumn("game_time", read_time("game_date"))
-    linked = Ordered.by_time(timed, ["game_pk"], "load_time", ["entry_id"]).with_neighbours(
-        *_COMPARED_BY, "game_time"
-    )
+    linked = Ordered(timed, ["game_pk"], ENTRY_VERSION).with_neighbours(*_COMPARED_BY, "game_time")
     fields = ", ".join(
         f"'{name}', string(previous.{name}), string({name}), previous.{compared} <=> {compared}"
         for name, compared in _COMPARED_BY.items()

@@ -9,7 +9,7 @@ from rosterlake.operators.latest import earliest
 from rosterlake.operators.ordered import with_sums_before
 from rosterlake.operators.quantiles import distribution
 from rosterlake.plans.common.directory import position_codes, with_fantasy_id
-from rosterlake.plans.common.lines import season_lines
+from rosterlake.plans.common.lines import LINE_KEY, season_lines
 from rosterlake.plans.common.log import IS_ADD, IS_MOVE, LOG_ORDER, valid_rows, valid_transactions
 from rosterlake.sources.catalog import read_sources
 from rosterlake.sources.scratch import materialize
@@ -51,13 +51,13 @@ def trade_sides(lines: DataFrame, log: DataFrame, player_universe: DataFrame) ->
     received = earliest(moves, ["trade_id", "team_id", "fantasy_id"], LOG_ORDER)
     ends = f"stack(2, transaction_time, -1, transaction_time + INTERVAL {OUTCOME_DAYS} DAYS, 1)"
     probes = received.selectExpr(
-        "trade_id", "team_id", "fantasy_id", "salary", f"{ends} AS (moment, sign)"
+        "transaction_id", "trade_id", "team_id", "fantasy_id", "salary", f"{ends} AS (moment, sign)"
     )
     games = with_fantasy_id(lines, player_universe, "inner").selectExpr(
-        "fantasy_id", "game_time AS moment", "1 AS games", "total_points AS points"
+        *LINE_KEY, "fantasy_id", "game_time AS moment", "1 AS games", "total_points AS points"
     )
     sides = materialize(
-        with_sums_before(probes, games, "fantasy_id", "moment")
+        with_sums_before(probes, games, "fantasy_id", "moment", ["transaction_id", *LINE_KEY])
         .groupBy("trade_id", "team_id")
         .agg(
             F.expr("min(moment) AS trade_time"),

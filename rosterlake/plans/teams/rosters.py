@@ -9,7 +9,7 @@ from rosterlake.operators.latest import latest
 from rosterlake.plans.common.log import (
     LOG_ORDER,
     in_log_order,
-    roster_states,
+    states_in_order,
     valid_rows,
     with_cuts_applied,
 )
@@ -72,9 +72,7 @@ def month_start_rosters(log: DataFrame) -> DataFrame:
 
 def stints(log: DataFrame) -> DataFrame:
     """Runs of states with one team. The states of a run have as many arrivals up to them."""
-    linked = in_log_order(roster_states(log)).with_neighbours(
-        "team_id", "transaction_time", "transaction_type"
-    )
+    linked = states_in_order(log).with_neighbours("team_id", "transaction_time", "transaction_type")
     held = linked.where("team_id IS NOT NULL").selectExpr(
         "fantasy_id",
         *LOG_ORDER,

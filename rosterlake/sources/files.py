@@ -5,6 +5,12 @@ from pyspark.sql import SparkSession
 _GLOB_CHARACTERS = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, target = _resolve(spark, path)
     return system.exists(target)

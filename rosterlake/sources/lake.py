@@ -33,7 +33,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = (root or scratch.new_folder(spark)).rstrip("/")
+        self.root = files.qualified(spark, root or scratch.new_folder(spark)).rstrip("/")
         self.run_id = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
         self._started = time.monotonic()
 

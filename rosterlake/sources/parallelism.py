@@ -1,4 +1,7 @@
-"""Keeping all cores busy when a day's delivery is one small file."""
+"""Keeping all cores busy when a delivery is only a few small files.
+
+Spark sizes tasks by bytes, which suits large inputs. Nothing here changes their plans.
+"""
 
 from urllib.parse import unquote
 
@@ -6,8 +9,10 @@ from pyspark.sql import DataFrame
 
 from rosterlake.sources import files
 
-# Spark does not cut a file into pieces smaller than this, however costly its rows are to parse.
+# Spark does not cut a file into pieces smaller than the first size, however costly its rows are to
+# parse, and aims at tasks of the second size after a shuffle.
 _SMALLEST_SPLIT = 4 << 20
+_USUAL_TASK = 64 << 20
 
 # Less input than this is not worth a task, and more files than this are not worth measuring.
 _SMALLEST_SHARE = 64 << 10
@@ -15,16 +20,26 @@ _MOST_FILES = 32
 
 
 def widened(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread rows over all cores, by ``keys``, if their files are too small to occupy half of them.
+    """Spread rows over the cores, by ``keys``, if their files would not occupy half of them."""
+    size, cores = input_size(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size is None or size > _SMALLEST_SPLIT * cores // 2:
+        return rows
+    return rows.repartition(min(cores, size // _SMALLEST_SHARE + 1), *keys)
+
+
+def many_writers(rows: DataFrame) -> dict[str, str]:
+    """Settings under which a rebalanced write uses every core; opening files is its main cost."""
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    size, cores = input_size(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size is not None and size < _USUAL_TASK * cores:
+        share = max(size // cores, _SMALLEST_SPLIT // 2)
+        settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(share)
+    return settings
 
-    Larger inputs, and rows that come from no files, are returned as they are.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
+
+def input_size(rows: DataFrame) -> int | None:
+    """The bytes of the files behind the rows, unless there are none or many."""
     paths = [] if rows.isStreaming else rows.inputFiles()
     if not 0 < len(paths) <= _MOST_FILES:
-        return rows
-    size = sum(files.size(spark, unquote(path)) for path in paths)
-    if size > _SMALLEST_SPLIT * cores // 2:
-        return rows
-    return rows.repartition(min(cores, size // _SMALLEST_SHARE + 1), *keys)
+        return None
+    return sum(files.size(rows.sparkSession, unquote(path)) for path in paths)

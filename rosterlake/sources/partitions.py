@@ -14,14 +14,12 @@ from pyspark.sql.types import StructType
 from rosterlake.functions.dates import DayRange
 from rosterlake.functions.names import quoted
 from rosterlake.session import tuned
+from rosterlake.sources.parallelism import many_writers
 
 logger = logging.getLogger(__name__)
 
 _DAY_FOLDER = re.compile(r"/partition_key=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$")
 
-# Opening a file costs more than filling a small one, so small partitions still get many writers.
-_MANY_WRITERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-
 
 class DayScan(NamedTuple):
     """The rows of a range of days, with the days that gave none or not all of theirs."""
@@ -60,7 +58,7 @@ def write_partitions(
     """
     arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
     mode = "static" if replace == "all" else "dynamic"
-    with tuned(rows.sparkSession, _MANY_WRITERS):
+    with tuned(rows.sparkSession, many_writers(rows)):
         writer = arranged.write.option("partitionOverwriteMode", mode)
         writer.parquet(path, mode="overwrite", partitionBy=column)
 

@@ -21,13 +21,13 @@ def new_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared space and read them back.
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
+    """Write the rows to the shared space and read them back, by default in their own session.
 
     That cuts the lineage in a way that survives lost executors, and gives Spark the real size of
     the rows to choose join strategies by.
     """
-    spark = rows.sparkSession
+    spark = session or rows.sparkSession
     path = f"{new_folder(spark)}/rows"
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

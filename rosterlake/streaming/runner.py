@@ -15,7 +15,7 @@ from rosterlake.sources import files
 from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.partitions import read_parquet
-from rosterlake.sources.scratch import cached
+from rosterlake.sources.scratch import materialize
 
 # A backlog is worked off in about this many batches, of at most this many files.
 BACKLOG_BATCHES = 3
@@ -84,22 +84,21 @@ def drain_into(lake: Lake, name: str, updates: DataFrame, keys: Sequence[str]) -
 
 
 def drain_appending(
-    lake: Lake,
-    name: str,
-    stream: DataFrame,
-    finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+    lake: Lake, name: str, stream: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
 ) -> DataFrame:
-    """Append each batch, after ``finish``, to a table and return the table.
+    """Append each batch to a table, in a folder that a repeat of it replaces; return the table.
 
-    Every batch has a folder of its own, so a repeated batch replaces its first attempt.
+    ``finish`` transforms a batch first. It runs outside the stream's session, in which adaptive
+    execution, and with it the splitting of skewed joins, is off.
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        with cached(batch) as rows:
-            lake.replace(f"{name}/batch={number}", finish(rows))
+        rows = finish(materialize(batch, lake.spark)) if finish else batch
+        lake.replace(f"{name}/batch={number}", rows)
 
     drain(lake, name, stream, store)
-    return lake.read(name, finish(empty_table(lake.spark, stream.schema)).schema)
+    no_rows = empty_table(lake.spark, stream.schema)
+    return lake.read(name, (finish(no_rows) if finish else no_rows).schema)
 
 
 def _write_pieces(rows: DataFrame, path: str) -> None:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rosterlake.operators import slicing
 from rosterlake.operators.ordered import Ordered, as_of_join, with_rank, with_sums_before
 from rosterlake.operators.quantiles import distribution
 from rosterlake.operators.sequence import with_sequence_number
@@ -31,8 +32,11 @@ def events(seed, count):
     ]
 
 
-@pytest.fixture(scope="module")
-def rows(spark):
+@pytest.fixture(params=[1000, 20, 2], ids=["no hot key", "one hot key", "all keys hot"])
+def rows(request, spark, monkeypatch):
+    monkeypatch.setattr(slicing, "THINNING", 3)
+    monkeypatch.setattr(slicing, "SAMPLES_PER_SLICE", request.param)
+    monkeypatch.setattr(slicing, "SLICES_PER_TASK", 100)
     return spark.createDataFrame(events(1, 400), SCHEMA)
 
 
@@ -40,7 +44,7 @@ def rows(spark):
 def test_neighbours_are_lag_and_lead(rows, descending):
     direction = F.desc_nulls_last if descending else F.asc_nulls_last
     plain = Window.partitionBy("key").orderBy(direction("time"), direction("id"))
-    linked = Ordered.by_time(rows, ["key"], "time", ["id"], descending).with_neighbours("id")
+    linked = Ordered(rows, ["key"], ["time", "id"], descending).with_neighbours("id")
     assert rows_of(linked.selectExpr("id", "previous.id AS a", "following.id AS b")) == rows_of(
         rows, "id", F.lag("id").over(plain), F.lead("id").over(plain)
     )
@@ -50,7 +54,7 @@ def test_neighbours_are_lag_and_lead(rows, descending):
 def test_running_sums_include_tied_rows(rows, ties):
     key = Window.partitionBy("key")
     plain = key.orderBy(F.asc_nulls_last("time"), *ties)
-    summed = Ordered.by_time(rows, ["key"], "time", ties).with_running_sums(total=F.col("amount"))
+    summed = Ordered(rows, ["key"], ["time", *ties]).with_running_sums(total=F.col("amount"))
     assert rows_of(summed, "id", "total", "total_overall") == rows_of(
         rows, "id", F.sum("amount").over(plain), F.sum("amount").over(key)
     )
@@ -66,19 +70,19 @@ def test_rank_is_shared_by_ties(rows):
 def test_as_of_join_finds_the_last_state_at_or_before(spark, rows):
     states = {(key, time): id_ for id_, key, time, _ in events(2, 40) if None not in (key, time)}
     table = spark.createDataFrame(
-        [(*at, state) for at, state in states.items()], "key int, since timestamp_ntz, state bigint"
+        [(*at, state) for at, state in states.items()], "key int, time timestamp_ntz, state bigint"
     )
     expected = {}
     for id_, key, time, _ in events(1, 400):
         earlier = [at for at in states if at[0] == key and time and at[1] <= time]
         expected[id_, states[max(earlier)] if earlier else None] = 1
-    assert rows_of(as_of_join(rows, table, "key", "time", "since", "id"), "id", "state") == expected
+    assert rows_of(as_of_join(rows, table, "key", "time", ["id"]), "id", "state") == expected
 
 
 def test_sums_before_leave_out_the_same_instant(spark, rows):
     probes = rows.dropna(subset=["key", "time"]).drop("amount")
     history = [row for row in events(3, 200) if None not in row]
-    summed = with_sums_before(probes, spark.createDataFrame(history, SCHEMA).drop("id"), "key", "time")
+    summed = with_sums_before(probes, spark.createDataFrame(history, SCHEMA), "key", "time", ["id"])
     found = summed.collect()
     assert len(found) == probes.count()
     for probe in found:
@@ -107,16 +111,18 @@ def test_sequence_numbers_run_across_ranges(spark):
     assert rows_of(numbered.selectExpr("id + number")) == {(5000,): 5000}
 
 
-def test_one_key_with_all_rows_is_spread_over_tasks(spark):
-    time = "TIMESTAMP_NTZ '2022-01-01 00:00:00' + make_dt_interval(0, int(id)) AS time"
-    hot = spark.range(24_000).selectExpr("id", "0 AS key", time)
-    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}):
-        ordered = Ordered.by_time(hot, ["key"], "time", ["id"])
-        states = hot.toDF("state", "key", "since")
+@pytest.mark.parametrize("hours", ["int(id)", "0", "NULL"], ids=["spread", "one instant", "no time"])
+def test_one_key_with_all_rows_is_spread_over_tasks(spark, hours):
+    time = f"TIMESTAMP_NTZ '2022-01-01 00:00:00.000001' + make_dt_interval(0, {hours}) AS time"
+    hot = spark.range(100_000).selectExpr("id", "0 AS key", time)
+    many_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}
+    with settings(spark, many_tasks):
+        ordered = Ordered(hot, ["key"], ["time", "id"])
+        states = hot.toDF("state", "key", "time").dropna().dropDuplicates(["time"])
         for result in (
-            ordered.with_neighbours("id"),
-            ordered.with_running_sums(total=F.col("id")),
-            as_of_join(hot, states, "key", "time", "since", "id"),
+            ordered.with_neighbours("id").select("previous.id"),
+            ordered.with_running_sums(total=F.col("id")).select("total"),
+            as_of_join(hot, states, "key", "time", ["id"]).select("state"),
         ):
-            tasks = [row.task for row in result.withColumn("task", F.spark_partition_id()).collect()]
-            assert np.bincount(tasks).max() < 24_000 / 6
+            tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+            assert np.bincount(tasks).max() < 100_000 / 6
