@@ -1,7 +1,5 @@
 """Large sparse linear systems, with the matrix and all vectors held as DataFrames."""
 
-from itertools import combinations_with_replacement
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +8,8 @@ from rosterlake.operators.joins import lookup
 from rosterlake.operators.shaping import append_by_name
 from rosterlake.sources.scratch import materialize, materialize_measured
 
-_STEPS_PER_PASS = 6
-_MAX_PASSES = 200
+_STEPS_PER_PASS = 10
+_MAX_PASSES = 100
 
 
 def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: Column) -> DataFrame:
@@ -25,36 +23,42 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: Column) ->
     steps with the least residual (reduced rank extrapolation). Only their inner products are
     collected.
     """
-    edges = materialize(edges)
     state = materialize(nodes.selectExpr("node", "gain", "0d AS value", "base AS residual"))
+    links = materialize(_links(state, edges))
+    if state.isEmpty():
+        return state.select("node", "value")
     for _ in range(_MAX_PASSES):
-        if not state.agg(F.expr("max(gain * abs(residual))") > tolerance).first()[0]:
+        state = _improved(state, links)
+        if state.agg(F.expr("max(gain * abs(residual))") <= tolerance).first()[0]:
             return state.select("node", "value")
-        state = _improved(state, edges)
     raise ArithmeticError(f"the system did not converge in {_MAX_PASSES} passes")
 
 
-def _pushed(residuals: DataFrame, edges: DataFrame) -> DataFrame:
-    sent = lookup(edges, residuals.withColumnRenamed("node", "source"), ["source"], "inner")
-    return sent.groupBy(F.expr("target AS node")).agg(F.expr("sum(weight * residual) AS residual"))
+def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Edges pass on the newest residual; loops keep every residual at its node, one step older."""
+    passing = edges.selectExpr("source AS node", "true AS newest", "target", "weight", "0 AS aging")
+    keeping = nodes.selectExpr("node", "explode(array(true, false))", "node AS target", "1d", "1")
+    return passing.union(keeping)
 
 
-def _improved(state: DataFrame, edges: DataFrame) -> DataFrame:
-    steps = [state.select("node", "residual")]
+def _improved(state: DataFrame, links: DataFrame) -> DataFrame:
+    trail = state.selectExpr("node", "0 AS age", "residual")
     for _ in range(_STEPS_PER_PASS):
-        steps.append(_pushed(steps[-1], edges))
-    names = [f"r{index}" for index in range(len(steps))]
-    parts = [step.withColumnRenamed("residual", name) for step, name in zip(steps, names)]
+        trail = (
+            lookup(links, trail.selectExpr("*", "age = 0 AS newest"), ["node", "newest"], "inner")
+            .groupBy(F.expr("target AS node"), F.expr("age + aging AS age"))
+            .agg(F.expr("sum(weight * residual) AS residual"))
+        )
+    names = [f"r{step}" for step in range(_STEPS_PER_PASS + 1)]
+    by_step = [f"sum(if(age = {age}, residual, 0)) AS {n}" for age, n in enumerate(reversed(names))]
     side_by_side = (
-        append_by_name([state.drop("residual"), *parts])
+        append_by_name([state.drop("residual"), trail])
         .groupBy("node")
-        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("gain", "value", *names)])
-    )
-    pairs = combinations_with_replacement(names, 2)
-    stored, products = materialize_measured(
-        side_by_side, **{a + b: F.expr(f"sum(gain * {a} * {b})") for a, b in pairs}
+        .agg(*map(F.expr, ["max(gain) AS gain", "max(value) AS value", *by_step]))
     )
-    mix = _least_mix(np.array([[products[min(a, b) + max(a, b)] for b in names] for a in names]))
+    products = ", ".join(f"sum(gain * {min(a, b)} * {max(a, b)})" for a in names for b in names)
+    stored, measured = materialize_measured(side_by_side, gram=F.expr(f"array({products})"))
+    mix = _least_mix(np.reshape(measured["gram"], (len(names), len(names))))
     return stored.selectExpr(
         "node",
         "gain",

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
 
@@ -29,9 +28,14 @@ def merge_changes(
     Target rows that the source lacks are deleted only on request. Keys are unique and not null.
     """
     values = f"struct({', '.join(name for name in target.columns if name not in keys)})"
-    paired = source.selectExpr(*keys, f"{values} AS new").join(
-        target.selectExpr(*keys, f"{values} AS old"), list(keys), "full" if delete_absent else "left"
-    )
+    new = source.selectExpr(*keys, f"{values} AS new")
+    old = target.selectExpr(*keys, f"{values} AS old")
+    if delete_absent:
+        paired = new.join(old, list(keys), "full")
+    else:
+        # A left join cannot broadcast a small source. This way the target is filtered, not moved.
+        affected = old.join(source.select(*keys), list(keys), "left_semi")
+        paired = new.join(affected, list(keys), "left")
     action = f"""CASE
         WHEN old IS NULL THEN 'inserted'
         WHEN new IS NULL THEN 'deleted'

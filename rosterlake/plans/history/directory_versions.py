@@ -29,7 +29,8 @@ def apply_downloads(history: DataFrame, exports: DataFrame) -> DataFrame:
     nothing then and changes nothing now.
     """
     last_change = _time_text(history, "max(coalesce(valid_to, valid_from))")
-    pending = exports.where(f"fetched_at > TIMESTAMP_NTZ '{last_change}'" if last_change else "true")
+    is_new = f"fetched_at > TIMESTAMP_NTZ '{last_change}'" if last_change else "true"
+    pending = exports.where(is_new)
     first_pending = _time_text(pending, "min(fetched_at)")
     if first_pending is None:
         return history

@@ -10,6 +10,9 @@ from rosterlake.sources.scratch import materialize
 
 FEWEST_GAMES = 10
 
+# A season mean beyond this comes from junk stats, and would drag a least-squares fit with it.
+JUNK_PPG = 100
+
 # What a game of the season before counts for in a player's form.
 EARLIER_SEASON_WEIGHT = 0.6
 
@@ -40,7 +43,9 @@ def forecast_points(lines: DataFrame, season: int) -> DataFrame:
         .where("ppg IS NOT NULL")
         .selectExpr("player_id", "season", "ppg", "next_ppg", f"{form} AS form")
     )
-    examples = seasons.where(f"season + 1 < {season} AND next_ppg IS NOT NULL")
+    examples = seasons.where(
+        f"season + 1 < {season} AND abs(form) < {JUNK_PPG} AND abs(next_ppg) < {JUNK_PPG}"
+    )
     predicted = fit_linear(examples, {"form": "form"}, "next_ppg", fallback=F.col("form"))
     return seasons.where(f"season + 1 = {season}").select(
         "player_id",

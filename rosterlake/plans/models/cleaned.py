@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.text import read_log_time, read_time
 from rosterlake.plans.common.schedule import current_entries
-from rosterlake.plans.models.sources import open_lake
+from rosterlake.plans.models.model import Model
 from rosterlake.sources.parallelism import widened
 
 
@@ -31,41 +31,47 @@ def team_names(log: DataFrame) -> DataFrame:
     return log.select("team_id", "team_name").distinct()
 
 
+SCHEDULE_LATEST = Model("schedule_latest", "tables", ("game_schedule",), current_entries)
+BOX_SCORE_CLEAN = Model(
+    "box_score_clean",
+    "tables",
+    ("box_score",),
+    lambda box_score: clean_box_scores(widened(box_score, "game_pk")),
+    {"unreadable_dates": "count_if(game_date IS NULL)"},
+)
+TRANSACTIONS_CLEAN = Model(
+    "transactions_clean",
+    "tables",
+    ("league_transactions",),
+    clean_transactions,
+    {"unreadable_dates": "count_if(transaction_date IS NULL)"},
+)
+PLAYER_LIST = Model("player_list", "stage", ("player_universe",), listed_players)
+TEAM_MAP = Model("team_map", "stage", ("league_transactions",), team_names)
+
+
 def schedule_latest(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the latest load of every scheduled game."""
-    lake, catalog = open_lake(spark, data_dir, lake_dir)
-    return lake.publish("tables/schedule_latest", current_entries(catalog.read("game_schedule")))
+    return SCHEDULE_LATEST.publish_from_sources(spark, data_dir, lake_dir)
 
 
 def box_score_clean(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the box scores with their dates as timestamps, counting the unreadable ones."""
-    lake, catalog = open_lake(spark, data_dir, lake_dir)
-    return lake.publish(
-        "tables/box_score_clean",
-        clean_box_scores(widened(catalog.read("box_score"), "game_pk")),
-        unreadable_dates=F.expr("count_if(game_date IS NULL)"),
-    )
+    return BOX_SCORE_CLEAN.publish_from_sources(spark, data_dir, lake_dir)
 
 
 def transactions_clean(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Publish the log with its dates as timestamps, counting the unreadable ones."""
-    lake, catalog = open_lake(spark, data_dir, lake_dir)
-    return lake.publish(
-        "tables/transactions_clean",
-        clean_transactions(catalog.read("league_transactions")),
-        unreadable_dates=F.expr("count_if(transaction_date IS NULL)"),
-    )
+    return TRANSACTIONS_CLEAN.publish_from_sources(spark, data_dir, lake_dir)
 
 
 def player_list(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish the player directory with positions as a list."""
-    lake, catalog = open_lake(spark, data_dir, lake_dir)
-    return lake.publish("stage/player_list", listed_players(catalog.read("player_universe")))
+    return PLAYER_LIST.publish_from_sources(spark, data_dir, lake_dir)
 
 
 def team_map(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Publish every pairing of team id and team name that the log has seen."""
-    lake, catalog = open_lake(spark, data_dir, lake_dir)
-    return lake.publish("stage/team_map", team_names(catalog.read("league_transactions")))
+    return TEAM_MAP.publish_from_sources(spark, data_dir, lake_dir)

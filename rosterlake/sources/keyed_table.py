@@ -1,5 +1,6 @@
 """Upserts on plain Parquet that cost as much as the change and are never seen half done."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,4 +80,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str) -> None:
         number = max((int(name.partition("-")[0]) for name in self._folders()), default=0) + 1
-        rows.write.parquet(f"{self.path}/{number:010d}-{kind}", mode="overwrite")
+        rows.write.parquet(f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}")

@@ -40,13 +40,16 @@ class Lake:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def exists(self, table: str) -> bool:
+        return files.exists(self.spark, self.path(table))
+
     def is_complete(self, table: str) -> bool:
         """Whether the table has been written as a whole, and to its end."""
         return files.is_complete(self.spark, self.path(table))
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A stored table. With a schema, a table that was never written reads as empty."""
-        if schema is not None and not files.exists(self.spark, self.path(table)):
+        if schema is not None and not self.exists(table):
             return empty_table(self.spark, schema)
         return read_parquet(self.spark, self.path(table), schema)
 
@@ -63,8 +66,9 @@ class Lake:
         observation = Observation()
         named = [measure.alias(name) for name, measure in measures.items()]
         observed = rows.observe(observation, F.expr("count(*) AS row_count"), *named)
-        stored = self.replace(table, observed)
-        self.record(table, column_names=rows.columns, **observation.get)
+        with self.step(table) as facts:
+            stored = self.replace(table, observed)
+            facts.update(observation.get, column_names=rows.columns)
         return stored
 
     def replace_partitions(

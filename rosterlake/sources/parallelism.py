@@ -22,7 +22,7 @@ _MOST_FILES = 32
 def widened(rows: DataFrame, *keys: str) -> DataFrame:
     """Spread rows over the cores, by ``keys``, if their files would not occupy half of them."""
     size, cores = input_size(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if size is None or size > _SMALLEST_SPLIT * cores // 2:
+    if size is None or cores < 2 or not _SMALLEST_SHARE <= size <= _SMALLEST_SPLIT * cores // 2:
         return rows
     return rows.repartition(min(cores, size // _SMALLEST_SHARE + 1), *keys)
 
@@ -30,9 +30,10 @@ def widened(rows: DataFrame, *keys: str) -> DataFrame:
 def many_writers(rows: DataFrame) -> dict[str, str]:
     """Settings under which a rebalanced write uses every core; opening files is its main cost."""
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
-    size, cores = input_size(rows), rows.sparkSession.sparkContext.defaultParallelism
-    if size is not None and size < _USUAL_TASK * cores:
-        share = max(size // cores, _SMALLEST_SPLIT // 2)
+    size = input_size(rows)
+    writers = min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_FILES)
+    if size is not None and size < _USUAL_TASK * writers:
+        share = max(size // writers, _SMALLEST_SPLIT // 2)
         settings["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = str(share)
     return settings
 

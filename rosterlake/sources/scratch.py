@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rosterlake.session import is_local
 from rosterlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,10 +51,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _shared_space(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if context.master.partition("[")[0] == "local":
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if named:
+        return named
+    if is_local(spark):
         return f"file:{Path(tempfile.gettempdir()).as_posix()}"
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")

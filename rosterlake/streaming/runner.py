@@ -7,10 +7,10 @@ with the number of keys, and is kept in RocksDB rather than on the executors' he
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rosterlake.operators.shaping import empty_table
-from rosterlake.session import tuned
+from rosterlake.session import is_local, tuned
 from rosterlake.sources import files
 from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
@@ -60,7 +60,7 @@ def drain(
 
     After a stop the unfinished batch comes again, so ``on_batch`` must be safe to repeat.
     """
-    with tuned(lake.spark, _STATE_ON_DISK):
+    with tuned(lake.spark, _state_settings(lake.spark)):
         query = (
             stream.writeStream.outputMode(output_mode)
             .foreachBatch(on_batch)
@@ -101,6 +101,12 @@ def drain_appending(
     return lake.read(name, (finish(no_rows) if finish else no_rows).schema)
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, one state store per core is enough; Spark's default would open 200."""
+    per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return _STATE_ON_DISK | (per_core if is_local(spark) else {})
+
+
 def _write_pieces(rows: DataFrame, path: str) -> None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     per_batch = math.ceil(rows.count() / BACKLOG_BATCHES)

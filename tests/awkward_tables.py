@@ -5,7 +5,7 @@ Everything here, the broken text included, is made up for the tests.
 
 import json
 import random
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from decimal import Decimal
 
 from rosterlake.functions.scoring import STAT_COLUMNS
@@ -89,7 +89,8 @@ def _log_time(draw):
 
 def _stats(draw):
     return {
-        name: draw.choice(STAT_TEXTS if draw.random() < 0.3 else ["1", "2"]) for name in STAT_COLUMNS
+        name: draw.choice(STAT_TEXTS if draw.random() < 0.3 else ["1", "2"])
+        for name in STAT_COLUMNS
     }
 
 
@@ -174,9 +175,10 @@ def _reply(draw, index, objects):
 
 def _schedule_reply(draw, index):
     moment = draw.choice(MOMENTS[::2])
+    game_ids = [None, "07", -1, *range(70)]
     games = [
         {
-            draw.choice(["gamePk", "GamePk", "game__pk"]): draw.choice([None, "07", -1, *range(70)]),
+            draw.choice(["gamePk", "GamePk", "game__pk"]): draw.choice(game_ids),
             "gameDate": draw.choice([f"{moment.isoformat()}Z", f"{moment}", _time_text(draw)]),
             "season": draw.choice([2024, "2024", True, None]),
             draw.choice(["status", "loadTime", "Season" if index % 9 == 0 else "#"]): "Final",

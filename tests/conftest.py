@@ -7,6 +7,9 @@ from rosterlake.session import build_session
 from tests.awkward_tables import awkward_tables
 from tests.support import write_sources
 
+# The tests run many short jobs, which the optimising compiler only slows down.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,7 @@ def spark(tmp_path_factory):
         "local[4]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "6g",
             "spark.log.level": "OFF",
             "spark.sql.session.timeZone": "America/New_York",

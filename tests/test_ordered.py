@@ -98,7 +98,8 @@ def test_distribution_matches_numpy(spark):
         "key string, value int, frequency bigint",
     )
     figures = distribution(table, ["key"], {"q10": 0.1, "q75": 0.75})
-    found = {row.key: (row.value_count, row.mean, row.std, row.q10, row.q75) for row in figures.collect()}
+    shown = figures.select("key", "value_count", "mean", "std", "q10", "q75")
+    found = {row.key: row[1:] for row in shown.collect()}
     expected = (500, values.mean(), values.std(ddof=1), *np.quantile(values, [0.1, 0.75]))
     assert found["a"] == pytest.approx(expected)
     assert found["one"] == (1, 4, None, 4, 4)
@@ -111,7 +112,7 @@ def test_sequence_numbers_run_across_ranges(spark):
     assert rows_of(numbered.selectExpr("id + number")) == {(5000,): 5000}
 
 
-@pytest.mark.parametrize("hours", ["int(id)", "0", "NULL"], ids=["spread", "one instant", "no time"])
+@pytest.mark.parametrize("hours", ["int(id)", "0", "NULL"], ids=["spread", "at once", "no time"])
 def test_one_key_with_all_rows_is_spread_over_tasks(spark, hours):
     time = f"TIMESTAMP_NTZ '2022-01-01 00:00:00.000001' + make_dt_interval(0, {hours}) AS time"
     hot = spark.range(100_000).selectExpr("id", "0 AS key", time)

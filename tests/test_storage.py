@@ -76,7 +76,7 @@ def test_keyed_table_applies_changes_in_order(spark, lake_dir, pairs, monkeypatc
 def test_an_unfinished_upsert_is_invisible(spark, lake_dir, pairs):
     table = Lake(spark, lake_dir).seeded("t", ["key"], pairs((1, "a")))
     table.upsert(pairs((1, "half"), (2, "half")))
-    next(Path(table.path).glob("*-changes/_SUCCESS")).unlink()
+    next(Path(lake_dir).glob("t/*-changes/_SUCCESS")).unlink()
     assert rows_of(table.read()) == {(1, "a"): 1}
     table.upsert(pairs((3, "c")))
     assert rows_of(table.read()) == {(1, "a"): 1, (3, "c"): 1}

@@ -4,6 +4,7 @@ The failed and clashing replies are made up for the tests.
 """
 
 import json
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -65,8 +66,9 @@ def test_schedule_load_stores_extra_keys_rejects_and_counts(spark, tmp_path, lak
 
 
 def test_schedule_rerun_replaces_only_its_day(spark, tmp_path, lake_dir):
-    first = [reply(day.day, game(day.day, day), request_date=day) for day in (APRIL_1, APRIL_2)]
-    later = [reply(10 + day.day, game(9, day), hour=7, request_date=day) for day in (APRIL_1, APRIL_2)]
+    days = (APRIL_1, APRIL_2)
+    first = [reply(day.day, game(day.day, day), request_date=day) for day in days]
+    later = [reply(10 + day.day, game(9, day), hour=7, request_date=day) for day in days]
     jobs.schedule_daily_load(spark, write_sources(tmp_path / "a", schedule_replies=first), lake_dir)
     again = write_sources(tmp_path / "b", schedule_replies=first + later)
     jobs.schedule_daily_load(spark, again, lake_dir, DayRange.single(APRIL_2))
@@ -169,7 +171,7 @@ def test_refresh_restarts_after_a_failed_load_and_feeds_the_models(
 
 
 def test_a_failed_model_stops_only_its_dependants(spark, small_data, lake_dir, monkeypatch):
-    broken = [m._replace(build=fail) if m.name == "transaction_math" else m for m in build.MODELS]
+    broken = [replace(m, build=fail) if m.name == "transaction_math" else m for m in build.MODELS]
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
         patch.setattr(build, "MODELS", broken)
         jobs.build_all_models(spark, small_data, lake_dir)
@@ -185,6 +187,13 @@ def test_a_failed_model_stops_only_its_dependants(spark, small_data, lake_dir, m
     assert counts["refined_box_scores"] == lake.read("refined/refined_box_scores").count()
 
 
+def test_models_refuse_a_half_written_staged_table(spark, small_data, lake_dir):
+    jobs.schedule_history_build(spark, small_data, lake_dir)
+    Path(lake_dir, "stage/game_schedule/_SUCCESS").unlink()
+    with pytest.raises(RuntimeError, match="half written"):
+        jobs.schedule_latest(spark, small_data, lake_dir)
+
+
 def test_copies_of_a_line_in_several_chunks_get_successive_numbers(spark, tmp_path, lake_dir):
     lines = [line(1, batting_hits="3*"), *[line(2, day=APRIL_2)] * 70_000, line(3, day=MAY_1)]
     scored = jobs.player_box_scores(spark, write_sources(tmp_path, box_score=lines), lake_dir)

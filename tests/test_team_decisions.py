@@ -40,7 +40,9 @@ def crowded_data(tmp_path):
             {"fantasy_id": n, "pro_id": n, "positions": "/".join(draw.sample(SLOTS[:-1], n % 3))}
             for n in players
         ],
-        league_transactions=[transaction(n, "2024-01-01", "add", n, min(n // 11, 3)) for n in players],
+        league_transactions=[
+            transaction(n, "2024-01-01", player_id=n, team_id=min(n // 11, 3)) for n in players
+        ],
         box_score=[
             line(
                 100 * week + n,
@@ -102,7 +104,8 @@ def test_advice_weighs_points_pay_and_need(spark, tmp_path):
 
 
 def test_every_held_player_gets_advice_once(spark, awkward_data):
-    held = [row for row in stated_rows(awkward_data, "stream_current_roster") if row["team_id"] >= 0]
+    states = stated_rows(awkward_data, "stream_current_roster")
+    held = [row for row in states if row["team_id"] >= 0]
     advice = roster_move_recommendations(spark, awkward_data).dropna(subset="action")
     assert rows_of(advice, "team_id", "fantasy_id") == {
         (row["team_id"], row["fantasy_id"]): 1 for row in held

@@ -50,8 +50,8 @@ def test_log_time_has_one_form(spark):
 
 def test_both_number_readers_agree(spark):
     readable = ["0", "9", "3.0", " -1 ", "6.1", "0.007", "999999999.999", "-999999999.999", "007"]
-    junk = ["", " ", "-", "/", ":", "+1", "1.", ".5", "1.2345", "1234567890", "1e2", "\t1", "٣", None]
-    expected = {**{value: Decimal(value) for value in readable}, **dict.fromkeys(junk)}
+    junk = ["", " ", "-", "/", ":", "+1", "1.", ".5", "1.2345", "1234567890", "1e2", "\t1", "٣"]
+    expected = {**{value: Decimal(value) for value in readable}, **dict.fromkeys([*junk, None])}
     assert evaluate(spark, expected, text.read_number("value")) == expected
     assert evaluate(spark, expected, text.read_thousandths(["value"])[0]) == {
         value: None if number is None else number * 1000 for value, number in expected.items()
