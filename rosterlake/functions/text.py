@@ -47,7 +47,7 @@ def read_thousandths(texts: Sequence[str]) -> Column:
     """Like ``read_number`` for many columns, as an array of whole counts of thousandths.
 
     One loop over an array keeps the generated code small enough for the JVM to compile, and the
-    commonest values, words and single digits, get by without the pattern.
+    commonest values get by without the pattern: single digits, and words, which sort after them.
     """
     return F.expr(
         rf"""transform(array({", ".join(texts)}), text -> CASE

@@ -37,11 +37,12 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: Column) ->
 def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Edges pass on the newest residual; loops keep every residual at its node, one step older."""
     passing = edges.selectExpr("source AS node", "true AS newest", "target", "weight", "0 AS aging")
-    keeping = nodes.selectExpr("node", "explode(array(true, false))", "node AS target", "1d", "1")
-    return passing.union(keeping)
+    loops = nodes.selectExpr("node", "node AS target", "1d AS weight", "1 AS aging")
+    return passing.unionByName(loops.withColumn("newest", F.expr("explode(array(true, false))")))
 
 
 def _improved(state: DataFrame, links: DataFrame) -> DataFrame:
+    """One pass. A plain step adds the residual to the value, and pushing it gives the next."""
     trail = state.selectExpr("node", "0 AS age", "residual")
     for _ in range(_STEPS_PER_PASS):
         trail = (

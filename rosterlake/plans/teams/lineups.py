@@ -14,6 +14,7 @@ from rosterlake.operators.latest import top_rows
 from rosterlake.plans.common.directory import player_positions
 from rosterlake.plans.common.log import read_lines_with_holder
 from rosterlake.sources.catalog import read_source
+from rosterlake.sources.parallelism import widened
 from rosterlake.sources.scratch import materialize
 
 # The slots of a lineup by position, and the number that anyone may fill.
@@ -36,6 +37,7 @@ def best_lineups(lines: DataFrame, player_universe: DataFrame) -> DataFrame:
     )
     masks = _position_masks(player_universe)
     useful = lookup(weeks.where("points > 0"), masks, ["player_id"]).fillna({"mask": 0})
+    useful = widened(useful, *_TEAM_WEEK)
     # A lineup can only use the best few of those with the same positions, which bounds the list.
     best = (
         top_rows(useful, [*_TEAM_WEEK, "mask"], [F.desc("points")], LINEUP_SIZE)

@@ -39,7 +39,8 @@ class Catalog:
 
     def read(self, name: str) -> DataFrame:
         """The source's rows. A missing or damaged source fails the job that reads it."""
-        return read_parquet(self.spark, *self.sources[name])
+        location, schema = self.sources[name]
+        return read_parquet(self.spark, location, schema=schema)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """The source's rows, or no rows and a warning if it is missing or damaged."""

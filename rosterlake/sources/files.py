@@ -32,6 +32,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of a folder's children; none if it does not exist."""
+    system, target = _resolve(spark, folder)
+    children = system.listStatus(target) if system.exists(target) else []
+    return {child.getPath().getName() for child in children}
+
+
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that were written to their end."""
     system, pattern = _resolve(spark, f"{parent.translate(_GLOB_CHARACTERS)}/*/_SUCCESS")

@@ -51,7 +51,7 @@ class Lake:
         """A stored table. With a schema, a table that was never written reads as empty."""
         if schema is not None and not self.exists(table):
             return empty_table(self.spark, schema)
-        return read_parquet(self.spark, self.path(table), schema)
+        return read_parquet(self.spark, self.path(table), schema=schema)
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a whole table and return it as stored."""

@@ -14,6 +14,9 @@ PAYLOAD_SOURCES = {
     "universe_exports": ("export_id", "csv_text"),
 }
 
+# By default a file stream skips files that are a week older than the newest it has seen.
+ANY_FILE_AGE = "36500d"
+
 
 def land_payloads(spark: SparkSession, inbox: str, data_dir: str, name: str) -> None:
     """Append each file of ``inbox`` that has not been seen before to a source, as one row.
@@ -26,7 +29,7 @@ def land_payloads(spark: SparkSession, inbox: str, data_dir: str, name: str) ->
     from_folders = [field for field in schema if field.name not in (id_column, text_column)]
     payloads = (
         spark.readStream.schema(StructType([StructField(text_column, StringType()), *from_folders]))
-        .option("maxFileAge", "36500d")
+        .option("maxFileAge", ANY_FILE_AGE)
         .text(inbox, wholetext=True)
         .selectExpr("*", f"shiftrightunsigned(xxhash64(_metadata.file_path), 1) AS {id_column}")
         .select(*schema.names)

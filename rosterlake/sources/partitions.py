@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlake.functions.dates import DayRange
 from rosterlake.functions.names import quoted
+from rosterlake.operators.shaping import empty_table
 from rosterlake.session import tuned
+from rosterlake.sources import files
 from rosterlake.sources.parallelism import many_writers
 
 logger = logging.getLogger(__name__)
@@ -30,7 +31,7 @@ class DayScan(NamedTuple):
 
 
 def read_parquet(
-    spark: SparkSession, path: str, schema: StructType | None = None, **options: bool
+    spark: SparkSession, *paths: str, schema: StructType | None = None, **options: str | bool
 ) -> DataFrame:
     """Read files whose columns may differ, matching columns by name; absent ones are null.
 
@@ -40,8 +41,8 @@ def read_parquet(
     listing_tasks = str(spark.sparkContext.defaultParallelism)
     with tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
         if schema is None:
-            return reader.parquet(path, mergeSchema=True)
-        rows = reader.schema(schema).parquet(path)
+            return reader.parquet(*paths, mergeSchema=True)
+        rows = reader.schema(schema).parquet(*paths)
     return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
 
@@ -68,21 +69,19 @@ def scan_days(
 ) -> DayScan:
     """Read the ``partition_key`` folders from ``first`` through ``last`` as one table.
 
-    Only those days' files are opened. Absent days and damaged files are reported, not fatal.
+    Other days are not even listed. Absent days and damaged files are reported, not fatal.
     """
-    table = read_parquet(spark, path, schema, ignoreCorruptFiles=True, ignoreMissingFiles=True)
-    rows = table.where(DayRange(first, last).covers("partition_key"))
-
-    folders = filter(None, map(_DAY_FOLDER.search, table.inputFiles()))
-    stored = Counter(date.fromisoformat(folder[1]) for folder in folders)
-    per_day = rows.groupBy("partition_key").agg(F.count_distinct("_metadata.file_name"))
-    opened = Counter(dict(per_day.collect()))
-
     days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
-    absent = [day for day in days if not stored[day]]
-    unreadable = [day for day in days if opened[day] < stored[day]]
-    if absent:
-        logger.info("%s has no partition for %d of %d days", path, len(absent), len(days))
+    present = files.names_in(spark, path) & {f"partition_key={day}" for day in days}
+    if not present:
+        return DayScan(empty_table(spark, schema), days, [])
+    folders = [f"{path}/{name}" for name in sorted(present)]
+    tolerant = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+    rows = read_parquet(spark, *folders, schema=schema, basePath=path, **tolerant)
+
+    stored = Counter(date.fromisoformat(_DAY_FOLDER.search(file)[1]) for file in rows.inputFiles())
+    per_day = rows.groupBy("partition_key").agg(F.count_distinct("_metadata.file_name"))
+    unreadable = sorted(stored - Counter(dict(per_day.collect())))
     if unreadable:
         logger.warning("%s has unreadable files on %s", path, ", ".join(map(str, unreadable)))
-    return DayScan(rows, absent, unreadable)
+    return DayScan(rows, [day for day in days if day not in stored], unreadable)

@@ -14,6 +14,7 @@ from rosterlake.session import is_local, tuned
 from rosterlake.sources import files
 from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
+from rosterlake.sources.landing import ANY_FILE_AGE
 from rosterlake.sources.partitions import read_parquet
 from rosterlake.sources.scratch import materialize
 
@@ -43,10 +44,10 @@ def source_stream(lake: Lake, catalog: Catalog, name: str) -> DataFrame:
         location = lake.path(f"replay/{name}")
         if not files.is_complete(lake.spark, location):
             _write_pieces(catalog.read(name), location)
-    backlog = len(read_parquet(lake.spark, location, schema).inputFiles())
+    backlog = len(read_parquet(lake.spark, location, schema=schema).inputFiles())
     per_batch = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     reader = lake.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-    return reader.option("maxFileAge", "36500d").parquet(location)
+    return reader.option("maxFileAge", ANY_FILE_AGE).parquet(location)
 
 
 def drain(

@@ -11,6 +11,7 @@ from rosterlake.functions.dates import DayRange
 from rosterlake.functions.keys import surrogate_key
 from rosterlake.functions.names import api_name, csv_name
 from rosterlake.functions.scoring import STAT_COLUMNS, with_points
+from rosterlake.plans.quality.profiles import with_best_types
 
 
 def evaluate(spark, values, column):
@@ -123,3 +124,21 @@ def test_day_ranges():
     assert DayRange(last=date(2024, 3, 1)).shifted(-1) == DayRange(last=date(2024, 2, 29))
     with pytest.raises(ValueError):
         DayRange(date(2024, 2, 2), date(2024, 2, 1))
+
+
+def test_text_columns_get_their_best_type(spark):
+    rows = [(f"{n}.0", f"{n}.5", "2024-04-01T17:00:00Z", "R", n) for n in range(200)]
+    rows += [("junk", "nan", "TBD", "None", 200), ("1.5", None, None, "3", 201)]
+    typed = with_best_types(spark.createDataFrame(rows, ["whole", "part", "time", "code", "id"]))
+    assert [kind for _, kind in typed.dtypes] == [
+        "bigint",
+        "decimal(18,3)",
+        "timestamp_ntz",
+        "string",
+        "bigint",
+    ]
+    assert [tuple(row) for row in typed.where("id >= 199").collect()] == [
+        (199, Decimal("199.5"), datetime(2024, 4, 1, 17), "R", 199),
+        (None, None, None, None, 200),
+        (None, None, None, "3", 201),
+    ]
