@@ -38,26 +38,29 @@ def with_trailing_points(lines: DataFrame) -> DataFrame:
     """Each line with the player's points of the trailing 30 days and of the season so far.
 
     A sliding frame adds up its rows again for every line. Here a line enters the trailing sums at
-    its time and leaves them 30 days later, which makes them plain running sums within a season. A
-    line that leaves in the next year enters that year's sums too.
+    its time and leaves them 30 days later, which makes them plain running sums within a year. A
+    line that leaves in the next year enters that year's sums too. The line itself reads the sums
+    after all steps of its instant.
     """
-    events = """stack(
-        3,
-        game_time, season, 1, true,
-        leaves_at, year(leaves_at), -1, false,
-        game_time, nullif(year(leaves_at), season), 1, false
-    ) AS (moment, year, step, is_line)"""
+    steps = """stack(
+        4,
+        game_time, season, 1, total_points, 0,
+        leaves_at, year(leaves_at), -1, NULL, 0,
+        game_time, nullif(year(leaves_at), season), 1, NULL, 0,
+        game_time, season, 0, NULL, 1
+    ) AS (moment, year, step, earned, reads)"""
     moves = (
         lines.withColumn("leaves_at", F.expr(f"game_time + INTERVAL {TRAILING_DAYS} DAYS"))
-        .selectExpr("game_pk", "player_id", "total_points", events)
+        .selectExpr(*LINE_KEY, "total_points", steps)
         .where("year IS NOT NULL")
     )
-    summed = Ordered(moves, ["player_id", "year"], ["moment"], identity=LINE_KEY).with_running_sums(
+    order = ["moment", "reads", "game_pk"]
+    summed = Ordered(moves, ["player_id", "year"], order, identity=LINE_KEY).with_running_sums(
         games_30d=F.col("step"),
-        points_30d=F.expr("if(step > 0, total_points, -total_points)"),
-        season_points=F.expr("if(is_line, total_points, NULL)"),
+        points_30d=F.expr("CASE step WHEN 1 THEN total_points WHEN -1 THEN -total_points END"),
+        season_points=F.col("earned"),
     )
-    return summed.where("is_line").selectExpr(
+    return summed.where("reads = 1").selectExpr(
         "game_pk",
         "player_id",
         "moment AS game_time",

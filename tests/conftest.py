@@ -21,8 +21,10 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.driver.memory": "6g",
             "spark.log.level": "OFF",
+            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
         },
