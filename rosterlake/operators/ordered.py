@@ -65,13 +65,13 @@ class Ordered:
     def with_running_sums(self, **terms: Column) -> DataFrame:
         """For each named term add its sum so far, and its sum over the key as ``<name>_overall``.
 
-        Rows that tie in the order include each other.
+        Rows that tie in the order are taken one after the other, in any order.
         """
         rows = self._rows.withColumns({**terms, "_side": F.lit(0)})
         if self._slicing.has_hot_keys:
             rows = append_by_name([rows, self._other_slices(rows, list(terms))])
         rows, each_slice = self._slicing.grouped(rows)
-        so_far = each_slice.orderBy("_side", *self._order)
+        so_far = each_slice.orderBy("_side", *self._order).rowsBetween(_FIRST, 0)
         whole = so_far.rowsBetween(_FIRST, _LAST)
         sums = {name: F.sum(name).over(so_far) for name in terms}
         totals = {f"{name}_overall": F.sum(name).over(whole) for name in terms}

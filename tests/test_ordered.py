@@ -50,16 +50,23 @@ def test_neighbours_are_lag_and_lead(rows, descending):
     )
 
 
-@pytest.mark.parametrize("ties", [[], ["id"]])
-def test_running_sums_include_tied_rows(rows, ties):
+def test_running_and_overall_sums(rows):
     key = Window.partitionBy("key")
-    plain = key.orderBy(F.asc_nulls_last("time"), *ties)
-    summed = Ordered(rows, ["key"], ["time", *ties]).with_running_sums(total=F.col("amount"))
+    plain = key.orderBy(F.asc_nulls_last("time"), "id")
+    summed = Ordered(rows, ["key"], ["time", "id"]).with_running_sums(total=F.col("amount"))
     assert rows_of(summed, "id", "total", "total_overall") == rows_of(
         rows, "id", F.sum("amount").over(plain), F.sum("amount").over(key)
     )
 
 
+def test_tied_rows_are_counted_one_after_the_other(rows):
+    plain = Window.partitionBy("key").orderBy(F.asc_nulls_last("time"))
+    counted = Ordered(rows, ["key"], ["time"]).with_running_sums(number=F.lit(1))
+    assert rows_of(counted, "key", "time", "number") == rows_of(
+        rows, "key", "time", F.row_number().over(plain)
+    )
+
+
 def test_rank_is_shared_by_ties(rows):
     scored = rows.selectExpr("id", "coalesce(key, 9) AS key", "id % 211 / 2 AS score")
     plain = Window.partitionBy("key").orderBy(F.desc("score"))

@@ -13,6 +13,7 @@ import pytest
 
 from rosterlake import jobs
 from rosterlake.functions.dates import DayRange
+from rosterlake.operators import slicing
 from rosterlake.plans.history import game_log
 from rosterlake.plans.history.merges import upsert_lines
 from rosterlake.plans.models import build
@@ -194,7 +195,8 @@ def test_models_refuse_a_half_written_staged_table(spark, small_data, lake_dir):
         jobs.schedule_latest(spark, small_data, lake_dir)
 
 
-def test_copies_of_a_line_in_several_chunks_get_successive_numbers(spark, tmp_path, lake_dir):
+def test_copies_of_a_line_are_numbered_across_slices(spark, tmp_path, lake_dir, monkeypatch):
+    monkeypatch.setattr(slicing, "SMALL_INPUT", 0)
     lines = [line(1, batting_hits="3*"), *[line(2, day=APRIL_2)] * 70_000, line(3, day=MAY_1)]
     scored = jobs.player_box_scores(spark, write_sources(tmp_path, box_score=lines), lake_dir)
     assert rows_of(scored, "line_id", "player_game_number") == dict.fromkeys(
