@@ -86,17 +86,22 @@ def with_previous_holder(log: DataFrame) -> DataFrame:
     return linked.withColumn("previous_team_id", F.col("previous.holder"))
 
 
-def with_roster_state(lines: DataFrame, log: DataFrame) -> DataFrame:
-    """Add the team and salary in force for each line's ``fantasy_id`` at its ``game_time``."""
-    states = roster_states(log).selectExpr(
-        "fantasy_id", "transaction_time AS game_time", "team_id", "team_name", "salary"
+def holder_history(log: DataFrame) -> DataFrame:
+    """The roster states, cut down to what a game needs to know."""
+    return roster_states(log).selectExpr(
+        "fantasy_id", "transaction_time", "team_id", "team_name", "salary"
     )
+
+
+def with_roster_state(lines: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the team and salary in force for each line's ``fantasy_id`` at its ``game_time``."""
+    states = history.withColumnRenamed("transaction_time", "game_time")
     return as_of_join(lines, states, "fantasy_id", "game_time", identity=LINE_KEY)
 
 
-def with_holder(lines: DataFrame, log: DataFrame, player_universe: DataFrame) -> DataFrame:
+def with_holder(lines: DataFrame, history: DataFrame, player_universe: DataFrame) -> DataFrame:
     """Add each line's main fantasy id and its state at game time. A null team means free."""
-    return with_roster_state(with_fantasy_id(lines, player_universe), log)
+    return with_roster_state(with_fantasy_id(lines, player_universe), history)
 
 
 def read_lines_with_holder(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,4 +118,4 @@ def read_lines_with_holder(spark: SparkSession, data_dir: str) -> DataFrame:
         "pitching_points",
         "total_points",
     )
-    return with_holder(lines, log, player_universe)
+    return with_holder(lines, holder_history(log), player_universe)

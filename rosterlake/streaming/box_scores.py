@@ -13,12 +13,12 @@ from rosterlake.plans.common.lines import (
     scored_lines,
     with_season,
 )
-from rosterlake.plans.common.log import with_holder
+from rosterlake.plans.common.log import holder_history, with_holder
 from rosterlake.plans.loads.box_scores import line_records
 from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.partitions import write_partitions
-from rosterlake.sources.scratch import cached
+from rosterlake.sources.scratch import cached, materialize
 from rosterlake.streaming.runner import drain, drain_appending, source_stream
 
 REPLY_LINES_TABLE = "live/reply_lines"
@@ -73,7 +73,8 @@ def stream_rostered_lines(
 ) -> DataFrame:
     """Append each arriving line once, with its points and the team that held the player."""
     lake, catalog = Lake(spark, lake_dir), Catalog(spark, data_dir)
-    log, player_universe = catalog.read("league_transactions"), catalog.read("player_universe")
+    history = materialize(holder_history(catalog.read("league_transactions")))
+    player_universe = catalog.read("player_universe")
     new_lines = (
         scored_lines(source_stream(lake, catalog, "box_score"))
         .select("line_id", *LINE_KEY, "game_time", "total_points")
@@ -81,7 +82,7 @@ def stream_rostered_lines(
     )
 
     def tag(lines: DataFrame) -> DataFrame:
-        return with_holder(lines, log, player_universe).selectExpr(
+        return with_holder(lines, history, player_universe).selectExpr(
             *lines.columns, "team_id", "if(team_id IS NULL, NULL, salary) AS salary"
         )
 
