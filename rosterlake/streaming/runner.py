@@ -22,8 +22,8 @@ from rosterlake.sources.scratch import materialize
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
 
-# A replayed file is cut into pieces of about this many rows, as far as there are cores for them.
-_ROWS_PER_PIECE = 25_000
+# A replayed file is cut into pieces of about this many bytes, as far as there are cores for them.
+_PIECE_SIZE = 128 << 10
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -41,9 +41,9 @@ def source_stream(lake: Lake, catalog: Catalog, name: str) -> DataFrame:
     """
     location, schema = catalog.sources[name]
     if files.is_file(lake.spark, location):
-        location = lake.path(f"replay/{name}")
+        size, location = files.size(lake.spark, location), lake.path(f"replay/{name}")
         if not files.is_complete(lake.spark, location):
-            _write_pieces(catalog.read(name), location)
+            _write_pieces(catalog.read(name), size, location)
     backlog = len(read_parquet(lake.spark, location, schema=schema).inputFiles())
     per_batch = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     reader = lake.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
@@ -108,8 +108,8 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return _STATE_ON_DISK | (per_core if is_local(spark) else {})
 
 
-def _write_pieces(rows: DataFrame, path: str) -> None:
+def _write_pieces(rows: DataFrame, size: int, path: str) -> None:
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    per_batch = math.ceil(rows.count() / BACKLOG_BATCHES)
-    per_piece = math.ceil(per_batch / min(per_batch // _ROWS_PER_PIECE + 1, cores))
-    rows.write.option("maxRecordsPerFile", per_piece).parquet(path, mode="overwrite")
+    pieces = BACKLOG_BATCHES * min(size // BACKLOG_BATCHES // _PIECE_SIZE + 1, cores)
+    writer = rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / pieces))
+    writer.parquet(path, mode="overwrite")
