@@ -96,7 +96,8 @@ def holder_history(log: DataFrame) -> DataFrame:
 def with_roster_state(lines: DataFrame, history: DataFrame) -> DataFrame:
     """Add the team and salary in force for each line's ``fantasy_id`` at its ``game_time``."""
     states = history.withColumnRenamed("transaction_time", "game_time")
-    return as_of_join(lines, states, "fantasy_id", "game_time", identity=LINE_KEY)
+    identity = [name for name in (*LINE_KEY, "line_id") if name in lines.columns]
+    return as_of_join(lines, states, "fantasy_id", "game_time", identity)
 
 
 def with_holder(lines: DataFrame, history: DataFrame, player_universe: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams end in the same tables whatever the arrival order, and across stops and restarts."""
 
+import json
 from pathlib import Path
 
 import pytest
@@ -7,9 +8,10 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from rosterlake import plain_sql
-from rosterlake.jobs import AREAS, stream_player_totals
+from rosterlake.jobs import AREAS, stream_player_totals, stream_schedule_latest
+from rosterlake.sources.lake import Lake
 from tests.awkward_tables import awkward_tables
-from tests.support import assert_same_table, line, rows_of, run_sql, write_table
+from tests.support import assert_same_table, entry, line, rows_of, run_sql, write_table
 
 
 def stop_after_first_batch_is_stored(patch):
@@ -46,6 +48,13 @@ def test_restart_and_late_files(spark, tmp_path, lake_dir, monkeypatch, job):
     assert_same_table(job(spark, data_dir, lake_dir).toArrow(), expected)
 
 
+def test_a_single_file_is_replayed_in_several_batches(spark, tmp_path, lake_dir):
+    write_table(tmp_path / "game_schedule.parquet", "game_schedule", [entry(n) for n in range(9)])
+    assert rows_of(stream_schedule_latest(spark, str(tmp_path), lake_dir), "entry_id") == {(8,): 1}
+    (run,) = Lake(spark, lake_dir).run_log().collect()
+    assert json.loads(run.facts) == {"rows_per_batch": [3, 3, 3]}
+
+
 def test_a_correction_takes_a_game_back_from_its_season(spark, tmp_path, lake_dir):
     arrivals = [
         (line(1, batting_hits="1"), {(2024, 1): 1}),
