@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.linear import solve_fixed_point
-from rosterlake.sources.scratch import materialize, materialize_measured
+from rosterlake.sources.scratch import Scratch, materialize
 
 _EDGES_PER_PASS = 8
 
@@ -27,8 +27,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond", which shorten a chain geometrically and never add edges.
     """
+    passes = Scratch(edges.sparkSession)
     while True:
-        edges = materialize(edges.distinct())
+        edges = passes.materialize(edges.distinct())
+        passes.release(keep_last=1)
         ends = edges.selectExpr("stack(2, high, low, low, low) AS (node, neighbour)")
         least = ends.groupBy("node").agg(
             F.expr("min(neighbour) AS component"), F.expr("count(*) AS degree")
@@ -55,10 +57,12 @@ def longest_paths(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         )
     )
     chains = nodes.selectExpr("node", "1 AS depth", "node AS root")
+    passes = Scratch(nodes.sparkSession)
     while True:
         for _ in range(_EDGES_PER_PASS):
             chains = _extended(chains, links)
-        chains, measured = materialize_measured(chains, moved=F.count_if("moved"))
+        chains, measured = passes.measured(chains, moved=F.count_if("moved"))
+        passes.release(keep_last=1)
         if not measured["moved"]:
             return chains.drop("moved")
         jumps = "stack(2, root, node, depth - 1, node, node, 0) AS (start, target, hops)"

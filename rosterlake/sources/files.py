@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whatever file system a path names."""
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
@@ -56,13 +58,28 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Make a new folder that goes away when the Spark application ends."""
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    system, target = _resolve(spark, path)
+    if not system.rename(target, _resolve(spark, new_path)[1]):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Make a new folder that goes away when the Spark application ends.
+
+    Returns a function that removes it sooner.
+    """
     system, target = _resolve(spark, path)
     if system.exists(target) or not system.mkdirs(target):
         raise OSError(f"cannot make a new folder at {path}")
     system.deleteOnExit(target)
 
+    def remove() -> None:
+        if system.delete(target, True):
+            system.cancelDeleteOnExit(target)
+
+    return remove
+
 
 def _resolve(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,10 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -15,30 +15,62 @@ from rosterlake.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+class Scratch:
+    """Makes folders in the cluster's shared space, and removes only those that it made.
+
+    They go on ``release``, at the end of a ``with`` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._removers: list[Callable[[], None]] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release()
+
+    def folder(self) -> str:
+        folder = f"{_shared_space(self.spark).rstrip('/')}/rosterlake-{uuid.uuid4().hex}"
+        self._removers.append(files.make_temporary_folder(self.spark, folder))
+        return folder
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Write the rows to a new folder and read them back.
+
+        That cuts the lineage in a way that survives lost executors, and gives Spark the real size
+        of the rows to choose join strategies by.
+        """
+        path = f"{self.folder()}/rows"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def measured(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize``, also returning aggregates that are gathered during the write."""
+        observation = Observation()
+        named = [measure.alias(name) for name, measure in measures.items()]
+        return self.materialize(rows.observe(observation, *named)), observation.get
+
+    def release(self, keep_last: int = 0) -> None:
+        """Remove the folders made so far, except for the newest ``keep_last``."""
+        while len(self._removers) > keep_last:
+            self._removers.pop(0)()
+
+
 def new_folder(spark: SparkSession) -> str:
-    """Make a folder in the cluster's shared space that lasts until the application ends."""
-    folder = f"{_shared_space(spark).rstrip('/')}/rosterlake-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, folder)
-    return folder
+    """A folder in the shared space that lasts until the application ends."""
+    return Scratch(spark).folder()
 
 
 def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
-    """Write the rows to the shared space and read them back, by default in their own session.
-
-    That cuts the lineage in a way that survives lost executors, and gives Spark the real size of
-    the rows to choose join strategies by.
-    """
-    spark = session or rows.sparkSession
-    path = f"{new_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Store the rows until the application ends and read them, by default in their own session."""
+    return Scratch(session or rows.sparkSession).materialize(rows)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like ``materialize``, also returning aggregates that are gathered during the write."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return Scratch(rows.sparkSession).measured(rows, **measures)
 
 
 @contextmanager
