@@ -2,7 +2,7 @@
 
 One dictionary is trained on toxic and one on ordinary text. Every short window of a document is
 compressed with both. Bytes that the toxic dictionary saves beyond a calibrated threshold count as
-evidence, and a logistic curve turns evidence and length into a probability.
+evidence, which is discounted for length and turned into a probability by a logistic curve.
 
 A toxic text is mostly ordinary words, so Zstandard's own trainer, which looks for what is frequent,
 fills both dictionaries with those, and chance decides between them. The dictionaries here are made
@@ -10,8 +10,9 @@ of the fragments that set their class apart. The ordinary one also gets the harm
 fragments, so that matching such a part saves nothing.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from rosterlake.llm.batches import Folding, code_points, decoded, offsets, with_computed
 from rosterlake.llm.columns import let, unused_name, utf8
 from rosterlake.operators.joins import lookup
+from rosterlake.operators.latest import top_rows
 from rosterlake.sources.scratch import Scratch
 
 REJECTION_SCORE = 0.3
@@ -35,26 +37,51 @@ _LONGEST_FRAGMENT = 14
 # Makes every window worth compressing; one that is not is stored raw, which hides small savings.
 _PADDING = bytes(20)
 
-_THRESHOLDS = np.arange(5)
+# What calibration chooses from: bytes that a window must save, and the discount per window.
+_THRESHOLDS = range(5)
+_DISCOUNTS = (0, 0.001, 0.003, 0.01, 0.03, 0.1)
+
 _FOLDS = 4
+_SHINGLE_WORDS = 5
 _SHINGLE_HASHES = 3
 _MIN_ENRICHMENT = 8
 _MIN_LOG_LIKELIHOOD_RATIO = 8
 _FRAGMENTS_PER_CLASS = 4000
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Two raw-content dictionaries, the window threshold in bytes and the logistic weights."""
+class Dictionaries(NamedTuple):
+    """The raw content of the two dictionaries."""
 
     toxic: bytes = b""
     ordinary: bytes = b""
+
+    def evidence(self, folded_texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each text, the bytes saved beyond each threshold, and its number of windows."""
+        windows = [
+            text[start : start + _WINDOW_BYTES] + _PADDING
+            for text in folded_texts
+            for start in range(0, len(text), _STRIDE_BYTES)
+        ]
+        saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
+        counts = np.array([-(-len(text) // _STRIDE_BYTES) for text in folded_texts])
+        beyond = np.maximum(saved[:, None] - _THRESHOLDS, 0)
+        return np.add.reduceat(beyond, offsets(counts)[:-1]), counts
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Two dictionaries and their calibration. The default one scores every text 0."""
+
+    dictionaries: Dictionaries = Dictionaries()
     threshold: int = 0
-    weights: Sequence[float] = (-np.inf, 0.0, 0.0)
+    discount: float = 0.0
+    intercept: float = -np.inf
+    slope: float = 0.0
 
     def scores(self, folded_texts: list[bytes]) -> np.ndarray:
-        evidence, windows = _evidence(folded_texts, self.toxic, self.ordinary)
-        return _logistic(_features(evidence[:, self.threshold], windows) @ self.weights)
+        evidence, windows = self.dictionaries.evidence(folded_texts)
+        strength = _strength(evidence[:, self.threshold], windows, self.discount)
+        return _logistic(self.intercept + self.slope * strength)
 
 
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ToxicityModel:
@@ -65,32 +92,35 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> Toxic
     copies and near copies only one is used. Without examples of both classes there is nothing to
     tell apart, and the model scores every text 0. Other columns are ignored.
 
-    The threshold and the curve are calibrated on scores that each example gets from dictionaries
-    that were trained without it.
+    Calibration uses the scores that each example gets from dictionaries trained without it.
     """
     with Scratch(docs.sparkSession) as scratch:
-        known = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)").groupBy("doc_id")
-        known, prior = scratch.measured(known.agg(F.expr("max(int(toxic)) AS toxic")), rate=F.avg("toxic"))
-        examples, seen = scratch.measured(
-            _examples(docs, known, max_examples, scratch), rate=F.avg("toxic")
+        known, labelled = scratch.measured(
+            labels.where("int(toxic) IN (0, 1)")
+            .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+            .groupBy("doc_id")
+            .agg(F.expr("max(int(toxic)) AS toxic")),
+            rate=F.avg("toxic"),
         )
-        if seen["rate"] in (None, 0, 1):
+        sample = _without_near_copies(_sample(docs, known, max_examples), scratch)
+        examples, sampled = scratch.measured(sample, rate=F.avg("toxic"))
+        if sampled["rate"] in (None, 0, 1):
             return ToxicityModel()
-        *held_out, final = _train_dictionaries(examples, scratch)
-        threshold, weights = _calibrate(_cross_validated(examples, held_out), prior["rate"])
-    return ToxicityModel(*final, threshold, weights)
+        *held_out, final = _train_dictionaries(_rated_fragments(examples, scratch), scratch)
+        scored = _cross_validated(examples, held_out)
+    return ToxicityModel(final, *_calibrate(scored, labelled["rate"]))
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
     """Add or replace the column ``name``: the probability that each whole text is toxic.
 
-    It depends on the text alone, so equal texts tie. A null text scores as an empty one does, and
-    an empty table stays empty.
+    It depends on the text alone, so equal texts tie. Null and empty texts get the score of any
+    text without evidence, and an empty table stays empty.
     """
-    fold = Folding()
+    folding = Folding()
 
     def compute(texts: pa.Array) -> list[np.ndarray]:
-        return [model.scores(_folded(texts, fold))]
+        return [model.scores(_folded(texts, folding))]
 
     return with_computed(docs, compute, f"{name} double", utf8())
 
@@ -101,91 +131,79 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = REJECTION_S
     return with_toxicity(docs, model, score).where(F.col(score) < limit).drop(score)
 
 
-def _folded(texts: pa.Array, fold: Folding) -> list[bytes]:
+def _folded(texts: pa.Array, folding: Folding) -> list[bytes]:
     """Lower-case words, each with a space on both sides."""
-    words = (fold(code_points(f"{text} "))[0] for text in decoded(texts))
+    words = (folding(code_points(f"{text} "))[0] for text in decoded(texts))
     return [b" " + codes.tobytes().decode("utf-32-le").encode() for codes in words]
 
 
-def _examples(docs: DataFrame, labels: DataFrame, per_class: int, scratch: Scratch) -> DataFrame:
-    """The sampled rows: ``toxic``, the ``folded`` text and a ``fold`` to hold it out by."""
+def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """Rows of ``doc_id``, ``toxic``, the ``folded`` text and the ``fold`` that holds it out."""
     order = F.xxhash64("doc_id"), "doc_id"
-    toxic, ordinary = (labels.where(f"toxic = {n}").orderBy(*order).limit(per_class) for n in (1, 0))
-    sample = docs.select("doc_id", "text").join(F.broadcast(toxic.union(ordinary)), "doc_id")
-    texts = sample.where("text IS NOT NULL").groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-    fold = Folding()
-    rows = with_computed(texts, lambda texts: [_folded(texts, fold)], "folded string", utf8())
-
-    def least_shingles(words: Column) -> Column:
-        def least(seed: int) -> Column:
-            shingles = F.transform(words, lambda _, at: F.xxhash64(F.lit(seed), F.slice(words, at + 1, 5)))
-            return F.array_min(F.slice(shingles, 1, F.greatest(F.size(words) - 4, F.lit(1))))
-
-        return F.array(*map(least, range(_SHINGLE_HASHES)))
-
-    # Near copies would pass their every rare word off as typical of their class. They mostly agree
-    # in their least shingle hashes, so a text stays only if it is the first with each of its own.
-    signatures = let(F.split("folded", " "), least_shingles).alias("signatures")
-    rows = scratch.materialize(rows.select("doc_id", "toxic", "folded", signatures))
-    first = F.min("doc_id").over(Window.partitionBy("toxic", "signature"))
+    toxic, other = (labels.where(f"toxic = {n}").orderBy(*order).limit(per_class) for n in (1, 0))
+    chosen = docs.select("doc_id", "text").dropna().join(F.broadcast(toxic.union(other)), "doc_id")
+    folding = Folding()
+    return with_computed(
+        top_rows(chosen, ["doc_id"], ["text"], 1),
+        lambda texts: [_folded(texts, folding)],
+        "folded string",
+        utf8(),
+    ).selectExpr("doc_id", "toxic", "folded", f"pmod(xxhash64(folded), {_FOLDS}) AS fold")
+
+
+def _without_near_copies(sample: DataFrame, scratch: Scratch) -> DataFrame:
+    """Near copies would pass their every rare word off as typical of their class.
+
+    They mostly agree in their least shingle hashes, so a text stays only if it is the first of its
+    class with each of its own.
+    """
+
+    def least_hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - _SHINGLE_WORDS + 1, F.lit(1)))
+        shingles = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _SHINGLE_WORDS)))
+        seeds = F.lit(list(range(_SHINGLE_HASHES)))
+        return let(
+            shingles,
+            lambda hashes: F.transform(
+                seeds, lambda seed: F.array_min(F.transform(hashes, lambda h: F.xxhash64(seed, h)))
+            ),
+        )
+
+    signed = scratch.materialize(
+        sample.withColumn("signatures", let(F.split("folded", " "), least_hashes))
+    )
     later = (
-        rows.select("doc_id", "toxic", F.explode("signatures").alias("signature"))
-        .withColumn("first", first)
+        signed.select("doc_id", "toxic", F.explode("signatures").alias("signature"))
+        .withColumn("first", F.min("doc_id").over(Window.partitionBy("toxic", "signature")))
         .where("doc_id != first")
     )
-    return rows.join(later, "doc_id", "left_anti").select(
-        "toxic", "folded", F.pmod(F.xxhash64("folded"), F.lit(_FOLDS)).alias("fold")
-    )
+    return signed.drop("signatures").join(later, "doc_id", "left_anti")
 
 
-def _train_dictionaries(examples: DataFrame, scratch: Scratch) -> list[tuple[bytes, bytes]]:
-    """A toxic and an ordinary dictionary without each fold, and last a pair from all examples."""
-    cells = [(fold, toxic) for fold in range(_FOLDS + 1) for toxic in (1, 0)]
+def _rated_fragments(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every part of a word, with its contrast without each fold and, last, over all examples."""
+    cells = list(product(range(_FOLDS + 1), (1, 0)))
     names = [f"count_{fold}_{toxic}" for fold, toxic in cells]
     words, totals = scratch.measured(
         examples.selectExpr("*", "explode(array_distinct(split(trim(folded), ' '))) AS word")
-        .groupBy(F.expr("concat(' ', word, ' ') AS word"))
+        .groupBy(F.expr("concat(' ', word, ' ')"))
         .agg(*[F.expr(f"count_if(fold != {fold} AND toxic = {toxic})") for fold, toxic in cells])
         .toDF("word", *names),
         **{name: F.sum(name) for name in names},
     )
     tails = F.regexp_extract_all("word", F.lit(f"(?=(.{{1,{_LONGEST_FRAGMENT}}}))"))
-    fragments = (
+    contrasts = F.array(*[_contrast(fold, totals) for fold in range(_FOLDS + 1)])
+    return scratch.materialize(
         words.select(F.explode(tails).alias("tail"), *names)
         .selectExpr("*", "explode(sequence(1, length(tail))) AS chars")
         .withColumn("fragment", F.expr("left(tail, chars)"))
         .where(F.octet_length("fragment") >= _MIN_MATCH)
         .groupBy("fragment")
         .agg(*[F.sum(name).alias(name) for name in names])
-    )
-    contrasts = [_contrast(fold, totals) for fold in range(_FOLDS + 1)]
-    rated = scratch.materialize(
-        fragments.where(f"{names[-2]} + {names[-1]} > 1").select("fragment", F.inline(F.array(*contrasts)))
+        .where(f"{names[-2]} + {names[-1]} > 1")
+        .select("fragment", F.inline(contrasts))
     )
 
-    best_first = Window.partitionBy("fold", "leaning").orderBy(F.desc("strength"), "fragment")
-    telling = scratch.materialize(
-        rated.where(f"leaning != 0 AND strength >= {_MIN_LOG_LIKELIHOOD_RATIO}")
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= _FRAGMENTS_PER_CLASS)
-        .select("fold", "fragment", "leaning")
-    )
-    parts = (
-        telling.where("leaning = 1")
-        .selectExpr("*", "explode(sequence(1, length(fragment))) AS first")
-        .selectExpr("*", "explode(sequence(1, length(fragment) - first + 1)) AS chars")
-        .selectExpr("fold", "substring(fragment, first, chars) AS fragment")
-    )
-    harmless = lookup(rated.where("leaning != 1"), parts.distinct(), ["fold", "fragment"], "left_semi")
-    chosen = telling.union(harmless.select("fold", "fragment", F.lit(-1))).collect()
-    return [
-        tuple(
-            _dictionary({row.fragment for row in chosen if (row.fold, row.leaning) == (fold, leaning)})
-            for leaning in (1, -1)
-        )
-        for fold in range(_FOLDS + 1)
-    ]
-
 
 def _contrast(fold: int, totals: dict[str, int]) -> Column:
     """A fragment's ``leaning``, 1 for toxic and -1 for ordinary, and its log-likelihood ratio."""
@@ -202,17 +220,56 @@ def _contrast(fold: int, totals: dict[str, int]) -> Column:
         .when(ordinary > _MIN_ENRICHMENT * toxic, -1)
         .otherwise(0)
     )
-    strength = (terms[0] + terms[1]).alias("strength")
-    return F.struct(F.lit(fold).alias("fold"), leaning.alias("leaning"), strength)
+    ratio = (terms[0] + terms[1]).alias("ratio")
+    return F.struct(F.lit(fold).alias("fold"), leaning.alias("leaning"), ratio)
+
+
+def _train_dictionaries(rated: DataFrame, scratch: Scratch) -> list[Dictionaries]:
+    """The dictionaries without each fold, and last those from all examples."""
+    significant = rated.where(f"leaning != 0 AND ratio >= {_MIN_LOG_LIKELIHOOD_RATIO}")
+    best_first = [F.desc("ratio"), "fragment"]
+    best = top_rows(significant, ["fold", "leaning"], best_first, _FRAGMENTS_PER_CLASS)
+    telling = scratch.materialize(best.select("fold", "leaning", "fragment"))
+    parts = (
+        telling.where("leaning = 1")
+        .selectExpr("*", "explode(sequence(1, length(fragment))) AS first")
+        .selectExpr("*", "explode(sequence(1, length(fragment) - first + 1)) AS chars")
+        .selectExpr("fold", "substring(fragment, first, chars) AS fragment")
+        .distinct()
+    )
+    harmless = lookup(rated.where("leaning != 1"), parts, ["fold", "fragment"], "left_semi")
+    chosen = {cell: set() for cell in product(range(_FOLDS + 1), (1, -1))}
+    for row in telling.union(harmless.select("fold", F.lit(-1), "fragment")).collect():
+        chosen[row.fold, row.leaning].add(row.fragment)
+    return [
+        Dictionaries(_content(chosen[fold, 1]), _content(chosen[fold, -1]))
+        for fold in range(_FOLDS + 1)
+    ]
 
 
-def _dictionary(fragments: set[str]) -> bytes:
-    """Raw dictionary content that has every fragment, the longer ones standing in for their parts."""
+def _content(fragments: set[str]) -> bytes:
+    """Dictionary content that has every fragment, the longer ones standing in for their parts."""
     parts = {fragment[1:] for fragment in fragments} | {fragment[:-1] for fragment in fragments}
     return "".join(f"{fragment}\n" for fragment in sorted(fragments - parts)).encode()
 
 
-def _cross_validated(examples: DataFrame, dictionaries: list[tuple[bytes, bytes]]) -> pa.Table:
+def _compressed_sizes(windows: list[bytes], content: bytes) -> np.ndarray:
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_LAZY,
+        min_match=_MIN_MATCH,
+        window_log=18,
+        hash_log=17,
+        chain_log=16,
+        search_log=5,
+    )
+    # The last eight bytes of a dictionary are not indexed.
+    dictionary = zstandard.ZstdCompressionDict(content + b"\n" * 8, zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=settings)
+    compress = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
+    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+
+
+def _cross_validated(examples: DataFrame, dictionaries: list[Dictionaries]) -> pa.Table:
     """Each example's label, windows and evidence under the dictionaries that never saw it."""
 
     def compute(texts: pa.Array, folds: pa.Array) -> list:
@@ -220,64 +277,39 @@ def _cross_validated(examples: DataFrame, dictionaries: list[tuple[bytes, bytes]
         windows = np.zeros(len(texts), np.int64)
         for fold in folds.unique().to_pylist():
             rows = folds.to_numpy() == fold
-            evidence[rows], windows[rows] = _evidence(texts.filter(rows).to_pylist(), *dictionaries[fold])
+            held_out = texts.filter(rows).to_pylist()
+            evidence[rows], windows[rows] = dictionaries[fold].evidence(held_out)
         return [evidence.tolist(), windows]
 
     schema = "evidence array<long>, windows long"
     scored = with_computed(examples, compute, schema, utf8("folded"), F.col("fold"))
-    return scored.select("toxic", "evidence", "windows").toArrow()
-
-
-def _evidence(texts: list[bytes], toxic: bytes, ordinary: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """For each text, the bytes saved beyond each of the thresholds, and its number of windows."""
-    windows = [
-        text[start : start + _WINDOW_BYTES] + _PADDING
-        for text in texts
-        for start in range(0, len(text), _STRIDE_BYTES)
-    ]
-    saved = _compressed_sizes(windows, ordinary) - _compressed_sizes(windows, toxic)
-    counts = np.array([-(-len(text) // _STRIDE_BYTES) for text in texts])
-    beyond = np.maximum(saved[:, None] - _THRESHOLDS, 0)
-    return np.add.reduceat(beyond, offsets(counts)[:-1]), counts
-
-
-def _compressed_sizes(windows: list[bytes], dictionary: bytes) -> np.ndarray:
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY,
-        min_match=_MIN_MATCH,
-        window_log=18,
-        hash_log=17,
-        chain_log=16,
-        search_log=5,
-    )
-    content = zstandard.ZstdCompressionDict(dictionary + b"\n" * 8, zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(compression_params=settings)
-    compress = zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
-    return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
+    return scored.select("doc_id", "toxic", "evidence", "windows").toArrow().sort_by("doc_id")
 
 
-def _calibrate(scored: pa.Table, toxic_rate: float) -> tuple[int, tuple[float, ...]]:
-    """The threshold and weights with the least log loss, with the classes at their true rates."""
+def _calibrate(scored: pa.Table, toxic_rate: float) -> tuple:
+    """The threshold, discount and curve of least log loss, with the classes at their true rates."""
     labels, windows = scored["toxic"].to_numpy(), scored["windows"].to_numpy()
     evidence = np.array(scored["evidence"].to_pylist())
     mass = np.where(labels, toxic_rate / labels.mean(), (1 - toxic_rate) / (1 - labels.mean()))
+    ridge = 0.05 * np.eye(2)
     fits = []
-    for threshold in _THRESHOLDS.tolist():
-        features = _features(evidence[:, threshold], windows)
-        ridge = 0.05 * np.eye(features.shape[1])
-        weights = np.zeros(len(ridge))
-        for _ in range(50):
+    for threshold, discount in product(_THRESHOLDS, _DISCOUNTS):
+        strength = _strength(evidence[:, threshold], windows, discount)
+        features = np.column_stack([np.ones(len(labels)), strength])
+        weights = np.zeros(2)
+        for _ in range(25):
             chance = _logistic(features @ weights)
             curvature = features.T * (mass * chance * (1 - chance)) @ features + ridge
-            slope = features.T @ (mass * (chance - labels)) + ridge @ weights
-            weights -= np.linalg.solve(curvature, slope)
+            gradient = features.T @ (mass * (chance - labels)) + ridge @ weights
+            weights -= np.linalg.solve(curvature, gradient).clip(-2, 2)
         loss = mass @ np.logaddexp(0, (1 - 2 * labels) * (features @ weights))
-        fits.append((round(loss, 6), threshold, tuple(weights.round(6).tolist())))
+        fits.append((loss, threshold, discount, *weights.tolist()))
     return min(fits)[1:]
 
 
-def _features(evidence: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(windows)), np.log1p(evidence), np.log(windows)])
+def _strength(evidence: np.ndarray, windows: np.ndarray, discount: float) -> np.ndarray:
+    """Chance matches add up in a long text. No evidence has strength 0 at any length."""
+    return np.log1p(evidence / (1 + discount * windows))
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
