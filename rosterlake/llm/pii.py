@@ -51,9 +51,10 @@ _MENTION = (
     rf"(?:[0-9][ ().-]++(?=[0-9])|[{_TOKEN}])++"
 )
 _WORD = r"\p{L}++"
+_SHORTEST_SEED = len("a@b.c")
 _CONTEXT_CHARS = 64
 _MOST_BROADCAST_PHRASES = 500_000
-_BYTE_ORDER_MARK = "﻿".encode("utf-32-be")
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 
 @dataclass(frozen=True)
@@ -81,65 +82,56 @@ def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     without ids are handled like any other. A column of that name is replaced, and an empty table
     stays empty.
     """
+    found = attach(docs, document_key(), _spans_by_document(docs, bootstrap))
+    return found.withColumn("spans", F.coalesce("spans", F.array()))
+
+
+def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
+    """Replace each span of ``with_personal_data`` by its kind, as in ``[EMAIL]``.
+
+    Overlapping spans become one mark, named after the first. A text without spans, null included,
+    stays as it is, and so do all other columns and the number of rows. Only texts with a mention
+    that is long enough to be a span go through a join.
+    """
+    text, spans = F.col("text"), unused_name(docs, "spans")
+    shortest = min(_SHORTEST_SEED, bootstrap.min_chars)
+    mentions = F.regexp_extract_all(text, F.lit(_MENTION), 0)
+    has_mention = F.exists(mentions, lambda token: F.length(token) >= shortest)
+    may_change = F.when(text.rlike("[0-9@]"), has_mention).otherwise(False)
+
+    found = _spans_by_document(docs, bootstrap).toDF("key", spans)
+    masked = F.when(F.isnull(spans), text).otherwise(_masked(text, F.col(spans)))
+    changed = attach(docs.where(may_change), document_key(), found).withColumn("text", masked)
+    return changed.drop(spans).union(docs.where(~may_change))
+
+
+def _spans_by_document(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
+    """The ``spans`` of each document ``key`` that has any."""
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.materialize(_mentions(docs))
         known = _known_values(docs, mentions, bootstrap, scratch)
         end = F.col("start") + F.length("value")
         learned = F.array(_span(LEARNED_KIND, F.col("start"), end))
         spans = F.when(F.size("seeds") > 0, F.col("seeds")).when(F.col("belief") > 0, learned)
-        found = materialize(
+        ordered = "transform(sort_array(collect_list(span)), s -> struct(s.kind, s.start, s.end))"
+        return materialize(
             lookup(mentions, known, ["value"])
             .select("key", F.explode(spans).alias("span"))
             .distinct()
             .groupBy("key")
-            .agg(F.sort_array(F.collect_list("span")).alias("spans"))
+            .agg(F.expr(ordered).alias("spans"))
         )
-    listed = "transform(spans, s -> struct(s.kind AS kind, s.start AS start, s.end AS end))"
-    return attach(docs, document_key(), found).withColumn("spans", F.expr(f"nvl({listed}, array())"))
-
-
-def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
-    """Replace each span of ``with_personal_data`` by its kind, as in ``[EMAIL]``.
-
-    Overlapping spans become one mark, named after the first. A text without spans, null included,
-    stays as it is, and so do all other columns and the number of rows.
-    """
-    own_spans = unused_name(docs, "spans")
-    names = {name: own_spans for name in docs.columns if name.lower() == "spans"}
-    found = with_personal_data(docs.withColumnsRenamed(names), bootstrap)
-    text = F.when(F.size("spans") > 0, _masked(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
-    return found.withColumn("text", text).drop("spans").toDF(*docs.columns)
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
     """Every mention's document ``key``, ``value``, ``start``, ``seeds`` spans and ``patterns``."""
 
-    def located(tokens: Column, gaps: Column) -> Column:
-        steps = F.transform(tokens, lambda token, at: F.length(gaps[at]) + F.length(token))
-        return F.transform(
-            running(steps, add),
-            lambda end, at: F.struct(
-                tokens[at].alias("token"),
-                (end - F.length(tokens[at])).alias("offset"),
-                F.right(gaps[at], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-            ),
-        )
-
-    def matches(text: Column, form: str) -> Column:
-        return let(
-            F.regexp_extract_all(text, F.lit(form), 0),
-            lambda tokens: F.when(
-                F.size(tokens) > 0, let(F.split(text, form), lambda gaps: located(tokens, gaps))
-            ).otherwise(F.array()),
-        )
-
     def seeds(kind: str) -> Column:
         def span(match: Column) -> Column:
             start = F.col("offset") + match.offset
             return _span(kind, start, start + F.length(match.token))
 
-        found = matches(F.col("token"), SEED_FORMS[kind])
+        found = _matches(F.col("token"), SEED_FORMS[kind])
         return F.transform(F.filter(found, lambda match: _is_valid(kind, match.token)), span)
 
     before, after = _words(F.col("before")), _words(F.col("after"))
@@ -148,17 +140,45 @@ def _mentions(docs: DataFrame) -> DataFrame:
         let(after, lambda words: _patterns("after", words)),
     )
     unmarked = F.ltrim("token", F.lit(".-"))
-    return docs.select(document_key().alias("key"), F.inline_outer(matches(F.col("text"), _MENTION))).where(
-        "token IS NOT NULL"
-    ).select(
-        "key",
-        F.rtrim(unmarked, F.lit(".-")).alias("value"),
-        (F.col("offset") + F.length("token") - F.length(unmarked)).alias("start"),
-        F.concat(*map(seeds, SEED_FORMS)).alias("seeds"),
-        patterns.alias("patterns"),
+    return (
+        docs.select(document_key().alias("key"), "text")
+        .select("key", F.inline_outer(_matches(F.col("text"), _MENTION)))
+        .where("token IS NOT NULL")
+        .select(
+            "key",
+            F.rtrim(unmarked, F.lit(".-")).alias("value"),
+            (F.col("offset") + F.length("token") - F.length(unmarked)).alias("start"),
+            F.concat(*map(seeds, SEED_FORMS)).alias("seeds"),
+            patterns.alias("patterns"),
+        )
     )
 
 
+def _matches(text: Column, form: str) -> Column:
+    """Each match as ``token``, with its ``offset`` and the text just ``before`` and ``after`` it.
+
+    Spark tells no positions of matches, so they are summed up from the matches and the gaps.
+    """
+
+    def located(tokens: Column, gaps: Column) -> Column:
+        steps = F.transform(tokens, lambda token, at: F.length(gaps[at]) + F.length(token))
+        return F.transform(
+            running(steps, add),
+            lambda end, at: F.struct(
+                tokens[at].alias("token"),
+                (end - F.length(tokens[at])).alias("offset"),
+                F.right(gaps[at], F.lit(_CONTEXT_CHARS)).alias("before"),
+                F.left(gaps[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+            ),
+        )
+
+    def located_if_any(tokens: Column) -> Column:
+        found = let(F.split(text, form), lambda gaps: located(tokens, gaps))
+        return F.when(F.size(tokens) > 0, found).otherwise(F.array())
+
+    return let(F.regexp_extract_all(text, F.lit(form), 0), located_if_any)
+
+
 def _span(kind: str, start: Column, end: Column) -> Column:
     """A span with its fields in the order that spans sort by."""
     order = F.lit(KINDS.index(kind)).alias("order")
@@ -180,7 +200,7 @@ def _is_valid(kind: str, match: Column) -> Column:
 def _luhn_sum(digits: Column) -> Column:
     backwards = F.regexp_extract_all(F.reverse(digits), F.lit("."), 0).cast("array<int>")
     weighted = F.transform(backwards, lambda digit, at: digit * (1 + at % 2))
-    return F.aggregate(weighted, F.lit(0), lambda total, n: total + F.when(n > 9, n - 9).otherwise(n))
+    return F.aggregate(weighted, F.lit(0), lambda total, n: total + n - 9 * (n > 9).cast("int"))
 
 
 def _words(text: Column) -> Column:
@@ -200,7 +220,7 @@ def _patterns(side: str, outwards: Column) -> Column:
 def _known_values(
     docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, scratch: Scratch
 ) -> DataFrame:
-    """Each seed and discovered ``value`` with its ``belief``: the chance that a pattern is right."""
+    """Each seed and discovered ``value`` with its ``belief``, from 0 to 1."""
     is_seed = F.size("seeds") > 0
     seeds = mentions.where(is_seed).select("value", F.lit(1.0).alias("confidence")).distinct()
     edges = scratch.materialize(
@@ -209,7 +229,8 @@ def _known_values(
         .groupBy("side", "phrase", "value")
         .agg(F.count("*").alias("mentions"))
     )
-    supported = edges.groupBy("side", "phrase").count().where(F.col("count") >= bootstrap.min_support)
+    degrees = edges.groupBy("side", "phrase").count()
+    supported = degrees.where(F.col("count") >= bootstrap.min_support)
     occurrences = _occurrences(docs, supported.select("phrase").distinct(), scratch)
     is_cue = (F.col("side") == "before") & F.col("phrase").isin(*bootstrap.cues)
     trusted = seeds.union(edges.where(is_cue).select("value", F.lit(1.0)))
@@ -265,8 +286,9 @@ def _masked(text: Column, spans: Column) -> Column:
             return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32")
 
         def up_to(span: Column, at: Column) -> Column:
-            mark = F.concat(F.lit("["), F.upper(span.kind), F.lit("]"))
-            return F.when(span.start >= reached[at], F.concat(between(reached[at], span.start), mark))
+            gap = between(reached[at], span.start)
+            marked = F.concat(gap, F.lit("["), F.upper(span.kind), F.lit("]"))
+            return F.when(span.start >= reached[at], marked)
 
         rest = between(F.element_at(reached, -1), F.length(text))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
