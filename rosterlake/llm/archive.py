@@ -34,7 +34,8 @@ class Archive:
         addressed = records.select(
             "file", "position", "head", payload.alias("payload"), _address(payload).alias("address")
         )
-        self._write(addressed.withColumn("digest_agrees", _digest_agrees()).drop("payload"), "heads")
+        heads = addressed.withColumn("digest_agrees", _digest_agrees()).drop("payload")
+        self._write(heads, "heads")
 
         # Only repeated payloads need a choice, and it is made without moving their bytes.
         place = F.struct("file", "position")
@@ -58,7 +59,8 @@ class Archive:
 
     def records(self) -> DataFrame:
         """The stored records. A payload that is missing or does not fit its address is an error."""
-        checked = self.payloads().withColumn("sound", _address(F.col("payload")) == F.col("address"))
+        is_sound = _address(F.col("payload")) == F.col("address")
+        checked = self.payloads().withColumn("sound", is_sound)
         complaint = F.concat(F.lit("the archive has no sound payload "), F.hex("address"))
         payload = F.when(F.col("sound"), F.col("payload")).otherwise(F.raise_error(complaint))
         return lookup(self.heads(), checked, ["address"]).select(

@@ -16,7 +16,6 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,34 +82,39 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     return _searched(docs, benchmark, search, "leaks")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, search: Search = Search()
+) -> DataFrame:
     """The rows in which ``with_leaks`` finds nothing, with their columns unchanged."""
     leaks = unused_name(docs, "leaks")
     return _searched(docs, benchmark, search, leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, search: Search, name: str) -> DataFrame:
-    """The last block is searched in place. What earlier ones find is stored and joined."""
-    latest, stored = None, []
-    for index in _indexes(benchmark, search):
-        if latest is not None:
-            leaks = latest.select(document_key().alias("key"), F.explode(name).alias("leak"))
-            stored.append(materialize(leaks))
-
-        def compute(texts: pa.Array, index: PassageIndex = index) -> list[list]:
-            return [index.leaks(decoded(texts))]
-
-        latest = with_computed(docs, compute, f"{name} {_LEAKS}", utf8())
+    """The first block is searched in place. What further ones find is stored and joined."""
+
+    def search_block(rows: DataFrame, index: PassageIndex) -> DataFrame:
+        schema = f"{name} {_LEAKS}"
+        return with_computed(rows, lambda texts: [index.leaks(decoded(texts))], schema, utf8())
+
+    indexes = _indexes(benchmark, search)
+    searched = search_block(docs, next(indexes))
+    keyed = docs.select(document_key().alias("key"), "text")
+    stored = [
+        materialize(search_block(keyed, index).select("key", F.explode(name).alias("leak")))
+        for index in indexes
+    ]
     if stored:
-        earlier = unused_name(latest, "earlier")
-        found = reduce(DataFrame.union, stored).groupBy("key").agg(F.collect_set("leak").alias(earlier))
-        both = F.concat(name, F.coalesce(earlier, F.array()))
-        latest = attach(latest, document_key(), found).withColumn(name, both).drop(earlier)
-    return latest.withColumn(name, F.sort_array(F.array_distinct(name)))
+        further = unused_name(searched, "further")
+        by_document = reduce(DataFrame.union, stored).groupBy("key")
+        found = by_document.agg(F.collect_set("leak").alias(further))
+        both = F.concat(name, F.coalesce(further, F.array()))
+        searched = attach(searched, document_key(), found).withColumn(name, both).drop(further)
+    return searched.withColumn(name, F.sort_array(F.array_distinct(name)))
 
 
 def _indexes(benchmark: DataFrame, search: Search) -> Iterator["PassageIndex"]:
-    """The benchmark in blocks of whole items, of which only one is held at a time."""
+    """The benchmark in blocks of whole items, fetched one after the other."""
     fold = Folding()
     items = benchmark.select(F.col("item_id").cast("long"), utf8()).distinct()
     block, chars = [], 0
@@ -211,7 +215,8 @@ class PassageIndex:
         budget = self.budgets.max()
         width = 3 * budget + 1
         corner = diagonals - budget
-        windows = text.take(corner + np.arange(self.passages.shape[1] + width)[:, None], mode="clip")
+        steps = np.arange(self.search.passage_chars + width)[:, None]
+        windows = text.take(corner + steps, mode="clip")
         lengths = self.lengths[passages]
         columns = np.arange(width, dtype=np.int32)[:, None]
         edit = np.int32(width)

@@ -117,7 +117,7 @@ class _Tree(HTMLParser):
         self.nodes = [_Node("body", {}, None)]
         self._open, self._open_blocks = self.nodes[:], self.nodes[:]
         self._open_tags = Counter()
-        self.feed(html.removeprefix("﻿"))
+        self.feed(html.removeprefix("\ufeff"))
         self.close()
 
     def handle_starttag(self, tag, attrs):

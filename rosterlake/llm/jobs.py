@@ -89,7 +89,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
 
     counts = [F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return pii.with_personal_data(_documents(spark, data_dir)).select(

@@ -21,7 +21,9 @@ RESERVED = "LicenseRef-Reserved"
 
 _MAX_TEMPLATE_CHARS = 2_000_000
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
-_LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|d under "
+_LEGAL_WORDS = (
+    "(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under"
+)
 _COMMENT_LINES = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;%-]*+\n"
 
@@ -47,12 +49,14 @@ def with_license(
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     with Scratch(files.sparkSession) as scratch:
         notices = scratch.materialize(
-            files.select(key.alias("key"), F.explode_outer(_notices(is_license_file)).alias("text"))
+            files.select(key.alias("key"), _notices(is_license_file).alias("notices"))
+            .select("key", F.explode_outer("notices").alias("text"))
             .where("text IS NOT NULL")
             .withColumn("id", F.unhex(F.md5("text")))
         )
         similar = _similarities(notices.select("id", "text").distinct(), templates, scratch)
-        own = materialize(_best_findings(notices, similar.where(F.col("similarity") >= min_similarity)))
+        matches = similar.where(F.col("similarity") >= min_similarity)
+        own = materialize(_best_findings(notices, matches))
 
     declared = own.select("key.*", "finding").where(is_license_file)
     inherited = materialize(_nearest_declarations(files.select("repo", "path"), declared))
@@ -85,7 +89,8 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
     """The dampened ``frequency`` of each hashed ``term`` in each text, counted within its row."""
 
     def terms(words: Column) -> Column:
-        pairs = F.transform(F.slice(words, 2, F.size(words)), lambda w, at: F.xxhash64(words[at], w))
+        seconds = F.slice(words, 2, F.size(words))
+        pairs = F.transform(seconds, lambda word, at: F.xxhash64(words[at], word))
         return F.sort_array(F.concat(F.transform(words, lambda word: F.xxhash64(word)), pairs))
 
     def counted(ordered: Column) -> Column:
@@ -96,8 +101,10 @@ def _term_frequencies(texts: DataFrame) -> DataFrame:
 
             return F.transform(ends, run)
 
-        ends = F.transform(ordered, lambda term, at: F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at))
-        return let(F.array_compact(ends), runs)
+        def run_end(term: Column, at: Column) -> Column:
+            return F.when(~term.eqNullSafe(F.get(ordered, at + 1)), at)
+
+        return let(F.array_compact(F.transform(ordered, run_end)), runs)
 
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]++"), 0)
     rows = texts.select("id", F.inline_outer(let(let(words, terms), counted)))
@@ -127,9 +134,9 @@ def _similarities(
         _term_frequencies(known.select(F.struct("number", "license").alias("id"), "text"))
         .withColumn("rarity", rarity(licenses))
         .withColumn("weight", F.col("frequency") * F.col("rarity"))
-        .select("term", "rarity", F.struct("id.*", (F.col("weight") / norm).alias("unit")).alias("use"))
+        .select("term", "rarity", "id.*", (F.col("weight") / norm).alias("unit"))
         .groupBy("term", "rarity")
-        .agg(F.collect_list("use").alias("uses"))
+        .agg(F.collect_list(F.struct("number", "license", "unit")).alias("uses"))
     )
 
     # Every term gets one more, empty use, under which the text's own norm is summed.
@@ -148,7 +155,7 @@ def _similarities(
 
 
 def _best_findings(notices: DataFrame, matches: DataFrame) -> DataFrame:
-    """The ``finding`` of each file's ``key``, with its fields in the order that findings rank by."""
+    """The ``finding`` of each file's ``key``, with its fields in ranking order."""
     finding = F.struct(
         F.col("license").eqNullSafe(RESERVED).alias("reserved"),
         F.coalesce(1 - F.col("similarity"), F.lit(1.0)).alias("distance"),
@@ -160,7 +167,7 @@ def _best_findings(notices: DataFrame, matches: DataFrame) -> DataFrame:
         lookup(notices.select("key", "id"), matches, ["id"])
         .where(F.col("license").isNotNull() | F.col("key.path").rlike(_LICENSE_FILE))
         .groupBy("key")
-        .agg(F.min(F.struct(F.isnull("license"), finding.alias("finding"))).finding.alias("finding"))
+        .agg(F.min_by(finding, F.struct(F.isnull("license"), finding)).alias("finding"))
     )
 
 
@@ -170,7 +177,8 @@ def _nearest_declarations(files: DataFrame, declared: DataFrame) -> DataFrame:
         F.min("finding").alias("finding")
     )
     folders = files.where("path IS NOT NULL").select("repo", _folder().alias("folder")).distinct()
-    ancestors = folders.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("folder")))).select(
+    depths = F.explode(F.sequence(F.lit(0), F.size("folder")))
+    ancestors = folders.withColumn("depth", depths).select(
         _place(F.col("folder")).alias("key"),
         _place(F.slice("folder", 1, F.col("depth"))).alias("ancestor"),
         "depth",

@@ -99,7 +99,7 @@ class Vocabulary:
 
         spellings = {at: piece.encode() for piece, at in ids.items()}
         spellings |= {at: bytes([byte]) for byte, at in enumerate(self.byte_ids.tolist())}
-        spellings[self.unknown] = "�".encode()
+        spellings[self.unknown] = "\ufffd".encode()
         self.spellings = pa.array([spellings.get(at, b"") for at in range(self.size)])
 
         characters = {ord(piece): at for piece, at in ids.items() if len(piece) == 1}
@@ -149,10 +149,11 @@ class Vocabulary:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The UTF-8 bytes that each list of ids spells."""
         flat = ids.flatten().fill_null(self.unknown).to_numpy()
-        spelled = self.spellings.take(np.where((flat >= 0) & (flat < self.size), flat, self.unknown))
+        known = np.where((flat >= 0) & (flat < self.size), flat, self.unknown)
         bounds = offsets(pc.list_value_length(ids).to_numpy()).astype(np.int32)
-        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, spelled), b"")
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        texts = pc.binary_join(pa.ListArray.from_arrays(bounds, self.spellings.take(known)), b"")
+        without_prefix = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_prefix, texts)
 
     def merge_numbers(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """The number of the merge of each two pieces, or -1."""
@@ -184,7 +185,8 @@ class Vocabulary:
             skip = is_dropped(first_sites[segments] + best.view(np.uint64), numbers[best], dropout)
             left = best[~skip]
             right = following[left]
-            grid[left], grid[right], agenda[right] = self.results[numbers[left]], _MERGED_AWAY, _NEVER
+            grid[left] = self.results[numbers[left]]
+            grid[right], agenda[right] = _MERGED_AWAY, _NEVER
             following[left] = after = following[right]
             preceding[after] = left
             before = preceding[left]
@@ -202,7 +204,8 @@ class Vocabulary:
         def propose(left: int, right: int) -> None:
             if (key := row[left] * self.size + row[right]) in self.merges:
                 number = self.merges.get_loc(key)
-                heapq.heappush(agenda, (int(self.ranks[number]), left, number, row[left], row[right]))
+                rank = int(self.ranks[number])
+                heapq.heappush(agenda, (rank, left, number, row[left], row[right]))
 
         for left in range(len(symbols) - 1):
             propose(left, left + 1)

@@ -68,7 +68,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 def with_quality_verdict(
     docs: DataFrame, confidence: float = 0.9999, prior_rows: int = 50
 ) -> DataFrame:
-    """Add the statistics, ``base_failed``, ``distance`` and ``kept``, given ``lang`` and ``source``.
+    """Add the statistics, ``base_failed``, ``distance`` and ``kept``, by ``lang`` and ``source``.
 
     A text fails the base rules if it has under ``MIN_WORDS`` words, as null and empty ones do, or
     too many repeated ones. It then has no distance and no part in the estimates. Any other text is
@@ -80,7 +80,8 @@ def with_quality_verdict(
     with the names of the results are replaced, and an empty table stays empty.
     """
     size = len(_COORDINATES)
-    failed = F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")
+    repetitive = f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
+    failed = F.expr(f"n_words < {MIN_WORDS} OR {repetitive}")
     vector = F.array(*map(F.expr, _COORDINATES))
     language, group = group_key("lang"), group_key("lang", "source")
     counted = with_statistics(docs).withColumn("base_failed", failed)
@@ -108,7 +109,7 @@ def _fits(points: DataFrame, prior_rows: int) -> DataFrame:
     """The ``center`` and ``whitening`` of each ``group``, drawn towards its language's."""
     both_levels = points.select(F.explode(F.array("language", "group")).alias("group"), "vector")
     fits = robust.minimum_covariance_determinant(both_levels, list(_COORDINATES.values()))
-    priors = fits.select(F.col("group").alias("language"), F.struct("center", "scatter").alias("prior"))
+    priors = fits.selectExpr("group AS language", "struct(center, scatter) AS prior")
     weight = F.col("rows") / (F.col("rows") + prior_rows)
 
     def mixed(name: str) -> Column:
@@ -116,7 +117,8 @@ def _fits(points: DataFrame, prior_rows: int) -> DataFrame:
         return mix.alias(name)
 
     groups = points.select("language", "group").distinct().join(fits, "group")
-    steadied = lookup(groups, priors, ["language"]).select("group", mixed("center"), mixed("scatter"))
+    paired = lookup(groups, priors, ["language"])
+    steadied = paired.select("group", mixed("center"), mixed("scatter"))
     return materialize(robust.with_whitening(steadied).drop("scatter"))
 
 

@@ -53,9 +53,8 @@ def minimum_covariance_determinant(
         best = fits.groupBy("group").agg(
             F.min(F.struct("log_determinant", "start", "rows", "center", "scatter")).alias("fit")
         )
-        scatter = F.zip_with(
-            "fit.scatter", F.lit(ridge.ravel().tolist()), lambda raw, least: raw * consistency + least
-        )
+        floor = F.lit(ridge.ravel().tolist())
+        scatter = F.zip_with("fit.scatter", floor, lambda raw, least: raw * consistency + least)
         return materialize(best.select("group", "fit.rows", "fit.center", scatter.alias("scatter")))
 
 

@@ -109,7 +109,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     record fails the job with the file's name rather than go missing.
     """
     stored = spark.read.format("binaryFile").load(path).select("path", "content")
-    return stored.mapInArrow(_parse_files, "file string, position long, head binary, payload binary")
+    schema = "file string, position long, head binary, payload binary"
+    return stored.mapInArrow(_parse_files, schema)
 
 
 def record_bytes() -> Column:
