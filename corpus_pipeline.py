@@ -38,7 +38,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask personal data and count ``n_chars`` anew. Every row stays, and a null text stays null."""
+    """Mask personal data and count ``n_chars`` anew. All rows stay, and so does a null text."""
     return pii.redact(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
