@@ -20,7 +20,7 @@ _FIRST, _LAST = Window.unboundedPreceding, Window.unboundedFollowing
 
 
 class Ordered:
-    """Rows in an order within each key; nulls come last. Large inputs are sampled at once.
+    """Rows in an order within each key; nulls come last. The rows are sampled at once.
 
     ``identity`` names columns that tell rows apart, by default the last one of the order.
     """
@@ -62,6 +62,21 @@ class Ordered:
         )
         return linked.where(f"NOT ({at_cut})").unionByName(mended).drop("_slice")
 
+    def with_row_number(self, name: str) -> DataFrame:
+        """Number each key's rows from 1. Rows that tie in the order are numbered in any order."""
+        rows = self._rows.withColumn("_before", F.lit(0).cast("bigint"))
+        if self._slicing.has_hot_keys:
+            passed = Window.partitionBy(*self._keys).orderBy("_slice").rowsBetween(_FIRST, -1)
+            sizes = self._rows.where("_slice IS NOT NULL").groupBy(*self._keys, "_slice").count()
+            offsets = sizes.withColumn("_before", F.sum("count").over(passed)).drop("count")
+            rows = append_by_name([rows, offsets.where("_before > 0")])
+        rows, each_slice = self._slicing.grouped(rows)
+        # A slice's offset sorts first and stands in for all the rows of the slices before it.
+        so_far = each_slice.orderBy(F.desc("_before"), *self._order).rowsBetween(_FIRST, 0)
+        skipped = F.greatest(F.first("_before").over(so_far) - 1, F.lit(0))
+        number = F.row_number().over(so_far) + skipped
+        return rows.withColumn(name, number).where("_before = 0").drop("_slice", "_before")
+
     def with_running_sums(self, **terms: Column) -> DataFrame:
         """For each named term add its sum so far, and its sum over the key as ``<name>_overall``.
 

@@ -10,10 +10,9 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, NumericType, TimestampNTZType
+from pyspark.sql.types import ArrayType, NumericType, StringType, TimestampNTZType
 
 from rosterlake.functions.dates import since_epoch
-from rosterlake.sources.parallelism import input_size
 from rosterlake.sources.scratch import cached
 
 # The sample is drawn from one row in this many. A slice holds this many sampled rows, and the
@@ -22,9 +21,6 @@ THINNING = 64
 SAMPLES_PER_SLICE = 32
 SLICES_PER_TASK = 4
 
-# If all the input files together have no more bytes than this, no key can overload a task.
-SMALL_INPUT = 8 << 20
-
 _MOST_SAMPLES = 1_000_000
 
 
@@ -47,12 +43,9 @@ class Slicing:
         self._sign = -1 if descending else 1
         self._key_hash = f"xxhash64({', '.join(keys) or 0})"
         self._position = [self._key_hash, *_comparable(rows, order, nulls_first=descending)]
-        self._cuts: list[tuple] = []
-        size = input_size(rows)
-        if size is None or size > SMALL_INPUT:
-            positions = _thinned(rows, identity).selectExpr(*self._position)
-            self._position_type = positions.schema.toNullable()
-            self._cuts = _cuts(_draw(positions))
+        positions = _thinned(rows, identity).selectExpr(*self._position)
+        self._position_type = positions.schema.toNullable()
+        self._cuts = _cuts(_draw(positions))
 
     @property
     def has_hot_keys(self) -> bool:
@@ -97,14 +90,19 @@ class Slicing:
 
 
 def _comparable(rows: DataFrame, order: Sequence[str], nulls_first: bool) -> list[str]:
-    """The leading numbers and times of the order, as values that sort alike in Python and SQL."""
+    """The order's leading numbers, times and texts, as values that sort alike in Python and SQL."""
     parts = []
     for name in order:
         kind = rows.schema[name].dataType
-        if not isinstance(kind, NumericType | TimestampNTZType):
+        if isinstance(kind, NumericType):
+            value = name
+        elif isinstance(kind, TimestampNTZType):
+            value = since_epoch(name, "decimal(20, 6)")
+        elif isinstance(kind, StringType):
+            value = f"binary({name})"
+        else:
             break
-        parts.append(f"{name} IS NOT NULL" if nulls_first else f"{name} IS NULL")
-        parts.append(name if isinstance(kind, NumericType) else since_epoch(name, "decimal(20, 6)"))
+        parts += [f"{name} IS NOT NULL" if nulls_first else f"{name} IS NULL", value]
     return parts
 
 
@@ -131,4 +129,6 @@ def _cuts(sample: list[tuple]) -> list[tuple]:
 
 
 def _literal(value: object) -> str:
+    if isinstance(value, bytes | bytearray):
+        return f"X'{value.hex()}'"
     return "NULL" if value is None else str(value)

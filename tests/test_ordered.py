@@ -134,3 +134,26 @@ def test_one_key_with_all_rows_is_spread_over_tasks(spark, hours):
         ):
             tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"]
             assert np.bincount(tasks).max() < 100_000 / 6
+
+
+def test_a_key_without_times_is_cut_along_its_text_columns(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "THINNING", 1)
+    kinds = "array('add', NULL, 'é', '🦩', '～', 'it\\'s')[id % 6] AS kind"
+    rows = spark.range(3000).selectExpr("1 AS key", "NULL::timestamp_ntz AS time", kinds, "id")
+    order = ["time", "kind", "id"]
+    slices = rows_of(slicing.Slicing(rows, ["key"], order, ["id"]).sliced(rows), "_slice")
+    assert max(slices.values()) < 400
+
+    plain = Window.partitionBy("key").orderBy(*map(F.asc_nulls_last, order))
+    linked = Ordered(rows, ["key"], order).with_neighbours("id")
+    assert rows_of(linked.selectExpr("id", "previous.id AS a")) == rows_of(
+        rows, "id", F.lag("id").over(plain)
+    )
+
+
+@pytest.mark.parametrize("descending", [False, True])
+def test_row_numbers_run_on_across_slices(rows, descending):
+    direction = F.desc_nulls_last if descending else F.asc_nulls_last
+    plain = Window.partitionBy("key").orderBy(direction("time"), direction("id"))
+    numbered = Ordered(rows, ["key"], ["time", "id"], descending).with_row_number("number")
+    assert rows_of(numbered, "id", "number") == rows_of(rows, "id", F.row_number().over(plain))
