@@ -11,8 +11,6 @@ from rosterlake.functions.text import NULL_WORDS
 from rosterlake.operators.shaping import computed_once
 from rosterlake.sources.parallelism import widened
 
-# Fields beyond this many stay together in one map column, so a runaway feed loses nothing.
-MAX_EXTRA_COLUMNS = 500
 OVERFLOW_COLUMN = "other_fields"
 
 
@@ -74,17 +72,16 @@ def csv_records(exports: DataFrame) -> DataFrame:
 def spread_fields(rows: DataFrame, used: Collection[str]) -> DataFrame:
     """Replace the map ``fields`` by one text column for each of its keys that is not in ``used``.
 
-    Keys that cannot be columns, because their name is empty or taken or there are too many of
-    them, go to the map ``other_fields``.
+    Keys that cannot be columns, as their name is empty or taken, go to the map ``other_fields``.
     """
     keys = rows.selectExpr("explode_outer(map_keys(fields)) AS key")
     extra = keys.where(~F.col("key").isin(*used)).distinct().orderBy("key")
-    found = [row.key for row in extra.take(MAX_EXTRA_COLUMNS + 1)]
+    found = [row.key for row in extra.collect()]
 
     kept = [name for name in rows.columns if name != "fields"]
     taken = {"", OVERFLOW_COLUMN, *kept}
     spread = []
-    for key in found[:MAX_EXTRA_COLUMNS]:
+    for key in found:
         if key.lower() not in taken:
             taken.add(key.lower())
             spread.append(key)

@@ -6,7 +6,6 @@ import json
 import random
 
 from rosterlake.functions.payloads import json_objects
-from rosterlake.operators import records
 from rosterlake.operators.records import csv_records, json_records, spread_fields
 
 
@@ -66,18 +65,26 @@ def test_keys_clash_only_within_one_object(spark):
     assert rows[2].clashing_names == ["_b"]
 
 
-def test_fields_that_cannot_be_columns_are_kept_in_a_map(spark, monkeypatch):
-    monkeypatch.setattr(records, "MAX_EXTRA_COLUMNS", 5)
+def test_fields_that_cannot_be_columns_are_kept_in_a_map(spark):
     fields = {"": 0, "Note": 1, "a.b": 2, "note": 3, "reply_id": 4, "used": 5, "z": 6}
     rows = json_records(replies(spark, json.dumps([fields])), normalise_keys=False)
     assert spread_fields(rows.select("reply_id", "fields"), used=["used"]).first().asDict() == {
         "reply_id": 0,
         "Note": "1",
         "a.b": "2",
-        "other_fields": {"": "0", "note": "3", "reply_id": "4", "z": "6"},
+        "z": "6",
+        "other_fields": {"": "0", "note": "3", "reply_id": "4"},
     }
 
 
+def test_a_key_stays_a_column_however_many_others_there_are(spark):
+    objects = [{f"a{n:03}": n for n in range(600)}, {"day_night": "day"}]
+    rows = json_records(replies(spark, json.dumps(objects)), normalise_keys=False)
+    spread = spread_fields(rows.select("fields"), used=["used"])
+    assert len(spread.columns) == 601
+    assert [row.day_night for row in spread.select("day_night").collect()] == [None, "day"]
+
+
 def test_csv_gives_back_what_a_csv_writer_was_given(spark):
     draw = random.Random(1)
     cells = [["".join(draw.choices('ab ,"é\\', k=4)) for _ in range(3)] for _ in range(200)]
