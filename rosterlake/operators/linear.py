@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.shaping import append_by_name
-from rosterlake.sources.scratch import materialize, materialize_measured
+from rosterlake.sources.scratch import Scratch, materialize
 
 _STEPS_PER_PASS = 10
 _MAX_PASSES = 100
@@ -27,8 +27,10 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: Column) ->
     links = materialize(_links(state, edges))
     if state.isEmpty():
         return state.select("node", "value")
+    passes = Scratch(nodes.sparkSession)
     for _ in range(_MAX_PASSES):
-        state = _improved(state, links)
+        state = _improved(state, links, passes)
+        passes.release(keep_last=1)
         if state.agg(F.expr("max(gain * abs(residual))") <= tolerance).first()[0]:
             return state.select("node", "value")
     raise ArithmeticError(f"the system did not converge in {_MAX_PASSES} passes")
@@ -41,7 +43,7 @@ def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return passing.unionByName(loops.withColumn("newest", F.expr("explode(array(true, false))")))
 
 
-def _improved(state: DataFrame, links: DataFrame) -> DataFrame:
+def _improved(state: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
     """One pass. A plain step adds the residual to the value, and pushing it gives the next."""
     trail = state.selectExpr("node", "0 AS age", "residual")
     for _ in range(_STEPS_PER_PASS):
@@ -58,7 +60,7 @@ def _improved(state: DataFrame, links: DataFrame) -> DataFrame:
         .agg(*map(F.expr, ["max(gain) AS gain", "max(value) AS value", *by_step]))
     )
     products = ", ".join(f"sum(gain * {min(a, b)} * {max(a, b)})" for a in names for b in names)
-    stored, measured = materialize_measured(side_by_side, gram=F.expr(f"array({products})"))
+    stored, measured = scratch.measured(side_by_side, gram=F.expr(f"array({products})"))
     mix = _least_mix(np.reshape(measured["gram"], (len(names), len(names))))
     return stored.selectExpr(
         "node",

@@ -1,8 +1,9 @@
-"""Exact nearest neighbours without comparing every pair of a group.
+"""Nearest neighbours without comparing every pair of a group.
 
 A k-d tree, grown from a bounded sample, cuts each group's space into cells of about a thousand
 points. A point's own cell shows how far away its neighbours can be at most, and the point then
-visits only the cells that lie within that distance.
+visits the nearest few of the cells that lie within that distance. The work per point therefore
+does not grow with the group, and the result is exact for every point that has no more in reach.
 """
 
 import sys
@@ -18,6 +19,8 @@ from rosterlake.operators.joins import lookup
 from rosterlake.operators.latest import top_rows
 from rosterlake.sources.scratch import materialize
 
+MAX_VISITS = 8
+
 _SAMPLES_PER_CELL = 16
 _MAX_SAMPLES = 1 << 20
 _DISTANCES_PER_BLOCK = 1 << 16
@@ -29,17 +32,20 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Tree = list[tuple[np.ndarray, np.ndarray]]
 
 
-def nearest_neighbours(points: DataFrame, count: int, cell_size: int = 1024) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, count: int, cell_size: int = 1024, max_visits: int = MAX_VISITS
+) -> DataFrame:
     """The ``count`` nearest other points of the same group, for each ``group``, ``id``, ``vector``.
 
     Groups and ids are whole numbers. The result has ``group``, ``id``, ``place``, ``neighbour`` and
-    the Euclidean ``distance``; equal distances go to the lesser id.
+    the Euclidean ``distance``; equal distances go to the lesser id. A point is compared with those
+    of at most ``max_visits`` cells.
     """
     points = materialize(points)
     # Of identical vectors only the least ids can be anyone's neighbours, and one search serves all.
     candidates = top_rows(points, ["group", "vector"], ["id"], count + 1)
     trees = _grow_trees(candidates, points.count(), cell_size)
-    found = _search(candidates, trees, count + 1)
+    found = _search(candidates, trees, count + 1, max_visits)
 
     closest = (
         top_rows(found, ["group", "vector"], ["distance", "neighbour"], count + 1)
@@ -60,20 +66,22 @@ def _grow_trees(points: DataFrame, size: int, cell_size: int) -> dict[int, Tree]
     return {group: _grow(np.stack(rows["vector"])) for group, rows in sample.groupby("group")}
 
 
-def _search(candidates: DataFrame, trees: dict[int, Tree], count: int) -> DataFrame:
-    """For each distinct vector, its ``count`` nearest candidates in every cell that may matter."""
+def _search(
+    candidates: DataFrame, trees: dict[int, Tree], count: int, max_visits: int
+) -> DataFrame:
+    """For each distinct vector, its ``count`` nearest candidates in every cell that it visits."""
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for group, rows in batch.groupby("group"):
-                yield _in_cells(rows, trees.get(group, []), np.full(len(rows), -1.0))
+                yield _in_cells(rows, trees.get(group, []), np.full(len(rows), -1.0), 1)
 
     def plan_visits(members: pd.DataFrame) -> pd.DataFrame:
         seekers = members[members["place"] == 1]
         reach = np.full(len(seekers), np.inf)
         if len(members) >= count:
             reach = _closest(seekers, members, count)[1][:, -1]
-        return _in_cells(seekers, trees.get(members["group"].iloc[0], []), reach)
+        return _in_cells(seekers, trees.get(members["group"].iloc[0], []), reach, max_visits)
 
     def visit(seekers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
         if seekers.empty or members.empty:
@@ -111,8 +119,8 @@ def _grow(sample: np.ndarray) -> Tree:
     return tree
 
 
-def _in_cells(points: pd.DataFrame, tree: Tree, reach: np.ndarray) -> pd.DataFrame:
-    """Each point once for its own ``cell`` and once for every other cell within its reach."""
+def _in_cells(points: pd.DataFrame, tree: Tree, reach: np.ndarray, most: int) -> pd.DataFrame:
+    """Each point once per ``cell``: its own, then the nearest in its reach, ``most`` in all."""
     vectors = np.stack(points["vector"])
     rows = np.arange(len(points))
     cells = np.zeros(len(points), dtype=np.int64)
@@ -126,6 +134,9 @@ def _in_cells(points: pd.DataFrame, tree: Tree, reach: np.ndarray) -> pd.DataFra
         rows = np.concatenate([rows, rows[also_far]])
         cells = np.concatenate([near, near[also_far] ^ 1])
         gaps = np.concatenate([gaps, far_gaps[also_far]])
+        order = np.lexsort((np.linalg.norm(gaps, axis=1), rows))
+        kept = order[np.arange(len(rows)) - np.searchsorted(rows[order], rows[order]) < most]
+        rows, cells, gaps = rows[kept], cells[kept], gaps[kept]
     return points.iloc[rows].assign(cell=cells)
 
 

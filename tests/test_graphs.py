@@ -100,6 +100,16 @@ def test_nearest_neighbours_are_exact(spark):
                 expected[group, id_, place, other] = distances[other]
 
     table = spark.createDataFrame(points, "group bigint, id bigint, vector array<double>")
-    found = nearest_neighbours(table, count=5, cell_size=32).collect()
+    found = nearest_neighbours(table, count=5, cell_size=32, max_visits=len(points)).collect()
     assert len(found) == len(expected)
     assert {row[:4]: row.distance for row in found} == pytest.approx(expected)
+
+
+def test_a_few_visits_find_nearly_all_neighbours_in_nine_dimensions(spark):
+    vectors = np.random.default_rng(1).normal(size=(8000, 9))
+    rows = [(0, id_, vector) for id_, vector in enumerate(vectors.tolist())]
+    table = spark.createDataFrame(rows, "group bigint, id bigint, vector array<double>")
+    found = nearest_neighbours(table, count=5, cell_size=128).where("id < 400").collect()
+    fifth = [np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors[:400]]
+    assert len(found) == 5 * 400
+    assert np.mean([row.distance <= fifth[row.id] + 1e-9 for row in found]) >= 0.9
