@@ -51,13 +51,16 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     parameters = inspect.signature(job).parameters
     parser.add_argument("--data-dir", required=True, help="folder of the source tables")
     if "lake_dir" in parameters:
-        parser.add_argument("--lake-dir", required=True, help="folder that the job writes to")
+        # Jobs that only read a lake take it by keyword, and can do without one.
+        writes = parameters["lake_dir"].kind is not inspect.Parameter.KEYWORD_ONLY
+        use = "that the job writes to" if writes else "whose refreshed sources the job reads"
+        parser.add_argument("--lake-dir", required=writes, help=f"folder {use}")
     if "days" in parameters:
         parser.add_argument("--first-day", type=date.fromisoformat, help="default: no limit")
         parser.add_argument("--last-day", type=date.fromisoformat, help="default: no limit")
     for name, parameter in parameters.items():
         if name not in _COMMON_PARAMETERS:
-            kind = int if parameter.annotation is int else date.fromisoformat
+            kind = int if parameter.annotation in (int, int | None) else date.fromisoformat
             parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=parameter.default)
     parser.add_argument("--output", help="new folder for the result; default: show its first rows")
 

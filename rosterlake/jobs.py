@@ -57,6 +57,7 @@ from rosterlake.plans.quality.profiles import (
     text_profile,
 )
 from rosterlake.plans.quality.schedule import schedule_revisions
+from rosterlake.plans.refreshes import full_lake_refresh, league_refresh_chain
 from rosterlake.plans.staging.gaps import partition_gap_report
 from rosterlake.plans.staging.log_export import ordered_log_export
 from rosterlake.plans.staging.refresh import daily_refresh_chain
@@ -79,6 +80,7 @@ from rosterlake.plans.teams.rosters import (
     ownership_stints,
     team_payroll_running,
 )
+from rosterlake.plans.teams.rotations import best_weekly_rotation
 from rosterlake.plans.teams.standings import salary_value, team_points_subtotals, team_standings
 from rosterlake.streaming.box_scores import (
     stream_box_reply_load,
@@ -91,6 +93,7 @@ from rosterlake.streaming.schedule import stream_box_schedule_match, stream_sche
 Job = Callable[..., DataFrame]
 
 AREAS: dict[str, tuple[Job, ...]] = {
+    "refreshes": (full_lake_refresh, league_refresh_chain),
     "loads": (
         schedule_daily_load,
         box_score_daily_load,
@@ -176,6 +179,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         trade_outcomes,
         auction_prices,
         best_weekly_lineup,
+        best_weekly_rotation,
         roster_move_recommendations,
     ),
     "networks": (

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.functions.text import read_log_time
@@ -10,7 +10,7 @@ from rosterlake.operators.latest import latest
 from rosterlake.operators.ordered import Ordered, as_of_join
 from rosterlake.plans.common.directory import with_fantasy_id
 from rosterlake.plans.common.lines import HAS_BATTED, LINE_KEY, season_lines
-from rosterlake.sources.catalog import read_sources
+from rosterlake.sources.catalog import Catalog
 
 # Conditions on the log's transaction types.
 IS_ADD = "transaction_type IN ('add', 'add (C)')"
@@ -105,18 +105,17 @@ def with_holder(lines: DataFrame, history: DataFrame, player_universe: DataFrame
     return with_roster_state(with_fantasy_id(lines, player_universe), history)
 
 
-def read_lines_with_holder(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines_with_holder(catalog: Catalog) -> DataFrame:
     """The points of all current lines that have a game time, with the state at that time."""
-    box_score, log, player_universe = read_sources(
-        spark, data_dir, "box_score", "league_transactions", "player_universe"
-    )
-    lines = season_lines(box_score).selectExpr(
+    lines = season_lines(catalog.read("box_score")).selectExpr(
         *LINE_KEY,
         "game_time",
         "season",
         f"{HAS_BATTED} AS has_batted",
+        "pitching_innings_pitched",
         "batting_points",
         "pitching_points",
         "total_points",
     )
-    return with_holder(lines, holder_history(log), player_universe)
+    history = holder_history(catalog.read("league_transactions"))
+    return with_holder(lines, history, catalog.read("player_universe"))

@@ -22,30 +22,30 @@ _SCHEMA = (
 )
 
 
-def apply_downloads(history: DataFrame, exports: DataFrame) -> DataFrame:
-    """The history after the downloads that are newer than its last change.
-
-    Older downloads are already part of it, and a newer one that was applied before changed
-    nothing then and changes nothing now.
-    """
-    last_change = _time_text(history, "max(coalesce(valid_to, valid_from))")
-    is_new = f"fetched_at > TIMESTAMP_NTZ '{last_change}'" if last_change else "true"
-    pending = exports.where(is_new)
-    first_pending = _time_text(pending, "min(fetched_at)")
-    if first_pending is None:
-        return history
-    closed = history.drop("version").withColumn(
-        "valid_to", F.expr(f"coalesce(valid_to, TIMESTAMP_NTZ '{first_pending}')")
-    )
-    return _merge_adjacent(closed.unionByName(_spans(pending)))
+def apply_downloads(history: DataFrame, exports: DataFrame, since: str) -> DataFrame:
+    """The history with everything from the time ``since`` on taken anew from the exports."""
+    start = f"TIMESTAMP_NTZ '{since}'"
+    earlier = history.where(f"valid_from < {start}").drop("version")
+    closed = earlier.withColumn("valid_to", F.expr(f"least(valid_to, {start})"))
+    return _merge_adjacent(closed.unionByName(_spans(exports.where(f"fetched_at >= {start}"))))
 
 
 def player_universe_history(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
-    """Apply new directory downloads to the stored history of names, pro ids and positions."""
-    table = Lake(spark, lake_dir).keyed(TABLE, KEY, StructType.fromDDL(_SCHEMA))
-    table.replace(apply_downloads(table.read(), read_source(spark, data_dir, "universe_exports")))
+    """Apply new directory files to the stored history of names, pro ids and positions.
+
+    The history is redone from the earliest download that gained a file, so the source must still
+    hold that download and all later ones. Earlier ones may have been cleared away.
+    """
+    lake = Lake(spark, lake_dir)
+    exports = read_source(spark, data_dir, "universe_exports")
+    table = lake.keyed(TABLE, KEY, StructType.fromDDL(_SCHEMA))
+    applied = lake.keyed(f"{TABLE}_exports", ["export_id"], exports.select("export_id").schema)
+    pending = exports.join(applied.read(), "export_id", "left_anti")
+    if since := pending.selectExpr("string(min(fetched_at))").first()[0]:
+        table.replace(apply_downloads(table.read(), exports, since))
+        applied.upsert(pending)
     return table.read()
 
 
@@ -75,7 +75,3 @@ def _merge_adjacent(spans: DataFrame) -> DataFrame:
             F.expr("max_by(valid_to, valid_from) AS valid_to"),
         )
     )
-
-
-def _time_text(rows: DataFrame, aggregate: str) -> str | None:
-    return rows.selectExpr(f"string({aggregate})").first()[0]

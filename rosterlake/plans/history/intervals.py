@@ -12,9 +12,10 @@ from rosterlake.plans.common.log import (
     states_in_order,
     timed_rows,
 )
-from rosterlake.plans.history.merges import log_update
+from rosterlake.plans.history.merges import log_with_pages
+from rosterlake.plans.history.reflected_log import ReflectedLog
 from rosterlake.session import run_together
-from rosterlake.sources.catalog import read_source, read_sources
+from rosterlake.sources.catalog import Catalog, open_lake
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.scratch import materialize
 
@@ -47,36 +48,44 @@ def validity_intervals(log: DataFrame) -> DataFrame:
     )
 
 
-def roster_intervals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Replace the stored intervals by those of the whole log, counting its invalid rows."""
-    lake = Lake(spark, lake_dir)
-    log = read_source(spark, data_dir, "league_transactions")
-    intervals = validity_intervals(log)
-    table = lake.keyed(TABLE, KEY, intervals.schema)
+def publish_intervals(lake: Lake, catalog: Catalog) -> DataFrame:
+    log = catalog.read("league_transactions")
     invalid = timed_rows(log).where(f"NOT ({IS_VALID})")
-    _, invalid_rows = run_together(spark, lambda: table.replace(intervals), invalid.count)
-    lake.record(TABLE, invalid_rows=invalid_rows)
+    with lake.step(TABLE) as facts, ReflectedLog(lake, TABLE).rebuilding(log):
+        intervals = validity_intervals(log)
+        table = lake.keyed(TABLE, KEY, intervals.schema)
+        facts["row_count"], facts["invalid_rows"] = run_together(
+            lake.spark, lambda: table.replace(intervals), invalid.count
+        )
     return table.read()
 
 
+def roster_intervals(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Replace the stored intervals by those of the whole log, counting its invalid rows."""
+    return publish_intervals(*open_lake(spark, data_dir, lake_dir))
+
+
 def roster_intervals_incremental(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Apply the pages fetched since the log was stored to the stored intervals.
 
-    Only the players that the pages affect are rebuilt, and only intervals that differ are
-    written. Returns all intervals, with ``changed`` true for those that this run wrote.
+    Only players whose log rows differ from those last applied are rebuilt, and only intervals that
+    differ are written. Returns all intervals, with ``changed`` true for those that this run wrote.
     """
-    lake = Lake(spark, lake_dir)
-    log, replies = read_sources(spark, data_dir, "league_transactions", "transaction_replies")
-    table, update = run_together(
+    lake, catalog = open_lake(spark, data_dir, lake_dir)
+    reflected = ReflectedLog(lake, TABLE)
+    _, log = run_together(
         spark,
-        lambda: lake.seeded(TABLE, KEY, validity_intervals(log)),
-        lambda: log_update(log, replies),
+        lambda: reflected.is_known() or publish_intervals(lake, catalog),
+        lambda: log_with_pages(catalog),
     )
-    stale = lookup(table.read(), update.players, ["fantasy_id"], "left_semi")
-    rebuilt = validity_intervals(update.log)
-    changes = materialize(merge_changes(stale, rebuilt, KEY, ANY_DIFFERENCE, delete_absent=True))
-    table.upsert(changes, removed="merge_action = 'deleted'")
+    with reflected.updating(log) as update:
+        rebuilt = validity_intervals(update.log)
+        table = lake.keyed(TABLE, KEY, rebuilt.schema)
+        stale = lookup(table.read(), update.players, ["fantasy_id"], "left_semi")
+        changes = merge_changes(stale, rebuilt, KEY, ANY_DIFFERENCE, delete_absent=True)
+        changes = materialize(changes)
+        table.upsert(changes, removed="merge_action = 'deleted'")
     merged = with_merge_action(table.read(), changes, KEY)
     return merged.withColumn("changed", F.expr("merge_action != 'kept'")).drop("merge_action")

@@ -71,11 +71,15 @@ def with_archetype(lines: DataFrame) -> DataFrame:
     return best.transform(standardised).select(*keys, "archetype")
 
 
-def similar_batters(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_batters(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Find each batter's five closest comparables of the season, by how they earn their points."""
-    return comparables(season_lines(read_source(spark, data_dir, "box_score")))
+    return comparables(season_lines(read_source(spark, data_dir, "box_score", lake_dir)))
 
 
-def batter_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
+def batter_archetypes(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Cluster batters' seasons into four styles by hits, home runs, walks and stolen bases."""
-    return with_archetype(season_lines(read_source(spark, data_dir, "box_score")))
+    return with_archetype(season_lines(read_source(spark, data_dir, "box_score", lake_dir)))

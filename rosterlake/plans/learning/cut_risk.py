@@ -68,9 +68,12 @@ def cut_risk_model(
     data_dir: str,
     cutoff: date = date(2024, 1, 1),
     until: date = date(2024, 5, 1),
+    *,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Estimate the chance that a newly added player is cut again within 60 days."""
-    return predict_cuts(read_source(spark, data_dir, "league_transactions"), cutoff, until)
+    log = read_source(spark, data_dir, "league_transactions", lake_dir)
+    return predict_cuts(log, cutoff, until)
 
 
 def _with_record(adds: DataFrame, key: str, prefix: str) -> DataFrame:

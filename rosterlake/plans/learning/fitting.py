@@ -1,4 +1,8 @@
-"""Linear models fitted with MLlib and applied as plain column expressions."""
+"""Linear models fitted with MLlib and applied as plain column expressions.
+
+A model is fitted whenever there is an example. The penalty on its weights is that of a fixed prior,
+so it keeps a fit to a handful of examples cautious and fades as they grow in number.
+"""
 
 from collections.abc import Mapping
 
@@ -8,38 +12,68 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this, a fit says less than the caller's fallback does.
-FEWEST_EXAMPLES = 30
-
 _RIDGE = 0.001
+_REWEIGHTINGS = 3
+
+# The error, in median errors, at which an example counts half under the Cauchy loss.
+_HALF_WEIGHT_ERROR = 3.5
 
 
 def fit_linear(
     examples: DataFrame, features: Mapping[str, str], label: str, fallback: Column
 ) -> Column:
-    """The least-squares prediction of ``label`` from named SQL features."""
-    training = _training_rows(examples, features, label)
-    if training.count() < FEWEST_EXAMPLES:
+    """The least-squares prediction of ``label`` from named SQL features.
+
+    ``fallback`` is used only if there are no examples. Those may have a column ``weight``.
+    """
+    if not (count := examples.count()):
         return fallback
-    return _score(LinearRegression(regParam=_RIDGE, solver="normal").fit(training), features)
+    regression = LinearRegression(regParam=_penalty(count), solver="normal", weightCol="weight")
+    return _score(regression.fit(_training_rows(examples, features, label)), features)
+
+
+def fit_robust_linear(
+    examples: DataFrame, features: Mapping[str, str], label: str, first_guess: Column
+) -> Column:
+    """Like ``fit_linear`` under the Cauchy loss, so that absurd examples count for next to nothing.
+
+    Each example is weighted by its error under the fit before, starting from ``first_guess``.
+    """
+    prediction = first_guess
+    for _ in range(_REWEIGHTINGS):
+        error = F.abs(F.expr(label) - prediction)
+        typical = examples.agg(F.percentile_approx(error, 0.5)).first()[0] or 1e-6
+        weight = 1 / (1 + (error / (_HALF_WEIGHT_ERROR * typical)) ** 2)
+        prediction = fit_linear(examples.withColumn("weight", weight), features, label, prediction)
+    return prediction
 
 
 def fit_logistic(
     examples: DataFrame, features: Mapping[str, str], label: str, fallback: Column
 ) -> Column:
-    """The probability that the boolean ``label`` holds, from named SQL features."""
+    """The probability that the boolean ``label`` holds, from named SQL features.
+
+    Examples of only one class give their observed rate, and none at all give ``fallback``.
+    """
     training = _training_rows(examples, features, label)
-    count, positives = training.selectExpr("count(*)", "sum(label)").first()
-    if count < FEWEST_EXAMPLES or positives in (0, count):
+    count, rate = training.selectExpr("count(*)", "avg(label)").first()
+    if not count:
         return fallback
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-5).fit(training)
+    if rate in (0, 1):
+        return F.lit(rate)
+    model = LogisticRegression(regParam=_penalty(count), tol=1e-5).fit(training)
     return 1 / (1 + F.exp(-_score(model, features)))
 
 
+def _penalty(examples: int) -> float:
+    return _RIDGE + 1 / examples
+
+
 def _training_rows(examples: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
     values = ", ".join(f"double({feature})" for feature in features.values())
     vector = array_to_vector(F.expr(f"array({values})"))
-    return examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"))
+    weight = "weight" if "weight" in examples.columns else F.lit(1.0).alias("weight")
+    return examples.select(vector.alias("features"), F.expr(f"double({label}) AS label"), weight)
 
 
 def _score(

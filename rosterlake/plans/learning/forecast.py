@@ -4,24 +4,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlake.plans.common.lines import point_totals, season_lines
-from rosterlake.plans.learning.fitting import fit_linear
+from rosterlake.plans.learning.fitting import fit_robust_linear
 from rosterlake.sources.catalog import read_source
 from rosterlake.sources.scratch import materialize
 
 FEWEST_GAMES = 10
 
-# A season mean beyond this comes from junk stats, and would drag a least-squares fit with it.
-JUNK_PPG = 100
-
 # What a game of the season before counts for in a player's form.
 EARLIER_SEASON_WEIGHT = 0.6
 
 
-def forecast_points(lines: DataFrame, season: int) -> DataFrame:
-    """Forecast ``season`` for the regulars of the one before, learning only from earlier seasons.
+def outlooks(lines: DataFrame, season: int) -> DataFrame:
+    """Every player's seasons, each with the ``predicted_ppg`` of the season that follows it.
 
     A player's form is their points per game over two seasons. The fit learns how far form falls
-    back toward the league's mean in the season that follows.
+    back toward the league's mean, from the regulars of the seasons before ``season``. Its loss is
+    robust, because one junk stat can make a season's mean absurd.
     """
     player = Window.partitionBy("player_id").orderBy("season")
     before, after = player.rangeBetween(-1, -1), player.rangeBetween(1, 1)
@@ -40,21 +38,24 @@ def forecast_points(lines: DataFrame, season: int) -> DataFrame:
                 "next_ppg": F.max("ppg").over(after),
             }
         )
-        .where("ppg IS NOT NULL")
-        .selectExpr("player_id", "season", "ppg", "next_ppg", f"{form} AS form")
-    )
-    examples = seasons.where(
-        f"season + 1 < {season} AND abs(form) < {JUNK_PPG} AND abs(next_ppg) < {JUNK_PPG}"
+        .withColumn("form", F.expr(form))
     )
-    predicted = fit_linear(examples, {"form": "form"}, "next_ppg", fallback=F.col("form"))
-    return seasons.where(f"season + 1 = {season}").select(
-        "player_id",
-        F.expr("ppg AS previous_ppg"),
-        F.expr("next_ppg AS actual_ppg"),
-        predicted.alias("predicted_ppg"),
+    examples = seasons.where(f"season + 1 < {season}").dropna(subset=["ppg", "next_ppg"])
+    predicted = fit_robust_linear(examples, {"form": "form"}, "next_ppg", F.col("form"))
+    return seasons.withColumn("predicted_ppg", predicted)
+
+
+def forecast_points(lines: DataFrame, season: int) -> DataFrame:
+    """Forecast ``season`` for the regulars of the one before, learning only from earlier ones."""
+    regulars = outlooks(lines, season).where(f"season + 1 = {season} AND ppg IS NOT NULL")
+    return regulars.selectExpr(
+        "player_id", "ppg AS previous_ppg", "next_ppg AS actual_ppg", "predicted_ppg"
     )
 
 
-def points_forecast(spark: SparkSession, data_dir: str, season: int = 2024) -> DataFrame:
+def points_forecast(
+    spark: SparkSession, data_dir: str, season: int = 2024, *, lake_dir: str | None = None
+) -> DataFrame:
     """Project each player's points per game for a season from the seasons before it."""
-    return forecast_points(season_lines(read_source(spark, data_dir, "box_score")), season)
+    box_score = read_source(spark, data_dir, "box_score", lake_dir)
+    return forecast_points(season_lines(box_score), season)

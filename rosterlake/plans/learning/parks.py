@@ -58,7 +58,11 @@ def ratings(lines: DataFrame, game_schedule: DataFrame) -> DataFrame:
     )
 
 
-def park_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def park_adjusted_ratings(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Separate batters' own scoring level from the effect of the ballparks they played in."""
-    box_score, game_schedule = read_sources(spark, data_dir, "box_score", "game_schedule")
+    box_score, game_schedule = read_sources(
+        spark, data_dir, "box_score", "game_schedule", lake_dir=lake_dir
+    )
     return ratings(current_lines(box_score), game_schedule)

@@ -54,10 +54,14 @@ def predict_prices(
 
 
 def auction_price_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2024, 1, 1),
+    *,
+    lake_dir: str | None = None,
 ) -> DataFrame:
     """Predict what a team will pay for an added player, from earlier prices and performance."""
     log, box_score, player_universe = read_sources(
-        spark, data_dir, "league_transactions", "box_score", "player_universe"
+        spark, data_dir, "league_transactions", "box_score", "player_universe", lake_dir=lake_dir
     )
     return predict_prices(log, season_lines(box_score), player_universe, cutoff)

@@ -42,14 +42,18 @@ def persons(player_universe: DataFrame) -> DataFrame:
     )
 
 
-def franchise_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def franchise_groups(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Group the team ids that the ledger can confuse, through any chain of shared names."""
-    return franchises(read_source(spark, data_dir, "league_transactions"))
+    return franchises(read_source(spark, data_dir, "league_transactions", lake_dir))
 
 
-def player_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_identity_groups(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Resolve directory listings that are one person, through any chain of shared outside ids."""
-    return persons(read_source(spark, data_dir, "player_universe"))
+    return persons(read_source(spark, data_dir, "player_universe", lake_dir))
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:

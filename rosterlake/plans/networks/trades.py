@@ -67,11 +67,15 @@ def trade_chains(log: DataFrame) -> DataFrame:
     )
 
 
-def trade_network_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_network_rank(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Rank teams by how strongly traded players flow toward them through the whole network."""
-    return team_pull(read_source(spark, data_dir, "league_transactions"))
+    return team_pull(read_source(spark, data_dir, "league_transactions", lake_dir))
 
 
-def trade_chain_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_chain_depth(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Trace trade trees: how long a chain each trade builds on, and where that chain began."""
-    return trade_chains(read_source(spark, data_dir, "league_transactions"))
+    return trade_chains(read_source(spark, data_dir, "league_transactions", lake_dir))

@@ -47,12 +47,16 @@ def points_percentiles(lines: DataFrame) -> DataFrame:
     )
 
 
-def age_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_curve(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Show how points per game vary with age, for batters and for pitchers."""
-    box_score, player_universe = read_sources(spark, data_dir, "box_score", "player_universe")
+    box_score, player_universe = read_sources(
+        spark, data_dir, "box_score", "player_universe", lake_dir=lake_dir
+    )
     return points_by_age(season_lines(box_score), player_universe)
 
 
-def approx_points_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_points_quantiles(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Estimate percentiles of single-game points for batters and pitchers in each season."""
-    return points_percentiles(season_lines(read_source(spark, data_dir, "box_score")))
+    return points_percentiles(season_lines(read_source(spark, data_dir, "box_score", lake_dir)))

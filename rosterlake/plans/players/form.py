@@ -94,16 +94,18 @@ def streaks(lines: DataFrame) -> DataFrame:
     )
 
 
-def recent_form(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_form(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Compare each player's last ten games of a season with all of it, to see who is hot."""
-    return season_trends(season_lines(read_source(spark, data_dir, "box_score")))
+    return season_trends(season_lines(read_source(spark, data_dir, "box_score", lake_dir)))
 
 
-def rolling_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_points(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Give, for every game of every player, points of the last 30 days and the season so far."""
-    return with_trailing_points(season_lines(read_source(spark, data_dir, "box_score")))
+    return with_trailing_points(season_lines(read_source(spark, data_dir, "box_score", lake_dir)))
 
 
-def hitting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def hitting_streaks(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Find every run of five or more consecutive games in which a batter had a hit."""
-    return streaks(season_lines(read_source(spark, data_dir, "box_score")))
+    return streaks(season_lines(read_source(spark, data_dir, "box_score", lake_dir)))

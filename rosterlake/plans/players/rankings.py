@@ -10,8 +10,8 @@ from rosterlake.operators.latest import top_rows
 from rosterlake.operators.ordered import with_rank
 from rosterlake.plans.common.directory import player_positions
 from rosterlake.plans.common.lines import point_totals, season_lines
-from rosterlake.plans.common.log import read_lines_with_holder
-from rosterlake.sources.catalog import read_sources
+from rosterlake.plans.common.log import lines_with_holder
+from rosterlake.sources.catalog import Catalog, read_sources
 from rosterlake.sources.scratch import materialize
 
 POSITION_LEADERS = 10
@@ -67,18 +67,28 @@ def best_free_agents(lines: DataFrame) -> DataFrame:
     return best.select("month", "place", "player_id", "fantasy_id", "games", "total_points")
 
 
-def position_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_leaders(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Rank the top ten players by fantasy points for every season and position."""
-    box_score, player_universe = read_sources(spark, data_dir, "box_score", "player_universe")
+    box_score, player_universe = read_sources(
+        spark, data_dir, "box_score", "player_universe", lake_dir=lake_dir
+    )
     return leaders_by_position(season_lines(box_score), player_universe)
 
 
-def rescore_schemes(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescore_schemes(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Score every player's season under each scheme of the weights table and rank the players."""
-    box_score, schemes = read_sources(spark, data_dir, "box_score", "scoring_schemes")
+    box_score, schemes = read_sources(
+        spark, data_dir, "box_score", "scoring_schemes", lake_dir=lake_dir
+    )
     return ranks_by_scheme(season_lines(box_score), schemes)
 
 
-def free_agent_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def free_agent_leaders(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """List each month's twenty best performers among players whom no team held."""
-    return best_free_agents(read_lines_with_holder(spark, data_dir))
+    return best_free_agents(lines_with_holder(Catalog(spark, data_dir, lake_dir)))

@@ -71,11 +71,15 @@ def pitching_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def batter_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def batter_season_stats(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Give each batter's season totals, rate statistics and fantasy points."""
-    return batting_totals(season_lines(read_source(spark, data_dir, "box_score")))
+    return batting_totals(season_lines(read_source(spark, data_dir, "box_score", lake_dir)))
 
 
-def pitcher_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def pitcher_season_stats(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Give each pitcher's season totals, with points for innings as decimals and as thirds."""
-    return pitching_totals(season_lines(read_source(spark, data_dir, "box_score")))
+    return pitching_totals(season_lines(read_source(spark, data_dir, "box_score", lake_dir)))

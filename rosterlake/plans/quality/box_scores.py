@@ -105,7 +105,7 @@ def box_score_quarantine(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Split the lines into an accepted and a quarantine table in one write; list the latter."""
-    lines = read_source(spark, data_dir, "box_score").distinct()
+    lines = read_source(spark, data_dir, "box_score", lake_dir).distinct()
     judged = with_reasons(lines).withColumn(
         "verdict", F.expr("if(size(reasons) = 0, 'accepted', 'quarantined')")
     )
@@ -117,11 +117,16 @@ def box_score_quarantine(
     return quarantined.select("line_id", *LINE_KEY, "partition_key", "reasons")
 
 
-def box_score_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_score_coverage(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Show which games are loaded and how late, which are missing, and which are unscheduled."""
-    return game_coverage(*read_sources(spark, data_dir, "game_schedule", "box_score"))
+    sources = read_sources(spark, data_dir, "game_schedule", "box_score", lake_dir=lake_dir)
+    return game_coverage(*sources)
 
 
-def stat_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def stat_corrections(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Show the stats that reloads changed, and what each change did to the player's points."""
-    return corrected_stats(read_source(spark, data_dir, "box_score"))
+    return corrected_stats(read_source(spark, data_dir, "box_score", lake_dir))

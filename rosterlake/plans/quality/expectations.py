@@ -87,9 +87,11 @@ def evaluate(expectations: Sequence[Expectation]) -> DataFrame:
     return counts.withColumn("passed", F.expr("failed_rows = 0"))
 
 
-def data_quality_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_quality_tests(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Run the standing tests on the four main sources and report the failing rows of each."""
-    return evaluate(source_expectations(Catalog(spark, data_dir).read))
+    return evaluate(source_expectations(Catalog(spark, data_dir, lake_dir).read))
 
 
 def _counted(rows: DataFrame, *key: str) -> DataFrame:

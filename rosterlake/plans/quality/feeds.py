@@ -1,16 +1,19 @@
 """What the feeds deliver: their keys, and how many of their replies can be used."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.functions.names import api_name, csv_name
 from rosterlake.functions.payloads import json_objects
-from rosterlake.operators.records import json_records
+from rosterlake.operators.records import csv_records, json_records
 from rosterlake.operators.shaping import append_by_name
-from rosterlake.sources.catalog import read_source
+from rosterlake.sources.catalog import Catalog, read_source
 from rosterlake.sources.parallelism import widened
+from rosterlake.sources.scratch import materialize
 
-FEEDS = ("schedule_replies", "box_replies", "transaction_replies")
+AUDITED_FEEDS = ("schedule_replies", "box_replies", "transaction_replies")
 
 
 def key_usage(replies: DataFrame) -> DataFrame:
@@ -40,19 +43,39 @@ def key_usage(replies: DataFrame) -> DataFrame:
     )
 
 
-def reply_outcomes(replies: DataFrame) -> DataFrame:
-    """Replies by outcome, and the records that they gave, per ``source_name`` and day."""
-    return (
-        json_records(replies, normalise_keys=True)
-        .groupBy("source_name", F.expr("date(fetched_at) AS fetch_day"))
-        .agg(
-            F.expr("count_if(position = 1) AS usable_replies"),
-            F.expr("count_if(problem = 'empty') AS empty_replies"),
-            F.expr("count_if(problem = 'failed') AS failed_replies"),
-            F.expr("count_if(problem = 'clashing_keys') AS clashing_replies"),
-            F.expr("count(position) AS records"),
+def reply_outcomes(catalog: Catalog) -> DataFrame:
+    """Each reply's ``outcome`` and number of ``records``, by the rules of its feed's own load."""
+    parsers = {
+        "schedule_replies": partial(json_records, normalise_keys=True),
+        "box_replies": partial(json_records, normalise_keys=True),
+        "transaction_replies": partial(json_records, normalise_keys=False),
+        "game_type_replies": partial(json_records, normalise_keys=False),
+    }
+    lists = [
+        parse(catalog.read(name)).selectExpr(
+            f"'{name}' AS source_name",
+            "fetched_at",
+            "if(position = 1, 'usable', problem) AS outcome",
+            "bigint(position IS NOT NULL) AS records",
         )
+        for name, parse in parsers.items()
+    ]
+    return append_by_name([*lists, _export_outcomes(catalog.read("universe_exports"))])
+
+
+def daily_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Counts for each feed and day, from its first day to the last one of any feed."""
+    names = {"usable": "usable", "empty": "empty", "failed": "failed", "clashing_keys": "clashing"}
+    replies = [f"count_if(outcome = '{key}') AS {name}_replies" for key, name in names.items()]
+    by_day = outcomes.groupBy("source_name", F.expr("date(fetched_at) AS fetch_day"))
+    counts = materialize(by_day.agg(*map(F.expr, [*replies, "sum(records) AS records"])))
+    last_day = F.lit(counts.agg(F.max("fetch_day")).first()[0]).cast("date")
+    calendar = (
+        counts.groupBy("source_name")
+        .agg(F.min("fetch_day").alias("first_day"))
+        .select("source_name", F.explode(F.sequence("first_day", last_day)).alias("fetch_day"))
     )
+    return calendar.join(counts, ["source_name", "fetch_day"], "left").fillna(0)
 
 
 def column_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,11 +84,31 @@ def column_name_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reply_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each feed's usable, empty, failed and clashing replies per day, to spot outages."""
-    return reply_outcomes(_all_replies(spark, data_dir))
+    """Count each feed's usable, empty, failed and clashing replies per day, to spot outages.
+
+    A day on which a feed delivered nothing has a row of zeros.
+    """
+    return daily_outcomes(reply_outcomes(Catalog(spark, data_dir)))
+
+
+def _export_outcomes(exports: DataFrame) -> DataFrame:
+    """A file has failed if it has no text, or has records and all of them are rejected."""
+    accepted = F.expr("count_if(problem IS NULL) AS records")
+    counted = exports.selectExpr("export_id", "fetched_at", "csv_text IS NULL AS is_missing").join(
+        csv_records(exports).groupBy("export_id").agg(accepted), "export_id", "left"
+    )
+    outcome = """CASE
+        WHEN records > 0 THEN 'usable'
+        WHEN records = 0 OR is_missing THEN 'failed'
+        ELSE 'empty'
+    END"""
+    return counted.selectExpr(
+        "'universe_exports' AS source_name", "fetched_at", f"{outcome} AS outcome", "records"
+    )
 
 
 def _all_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     return append_by_name(
-        read_source(spark, data_dir, name).withColumn("source_name", F.lit(name)) for name in FEEDS
+        read_source(spark, data_dir, name).withColumn("source_name", F.lit(name))
+        for name in AUDITED_FEEDS
     )

@@ -45,10 +45,12 @@ def frequent_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_values(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Find the dominant players, teams and types in the big tables, to expose skew cheaply."""
     found = append_by_name(
-        frequent_values(read_source(spark, data_dir, table), columns).withColumn(
+        frequent_values(read_source(spark, data_dir, table, lake_dir), columns).withColumn(
             "table_name", F.lit(table)
         )
         for table, columns in WATCHED_COLUMNS.items()

@@ -93,17 +93,25 @@ def roster_differences(log: DataFrame, player_search: DataFrame) -> DataFrame:
     return compared.where("difference IS NOT NULL")
 
 
-def team_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_name_conflicts(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Find renamed teams and shared names, which make the ledger's lookup by name ambiguous."""
-    return name_conflicts(read_source(spark, data_dir, "league_transactions"))
+    return name_conflicts(read_source(spark, data_dir, "league_transactions", lake_dir))
 
 
-def transaction_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_sequence_audit(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Flag transactions that are impossible given who held the player just before."""
-    return impossible_transactions(read_source(spark, data_dir, "league_transactions"))
+    return impossible_transactions(read_source(spark, data_dir, "league_transactions", lake_dir))
 
 
-def roster_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_reconciliation(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """List where the rosters that follow from the log differ from those on the league site."""
-    log, player_search = read_sources(spark, data_dir, "league_transactions", "player_search")
+    log, player_search = read_sources(
+        spark, data_dir, "league_transactions", "player_search", lake_dir=lake_dir
+    )
     return roster_differences(log, player_search)

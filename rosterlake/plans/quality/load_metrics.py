@@ -59,7 +59,7 @@ def daily_load_metrics(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None, days: DayRange = ALL_DAYS
 ) -> DataFrame:
     """Store the run metrics of the daily box score partitions; a rerun replaces a day's row."""
-    lines = read_source(spark, data_dir, "box_score").where(days.covers("partition_key"))
+    lines = read_source(spark, data_dir, "box_score", lake_dir).where(days.covers("partition_key"))
     return _upsert_days(Lake(spark, lake_dir), METRICS_TABLE, day_metrics(lines))
 
 
@@ -70,7 +70,7 @@ def approx_load_counts(
 
     Only the lines of ``days`` are read; all other days count through their stored sketches.
     """
-    lines = read_source(spark, data_dir, "box_score").where(days.covers("partition_key"))
+    lines = read_source(spark, data_dir, "box_score", lake_dir).where(days.covers("partition_key"))
     sketches = _upsert_days(Lake(spark, lake_dir), SKETCH_TABLE, day_sketches(lines))
     figures = [
         F.expr("coalesce(sum(row_count), 0) AS row_count"),

@@ -11,7 +11,9 @@ from rosterlake.functions.scoring import STAT_COLUMNS
 from rosterlake.functions.text import is_null_word, read_number, read_time, without_null_word
 from rosterlake.operators.quantiles import distribution
 from rosterlake.operators.shaping import append_by_name, literal_table, text_columns, value_counts
-from rosterlake.sources.catalog import read_source
+from rosterlake.sources.catalog import open_lake, read_source
+
+TYPED_SCHEDULE_TABLE = "stage/schedule_typed"
 
 _KINDS = ("null", "null_word", "whole", "fraction", "time", "other")
 
@@ -57,7 +59,10 @@ def best_types(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def with_best_types(rows: DataFrame) -> DataFrame:
-    """Give each text column its best type. The few values that do not fit it become null."""
+    """Give each text column its best type.
+
+    The few values that do not fit it become null, and are kept in the JSON object ``misfits``.
+    """
     typed = {}
     for name, best_type in best_types({"": rows}).select("column_name", "best_type").collect():
         text = quoted(name)
@@ -68,24 +73,41 @@ def with_best_types(rows: DataFrame) -> DataFrame:
             "timestamp": read_time(text),
             "string": without_null_word(text),
         }[best_type]
-    return rows.withColumns(typed)
+    lost = [
+        F.when(F.isnull(typed[name]), without_null_word(quoted(name))).alias(name)
+        for name in text_columns(rows)
+    ]
+    misfits = F.nullif(F.to_json(F.struct(*lost)), F.lit("{}"))
+    return rows.withColumns({**typed, "misfits": misfits})
+
 
+def schedule_typed(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store the schedule with every text column in the best type that its values allow.
 
-def schedule_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every text column of the schedule the best type that its values allow."""
-    return with_best_types(read_source(spark, data_dir, "game_schedule"))
+    Values that do not fit are kept in ``misfits`` and counted by column in the run log.
+    """
+    lake, catalog = open_lake(spark, data_dir, lake_dir)
+    schedule = catalog.read("game_schedule")
+    counts = {
+        f"{name}_misfits": F.count(F.get_json_object("misfits", f"$.{name}"))
+        for name in text_columns(schedule)
+    }
+    return lake.publish(TYPED_SCHEDULE_TABLE, with_best_types(schedule), **counts)
 
 
-def column_type_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def column_type_audit(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Find what the game data's text columns really hold, and the best type for each."""
     names = ("box_score", "game_schedule")
-    return best_types({name: read_source(spark, data_dir, name) for name in names})
+    return best_types({name: read_source(spark, data_dir, name, lake_dir) for name in names})
 
 
-def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def text_profile(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Profile the league tables' text columns: filled, distinct and most frequent values."""
     names = ("league_transactions", "player_universe")
-    frequencies = text_frequencies({name: read_source(spark, data_dir, name) for name in names})
+    tables = {name: read_source(spark, data_dir, name, lake_dir) for name in names}
+    frequencies = text_frequencies(tables)
     filled = "if(value IS NULL, NULL, frequency)"
     return frequencies.groupBy("table_name", "column_name").agg(
         F.expr(f"coalesce(sum({filled}), 0) AS value_count"),
@@ -95,10 +117,13 @@ def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def numeric_profile(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Profile each box score stat by month of loading, with exact quartiles."""
     keys = ["month", "column_name"]
-    lines = read_source(spark, data_dir, "box_score").withColumn("month", month_of("partition_key"))
+    box_score = read_source(spark, data_dir, "box_score", lake_dir)
+    lines = box_score.withColumn("month", month_of("partition_key"))
     texts = value_counts(lines, STAT_COLUMNS, by=["month"])
     frequencies = texts.groupBy(*keys, read_number("value").alias("value")).agg(
         F.expr("sum(frequency) AS frequency")

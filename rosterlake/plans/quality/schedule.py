@@ -36,6 +36,8 @@ def revised_fields(game_schedule: DataFrame) -> DataFrame:
     )
 
 
-def schedule_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def schedule_revisions(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """List what changed between successive loads of each game."""
-    return revised_fields(read_source(spark, data_dir, "game_schedule"))
+    return revised_fields(read_source(spark, data_dir, "game_schedule", lake_dir))

@@ -37,7 +37,9 @@ def missing_day_runs(datasets: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def partition_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_gap_report(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """List the runs of days that have no schedule or no box scores, to plan backfills."""
     names = ("game_schedule", "box_score")
-    return missing_day_runs({name: read_source(spark, data_dir, name) for name in names})
+    return missing_day_runs({name: read_source(spark, data_dir, name, lake_dir) for name in names})

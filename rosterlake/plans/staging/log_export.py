@@ -26,5 +26,5 @@ def ordered_log_export(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Export the log with gapless numbers, in files that give the rows in sequence by name."""
-    rows = sequenced_log(read_source(spark, data_dir, "league_transactions"))
+    rows = sequenced_log(read_source(spark, data_dir, "league_transactions", lake_dir))
     return Lake(spark, lake_dir).publish(TABLE, rows.orderBy("sequence_number"))

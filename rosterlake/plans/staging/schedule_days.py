@@ -27,7 +27,9 @@ def schedule_backfill(
     days whose fetch failed or was empty, are not touched.
     """
     lake = Lake(spark, lake_dir)
-    game_schedule, replies = read_sources(spark, data_dir, "game_schedule", "schedule_replies")
+    game_schedule, replies = read_sources(
+        spark, data_dir, "game_schedule", "schedule_replies", lake_dir=lake_dir
+    )
     columns = ("partition_key", *GAME_FIELDS, "load_time")
     if not lake.is_complete(BACKFILL_TABLE):
         typed = game_schedule.withColumn("game_date", read_time("game_date"))
@@ -38,13 +40,13 @@ def schedule_backfill(
 
 
 def recent_schedule_window(
-    spark: SparkSession, data_dir: str, run_date: date | None = None
+    spark: SparkSession, data_dir: str, run_date: date | None = None, *, lake_dir: str | None = None
 ) -> DataFrame:
     """Select the entries of games from 30 days before the run date through it.
 
     The run date defaults to the last day that the schedule was loaded for.
     """
-    game_schedule = read_source(spark, data_dir, "game_schedule")
+    game_schedule = read_source(spark, data_dir, "game_schedule", lake_dir)
     last = run_date or game_schedule.agg(F.max("partition_key")).first()[0] or CALENDAR_START
     window = DayRange(last - timedelta(days=WINDOW_DAYS), last)
     return (
@@ -65,6 +67,6 @@ def schedule_text_export(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Export the schedule with every column as text, in one partition per ``YYYYMMDD`` key."""
-    text = as_text(read_source(spark, data_dir, "game_schedule"))
+    text = as_text(read_source(spark, data_dir, "game_schedule", lake_dir))
     keyed = text.withColumn("file_key", F.expr("replace(partition_key, '-', '')"))
     return Lake(spark, lake_dir).replace(EXPORT_TABLE, keyed, partition_by="file_key")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.latest import top_rows
+from rosterlake.operators.latest import latest, top_rows
 from rosterlake.plans.common.directory import position_codes
-from rosterlake.plans.common.lines import point_totals, season_lines
+from rosterlake.plans.common.lines import scored_lines, season_lines, with_season
 from rosterlake.plans.common.log import final_states
+from rosterlake.plans.learning.forecast import EARLIER_SEASON_WEIGHT, outlooks
 from rosterlake.plans.teams.lineups import POSITION_SLOTS
 from rosterlake.sources.catalog import read_sources
 from rosterlake.sources.scratch import materialize_measured
@@ -15,8 +16,8 @@ from rosterlake.sources.scratch import materialize_measured
 # How many regulars a team needs at each position.
 REGULARS = {**POSITION_SLOTS, "UTIL": 1, "SP": 5, "RP": 3}
 
-# What the season before the latest counts for in a projection.
-EARLIER_SEASON_WEIGHT = 0.6
+# A season has begun once it has this share of the lines of the fullest one.
+BEGUN_SHARE = 0.05
 
 # A regular is kept as long as they earn this share of their salary, since they leave a hole.
 TOLERATED_SHARE = 0.5
@@ -32,21 +33,32 @@ _RULES = (
 )
 
 
-def projected_points(lines: DataFrame) -> DataFrame:
-    """Each player's points for a season to come, as a weighted mean of the last two seasons.
+def current_season(lines: DataFrame) -> int:
+    """The latest season that has begun, which a few lines with stray dates do not move."""
+    sizes = dict(lines.groupBy("season").count().collect())
+    begun = (year for year, size in sizes.items() if size >= BEGUN_SHARE * max(sizes.values()))
+    return max(begun, default=0)
 
-    Missing the latest season counts as scoring nothing in it.
+
+def projected_points(lines: DataFrame, season: int) -> DataFrame:
+    """Each player's points in the season after ``season``: the forecast times their usual games.
+
+    Missing ``season`` counts as playing no games in it.
     """
-    totals = point_totals(lines, "player_id", "season")
-    seasons, measured = materialize_measured(totals, last=F.max("season"))
-    last = measured["last"] or 0
-    earlier = f"if(season = {last - 1}, {EARLIER_SEASON_WEIGHT}d, 0)"
-    weighted = f"sum(if(season = {last}, 1, {earlier}) * total_points) / (1 + sum({earlier}))"
-    return seasons.groupBy("player_id").agg(F.expr(f"{weighted} AS projected_points"))
+    weight = f"{EARLIER_SEASON_WEIGHT}d"
+    games = f"""CASE {season} - season
+        WHEN 0 THEN coalesce((games + {weight} * earlier_games) / (1 + {weight}), games)
+        WHEN 1 THEN {weight} * games / (1 + {weight})
+        ELSE 0
+    END"""
+    played = outlooks(lines.where(f"season <= {season}"), season + 1)
+    return latest(played, ["player_id"], ["season"]).selectExpr(
+        "player_id", f"predicted_ppg * {games} AS projected_points"
+    )
 
 
 def recommended_moves(
-    lines: DataFrame, log: DataFrame, player_universe: DataFrame, player_search: DataFrame
+    projections: DataFrame, log: DataFrame, player_universe: DataFrame, player_search: DataFrame
 ) -> DataFrame:
     """One row per held player, with an ``action``, its ``reason`` and the figures behind it.
 
@@ -67,7 +79,7 @@ def recommended_moves(
     )
     dollars_per_point = "if(projected_points > 0 AND salary > 0, salary / projected_points, NULL)"
     held, league = materialize_measured(
-        lookup(listed, projected_points(lines), ["player_id"]),
+        lookup(listed, projections, ["player_id"]),
         rate=F.expr(f"coalesce(percentile_approx({dollars_per_point}, 0.5), 0)"),
     )
     advice = " ".join(
@@ -93,12 +105,17 @@ def recommended_moves(
     )
 
 
-def roster_move_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Advise each team which players to keep, trade or cut, from projections, pay and needs."""
-    box_score, *league = read_sources(
-        spark, data_dir, "box_score", "league_transactions", "player_universe", "player_search"
-    )
-    return recommended_moves(season_lines(box_score), *league)
+def roster_move_recommendations(
+    spark: SparkSession, data_dir: str, season: int | None = None, *, lake_dir: str | None = None
+) -> DataFrame:
+    """Advise each team which players to keep, trade or cut, from projections, pay and needs.
+
+    Projections use the games up to ``season``, by default the latest season that has begun.
+    """
+    names = "box_score", "league_transactions", "player_universe", "player_search"
+    box_score, *league = read_sources(spark, data_dir, *names, lake_dir=lake_dir)
+    season = season or current_season(with_season(scored_lines(box_score)))
+    return recommended_moves(projected_points(season_lines(box_score), season), *league)
 
 
 def _regulars(held: DataFrame, player_universe: DataFrame) -> DataFrame:

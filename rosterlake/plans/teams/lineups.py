@@ -12,8 +12,8 @@ from rosterlake.functions.dates import week_of
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.latest import top_rows
 from rosterlake.plans.common.directory import player_positions
-from rosterlake.plans.common.log import read_lines_with_holder
-from rosterlake.sources.catalog import read_source
+from rosterlake.plans.common.log import lines_with_holder
+from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.parallelism import widened
 from rosterlake.sources.scratch import materialize
 
@@ -48,10 +48,12 @@ def best_lineups(lines: DataFrame, player_universe: DataFrame) -> DataFrame:
     return rosters.join(best, _TEAM_WEEK, "left").fillna({"best_points": 0})
 
 
-def best_weekly_lineup(spark: SparkSession, data_dir: str) -> DataFrame:
+def best_weekly_lineup(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Find the most batting points that each team could have started each week."""
-    player_universe = read_source(spark, data_dir, "player_universe")
-    return best_lineups(read_lines_with_holder(spark, data_dir), player_universe)
+    catalog = Catalog(spark, data_dir, lake_dir)
+    return best_lineups(lines_with_holder(catalog), catalog.read("player_universe"))
 
 
 def _position_masks(player_universe: DataFrame) -> DataFrame:

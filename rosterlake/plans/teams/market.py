@@ -73,15 +73,17 @@ def trade_sides(lines: DataFrame, log: DataFrame, player_universe: DataFrame) ->
     )
 
 
-def auction_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def auction_prices(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Summarise what teams paid for added players, by month and position."""
-    log, player_universe = read_sources(spark, data_dir, "league_transactions", "player_universe")
+    log, player_universe = read_sources(
+        spark, data_dir, "league_transactions", "player_universe", lake_dir=lake_dir
+    )
     return prices_by_position(log, player_universe)
 
 
-def trade_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_outcomes(spark: SparkSession, data_dir: str, *, lake_dir: str | None = None) -> DataFrame:
     """Judge each side of each trade by what its new players scored in the following 90 days."""
     box_score, log, player_universe = read_sources(
-        spark, data_dir, "box_score", "league_transactions", "player_universe"
+        spark, data_dir, "box_score", "league_transactions", "player_universe", lake_dir=lake_dir
     )
     return trade_sides(season_lines(box_score), log, player_universe)

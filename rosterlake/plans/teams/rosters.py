@@ -101,17 +101,23 @@ def stints(log: DataFrame) -> DataFrame:
     )
 
 
-def team_payroll_running(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_payroll_running(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Follow each team's roster size and payroll day by day from the signed ledger."""
-    log = read_source(spark, data_dir, "league_transactions")
+    log = read_source(spark, data_dir, "league_transactions", lake_dir)
     return daily_payrolls(signed_ledger(clean_transactions(log), team_names(log)))
 
 
-def monthly_roster_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_roster_snapshots(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Show every team's full roster and salaries as of the start of each month."""
-    return month_start_rosters(read_source(spark, data_dir, "league_transactions"))
+    return month_start_rosters(read_source(spark, data_dir, "league_transactions", lake_dir))
 
 
-def ownership_stints(spark: SparkSession, data_dir: str) -> DataFrame:
+def ownership_stints(
+    spark: SparkSession, data_dir: str, *, lake_dir: str | None = None
+) -> DataFrame:
     """Merge roster states into unbroken stints with one team, with how each began and ended."""
-    return stints(read_source(spark, data_dir, "league_transactions"))
+    return stints(read_source(spark, data_dir, "league_transactions", lake_dir))

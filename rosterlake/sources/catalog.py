@@ -3,18 +3,27 @@
 import logging
 from typing import NamedTuple
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rosterlake.functions.text import read_id
 from rosterlake.operators.shaping import empty_table, literal_table
 from rosterlake.sources import files
+from rosterlake.sources.lake import Lake
 from rosterlake.sources.partitions import read_parquet
 from rosterlake.sources.schemas import SCHEMAS
+from rosterlake.sources.tolerant import read_sound
 
 logger = logging.getLogger(__name__)
 
+# The tables in which a lake keeps these sources up to date.
+REFRESHED_TABLES = {
+    "game_schedule": "stage/game_schedule",
+    "box_score": "stage/box_score",
+    "league_transactions": "stage/merged_log",
+    "player_universe": "raw/player_universe",
+}
+
 
 class Source(NamedTuple):
     location: str
@@ -22,23 +31,29 @@ class Source(NamedTuple):
 
 
 class Catalog:
-    """The sources of a data folder.
+    """The sources of a data folder, as far as a lake has no refreshed table of them.
 
-    Source ``name`` is expected at ``<data_dir>/<name>.parquet``, as one file or a folder that may
+    Source ``name`` is delivered at ``<data_dir>/<name>.parquet``, as one file or a folder that may
     be partitioned. ``register`` points a name somewhere else or adds a new one.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, lake_dir: str | None = None):
         self.spark = spark
         self.sources = {
             name: Source(f"{data_dir}/{name}.parquet", schema) for name, schema in SCHEMAS.items()
         }
+        self._lake = Lake(spark, lake_dir) if lake_dir else None
 
     def register(self, name: str, location: str, schema: StructType) -> None:
         self.sources[name] = Source(location, schema)
 
     def read(self, name: str) -> DataFrame:
-        """The source's rows. A missing or damaged source fails the job that reads it."""
+        """The source's current rows. A missing or damaged source fails the job that reads it."""
+        refreshed = self._refreshed(name)
+        return self.delivered(name) if refreshed is None else refreshed
+
+    def delivered(self, name: str) -> DataFrame:
+        """The source's rows in the data folder, whatever the lake holds."""
         location, schema = self.sources[name]
         return read_parquet(self.spark, location, schema=schema)
 
@@ -49,19 +64,29 @@ class Catalog:
         return empty_table(self.spark, self.sources[name].schema)
 
     def is_present(self, name: str) -> bool:
-        return files.exists(self.spark, self.sources[name].location)
+        is_delivered = files.exists(self.spark, self.sources[name].location)
+        return is_delivered or self._refreshed(name) is not None
 
     def is_readable(self, name: str) -> bool:
-        """Whether the source exists and all of its files open. Warns if not."""
-        return self._count(name) is not None
+        """Whether the lake has the source, or all delivered files decode. Warns if not."""
+        if self._refreshed(name) is not None:
+            return True
+        location, schema = self.sources[name]
+        if not self.is_present(name):
+            logger.warning("source %s is missing at %s and reads as empty", name, location)
+            return False
+        if read_sound(self.spark, location, schema).damaged_files:
+            logger.warning("source %s is damaged at %s and reads as empty", name, location)
+            return False
+        return True
 
     def check(self, *names: str) -> DataFrame:
         """One row per source: whether it exists, whether it can be read, and its size."""
         report = []
         for name in names:
-            count = self._count(name)
-            width = len(self.sources[name].schema)
-            report.append((name, self.is_present(name), count is not None, count or 0, width))
+            readable = self.is_readable(name)
+            size = self.read(name).count() if readable else 0, len(self.sources[name].schema)
+            report.append((name, self.is_present(name), readable, *size))
         return literal_table(
             self.spark,
             report,
@@ -74,26 +99,37 @@ class Catalog:
         for name in self.sources:
             self.read_or_empty(name).createOrReplaceTempView(name)
 
-    def _count(self, name: str) -> int | None:
-        location = self.sources[name].location
-        if not self.is_present(name):
-            logger.warning("source %s is missing at %s and reads as empty", name, location)
-            return None
-        try:
-            return self.read(name).count()
-        except (PySparkException, Py4JJavaError) as error:
-            if "FAILED_READ_FILE" not in str(error):
-                raise
-            logger.warning("source %s is damaged at %s and reads as empty", name, location)
+    def _refreshed(self, name: str) -> DataFrame | None:
+        lake, table, schema = self._lake, REFRESHED_TABLES.get(name), self.sources[name].schema
+        if not (lake and table and lake.exists(table)):
             return None
-
-
-def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One source of a data folder."""
-    return Catalog(spark, data_dir).read(name)
-
-
-def read_sources(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several sources of a data folder, in the order asked for."""
-    catalog = Catalog(spark, data_dir)
+        if name == "league_transactions":
+            merged = lake.keyed(table, ["transaction_id"], schema)
+            return merged.read() if merged.exists() else None
+        if not lake.is_complete(table):
+            raise RuntimeError(f"{table} is half written; run the job that writes it again first")
+        if name == "player_universe":
+            ids = {column: read_id(column) for column in ("fantasy_id", "pro_id")}
+            return lake.read(table).withColumns(ids).select(*schema.names)
+        return lake.read(table, schema)
+
+
+def open_lake(spark: SparkSession, data_dir: str, lake_dir: str | None) -> tuple[Lake, Catalog]:
+    """The lake that a job writes to, and the sources as they stand in it."""
+    lake = Lake(spark, lake_dir)
+    return lake, Catalog(spark, data_dir, lake.root)
+
+
+def read_source(
+    spark: SparkSession, data_dir: str, name: str, lake_dir: str | None = None
+) -> DataFrame:
+    """One source: the lake's refreshed table if there is one, else that of the data folder."""
+    return Catalog(spark, data_dir, lake_dir).read(name)
+
+
+def read_sources(
+    spark: SparkSession, data_dir: str, *names: str, lake_dir: str | None = None
+) -> list[DataFrame]:
+    """Several sources, in the order asked for."""
+    catalog = Catalog(spark, data_dir, lake_dir)
     return [catalog.read(name) for name in names]

@@ -2,7 +2,9 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, SparkSession
 
 _GLOB_CHARACTERS = str.maketrans({character: "\\" + character for character in "\\*?[]{}"})
 
@@ -29,6 +31,29 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getFileStatus(target).getLen()
 
 
+def version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file is replaced."""
+    system, target = _resolve(spark, path)
+    status = system.getFileStatus(target)
+    return f"{status.getLen()}-{status.getModificationTime()}"
+
+
+def count_behind(rows: DataFrame) -> int:
+    """The number of files that the rows are read from. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
+def is_empty_parquet(spark: SparkSession, uri: str) -> bool:
+    """Whether a file has a readable Parquet footer that states no rows."""
+    parquet, hadoop = spark._jvm.org.apache.parquet.hadoop, spark._jvm.org.apache.hadoop
+    target = hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    try:
+        footer = parquet.ParquetFileReader.readFooter(spark._jsc.hadoopConfiguration(), target)
+    except (Py4JJavaError, PySparkException):
+        return False
+    return not any(block.getRowCount() for block in footer.getBlocks())
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to the folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")

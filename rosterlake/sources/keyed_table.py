@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
@@ -14,20 +14,31 @@ from rosterlake.sources import files
 # After this many change sets a new snapshot is written, so that reads stay cheap.
 CHANGE_SETS_PER_SNAPSHOT = 16
 
+_MOST_RANGES = 32
+
 
 class KeyedTable:
     """A table with one row per key, stored as a snapshot and the change sets that followed it.
 
     Every write goes to a new numbered folder, which counts only once Spark has marked it complete.
     A stop at any moment therefore leaves the old table or the new one. Null is a key value like
-    any other. One writer at a time is assumed.
+    any other. One writer at a time is assumed. A ``clustered`` table is written in key order, which
+    lets ``read_matching`` skip most of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: StructType,
+        clustered: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = schema
+        self.clustered = clustered
 
     def exists(self) -> bool:
         return bool(self._folders())
@@ -49,8 +60,26 @@ class KeyedTable:
             changes = latest(changes, self.keys, ["_metadata.file_path"])
         return untouched.unionByName(changes.where("NOT _removed").select(*self.schema.names))
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows.select(*self.schema.names), "snapshot")
+    def read_matching(self, rows: DataFrame) -> DataFrame:
+        """The stored rows that agree with any of ``rows`` in the first key, a whole number.
+
+        A bounded number of ranges that cover those keys goes down to the Parquet scan.
+        """
+        key = self.keys[0]
+        wanted = rows.select(key).dropna()
+        low, high = wanted.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return empty_table(self.spark, self.schema)
+        cell = F.expr(f"{key} div {(high - low) // _MOST_RANGES + 1}L")
+        ranges = wanted.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+        covered = " OR ".join(f"{key} >= {low}L AND {key} <= {high}L" for _, low, high in ranges)
+        return self.read().where(covered).join(wanted.distinct(), key, "left_semi")
+
+    def replace(self, rows: DataFrame) -> int:
+        """Store the rows in place of all others, and return their number."""
+        written = Observation()
+        self._write(rows.select(*self.schema.names), "snapshot", written)
+        return written.get["rows"]
 
     def upsert(self, rows: DataFrame, removed: str = "false") -> None:
         """Store rows in place of those with their keys, which must not repeat.
@@ -78,6 +107,10 @@ class KeyedTable:
         snapshot = max((name for name in names if name.endswith("snapshot")), default="")
         return [name for name in names if name >= snapshot]
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
+    def _write(self, rows: DataFrame, kind: str, written: Observation | None = None) -> None:
+        if self.clustered:
+            rows = rows.orderBy(*self.keys)
+        if written:
+            rows = rows.observe(written, F.count("*").alias("rows"))
         number = max((int(name.partition("-")[0]) for name in self._folders()), default=0) + 1
         rows.write.parquet(f"{self.path}/{number:010d}-{uuid.uuid4().hex[:8]}-{kind}")

@@ -33,6 +33,7 @@ class Lake:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
+        self.is_scratch = root is None
         self.root = files.qualified(spark, root or scratch.new_folder(spark)).rstrip("/")
         self.run_id = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
         self._started = time.monotonic()
@@ -53,10 +54,16 @@ class Lake:
             return empty_table(self.spark, schema)
         return read_parquet(self.spark, self.path(table), schema=schema)
 
-    def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a whole table and return it as stored."""
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition_by: str | None = None,
+        sort_by: Sequence[str] = (),
+    ) -> DataFrame:
+        """Replace a whole table and return it as stored. ``sort_by`` orders a partition's files."""
         if partition_by:
-            write_partitions(rows, self.path(table), partition_by, replace="all")
+            write_partitions(rows, self.path(table), [partition_by], replace="all", sort_by=sort_by)
         else:
             rows.write.parquet(self.path(table), mode="overwrite")
         return self.read(table, rows.schema)
@@ -75,12 +82,14 @@ class Lake:
         self, table: str, rows: DataFrame, column: str, sort_by: Sequence[str] = ()
     ) -> DataFrame:
         """Replace only the partitions that the rows fall in, and return the whole table."""
-        write_partitions(rows, self.path(table), column, replace="written", sort_by=sort_by)
+        write_partitions(rows, self.path(table), [column], replace="written", sort_by=sort_by)
         return self.read(table, rows.schema)
 
-    def keyed(self, table: str, keys: Sequence[str], schema: StructType) -> KeyedTable:
+    def keyed(
+        self, table: str, keys: Sequence[str], schema: StructType, clustered: bool = False
+    ) -> KeyedTable:
         """A table that takes upserts."""
-        return KeyedTable(self.spark, self.path(table), keys, schema)
+        return KeyedTable(self.spark, self.path(table), keys, schema, clustered)
 
     def seeded(self, table: str, keys: Sequence[str], rows: DataFrame) -> KeyedTable:
         """A table that takes upserts, filled with ``rows`` unless it exists already."""

@@ -40,7 +40,6 @@ def many_writers(rows: DataFrame) -> dict[str, str]:
 
 def input_size(rows: DataFrame) -> int | None:
     """The bytes of the files behind the rows, unless there are none or many."""
-    paths = [] if rows.isStreaming else rows.inputFiles()
-    if not 0 < len(paths) <= _MOST_FILES:
+    if rows.isStreaming or not 0 < files.count_behind(rows) <= _MOST_FILES:
         return None
-    return sum(files.size(rows.sparkSession, unquote(path)) for path in paths)
+    return sum(files.size(rows.sparkSession, unquote(path)) for path in rows.inputFiles())

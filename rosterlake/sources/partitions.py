@@ -1,33 +1,20 @@
 """Reading and writing Parquet folders that are partitioned by day or month."""
 
-import logging
-import re
-from collections import Counter
 from collections.abc import Sequence
-from datetime import date, timedelta
-from typing import Literal, NamedTuple
+from contextlib import AbstractContextManager
+from datetime import date
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from rosterlake.functions.dates import ALL_DAYS, DayRange
 from rosterlake.functions.names import quoted
-from rosterlake.operators.shaping import empty_table
 from rosterlake.session import tuned
 from rosterlake.sources import files
 from rosterlake.sources.parallelism import many_writers
 
-logger = logging.getLogger(__name__)
-
-_DAY_FOLDER = re.compile(r"/partition_key=([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$")
-
-
-class DayScan(NamedTuple):
-    """The rows of a range of days, with the days that gave none or not all of theirs."""
-
-    rows: DataFrame
-    absent_days: list[date]
-    unreadable_days: list[date]
+_DAY_PREFIX = "partition_key="
 
 
 def read_parquet(
@@ -38,8 +25,7 @@ def read_parquet(
     Without a schema the result has every column that any file has.
     """
     reader = spark.read.options(**options)
-    listing_tasks = str(spark.sparkContext.defaultParallelism)
-    with tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
+    with few_listing_tasks(spark):
         if schema is None:
             return reader.parquet(*paths, mergeSchema=True)
         rows = reader.schema(schema).parquet(*paths)
@@ -49,39 +35,33 @@ def read_parquet(
 def write_partitions(
     rows: DataFrame,
     path: str,
-    column: str,
+    columns: Sequence[str],
     replace: Literal["all", "written"],
     sort_by: Sequence[str] = (),
 ) -> None:
-    """Write one folder per value of ``column``, replacing all folders or only the written ones.
+    """Write one folder per value of ``columns``, replacing all folders or only the written ones.
 
     Rebalancing gives a small partition one file and splits a large one over many tasks.
     """
-    arranged = rows.hint("rebalance", column).sortWithinPartitions(column, *sort_by)
+    arranged = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *sort_by)
     mode = "static" if replace == "all" else "dynamic"
     with tuned(rows.sparkSession, many_writers(rows)):
         writer = arranged.write.option("partitionOverwriteMode", mode)
-        writer.parquet(path, mode="overwrite", partitionBy=column)
+        writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
 
-def scan_days(
-    spark: SparkSession, path: str, schema: StructType, first: date, last: date
-) -> DayScan:
-    """Read the ``partition_key`` folders from ``first`` through ``last`` as one table.
+def day_folders(spark: SparkSession, path: str, days: DayRange) -> list[str]:
+    """The least that must be read for ``days``: their folders, or a table without such whole."""
+    if not files.exists(spark, path):
+        return []
+    names = set() if days == ALL_DAYS else files.names_in(spark, path)
+    if not any(name.startswith(_DAY_PREFIX) for name in names):
+        return [path]
+    first, last = f"{_DAY_PREFIX}{days.first or date.min}", f"{_DAY_PREFIX}{days.last or date.max}"
+    return [f"{path}/{name}" for name in sorted(names) if first <= name <= last]
 
-    Other days are not even listed. Absent days and damaged files are reported, not fatal.
-    """
-    days = [first + timedelta(offset) for offset in range((last - first).days + 1)]
-    present = files.names_in(spark, path) & {f"partition_key={day}" for day in days}
-    if not present:
-        return DayScan(empty_table(spark, schema), days, [])
-    folders = [f"{path}/{name}" for name in sorted(present)]
-    tolerant = {"ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-    rows = read_parquet(spark, *folders, schema=schema, basePath=path, **tolerant)
 
-    stored = Counter(date.fromisoformat(_DAY_FOLDER.search(file)[1]) for file in rows.inputFiles())
-    per_day = rows.groupBy("partition_key").agg(F.count_distinct("_metadata.file_name"))
-    unreadable = sorted(stored - Counter(dict(per_day.collect())))
-    if unreadable:
-        logger.warning("%s has unreadable files on %s", path, ", ".join(map(str, unreadable)))
-    return DayScan(rows, [day for day in days if day not in stored], unreadable)
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """List folders with one task per core. By default Spark starts one per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return tuned(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})

@@ -1,5 +1,6 @@
 """Builders for source rows, and comparisons between Spark results and expected rows."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -12,6 +13,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from rosterlake import plain_sql
+from rosterlake.plans.loads.transactions import SITE_KEYS
+from rosterlake.sources.lake import Lake
 from rosterlake.sources.schemas import SCHEMAS
 
 
@@ -53,6 +56,33 @@ def transaction(transaction_id, day, kind="add", player_id=1, team_id=1, salary=
     }
 
 
+def reply(reply_id, *objects, hour=6, **values):
+    """A fetched reply whose body lists the objects."""
+    fetched_at = datetime(2024, 6, 1, hour)
+    return {"reply_id": reply_id, "fetched_at": fetched_at, "body": json.dumps(objects), **values}
+
+
+def game(game_pk, day, **values):
+    """A game as a schedule reply lists it."""
+    return {"gamePk": game_pk, "gameDate": f"{day}T17:00:00Z", **values}
+
+
+def on_page(row):
+    """A log row as a fetched page shows it."""
+    return {SITE_KEYS[name]: value for name, value in row.items()}
+
+
+def write_half_damaged(path, name, rows):
+    """Write a file whose footer and first row group are sound. The damage is made up for tests."""
+    Path(path).parent.mkdir(parents=True, exist_ok=True)
+    table = pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name]))
+    pq.write_table(table, path, row_group_size=len(rows) // 2, use_dictionary=False)
+    chunk = pq.read_metadata(path).row_group(1).column(5)
+    with open(path, "r+b") as file:
+        file.seek(chunk.data_page_offset)
+        file.write(b"\xff" * chunk.total_compressed_size)
+
+
 def write_table(path, name, rows):
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(SCHEMAS[name])), path)
@@ -97,6 +127,16 @@ def assert_same_table(actual, expected):
     assert surplus == [tuple(map(_loosely, row)) for row in lacking]
 
 
+def logged(spark, lake_dir):
+    """Status and facts of each step in the run log."""
+    rows = Lake(spark, lake_dir).run_log().collect()
+    return {row.step: {"status": row.status, **json.loads(row.facts)} for row in rows}
+
+
+def fail(*_):
+    raise RuntimeError("stopped")
+
+
 def data_files(folder):
     """The Parquet files below a folder, with the time at which each was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*.parquet")}

@@ -8,7 +8,7 @@ import pytest
 from rosterlake import jobs
 from rosterlake.functions.dates import DayRange
 from rosterlake.plans.common.schedule import current_entries
-from rosterlake.plans.loads.box_scores import fetched_lines
+from rosterlake.plans.loads.box_scores import scheduled_line_records
 from rosterlake.plans.models.box_scores import with_roster_rows
 from rosterlake.sources.catalog import read_source, read_sources
 from tests.support import settings
@@ -57,8 +57,12 @@ def test_superseded_rows_are_dropped_before_the_shuffle(spark, small_data, plan_
     assert "row_number(), 1, Partial" in plan
 
 
-def test_a_daily_load_filters_in_the_scan_and_parses_each_body_once(spark, small_data, plan_of):
+def test_a_daily_load_drops_other_games_first_and_parses_each_body_once(
+    spark, small_data, plan_of, monkeypatch
+):
+    monkeypatch.setattr("rosterlake.plans.loads.box_scores.materialize", lambda rows: rows)
     sources = read_sources(spark, small_data, "game_schedule", "box_replies")
-    plan = plan_of(fetched_lines(*sources, DayRange.single(date(2024, 4, 2))))
+    plan = plan_of(scheduled_line_records(*sources, DayRange.single(date(2024, 4, 2))))
     assert "GreaterThanOrEqual(partition_key,2024-04-01)" in plan
     assert plan.count("from_json") == 1
+    assert plan.index("Join type: LeftSemi") < re.search(r"fetched_at#\d+ DESC", plan).start()

@@ -11,8 +11,8 @@ from rosterlake.sources import keyed_table, scratch
 from rosterlake.sources.catalog import Catalog, read_source
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.landing import land_payloads
-from rosterlake.sources.partitions import scan_days
 from rosterlake.sources.schemas import SCHEMAS
+from rosterlake.sources.tolerant import scan_days
 from tests.support import line, rows_of, write_table
 
 # Made up for the tests: the content of a damaged Parquet file.

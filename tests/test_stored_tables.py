@@ -3,7 +3,6 @@
 The failed and clashing replies are made up for the tests.
 """
 
-import json
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -13,7 +12,6 @@ import pytest
 
 from rosterlake import jobs
 from rosterlake.functions.dates import DayRange
-from rosterlake.operators import slicing
 from rosterlake.plans.history import game_log
 from rosterlake.plans.history.merges import upsert_lines
 from rosterlake.plans.models import build
@@ -21,30 +19,22 @@ from rosterlake.plans.staging import refresh
 from rosterlake.sources.catalog import read_source, read_sources
 from rosterlake.sources.lake import Lake
 from tests.awkward_tables import MOMENTS, awkward_tables
-from tests.support import data_files, entry, line, rows_of, settings, write_sources
+from tests.support import (
+    data_files,
+    entry,
+    fail,
+    game,
+    line,
+    logged,
+    reply,
+    rows_of,
+    settings,
+    write_sources,
+)
 
 APRIL_1, APRIL_2, MAY_1 = date(2024, 4, 1), date(2024, 4, 2), date(2024, 5, 1)
 
 
-def reply(reply_id, *objects, hour=6, **values):
-    fetched_at = datetime(2024, 6, 1, hour)
-    return {"reply_id": reply_id, "fetched_at": fetched_at, "body": json.dumps(objects), **values}
-
-
-def game(game_pk, day, **values):
-    return {"gamePk": game_pk, "gameDate": f"{day}T17:00:00Z", **values}
-
-
-def logged(spark, lake_dir):
-    """Status and facts of each step in the run log."""
-    rows = Lake(spark, lake_dir).run_log().collect()
-    return {row.step: {"status": row.status, **json.loads(row.facts)} for row in rows}
-
-
-def fail(*_):
-    raise RuntimeError("stopped")
-
-
 def test_schedule_load_stores_extra_keys_rejects_and_counts(spark, tmp_path, lake_dir):
     replies = [
         reply(1, game(1, APRIL_1, dayNight="day"), game(2, "TBD"), request_date=APRIL_1),
@@ -64,6 +54,8 @@ def test_schedule_load_stores_extra_keys_rejects_and_counts(spark, tmp_path, lak
     facts = logged(spark, lake_dir)["raw/fetched_schedule"]
     assert facts["row_count"] == 1 and "day_night" in facts["column_names"]
     assert facts["profile"]["game_pk"]["max"] == "1"
+    assert facts["profile"]["game_pk"]["quartiles"] == [1, 1, 1]
+    assert facts["profile"]["day_night"].items() >= {("unique", 1), ("top", "day")}
 
 
 def test_schedule_rerun_replaces_only_its_day(spark, tmp_path, lake_dir):
@@ -155,7 +147,7 @@ def test_refresh_restarts_after_a_failed_load_and_feeds_the_models(
         box_replies=[reply(1, {"playerId": 7}, {"playerId": 8}, game_pk=2)],
     )
     with monkeypatch.context() as patch, pytest.raises(RuntimeError):
-        patch.setattr(refresh, "refreshed_box_scores", fail)
+        patch.setattr(refresh, "BOX_SCORES", refresh.BOX_SCORES._replace(daily_rows=fail))
         jobs.daily_refresh_chain(spark, data_dir, lake_dir)
     assert logged(spark, lake_dir)["raw/box_score"]["status"] == "failed"
     assert not (Path(lake_dir) / "stage").exists()
@@ -195,8 +187,7 @@ def test_models_refuse_a_half_written_staged_table(spark, small_data, lake_dir):
         jobs.schedule_latest(spark, small_data, lake_dir)
 
 
-def test_copies_of_a_line_are_numbered_across_slices(spark, tmp_path, lake_dir, monkeypatch):
-    monkeypatch.setattr(slicing, "SMALL_INPUT", 0)
+def test_copies_of_a_line_are_numbered_across_slices(spark, tmp_path, lake_dir):
     lines = [line(1, batting_hits="3*"), *[line(2, day=APRIL_2)] * 70_000, line(3, day=MAY_1)]
     scored = jobs.player_box_scores(spark, write_sources(tmp_path, box_score=lines), lake_dir)
     assert rows_of(scored, "line_id", "player_game_number") == dict.fromkeys(

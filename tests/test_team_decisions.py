@@ -1,13 +1,14 @@
-"""Best lineups against an exhaustive search, and roster advice on a small league."""
+"""Best lineups and rotations against an exhaustive search, and roster advice on a small league."""
 
 import random
 from collections import defaultdict
 from datetime import date, timedelta
 from functools import cache
+from itertools import combinations
 
 import pytest
 
-from rosterlake.jobs import best_weekly_lineup, roster_move_recommendations
+from rosterlake.jobs import best_weekly_lineup, best_weekly_rotation, roster_move_recommendations
 from tests.support import line, rows_of, stated_rows, transaction, write_sources
 
 SLOTS = ("C", "1B", "2B", "3B", "SS", "OF", "OF", "OF", "any")
@@ -76,7 +77,56 @@ def test_best_lineup_is_the_true_maximum(request, spark, data):
     assert rows_of(best_weekly_lineup(spark, data_dir)) == expected != {}
 
 
-def test_advice_weighs_points_pay_and_need(spark, tmp_path):
+def test_best_rotation_is_the_true_maximum(spark, tmp_path):
+    draw = random.Random(3)
+    roles = {n: draw.choice(["SP", "RP", "sp / RP", "C"]) for n in range(40)}
+    weeks = {
+        (week, n): (draw.choice([0, 3, 10, 19, 19, 27, 55]), draw.randrange(-12, 9))
+        for week in range(4)
+        for n in roles
+    }
+    data_dir = write_sources(
+        tmp_path,
+        player_universe=[{"fantasy_id": n, "pro_id": n, "positions": roles[n]} for n in roles],
+        league_transactions=[
+            transaction(n, "2024-01-01", player_id=n, team_id=n // 13) for n in roles
+        ],
+        box_score=[
+            line(
+                100 * week + n,
+                week,
+                n,
+                date(2024, 4, 7) + timedelta(weeks=week),
+                pitching_innings_pitched="%d.%d" % divmod(outs, 3),
+                pitching_strike_outs=str(strike_outs),
+            )
+            for (week, n), (outs, strike_outs) in weeks.items()
+        ],
+    )
+
+    def figures(week, players):
+        stats = [weeks[week, n] for n in players]
+        points = sum(5 * (outs // 3) + outs % 3 / 2 + 2 * struck for outs, struck in stats)
+        return points, -sum(outs for outs, _ in stats)
+
+    def choices(team, role):
+        able = [n for n in roles if n // 13 == team and role in roles[n].upper()]
+        return [list(some) for size in range(3) for some in combinations(able, size)]
+
+    rows = best_weekly_rotation(spark, data_dir).collect()
+    assert len(rows) == 16
+    for row in rows:
+        week = (row.week_start - date(2024, 4, 1)).days // 7
+        starters, relievers = choices(row.team_id, "SP"), choices(row.team_id, "RP")
+        options = [figures(week, a + b) for a in starters for b in relievers if not {*a} & {*b}]
+        best = max(option for option in options if option[1] >= -54)
+        assert (row.best_points, -row.best_outs) == best
+        assert figures(week, {*row.starter_ids, *row.reliever_ids}) == best
+        assert row.starter_ids in starters and row.reliever_ids in relievers
+
+
+@pytest.mark.parametrize("strays", [[], [line(99, 9, 0, date(2042, 4, 1), batting_hits="1")]])
+def test_advice_weighs_points_pay_and_need(spark, tmp_path, strays):
     # Position, hits, salary, salary in other leagues, and the advice that should follow.
     players = [
         ("C", 20, 20, None, ("keep", "regular_worth_salary")),
@@ -92,7 +142,11 @@ def test_advice_weighs_points_pay_and_need(spark, tmp_path):
     data_dir = write_sources(
         tmp_path,
         player_universe=[{"fantasy_id": n, "pro_id": n, "positions": p[0]} for n, p in numbered],
-        box_score=[line(n, 1, n, batting_hits=str(p[1])) for n, p in numbered if p[1]],
+        box_score=[
+            *[line(n, 1, n, batting_hits=str(p[1])) for n, p in numbered if p[1]],
+            *[line(n, 1, n) for n in range(60, 90)],
+            *strays,
+        ],
         league_transactions=[
             *[transaction(n, "2024-01-01", player_id=n, salary=p[2]) for n, p in numbered],
             transaction(50, "2024-01-01", "cut", player_id=50),
