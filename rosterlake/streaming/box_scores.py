@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlake.functions.scoring import with_points
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.merge import ANY_DIFFERENCE, merge_changes, newer
+from rosterlake.operators.merge import merge_changes, newer
 from rosterlake.plans.common.lines import (
     LINE_KEY,
     LINE_VERSION,
@@ -15,30 +16,48 @@ from rosterlake.plans.common.lines import (
 )
 from rosterlake.plans.common.log import holder_history, with_holder
 from rosterlake.plans.loads.box_scores import line_records
-from rosterlake.sources.catalog import Catalog
+from rosterlake.sources.catalog import Catalog, open_lake
+from rosterlake.sources.keyed_table import KeyedTable
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.partitions import write_partitions
-from rosterlake.sources.scratch import cached, materialize
+from rosterlake.sources.scratch import Scratch, cached, materialize
 from rosterlake.streaming.runner import drain, drain_appending, source_stream
 
 REPLY_LINES_TABLE = "live/reply_lines"
 REJECTED_REPLIES_TABLE = "live/rejected_replies"
 ROSTERED_LINES_TABLE = "live/rostered_lines"
 LINE_POINTS_TABLE = "live/line_points"
+LINE_CHANGES_TABLE = "live/line_changes"
 PLAYER_TOTALS_TABLE = "live/player_totals"
 
 _REPLY_LINE = ("reply_id", "line_number", "game_pk", "player_id", "total_points", "load_time")
 _REJECTED_REPLY = ("reply_id", "game_pk", "load_time", "problem", "clashing_names")
+_SEASON_KEY = ("player_id", "season")
+_TOTALS = (
+    "player_id bigint, season int, games bigint, total_points decimal(28, 4), "
+    "last_game_time timestamp_ntz, batch bigint"
+)
+_LAST_GAME_UNKNOWN = "games > 0 AND last_game_time IS NULL"
+
 
+def season_deltas(changes: DataFrame) -> DataFrame:
+    """What new lines add to each player's season, less what the ``old`` lines had added.
 
-def season_totals(lines: DataFrame) -> DataFrame:
+    ``withdrawn_time`` is the latest game time that was taken back and not put in again.
+    """
+    sides = """stack(
+        2,
+        1, game_time, total_points, NULL,
+        -1, old.game_time, old.total_points, nullif(old.game_time, game_time)
+    ) AS (sign, game_time, total_points, withdrawn_time)"""
     return (
-        with_season(lines)
-        .groupBy("player_id", "season")
+        with_season(changes.selectExpr("player_id", sides))
+        .groupBy(*_SEASON_KEY)
         .agg(
-            F.expr("count(*) AS games"),
-            F.expr("sum(total_points) AS total_points"),
-            F.expr("max(game_time) AS last_game_time"),
+            F.expr("sum(sign) AS added_games"),
+            F.expr("sum(sign * total_points) AS added_points"),
+            F.expr("max(if(sign = 1, game_time, NULL)) AS added_time"),
+            F.expr("max(withdrawn_time) AS withdrawn_time"),
         )
     )
 
@@ -72,7 +91,7 @@ def stream_rostered_lines(
     spark: SparkSession, data_dir: str, lake_dir: str | None = None
 ) -> DataFrame:
     """Append each arriving line once, with its points and the team that held the player."""
-    lake, catalog = Lake(spark, lake_dir), Catalog(spark, data_dir)
+    lake, catalog = open_lake(spark, data_dir, lake_dir)
     history = materialize(holder_history(catalog.read("league_transactions")))
     player_universe = catalog.read("player_universe")
     new_lines = (
@@ -94,25 +113,55 @@ def stream_player_totals(
 ) -> DataFrame:
     """Keep live season totals per player, in which a corrected line replaces the earlier one.
 
-    A correction can move a game out of a season and so lower its last game time, which no running
-    sum can undo. Each batch therefore upserts its lines and totals the players in it afresh.
+    A batch looks up only its own games' stored lines and applies the difference to the totals. The
+    difference is stored first and each total remembers its last batch, so a repeat of a batch adds
+    nothing twice.
     """
     lake, catalog = Lake(spark, lake_dir), Catalog(spark, data_dir)
     shape = _line_points(catalog.read("box_score"))
-    lines = lake.keyed(LINE_POINTS_TABLE, LINE_KEY, shape.schema)
-    totals = lake.keyed(PLAYER_TOTALS_TABLE, ["player_id", "season"], season_totals(shape).schema)
-
-    def store(batch: DataFrame, _: int) -> None:
-        arrived = _line_points(batch)
-        lines.upsert(merge_changes(lines.read(), arrived, LINE_KEY, newer(*LINE_VERSION)))
-        players = batch.select("player_id").distinct()
-        stale = lookup(totals.read(), players, ["player_id"], "left_semi")
-        fresh = season_totals(lookup(lines.read(), players, ["player_id"], "left_semi"))
-        changes = merge_changes(stale, fresh, totals.keys, ANY_DIFFERENCE, delete_absent=True)
-        totals.upsert(changes, removed="merge_action = 'deleted'")
+    lines = lake.keyed(LINE_POINTS_TABLE, LINE_KEY, shape.schema, clustered=True)
+    schema = StructType.fromDDL(_TOTALS)
+    totals = lake.keyed(PLAYER_TOTALS_TABLE, _SEASON_KEY, schema, clustered=True)
+
+    def store(batch: DataFrame, number: int) -> None:
+        journal = f"{LINE_CHANGES_TABLE}/batch={number}"
+        with Scratch(spark) as scratch:
+            if not lake.is_complete(journal):
+                arrived = scratch.materialize(_line_points(batch))
+                known = lines.read_matching(arrived)
+                lake.replace(journal, merge_changes(known, arrived, LINE_KEY, newer(*LINE_VERSION)))
+            changes = lake.read(journal)
+            lines.upsert(changes)
+            totals.upsert(_updated_totals(totals, lines, changes, number, scratch))
 
     drain(lake, PLAYER_TOTALS_TABLE, source_stream(lake, catalog, "box_score"), store)
-    return totals.read()
+    return totals.read().where("games > 0").drop("batch")
+
+
+def _updated_totals(
+    totals: KeyedTable, lines: KeyedTable, changes: DataFrame, number: int, scratch: Scratch
+) -> DataFrame:
+    """No sum can undo a maximum, so a season whose last game was taken back looks it up again."""
+    updated, measured = scratch.measured(
+        season_deltas(changes)
+        .join(totals.read_matching(changes), list(_SEASON_KEY), "left")
+        .where(f"NOT batch <=> {number}")
+        .selectExpr(
+            *_SEASON_KEY,
+            "coalesce(games, 0) + added_games AS games",
+            "(coalesce(total_points, 0) + added_points)::decimal(28, 4) AS total_points",
+            "nullif(greatest(last_game_time, added_time), withdrawn_time) AS last_game_time",
+            f"{number}L AS batch",
+        ),
+        unknown=F.count_if(F.expr(_LAST_GAME_UNKNOWN)),
+    )
+    if not measured["unknown"]:
+        return updated
+    unknown = updated.where(_LAST_GAME_UNKNOWN).select(*_SEASON_KEY)
+    remaining = lookup(with_season(lines.read()), unknown, _SEASON_KEY, "left_semi")
+    found = remaining.groupBy(*_SEASON_KEY).agg(F.expr("max(game_time) AS found_time"))
+    mended = updated.join(found, list(_SEASON_KEY), "left")
+    return mended.withColumn("last_game_time", F.coalesce("last_game_time", "found_time"))
 
 
 def _line_points(box_score: DataFrame) -> DataFrame:

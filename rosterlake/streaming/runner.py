@@ -16,7 +16,7 @@ from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.landing import ANY_FILE_AGE
 from rosterlake.sources.partitions import read_parquet
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources.scratch import Scratch
 
 # A backlog is worked off in about this many batches, of at most this many files.
 BACKLOG_BATCHES = 3
@@ -37,14 +37,19 @@ def source_stream(lake: Lake, catalog: Catalog, name: str) -> DataFrame:
     """A source as a stream of its files.
 
     A folder is followed in place, so later runs pick up the files added since. A single file
-    cannot grow; it is cut into pieces in the lake once and replayed from there.
+    cannot grow; it is cut into pieces in the lake once and replayed from there. Replacing it
+    afterwards is an error, as its rows would otherwise go unseen.
     """
     location, schema = catalog.sources[name]
     if files.is_file(lake.spark, location):
-        size, location = files.size(lake.spark, location), lake.path(f"replay/{name}")
-        if not files.is_complete(lake.spark, location):
-            _write_pieces(catalog.read(name), size, location)
-    backlog = len(read_parquet(lake.spark, location, schema=schema).inputFiles())
+        replays, version = lake.path(f"replay/{name}"), files.version(lake.spark, location)
+        replayed = files.complete_folders(lake.spark, replays)
+        if replayed and version not in replayed:
+            raise RuntimeError(f"{location} has changed; a source that grows must be a folder")
+        size, location = files.size(lake.spark, location), f"{replays}/{version}"
+        if not replayed:
+            _write_pieces(catalog.delivered(name), size, location)
+    backlog = files.count_behind(read_parquet(lake.spark, location, schema=schema))
     per_batch = min(max(math.ceil(backlog / BACKLOG_BATCHES), 1), MAX_FILES_PER_BATCH)
     reader = lake.spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
     return reader.option("maxFileAge", ANY_FILE_AGE).parquet(location)
@@ -85,7 +90,7 @@ def drain_into(lake: Lake, name: str, updates: DataFrame, keys: Sequence[str]) -
 
 
 def drain_appending(
-    lake: Lake, name: str, stream: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+    lake: Lake, name: str, stream: DataFrame, finish: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """Append each batch to a table, in a folder that a repeat of it replaces; return the table.
 
@@ -94,12 +99,11 @@ def drain_appending(
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        rows = finish(materialize(batch, lake.spark)) if finish else batch
-        lake.replace(f"{name}/batch={number}", rows)
+        with Scratch(lake.spark) as scratch:
+            lake.replace(f"{name}/batch={number}", finish(scratch.materialize(batch)))
 
     drain(lake, name, stream, store)
-    no_rows = empty_table(lake.spark, stream.schema)
-    return lake.read(name, (finish(no_rows) if finish else no_rows).schema)
+    return lake.read(name, finish(empty_table(lake.spark, stream.schema)).schema)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:

@@ -11,13 +11,17 @@ from rosterlake.plans.common.schedule import ENTRY_VERSION
 from rosterlake.session import run_together
 from rosterlake.sources.catalog import Catalog
 from rosterlake.sources.lake import Lake
-from rosterlake.streaming.runner import drain_appending, drain_into, source_stream
+from rosterlake.sources.scratch import Scratch
+from rosterlake.streaming.runner import drain, drain_into, source_stream
 
 SCHEDULE_TABLE = "live/schedule"
+ARRIVALS_TABLE = "live/loads_and_entries"
 MATCH_TABLE = "live/box_schedule_match"
 MATCH_HOURS = 48
 
 _LOAD_KEY = ("game_pk", "load_time")
+_ROW_KEY = (*_LOAD_KEY, "entry_id")
+_IS_LOAD, _IS_ENTRY = "entry_id IS NULL", "entry_id IS NOT NULL"
 
 
 def latest_entries(game_schedule: DataFrame) -> DataFrame:
@@ -36,15 +40,14 @@ def latest_entries(game_schedule: DataFrame) -> DataFrame:
     )
 
 
-def matched_loads(loads: DataFrame, game_schedule: DataFrame) -> DataFrame:
-    """Distinct box loads paired with their game's entries of the 48 hours up to them.
+def matched_loads(loads: DataFrame, entries: DataFrame) -> DataFrame:
+    """Box loads paired with their game's schedule entries of the 48 hours up to them.
 
     The join key includes the 48-hour period, so a game with very many loads is spread over tasks
     and a load meets only the entries of its own period and the one before.
     """
     entries = (
-        game_schedule.selectExpr("game_pk", "entry_id", "status", "load_time AS schedule_load_time")
-        .dropDuplicates(["entry_id"])
+        entries.selectExpr("game_pk", "entry_id", "status", "load_time AS schedule_load_time")
         .withColumn("period", _period("schedule_load_time"))
         .withColumn("period", F.expr("explode(array(period, period + 1))"))
     )
@@ -71,8 +74,9 @@ def stream_box_schedule_match(
     """Pair box score loads with the schedule entries loaded shortly before, exposing lone loads.
 
     An outer stream join would need a watermark, which drops late rows and holds back the last
-    ones. Instead the stored table gets every pair and, without an entry, every load; that row is
-    shown only for as long as the load has no pair.
+    ones. Instead one aggregate boils both streams down to loads and entries before its shuffle, and
+    each batch is matched with the stored ones of its games. The table gets every pair and, without
+    an entry, every load; that row is shown only for as long as the load has no pair.
     """
     lake, catalog = Lake(spark, lake_dir), Catalog(spark, data_dir)
     box_score, game_schedule = run_together(
@@ -80,11 +84,29 @@ def stream_box_schedule_match(
         lambda: source_stream(lake, catalog, "box_score"),
         lambda: source_stream(lake, catalog, "game_schedule"),
     )
-    loads = box_score.select(*_LOAD_KEY).dropDuplicates()
-    rows = append_by_name([matched_loads(loads, game_schedule), loads])
-    stored = drain_appending(lake, MATCH_TABLE, rows)
-    pairs = stored.where("entry_id IS NOT NULL")
-    return overlay(stored.where("entry_id IS NULL"), pairs, _LOAD_KEY)
+    both = append_by_name([box_score.select(*_LOAD_KEY), game_schedule.select(*_ROW_KEY, "status")])
+    seen = lake.keyed(ARRIVALS_TABLE, _ROW_KEY, both.schema, clustered=True)
+    table = lake.keyed(MATCH_TABLE, _ROW_KEY, _new_rows(seen.read(), seen.read()).schema)
+
+    def store(batch: DataFrame, _: int) -> None:
+        with Scratch(spark) as scratch:
+            arrived = scratch.materialize(batch.drop("count"))
+            seen.upsert(arrived)
+            table.upsert(_new_rows(arrived, seen.read_matching(arrived)))
+
+    drain(lake, MATCH_TABLE, both.groupBy(*both.columns).count(), store, output_mode="update")
+    stored = table.read()
+    return overlay(stored.where(_IS_LOAD), stored.where(_IS_ENTRY), _LOAD_KEY)
+
+
+def _new_rows(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """The loads that arrived, and all pairs of which at least one side did."""
+    new_loads, all_loads = (rows.where(_IS_LOAD).select(*_LOAD_KEY) for rows in (arrived, seen))
+    pairs = [
+        matched_loads(new_loads, seen.where(_IS_ENTRY)),
+        matched_loads(all_loads, arrived.where(_IS_ENTRY)),
+    ]
+    return append_by_name([*pairs, new_loads]).distinct()
 
 
 def _period(time: str) -> Column:

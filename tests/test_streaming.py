@@ -1,6 +1,8 @@
 """Streams end in the same tables whatever the arrival order, and across stops and restarts."""
 
 import json
+from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -66,3 +68,19 @@ def test_a_correction_takes_a_game_back_from_its_season(spark, tmp_path, lake_di
         write_table(tmp_path / f"box_score.parquet/{number}.parquet", "box_score", [row])
         stored = stream_player_totals(spark, str(tmp_path), lake_dir)
         assert rows_of(stored, "season", "games") == totals
+
+
+def test_taking_back_the_last_game_uncovers_the_one_before(spark, tmp_path, lake_dir):
+    games = [line(day, day, day=date(2024, 4, day), batting_hits="1") for day in (1, 2, 3)]
+    for number, rows in enumerate([games, [{**games[2], "line_id": 9, "game_date": None}]]):
+        write_table(tmp_path / f"box_score.parquet/{number}.parquet", "box_score", rows)
+        stored = stream_player_totals(spark, str(tmp_path), lake_dir)
+    assert rows_of(stored) == {(1, 2024, 2, Decimal("11.2"), datetime(2024, 4, 2, 17)): 1}
+
+
+def test_a_replaced_single_file_is_refused(spark, tmp_path, lake_dir):
+    write_table(tmp_path / "game_schedule.parquet", "game_schedule", [entry(1)])
+    stream_schedule_latest(spark, str(tmp_path), lake_dir)
+    write_table(tmp_path / "game_schedule.parquet", "game_schedule", [entry(1), entry(2)])
+    with pytest.raises(RuntimeError, match="has changed"):
+        stream_schedule_latest(spark, str(tmp_path), lake_dir)
