@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rosterlake.operators.joins import lookup
+
 
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the rows' own columns has."""
@@ -31,11 +33,14 @@ def group_key(*names: str) -> Column:
 
 
 def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
-    """Add the columns of ``results``, which has one row per ``key``; null where it has none."""
+    """Add the columns of ``results``, which has one row per ``key``; null where it has none.
+
+    The key is made before the join, so a text that is only hashed into it is not shuffled.
+    """
     names = [name for name in results.columns if name != "key"]
     other, values = unused_name(rows, "key"), unused_name(rows, "values")
     packed = results.select(F.col("key").alias(other), F.struct(*names).alias(values))
-    joined = rows.join(packed, key.eqNullSafe(F.col(other)), "left")
+    joined = lookup(rows.withColumn(other, key), packed, [other])
     return joined.withColumns({name: F.col(values)[name] for name in names}).drop(other, values)
 
 
