@@ -24,11 +24,12 @@ from rosterlake.llm.columns import utf8
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("script style title template noscript iframe svg canvas object audio video".split())
 _CONTAINERS = set("body main article section div center form td".split())
+_ARTICLES = {"article", "main"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LISTS = set("ul ol dl table".split())
-_BLOCKS = _CONTAINERS | _LISTS | set(
-    """address aside blockquote br caption dd details dialog dt fieldset figcaption figure footer
-    h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav p pre summary th tr""".split()
-)
+_OTHER_BLOCKS = """address aside blockquote br caption dd details dialog dt fieldset figcaption
+    figure footer header hgroup hr li menu nav p pre summary th tr""".split()
+_BLOCKS = {*_CONTAINERS, *_HEADINGS, *_LISTS, *_OTHER_BLOCKS}
 _ENDED_BY_START_OF = {
     "li": {"li"},
     "dt": {"dt", "dd"},
@@ -92,9 +93,9 @@ class _Node:
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: "_Node | None"):
         self.tag, self.parent, self.content = tag, parent, []
-        self.style = (tag, attributes.get("class"))
+        self.style = tag if tag == "section" else attributes.get("class")
         self.in_link = "href" in attributes or bool(parent and parent.in_link)
-        self.in_article = tag == "article" or bool(parent and parent.in_article)
+        self.in_article = tag in _ARTICLES or bool(parent and parent.in_article)
         self.has_landmark = tag in ("main", "h1")
         self.unseen = (
             tag in _UNSEEN
@@ -154,16 +155,16 @@ class _Tree(HTMLParser):
 
 
 def _find_clutter(nodes: list[_Node]) -> None:
-    """Pass labels down, except from a wrapper that holds the title and most of the page."""
+    """Pass labels down, except from what holds the title and is an article or most of the page."""
     for node in reversed(nodes):
         node.chars += node.own_chars
         if node.parent:
             node.parent.chars += node.chars
             node.parent.has_landmark |= node.has_landmark
     for node in nodes[1:]:
-        wraps_page = node.tag in _CONTAINERS and node.has_landmark
-        wraps_page &= 2 * node.chars > nodes[0].chars
-        node.clutter = node.parent.clutter or node.clutter and not wraps_page
+        wraps_page = node.tag in _CONTAINERS and 2 * node.chars > nodes[0].chars
+        holds_content = node.has_landmark and (wraps_page or node.tag in _ARTICLES)
+        node.clutter = node.parent.clutter or (node.clutter and not holds_content)
 
 
 def _measure_densities(nodes: list[_Node]) -> None:
@@ -203,18 +204,24 @@ def composite_density(
 def _select(path: list[_Node], threshold: float) -> set[_Node]:
     """The content subtrees, given the path from the core up to the body.
 
-    A core inside an ``article`` brings that element whole, and no other text is part of it.
+    Where the page marks out an article around the core or just inside it, that sets the bounds.
     """
-    core = path[0]
-    if core.in_article:
-        return {next(node for node in path if node.tag == "article")}
-    chosen = {child for node in path for child in _children(node) if child.tag == "h1"}
-    waiting = [path[-1]]
+    core, body = path[0], path[-1]
+    titled = [child for child in _children(core) if child.has_landmark and not child.clutter]
+    for node in [*titled, *path] if len(titled) == 1 else path:
+        if node.tag in _ARTICLES:
+            return {node}
+
+    chosen = {core, *(child for child in _children(body) if child.tag == "h1")}
+    for beside in (child for node in path[1:-1] for child in _children(node) if not child.core):
+        if beside.tag in _HEADINGS or beside.density >= threshold:
+            chosen.add(beside)
+    waiting = [body]
     while waiting:
         node = waiting.pop()
         if node.core and node.density >= threshold:
             is_large = node.core.density_sum >= _LEAST_SHARE_OF_CORE * core.density_sum
-            if is_large or core.style[1] and node.core.style == core.style:
+            if is_large or (core.style and node.core.style == core.style):
                 chosen.add(node.core)
             waiting += _children(node)
     return chosen

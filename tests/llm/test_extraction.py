@@ -27,6 +27,9 @@ DESIGNS = {
         <form>Sign up</form><p hidden>Hidden</p><p style="display: none">Hidden</p></article>""",
     "labelled wrapper": f"""<form><div class="with-sidebar"><div>{STORY}</div>
         <div class="sidebar">More</div></div></form>""",
+    "labelled article": f'<article class="has-comments">{STORY}</article><nav>{CHATTER}</nav>',
+    "wordy neighbours": f"<div>{prose(7, 99)}</div><main>{STORY}</main><div>{prose(8, 99)}</div>",
+    "lead apart": f"<div>{LINKS}</div><div>{STORY.replace('</p>', '</p><div>', 1)}</div></div>",
     "scripts": f"""<head><title>Tab</title><style>p {{}}</style><script>a = "<p>no</p>"</script>
         </head><!-- <p>no</p> --><![if x]><body>{STORY}""",
 }
