@@ -13,12 +13,12 @@ from rosterlake.llm.archive import Archive, capture_index
 from rosterlake.llm.columns import utf8
 from rosterlake.llm.decontamination import with_leaks
 from rosterlake.llm.extraction import with_main_text
-from rosterlake.llm.quality import with_quality_verdict
+from rosterlake.llm.quality import with_quality_verdict, with_statistics
 from rosterlake.llm.sharding import interleave, write_shards
 from rosterlake.llm.simhash import with_duplicate_group
 from rosterlake.llm.warc import page_records, read_warc, write_warc
 from rosterlake.sources.parallelism import widened
-from rosterlake.sources.scratch import Scratch, new_folder
+from rosterlake.sources.scratch import Scratch, materialize, new_folder
 
 SHARDS = 40
 SEED = 1
@@ -78,7 +78,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's statistics, and whether the base rules and the outlier test keep it."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    judged = with_quality_verdict(_documents(spark, data_dir))
+    counted = materialize(with_statistics(_documents(spark, data_dir)).drop("text"))
+    judged = with_quality_verdict(counted)
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
@@ -121,3 +122,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return widened(read_table(spark, data_dir, "documents"))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        archived_pages,
+        mixed_shards,
+        page_texts,
+        dropout_tokens,
+        near_duplicate_groups,
+        quality_verdicts,
+        personal_data_spans,
+        benchmark_leaks,
+        toxicity_scores,
+    )
+}

@@ -66,40 +66,40 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
 
 def with_quality_verdict(
-    docs: DataFrame, confidence: float = 0.9999, prior_rows: int = 50
+    counted: DataFrame, confidence: float = 0.9999, prior_rows: int = 50
 ) -> DataFrame:
-    """Add the statistics, ``base_failed``, ``distance`` and ``kept``, by ``lang`` and ``source``.
+    """Add ``base_failed``, ``distance`` and ``kept`` to the rows of ``with_statistics``.
+
+    They are read twice, so store them first, without their texts if those are not needed.
 
     A text fails the base rules if it has under ``MIN_WORDS`` words, as null and empty ones do, or
     too many repeated ones. It then has no distance and no part in the estimates. Any other text is
-    kept if its distance is within the chi-square quantile at ``confidence``, the limit included.
+    kept if its distance from the estimate of its ``lang`` and ``source`` is within the chi-square
+    quantile at ``confidence``, the limit included.
 
     Texts with equal vectors count once, so copies and repeated rows cannot take a group over. A
     group's estimate is mixed with that of its whole language as if that were ``prior_rows`` more
     rows, which steadies small groups. A null language or source is a value like any other. Columns
     with the names of the results are replaced, and an empty table stays empty.
     """
-    size = len(_COORDINATES)
     repetitive = f"100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
     failed = F.expr(f"n_words < {MIN_WORDS} OR {repetitive}")
-    vector = F.array(*map(F.expr, _COORDINATES))
-    language, group = group_key("lang"), group_key("lang", "source")
-    counted = with_statistics(docs).withColumn("base_failed", failed)
-
-    with Scratch(docs.sparkSession) as scratch:
-        statistics = scratch.materialize(counted.select("lang", "source", *STATISTICS))
-        points = statistics.where(~failed).select(
-            language.alias("language"), group.alias("group"), vector.alias("vector")
-        )
+    group = group_key("lang", "source")
+    points = counted.where(~failed).select(
+        group_key("lang").alias("language"),
+        group.alias("group"),
+        F.array(*map(F.expr, _COORDINATES)).alias("vector"),
+    )
+    with Scratch(counted.sparkSession) as scratch:
         fits = _fits(scratch.materialize(points.distinct()), prior_rows)
 
     fit = unused_name(counted, "fit")
     packed = fits.select(F.col("group").alias("key"), F.struct("center", "whitening").alias(fit))
     squared = robust.squared_distance(list(_COORDINATES), f"{fit}.center", f"{fit}.whitening")
-    limit = robust.chi_square_quantile(confidence, size) ** 0.5
+    limit = robust.chi_square_quantile(confidence, len(_COORDINATES)) ** 0.5
     return (
         attach(counted, group, packed)
-        .withColumn("distance", F.when(~failed, F.sqrt(squared)))
+        .withColumns({"base_failed": failed, "distance": F.when(~failed, F.sqrt(squared))})
         .withColumn("kept", F.coalesce(F.col("distance") <= limit, F.lit(False)))
         .drop(fit)
     )
