@@ -57,7 +57,7 @@ def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     return _notices(f"CC {code} 4.0", f"a Creative Commons {name} 4.0 International License")
 
 
-TEMPLATES = {
+_WORDINGS = {
     "AGPL-3.0": _gnu("GNU Affero General Public License", "3"),
     "Apache-2.0": (
         _APACHE,
@@ -86,3 +86,4 @@ TEMPLATES = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     "LicenseRef-Reserved": ("All rights reserved.",),
 }
+TEMPLATES = {name: (*some, f"SPDX-License-Identifier: {name}") for name, some in _WORDINGS.items()}

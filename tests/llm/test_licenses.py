@@ -27,6 +27,7 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_folder(spark):
         ("a", "main.py", "print(1)", "MIT", "LICENSE"),
         ("a", "./src//deep/er/x.py", "A driving licence is needed.", "MIT", "LICENSE"),
         ("a", "src/own.py", apache + "import os", "Apache-2.0", "src/own.py"),
+        ("a", "src/id.c", "// SPDX-License-Identifier: GPL-3.0-only", "GPL-3.0", "src/id.c"),
         ("a", "src/reserved.py", "# All rights reserved.", "MIT", "LICENSE"),
         ("a", "src/license.py", "x = 1", "MIT", "LICENSE"),
         ("a", "lib/COPYING", TEMPLATES["GPL-2.0"][0], "GPL-2.0", "lib/COPYING"),
