@@ -11,7 +11,7 @@ the next byte, down to a single variant if need be, so no task grows with the co
 of near copies.
 """
 
-from functools import partial, reduce
+from functools import reduce
 from itertools import combinations, repeat
 from math import comb
 
@@ -94,13 +94,17 @@ def fingerprint_components(
     ``bucket_variants`` bounds the variants that a task holds at once. It never changes the result.
     """
     radius = (max_distance + 1) // 2
-    meet = partial(_bucket_edges, _flips(range(_BITS), radius), max_distance)
+    ball = _flips(range(_BITS), radius)
+
+    def meet(bucket: pa.Table) -> pa.Table:
+        return _bucket_edges(ball, max_distance, bucket)
+
     with Scratch(fingerprints.sparkSession) as scratch:
         distinct = scratch.materialize(fingerprints.select("fingerprint").distinct())
         edges = (
             _bucketed_balls(distinct, radius, bucket_variants, scratch)
             .groupBy("depth", "bucket")
-            .applyInArrow(lambda bucket: meet(bucket), "high long, low long")
+            .applyInArrow(meet, "high long, low long")
         )
         return connected_components(edges).withColumnRenamed("node", "fingerprint")
 

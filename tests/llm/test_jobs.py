@@ -1,10 +1,14 @@
 """The jobs on the sample tables, against plain SQL and the tables' labels."""
 
+import html
+import re
+
 import duckdb
 import pyarrow as pa
 import pytest
 
 from rosterlake.llm import jobs, plain_sql
+from rosterlake.llm.__main__ import main
 from tests.support import assert_same_table
 
 
@@ -63,3 +67,12 @@ def test_held_out_toxicity_labels_are_predicted(spark, medium_data, query):
         FROM labels JOIN result USING (doc_id) WHERE held_out
     """
     assert query(sql, jobs.toxicity_scores(spark, medium_data))["f1"][0].as_py() >= 0.85
+
+
+def test_the_command_line_stores_the_article_of_every_page(spark, medium_data, query, tmp_path):
+    main(["page_texts", f"--data-dir={medium_data}", f"--output={tmp_path}/texts"])
+    sql = "SELECT html, text FROM pages LEFT JOIN result USING (page_id)"
+    for page in query(sql, spark.read.parquet(f"{tmp_path}/texts")).to_pylist():
+        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", page["html"])[1])
+        lines = (" ".join(html.unescape(block).split()) for block in blocks)
+        assert page["text"] == "\n".join(filter(None, lines))
