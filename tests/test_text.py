@@ -136,9 +136,10 @@ def test_text_columns_get_their_best_type(spark):
         "timestamp_ntz",
         "string",
         "bigint",
+        "string",
     ]
     assert [tuple(row) for row in typed.where("id >= 199").collect()] == [
-        (199, Decimal("199.5"), datetime(2024, 4, 1, 17), "R", 199),
-        (None, None, None, None, 200),
-        (None, None, None, "3", 201),
+        (199, Decimal("199.5"), datetime(2024, 4, 1, 17), "R", 199, None),
+        (None, None, None, None, 200, '{"whole":"junk","time":"TBD"}'),
+        (None, None, None, "3", 201, '{"whole":"1.5"}'),
     ]
