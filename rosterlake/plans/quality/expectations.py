@@ -1,6 +1,11 @@
-"""Not-null, uniqueness, accepted-value and relationship tests on the sources."""
+"""Not-null, uniqueness, accepted-value and relationship tests on the sources.
+
+Each source is read once and boiled down to the combinations of values that its tests look at. The
+tests take such rows, each of which stands for ``row_count`` rows of the source.
+"""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +14,9 @@ from pyspark.sql import functions as F
 from rosterlake.functions.text import read_log_time, read_time
 from rosterlake.operators.shaping import append_by_name
 from rosterlake.plans.common.log import IS_ADD, IS_CUT, IS_MOVE, IS_RAISE
+from rosterlake.session import run_together
 from rosterlake.sources.catalog import Catalog
+from rosterlake.sources.scratch import materialize
 
 
 class Expectation(NamedTuple):
@@ -20,9 +27,14 @@ class Expectation(NamedTuple):
     verdicts: DataFrame
 
 
+def combinations(rows: DataFrame, *values: Column | str) -> DataFrame:
+    """Each combination of the values with its ``row_count``, stored."""
+    return materialize(rows.groupBy(*values).agg(F.expr("count(*) AS row_count")))
+
+
 def holds(rows: DataFrame, condition: Column) -> DataFrame:
     """Fail the rows for which the condition is false or null."""
-    return rows.select(F.lit(1).alias("row_count"), (~condition.eqNullSafe(True)).alias("failed"))
+    return rows.select("row_count", (~condition.eqNullSafe(True)).alias("failed"))
 
 
 def not_null(rows: DataFrame, value: Column) -> DataFrame:
@@ -43,20 +55,28 @@ def known(rows: DataFrame, column: str, parent: DataFrame, parent_column: str) -
 
 
 def source_expectations(read: Callable[[str], DataFrame]) -> list[Expectation]:
-    box, schedule = read("box_score"), read("game_schedule")
-    log, universe = read("league_transactions"), read("player_universe")
+    log_values = "player_id", "transaction_type", "team_name", "from_team"
+    tested = [
+        (read("box_score"), "game_pk", "player_id", _is_dated(read_time("game_date"))),
+        (read("game_schedule"), "game_pk"),
+        (read("league_transactions"), *log_values, _is_dated(read_log_time("transaction_date"))),
+        (read("player_universe"), "fantasy_id", "pro_id"),
+    ]
+    box, schedule, log, universe = run_together(
+        tested[0][0].sparkSession, *[partial(combinations, *source) for source in tested]
+    )
     accepted_type = F.expr(f"{IS_ADD} OR {IS_CUT} OR {IS_MOVE} OR {IS_RAISE}")
     by_table = {
         "box_score": {
             "box_player_not_null": not_null(box, F.col("player_id")),
-            "box_date_readable": not_null(box, read_time("game_date")),
+            "box_date_readable": holds(box, F.col("is_dated")),
             "box_key_unique": unique(box, "game_pk", "player_id"),
             "box_game_known": known(box, "game_pk", schedule, "game_pk"),
             "box_player_known": known(box, "player_id", universe, "pro_id"),
         },
         "game_schedule": {"schedule_game_not_null": not_null(schedule, F.col("game_pk"))},
         "league_transactions": {
-            "log_date_readable": not_null(log, read_log_time("transaction_date")),
+            "log_date_readable": holds(log, F.col("is_dated")),
             "log_type_accepted": holds(log, accepted_type),
             "log_player_known": known(log, "player_id", universe, "fantasy_id"),
             "log_from_team_known": known(log, "from_team", log, "team_name"),
@@ -95,4 +115,8 @@ def data_quality_tests(
 
 
 def _counted(rows: DataFrame, *key: str) -> DataFrame:
-    return rows.groupBy(*key).agg(F.expr("count(*) AS row_count"))
+    return rows.groupBy(*key).agg(F.expr("sum(row_count) AS row_count"))
+
+
+def _is_dated(time: Column) -> Column:
+    return time.isNotNull().alias("is_dated")
