@@ -7,11 +7,12 @@ from pathlib import Path
 
 import pytest
 
-from rosterlake import jobs
+from rosterlake import jobs, plain_sql
 from rosterlake.functions.dates import DayRange
 from rosterlake.plans import refreshes
 from rosterlake.plans.history.game_log import stored_game_log
 from rosterlake.plans.staging import rollups
+from rosterlake.session import run_together
 from rosterlake.sources.catalog import Catalog, read_source
 from rosterlake.sources.keyed_table import KeyedTable
 from rosterlake.sources.lake import Lake
@@ -19,6 +20,7 @@ from rosterlake.sources.landing import land_payloads
 from rosterlake.sources.schemas import SCHEMAS
 from rosterlake.sources.tolerant import scan_days
 from tests.support import (
+    assert_same_table,
     data_files,
     entry,
     fail,
@@ -28,6 +30,7 @@ from tests.support import (
     on_page,
     reply,
     rows_of,
+    run_sql,
     transaction,
     write_half_damaged,
     write_sources,
@@ -174,13 +177,14 @@ def test_incremental_tables_equal_a_rebuild_after_every_page(
     spark, tmp_path, lake_dir, monkeypatch
 ):
     first = transaction(1, "2024-03-01", player_id=1, team_id=1)
+    # Each page's row, and the teams of the two players' games afterwards.
     pages = {
-        "correct": {**first, "team_id": 2},
-        "take back": first,
-        "correct, but stop halfway": {**first, "team_id": 3},
-        "take back again": first,
-        "move to another player": {**first, "player_id": 2},
-        "back-date": transaction(2, "2024-01-01", player_id=1, team_id=4),
+        "correct": ({**first, "team_id": 2}, (2, -999)),
+        "take back": (first, (1, -999)),
+        "correct, but stop halfway": ({**first, "team_id": 3}, None),
+        "take back again": (first, (1, -999)),
+        "move to another player": ({**first, "player_id": 2}, (-999, 1)),
+        "back-date": (transaction(2, "2024-01-01", player_id=1, team_id=4), (4, 1)),
     }
     stored = {
         "box_score": [line(n, 1, n) for n in (1, 2)],
@@ -194,23 +198,28 @@ def test_incremental_tables_equal_a_rebuild_after_every_page(
         if not table.path.endswith("digests"):
             fail()
 
+    def update(data_dir):
+        return run_together(
+            spark,
+            lambda: jobs.roster_intervals_incremental(spark, data_dir, lake_dir).toArrow(),
+            lambda: jobs.game_log_restatement(spark, data_dir, lake_dir).toArrow(),
+        )
+
     replies = []
-    for number, (step, row) in enumerate(pages.items()):
+    for number, (row, teams) in enumerate(pages.values()):
         replies.append(reply(number, on_page(row), hour=number))
         data_dir = write_sources(tmp_path / str(number), **stored, transaction_replies=replies)
-        if "stop" in step:
-            for job in (jobs.roster_intervals_incremental, jobs.game_log_restatement):
-                with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
-                    patch.setattr(KeyedTable, "upsert", upsert_and_stop)
-                    job(spark, data_dir, lake_dir)
+        if teams is None:
+            with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+                patch.setattr(KeyedTable, "upsert", upsert_and_stop)
+                update(data_dir)
             continue
-        fresh = str(tmp_path / f"fresh-{number}")
-        jobs.transactions_merge(spark, data_dir, fresh)
-        intervals = jobs.roster_intervals_incremental(spark, data_dir, lake_dir).drop("changed")
-        assert rows_of(intervals) == rows_of(jobs.roster_intervals(spark, data_dir, fresh)), step
-        assert not jobs.game_log_restatement(spark, data_dir, lake_dir).isEmpty(), step
+        intervals, restated = update(data_dir)
+        rebuilt = run_sql(data_dir, plain_sql.statement("roster_intervals_incremental"))
+        assert_same_table(intervals.drop_columns("changed"), rebuilt.drop_columns("changed"))
         games = stored_game_log(Lake(spark, lake_dir)).read()
-        assert rows_of(games) == rows_of(jobs.rostered_game_log(spark, data_dir, fresh)), step
+        assert rows_of(games, "player_id", "team_id") == {(1, teams[0]): 1, (2, teams[1]): 1}
+        assert restated.num_rows > 0
 
 
 def test_late_files_of_a_download_join_the_history(spark, tmp_path, lake_dir):
