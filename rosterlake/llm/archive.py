@@ -7,9 +7,11 @@ original records back.
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterlake.llm.warc import header_field, sha1_base32
 from rosterlake.operators.joins import lookup
+from rosterlake.sources.lake import Lake
 from rosterlake.sources.scratch import Scratch, materialize
 
 _HEADS = "file string, position long, head binary, address binary, digest_agrees boolean"
@@ -21,41 +23,44 @@ class Archive:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self._lake = Lake(spark, folder)
 
     def store(self, records: DataFrame) -> None:
-        """Fill the archive, which must be new, with the records that ``read_warc`` gives.
+        """Add the records that ``read_warc`` gives, except at places that the archive has already.
 
         Addresses are computed from the bytes and never taken from a header. A record whose stated
         SHA-1 is wrong is stored as it is, with ``digest_agrees`` false. Equal records at several
-        places are all kept, a null payload is empty, and other columns are ignored.
+        places are all kept, a null payload is empty, and other columns are ignored. Payloads are
+        written before the heads that name them, so a stopped run can be started again.
         """
         payload = F.coalesce(F.col("payload"), F.lit(b""))
         addressed = records.select(
             "file", "position", "head", payload.alias("payload"), _address(payload).alias("address")
         )
-        heads = addressed.withColumn("digest_agrees", _digest_agrees()).drop("payload")
-        self._write(heads, "heads")
-
-        # Only repeated payloads need a choice, and it is made without moving their bytes.
         place = F.struct("file", "position")
         with Scratch(self.spark) as scratch:
-            repeated = scratch.materialize(
-                self.heads()
+            checked = addressed.withColumn("digest_agrees", _digest_agrees())
+            heads = scratch.materialize(checked.drop("payload"))
+
+            # Only payloads that occur again need a choice, and it is made without moving bytes.
+            stored = self.payloads().select("address", F.lit(None).alias("place"))
+            again = scratch.materialize(
+                heads.select("address", place.alias("place"))
+                .union(stored)
                 .groupBy("address")
-                .agg(F.min(place).alias("first_place"), F.count("*").alias("records"))
-                .where("records > 1")
-            )
-            firsts = lookup(addressed, repeated, ["address"]).where(
-                F.col("first_place").isNull() | (F.col("first_place") == place)
+                .agg(F.expr("min(struct(place)) AS first"), F.expr("count(*) AS times"))
+                .where("times > 1")
             )
-            self._write(firsts.select("address", "payload"), "payloads")
+            is_first = F.isnull("first") | (F.col("first.place") == place)
+            firsts = lookup(addressed, again, ["address"]).where(is_first)
+            self._append(firsts.select("address", "payload"), "payloads")
+            self._append(heads.join(self.heads(), ["file", "position"], "left_anti"), "heads")
 
     def heads(self) -> DataFrame:
-        return self.spark.read.schema(_HEADS).parquet(f"{self.folder}/heads")
+        return self._lake.read("heads", StructType.fromDDL(_HEADS))
 
     def payloads(self) -> DataFrame:
-        return self.spark.read.schema(_PAYLOADS).parquet(f"{self.folder}/payloads")
+        return self._lake.read("payloads", StructType.fromDDL(_PAYLOADS))
 
     def records(self) -> DataFrame:
         """The stored records. A payload that is missing or does not fit its address is an error."""
@@ -67,8 +72,8 @@ class Archive:
             "file", "position", "head", payload.alias("payload")
         )
 
-    def _write(self, rows: DataFrame, name: str) -> None:
-        rows.write.parquet(f"{self.folder}/{name}", compression="zstd")
+    def _append(self, rows: DataFrame, name: str) -> None:
+        rows.write.parquet(self._lake.path(name), mode="append", compression="zstd")
 
 
 def capture_index(records: DataFrame) -> DataFrame:

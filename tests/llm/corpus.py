@@ -2,6 +2,8 @@
 
 import random
 
+from rosterlake.session import run_together
+
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that operators give to results or working columns, and one that needs quoting.
@@ -25,7 +27,7 @@ def prose(seed, words=120):
 
 
 def documents(spark, texts):
-    """One document per text, with ids from 0, spread over a few partitions."""
+    """One document per text, with ids from 0."""
     rows = [(n, text, "en", "web", text and len(text) or None) for n, text in enumerate(texts)]
     return spark.createDataFrame(rows, DOCUMENT)
 
@@ -62,13 +64,13 @@ def assert_rows_pass_through(operator, rows, *added):
     Returns the rows of its result.
     """
     stale = rows.selectExpr("*", *[f"'stale' AS {name}" for name in added])
-    result = operator(stale)
+    result, nothing = run_together(
+        rows.sparkSession, lambda: operator(stale), lambda: operator(stale.limit(0))
+    )
     assert sorted(result.columns) == sorted(stale.columns)
     found = result.collect()
     own = [[row[name] for name in rows.columns] for row in found]
     assert sorted(own, key=repr) == sorted(map(list, rows.collect()), key=repr)
     assert all(row[name] != "stale" for row in found for name in added)
-
-    nothing = operator(stale.limit(0))
     assert nothing.collect() == [] and nothing.dtypes == result.dtypes
     return found

@@ -117,6 +117,16 @@ def test_foreign_files_are_restored_byte_for_byte(spark, tmp_path):
     assert archive.heads().where("NOT digest_agrees").count() == 1
 
 
+def test_a_later_crawl_adds_only_what_is_new(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path / "archive"))
+    (tmp_path / "in").mkdir()
+    for name, payloads in {"a": [b"old", b"old"], "b": [b"new", b"old", b"new"]}.items():
+        (tmp_path / "in" / name).write_bytes(b"".join(map(record, payloads)))
+        archive.store(read_warc(spark, str(tmp_path / "in")))
+    assert rows_of(archive.payloads(), "payload") == {(b"old",): 1, (b"new",): 1}
+    assert rows_of(archive.records(), "payload") == {(b"old",): 3, (b"new",): 2}
+
+
 @pytest.mark.parametrize("content", [record(b"whole")[:-6], b"<html>", b"WARC/1.0\r\nA: b\r\n\r\n"])
 def test_a_malformed_file_is_named(spark, tmp_path, content):
     (tmp_path / "bad.warc").write_bytes(content)
