@@ -3,7 +3,7 @@
 Four kinds give themselves away by their form: email addresses, IP addresses, card numbers and
 international phone numbers. They are the seeds. The words around seeds become patterns, such as
 "call me _". Patterns and the values that they enclose form a graph, in which confidence flows from
-known values to patterns and on to new values for some rounds, as in Snowball (Agichtein and
+known values to patterns and on to new values several times over, as in Snowball (Agichtein and
 Gravano). A value that confident patterns enclose is an ``identifier`` wherever it stands, though
 no rule describes its form.
 """
@@ -66,7 +66,7 @@ class Bootstrap:
     confidence, and must reach ``min_confidence``. New values have at least ``min_chars``.
     """
 
-    rounds: int = 3
+    iterations: int = 3
     min_support: int = 3
     min_confidence: float = 0.5
     min_chars: int = 7
@@ -240,7 +240,7 @@ def _known_values(
         return scratch.measured(votes.groupBy("value").agg(belief), values=F.count("*"))
 
     known, size = believe(trusted)
-    for _ in range(bootstrap.rounds):
+    for _ in range(bootstrap.iterations):
         patterns = (
             lookup(edges, known, ["value"], "inner")
             .groupBy("side", "phrase")

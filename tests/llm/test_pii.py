@@ -51,11 +51,11 @@ def test_seed_spans_are_those_of_the_plain_expressions(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices(SCRAPS, k=draw.randrange(25))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "+4111 1111 1111 1111", "999.1.2.3.4"]
-    for row in with_personal_data(documents(spark, texts), Bootstrap(rounds=0)).collect():
+    for row in with_personal_data(documents(spark, texts), Bootstrap(iterations=0)).collect():
         assert list(map(tuple, row.spans)) == plain_spans(row.text), row.text
 
 
-def test_patterns_and_values_find_each_other_over_rounds(spark):
+def test_patterns_and_values_find_each_other_in_turn(spark):
     local = [f"(555) 010-000{n}" for n in range(4)]
     texts = [
         *[f"Please ring me on +1 555 010 1{n:03}." for n in range(20)],
@@ -64,7 +64,7 @@ def test_patterns_and_values_find_each_other_over_rounds(spark):
         *[f"See the a{n}@b.example list, see the other list, see the last list." for n in range(9)],
         "See the 1999-2000 list on paper, on time.",
     ]
-    assert learned(spark, texts, rounds=1) == set(local)
+    assert learned(spark, texts, iterations=1) == set(local)
     assert learned(spark, texts) == {*local, "0100-4455"}
 
 
