@@ -20,11 +20,14 @@ UNKNOWN = "NOASSERTION"
 RESERVED = "LicenseRef-Reserved"
 
 _MAX_TEMPLATE_CHARS = 2_000_000
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
+_LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][a-z0-9-]+(\.[0-9]+)?)?(\.(txt|md|rst|lesser|lib))?$"
+)
 _LEGAL_WORDS = (
     "(?i)licen[cs]|copyright|rights reserved|permission|redistribut|public domain|released under"
 )
 _COMMENT_LINES = r"(?m)(?:^[ \t]*+(?:#|//|/?\*|--|;|%)[^\n]*+\n?)++"
+_SENTENCE_BREAK = r"\n|(?<=[.!?]) (?=\p{Lu})"
 _PARAGRAPH_BREAK = r"\n[ \t\r#/*;%-]*+\n"
 
 
@@ -71,10 +74,10 @@ def with_license(
 
 
 def _notices(is_license_file: Column) -> Column:
-    """The lines, paragraphs and comment blocks that use legal words, and a licence file whole."""
+    """The sentences, paragraphs and comment blocks with legal words, and a licence file whole."""
     text = utf8().cast("string")
     parts = F.concat(
-        F.split(text, "\n"),
+        F.split(text, _SENTENCE_BREAK),
         F.split(text, _PARAGRAPH_BREAK),
         F.regexp_extract_all(text, F.lit(_COMMENT_LINES), 0),
     )

@@ -21,7 +21,7 @@ def commented(text):
 def test_own_notices_win_and_other_files_inherit_from_the_nearest_folder(spark):
     mit = f"Copyright (c) 2020 Example Ltd\n\n{TEMPLATES['MIT'][0]}\n\nNo warranty."
     apache = commented(f"Copyright Example\nAll rights reserved.\n\n{TEMPLATES['Apache-2.0'][0]}")
-    long = f"{prose(1, 60_000)}\nLicensed under CC BY-SA 4.0."
+    long = f"{prose(1, 60_000)} Licensed under CC BY-SA 4.0."
     expected = [
         ("a", "LICENSE", mit, "MIT", "LICENSE"),
         ("a", "main.py", "print(1)", "MIT", "LICENSE"),
@@ -29,7 +29,7 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_folder(spark):
         ("a", "src/own.py", apache + "import os", "Apache-2.0", "src/own.py"),
         ("a", "src/id.c", "// SPDX-License-Identifier: GPL-3.0-only", "GPL-3.0", "src/id.c"),
         ("a", "src/reserved.py", "# All rights reserved.", "MIT", "LICENSE"),
-        ("a", "src/license.py", "x = 1", "MIT", "LICENSE"),
+        ("a", "src/license_check.py", "x = 1", "MIT", "LICENSE"),
         ("a", "lib/COPYING", TEMPLATES["GPL-2.0"][0], "GPL-2.0", "lib/COPYING"),
         ("a", "lib/x/y.c", "", "GPL-2.0", "lib/COPYING"),
         ("a", "library/y.c", "", "MIT", "LICENSE"),

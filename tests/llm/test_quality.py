@@ -10,7 +10,7 @@ from rosterlake.llm.quality import STATISTICS, with_quality_verdict, with_statis
 from tests.llm.corpus import DOCUMENT, assert_rows_pass_through, awkward_documents, documents, prose
 
 
-def judge(docs):
+def with_verdict(docs):
     return with_quality_verdict(with_statistics(docs))
 
 
@@ -71,12 +71,12 @@ def test_junk_is_judged_against_its_own_language_and_source(spark):
     }
     rows = [(kept, text, *group, 0) for (*group, kept), some in groups.items() for text in some]
     docs = spark.createDataFrame([(int(kept), *rest) for kept, *rest in rows], DOCUMENT)
-    judged = judge(docs).collect()
+    judged = with_verdict(docs).collect()
     assert not any(row.base_failed for row in judged)
     assert [row for row in judged if row.kept != row.doc_id] == []
 
 
 def test_awkward_rows(spark):
     added = *STATISTICS, "base_failed", "distance", "kept"
-    for row in assert_rows_pass_through(judge, awkward_documents(spark), *added):
+    for row in assert_rows_pass_through(with_verdict, awkward_documents(spark), *added):
         assert row.base_failed == (row.n_words < 50) == (row.distance is None) != row.kept
