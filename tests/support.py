@@ -4,6 +4,7 @@ import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -116,6 +117,12 @@ def rows_of(frame, *columns):
     return Counter(_as_tuples(table))
 
 
+def listed(frame, *columns):
+    """A DataFrame's rows in the order of the given columns, with decimals as floats."""
+    rows = frame.select(*columns).orderBy(*columns).collect()
+    return [tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in rows]
+
+
 def assert_same_table(actual, expected):
     """Two Arrow tables have the same names, types and rows; floats may differ in the last bits."""
     assert actual.schema.names == expected.schema.names

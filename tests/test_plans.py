@@ -11,6 +11,7 @@ from rosterlake.plans.common.schedule import current_entries
 from rosterlake.plans.loads.box_scores import scheduled_line_records
 from rosterlake.plans.models.box_scores import with_roster_rows
 from rosterlake.sources.catalog import read_source, read_sources
+from rosterlake.sources.lake import Lake
 from tests.support import settings
 
 UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "EvalPython")
@@ -66,3 +67,14 @@ def test_a_daily_load_drops_other_games_first_and_parses_each_body_once(
     assert "GreaterThanOrEqual(partition_key,2024-04-01)" in plan
     assert plan.count("from_json") == 1
     assert plan.index("Join type: LeftSemi") < re.search(r"fetched_at#\d+ DESC", plan).start()
+
+
+def test_a_batch_s_keys_reach_the_scan_of_a_clustered_table(spark, lake_dir, plan_of):
+    rows = spark.range(1000).selectExpr("id AS game_pk", "0 AS points")
+    table = Lake(spark, lake_dir).keyed("lines", ["game_pk"], rows.schema, clustered=True)
+    table.replace(rows)
+    table.upsert(rows.where("game_pk < 10").selectExpr("game_pk", "1 AS points"))
+    matching = table.read_matching(rows.where("game_pk IN (7, 900)"))
+    assert sorted(matching.collect()) == [(7, 1), (900, 0)]
+    pushed = re.findall("PushedFilters: .*", plan_of(matching))
+    assert pushed and all("LessThanOrEqual(game_pk," in filters for filters in pushed)

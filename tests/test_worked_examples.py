@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rosterlake import jobs
 from rosterlake.plans.learning.fitting import fit_linear, fit_logistic, fit_robust_linear
-from tests.support import entry, line, rows_of, transaction, write_sources
+from tests.support import entry, line, listed, rows_of, transaction, write_sources
 
 BATTER, PITCHER = 10, 20
 TRADE_TIME = datetime(2024, 5, 1, 17)
@@ -27,12 +27,6 @@ def noon(month, day):
     return datetime(2024, month, day, 12)
 
 
-def listed(result, *columns):
-    """The rows in the order of the given columns, with decimals as floats."""
-    rows = result.select(*columns).orderBy(*columns).collect()
-    return [tuple(float(v) if isinstance(v, Decimal) else v for v in row) for row in rows]
-
-
 @pytest.fixture(scope="module")
 def league(tmp_path_factory):
     trade = {"transaction_date": "2024-05-01T17:00:00.0Z", "trade_id": "t"}
@@ -40,9 +34,9 @@ def league(tmp_path_factory):
     return write_sources(
         tmp_path_factory.mktemp("league"),
         player_universe=[
-            {"fantasy_id": 1, "pro_id": BATTER, "positions": "SS"},
+            {"fantasy_id": 1, "pro_id": BATTER, "positions": "SS", "birthday": "2000-05-01"},
             {"fantasy_id": 2, "pro_id": PITCHER, "positions": "SP"},
-            {"fantasy_id": 9, "pro_id": BATTER},
+            {"fantasy_id": 9, "pro_id": BATTER, "positions": "ss/ sp/"},
         ],
         league_transactions=[
             *[transaction(1, "2024-03-01", player_id=1, team_id=1, salary=10)] * 2,
@@ -53,6 +47,7 @@ def league(tmp_path_factory):
             transaction(6, "2024-07-01", "cut", player_id=1, team_id=2, salary=14),
             transaction(7, "not a day", player_id=1, team_id=3),
         ],
+        scoring_schemes=[{"scheme": "hits", "stat": "batting_hits", "weight": Decimal("1.5")}],
         game_schedule=[entry(1, 3, game_type="R")],
         box_score=[
             batted(1, date(2024, 2, 1), 1, 1),
@@ -145,6 +140,41 @@ def test_points_per_dollar(spark, league):
     assert [row[2] for row in value] == pytest.approx([7.2 / 10, 68.5 / 20, 12 / 10])
 
 
+@pytest.mark.parametrize(
+    "job, columns, expected",
+    [
+        (
+            jobs.player_list,
+            "fantasy_id positions",
+            [(1, ["SS"]), (2, ["SP"]), (9, ["ss", " sp", ""])],
+        ),
+        (jobs.recent_form, "games recent_points trend", [(1, 68.5, "even"), (5, 34, "even")]),
+        (
+            jobs.position_leaders,
+            "position_code position_rank player_id",
+            [("SP", 1, PITCHER), ("SP", 2, BATTER), ("SS", 1, BATTER)],
+        ),
+        (jobs.rescore_schemes, "scheme_rank scheme_points", [(1, 9), (2, 0)]),
+        (jobs.age_curve, "age games total_points", [(23, 2, 11.8), (24, 3, 22.2)]),
+        (
+            jobs.free_agent_leaders,
+            "month games total_points",
+            [(date(2024, 2, 1), 1, 4.6), (date(2024, 7, 1), 2, 10.2)],
+        ),
+        (jobs.auction_prices, "position_code adds median_salary", [("SP", 1, 20), ("SS", 1, 10)]),
+        (jobs.player_identity_groups, "fantasy_id person_id", [(1, 1), (2, 2), (9, 1)]),
+    ],
+)
+def test_report(spark, league, job, columns, expected):
+    assert listed(job(spark, league), *columns.split()) == expected
+
+
+def test_months_with_business_get_a_snapshot_from_before_it(spark, league):
+    snapshots = jobs.monthly_roster_snapshots(spark, league).where("fantasy_id = 1")
+    states = listed(snapshots, "snapshot_day", "team_id", "salary")
+    assert [(day.month, *state) for day, *state in states] == [(5, 1, 10), (6, 2, 10), (7, 2, 14)]
+
+
 @pytest.mark.parametrize("count", [1, 29, 30])
 def test_any_number_of_earlier_purchases_gives_a_fitted_price(spark, tmp_path, count):
     earlier = [transaction(n, "2023-05-01", player_id=n, salary=20 + n % 3) for n in range(count)]
