@@ -77,7 +77,8 @@ def with_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     """Add ``spans``: the ``kind``, ``start`` and ``end`` of all personal data in each text.
 
     Positions count code points from 0, and the end is exclusive. Spans are ordered by start, then
-    as in ``KINDS``. Those of different seed kinds may overlap; a learned one overlaps no other.
+    as in ``KINDS``. Those of different kinds may overlap.
+
     Null and empty texts have none, long ones are searched whole, and repeated rows and rows
     without ids are handled like any other. A column of that name is replaced, and an empty table
     stays empty.
@@ -112,7 +113,9 @@ def _spans_by_document(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
         known = _known_values(docs, mentions, bootstrap, scratch)
         end = F.col("start") + F.length("value")
         learned = F.array(_span(LEARNED_KIND, F.col("start"), end))
-        spans = F.when(F.size("seeds") > 0, F.col("seeds")).when(F.col("belief") > 0, learned)
+        is_new = (F.size("seeds") == 0) & (F.col("belief") > 0)
+        counts = is_new | _is_run_together(bootstrap.min_chars)
+        spans = F.when(counts, F.concat("seeds", learned)).otherwise(F.col("seeds"))
         ordered = "transform(sort_array(collect_list(span)), s -> struct(s.kind, s.start, s.end))"
         return materialize(
             lookup(mentions, known, ["value"])
@@ -197,6 +200,15 @@ def _is_valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _is_run_together(min_chars: int) -> Column:
+    """Whether a seed in a mention has run into a neighbour, so that its form misses either one."""
+    covered = F.aggregate("seeds", F.lit(0), lambda total, span: total + span.end - span.start)
+    has_card = F.exists(
+        F.split("value", " "), lambda part: part.rlike("^[0-9]+$") & _is_valid("card", part)
+    )
+    return ((covered > 0) | has_card) & (F.length("value") - covered >= min_chars)
+
+
 def _luhn_sum(digits: Column) -> Column:
     backwards = F.regexp_extract_all(F.reverse(digits), F.lit("."), 0).cast("array<int>")
     weighted = F.transform(backwards, lambda digit, at: digit * (1 + at % 2))

@@ -52,7 +52,8 @@ def test_seed_spans_are_those_of_the_plain_expressions(spark):
     texts = ["".join(draw.choices(SCRAPS, k=draw.randrange(25))) for _ in range(3000)]
     texts += ["a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "+4111 1111 1111 1111", "999.1.2.3.4"]
     for row in with_personal_data(documents(spark, texts), Bootstrap(iterations=0)).collect():
-        assert list(map(tuple, row.spans)) == plain_spans(row.text), row.text
+        seeds = [tuple(span) for span in row.spans if span.kind in PLAIN_FORMS]
+        assert seeds == plain_spans(row.text), row.text
 
 
 def test_patterns_and_values_find_each_other_in_turn(spark):
@@ -77,6 +78,7 @@ def test_redaction_marks_overlapping_spans_once(spark):
     expected = {
         "\ufeff🦩 a@b.example, é\ufeff10.0.0.1\ufeff": "\ufeff🦩 [EMAIL], é\ufeff[IP]\ufeff",
         "root@10.0.0.1.example and +1 555 010 9999": "[EMAIL] and [PHONE]",
+        "+1 555 010 9999 4111111111111111 run together": "[IDENTIFIER] run together",
         "a@b.example " * 20_000: "[EMAIL] " * 20_000,
         "1 " * 200_000 + "a." * 100_000: "1 " * 200_000 + "a." * 100_000,
         None: None,
