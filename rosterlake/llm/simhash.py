@@ -77,8 +77,9 @@ def drop_near_duplicates(
     leaders = groups.where("key = leader").select(F.col("key").alias(key))
     others = [F.col(quoted(name)).cast("string") for name in docs.columns if name != "text"]
     copies = Window.partitionBy(key).orderBy(F.xxhash64(*others))
+    # With the stored key's exact type the join needs no cast, and so reuses the window's shuffle.
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast(leaders.schema[key].dataType))
         .withColumn(copy, F.row_number().over(copies))
         .where(F.col(copy) == 1)
         .join(leaders, key, "left_semi")
