@@ -17,7 +17,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.llm.batches import Folding, code_points, decoded, offsets, with_computed
@@ -172,11 +172,9 @@ def _without_near_copies(sample: DataFrame, scratch: Scratch) -> DataFrame:
     signed = scratch.materialize(
         sample.withColumn("signatures", let(F.split("folded", " "), least_hashes))
     )
-    later = (
-        signed.select("doc_id", "toxic", F.explode("signatures").alias("signature"))
-        .withColumn("first", F.min("doc_id").over(Window.partitionBy("toxic", "signature")))
-        .where("doc_id != first")
-    )
+    holders = signed.select("doc_id", "toxic", F.explode("signatures").alias("signature"))
+    firsts = holders.groupBy("toxic", "signature").agg(F.min("doc_id").alias("first"))
+    later = lookup(holders, firsts, ["toxic", "signature"]).where("doc_id != first")
     return signed.drop("signatures").join(later, "doc_id", "left_anti")
 
 
