@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from rosterlake.functions.names import quoted
 from rosterlake.llm.columns import group_key
+from rosterlake.operators.joins import lookup
 from rosterlake.sources.scratch import Scratch, materialize
 
 _CELLS_PER_STRETCH = 2
+_COPIES_PER_BATCH = 1024
 
 
 def interleave(
@@ -29,8 +31,8 @@ def interleave(
 
     Shard sizes are at most one row apart. The order depends only on the seed and on the values in
     the rows, so nulls and texts of any length are fine; a null source is a source of its own.
-    Copies of a row share a rank and take neighbouring slots. With fewer rows than shards some
-    shards stay empty. Columns named ``shard`` or ``slot`` are replaced.
+    Copies of a row are all kept and spread like different rows, however many there are. With fewer
+    rows than shards some shards stay empty. Columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -42,16 +44,20 @@ def interleave(
         F.struct(*columns).alias("row"),
         group_key(*strata).alias("stratum"),
         F.xxhash64(F.lit(seed), *hashes).alias("draw"),
-    ).withColumn("cell", _part(_uniform(F.col("draw")), stretches * _CELLS_PER_STRETCH))
+    )
+    cell = _part(_uniform(F.col("draw")), stretches * _CELLS_PER_STRETCH)
+    with Scratch(rows.sparkSession) as scratch:
+        drawn, draws = _with_copies_apart(drawn, stretches, scratch)
+        runs = _runs(draws.withColumn("cell", cell), stretches, seed)
 
-    runs = _runs(drawn.drop("row"), stretches, seed)
     sizes = dict(runs.groupBy("stretch").agg(F.sum("rows")).collect())
     *firsts, total = accumulate((sizes.get(at, 0) for at in range(stretches)), initial=0)
     first = F.expr(f"array({', '.join(f'{first}L' for first in firsts)})[stretch]")
     in_run = Window.partitionBy("stretch", "stratum", "cell").orderBy("draw")
     in_stretch = Window.partitionBy("stretch").orderBy("fraction", "stratum", "draw")
     placed = (
-        drawn.join(runs, ["stratum", "cell"])
+        drawn.withColumn("cell", cell)
+        .join(runs, ["stratum", "cell"])
         .where("draw BETWEEN first_draw AND last_draw")
         .repartitionById(stretches, "stretch")
         .withColumn("rank", F.col("first_rank") + F.rank().over(in_run) - 1)
@@ -73,30 +79,59 @@ def write_shards(sharded: DataFrame, folder: str) -> DataFrame:
     return sharded.sparkSession.read.schema(sharded.schema).parquet(folder)
 
 
+def _with_copies_apart(
+    drawn: DataFrame, tasks: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The rows with a draw of its own for every copy, and the same without the ``row`` itself.
+
+    Nothing tells copies apart, so they are counted before they are shuffled and then spelled out
+    again with numbers, in batches that spread over the tasks.
+    """
+    draws = scratch.materialize(drawn.drop("row"))
+    shared, measured = scratch.measured(
+        draws.groupBy("draw").count().where("count > 1").select("draw"), draws=F.count("*")
+    )
+    if not measured["draws"]:
+        return drawn, draws
+    repeated = lookup(drawn, shared, ["draw"], "left_semi")
+    counted = materialize(repeated.groupBy(*drawn.columns).count())
+    copies = (
+        counted.selectExpr("*", f"explode(sequence(1L, count, {_COPIES_PER_BATCH}L)) AS first")
+        .repartition(tasks, "draw", "first")
+        .withColumn("last", F.least(F.col("first") + _COPIES_PER_BATCH - 1, "count"))
+        .withColumn("copy", F.explode(F.sequence("first", "last")))
+        .withColumn("draw", F.xxhash64("draw", "copy"))
+    )
+
+    def redrawn(rows: DataFrame) -> DataFrame:
+        single = lookup(rows, counted.select("draw"), ["draw"], "left_anti")
+        return single.union(copies.select(*rows.columns))
+
+    return redrawn(drawn), redrawn(draws)
+
+
 def _runs(draws: DataFrame, stretches: int, seed: int) -> DataFrame:
     """The draws of each stratum and cell, cut into runs that fall into one stretch."""
-    with Scratch(draws.sparkSession) as scratch:
-        draws = scratch.materialize(draws)
-        stratum = Window.partitionBy("stratum")
-        cells = (
-            draws.groupBy("stratum", "cell")
-            .count()
-            .withColumn("before", F.sum("count").over(stratum.orderBy("cell")) - F.col("count"))
-            .withColumn("stratum_rows", F.sum("count").over(stratum))
-        )
-        in_cell = Window.partitionBy("stratum", "cell").orderBy("draw")
-        return materialize(
-            draws.join(cells, ["stratum", "cell"])
-            .withColumn("rank", F.col("before") + F.rank().over(in_cell) - 1)
-            .withColumn("stretch", _part(_fractional_rank(seed), stretches))
-            .groupBy("stratum", "cell", "stretch", "stratum_rows")
-            .agg(
-                F.min("draw").alias("first_draw"),
-                F.max("draw").alias("last_draw"),
-                F.min("rank").alias("first_rank"),
-                F.count("*").alias("rows"),
-            )
+    stratum = Window.partitionBy("stratum")
+    cells = (
+        draws.groupBy("stratum", "cell")
+        .count()
+        .withColumn("before", F.sum("count").over(stratum.orderBy("cell")) - F.col("count"))
+        .withColumn("stratum_rows", F.sum("count").over(stratum))
+    )
+    in_cell = Window.partitionBy("stratum", "cell").orderBy("draw")
+    return materialize(
+        draws.join(cells, ["stratum", "cell"])
+        .withColumn("rank", F.col("before") + F.rank().over(in_cell) - 1)
+        .withColumn("stretch", _part(_fractional_rank(seed), stretches))
+        .groupBy("stratum", "cell", "stretch", "stratum_rows")
+        .agg(
+            F.min("draw").alias("first_draw"),
+            F.max("draw").alias("last_draw"),
+            F.min("rank").alias("first_rank"),
+            F.count("*").alias("rows"),
         )
+    )
 
 
 def _fractional_rank(seed: int) -> Column:

@@ -48,6 +48,17 @@ def test_sources_of_one_row_spread_over_all_shards(spark):
     assert min(alone[shard] for shard in range(5)) > 160
 
 
+def test_copies_of_one_row_spread_like_different_rows(spark):
+    rows = spark.range(6000).selectExpr("greatest(id, 2499) AS id", "id < 2500 AS source")
+    placed = interleave(rows, 5).collect()
+    assert Counter(row.id for row in placed) == Counter(max(n, 2499) for n in range(6000))
+    assert_even_and_gapless(placed, 5)
+    copies = Counter(row.shard for row in placed if row.source)
+    assert all(abs(copies[shard] - 500) <= 1 for shard in range(5))
+    with settings(spark, {"spark.sql.shuffle.partitions": "7"}):
+        assert sorted(interleave(rows.repartition(3), 5).collect()) == sorted(placed)
+
+
 def test_files_taken_by_name_are_in_slot_order(corpus, tmp_path):
     stored = write_shards(interleave(corpus, 3), str(tmp_path / "shards"))
     for shard, size in stored.groupBy("shard").count().collect():
