@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rosterlake.llm.warc import header_field, sha1_base32
+from rosterlake.llm.columns import let
+from rosterlake.llm.warc import base32, header_field, sha1_base32
 from rosterlake.operators.joins import lookup
 from rosterlake.sources.lake import Lake
 from rosterlake.sources.scratch import Scratch, materialize
@@ -29,8 +30,9 @@ class Archive:
         """Add the records that ``read_warc`` gives, except at places that the archive has already.
 
         Addresses are computed from the bytes and never taken from a header. A record whose stated
-        SHA-1 is wrong is stored as it is, with ``digest_agrees`` false. Equal records at several
-        places are all kept, a null payload is empty, and other columns are ignored. Payloads are
+        SHA-1 or SHA-256 is wrong is stored as it is, with ``digest_agrees`` false. Equal records
+        and repeated rows are all kept and share one payload. A record with a null file or position
+        is always added, a null payload is empty, and other columns are ignored. Payloads are
         written before the heads that name them, so a stopped run can be started again.
         """
         payload = F.coalesce(F.col("payload"), F.lit(b""))
@@ -44,15 +46,20 @@ class Archive:
 
             # Only payloads that occur again need a choice, and it is made without moving bytes.
             stored = self.payloads().select("address", F.lit(None).alias("place"))
-            again = scratch.materialize(
+            again, measured = scratch.measured(
                 heads.select("address", place.alias("place"))
                 .union(stored)
+                .groupBy("address", "place")
+                .count()
                 .groupBy("address")
-                .agg(F.expr("min(struct(place)) AS first"), F.expr("count(*) AS times"))
-                .where("times > 1")
+                .agg(F.expr("min(struct(place, count)) AS first"), F.expr("sum(count) AS times"))
+                .where("times > 1"),
+                ties=F.expr("count_if(first.count > 1)"),
             )
             is_first = F.isnull("first") | (F.col("first.place") == place)
             firsts = lookup(addressed, again, ["address"]).where(is_first)
+            if measured["ties"]:
+                firsts = firsts.dropDuplicates(["address"])
             self._append(firsts.select("address", "payload"), "payloads")
             self._append(heads.join(self.heads(), ["file", "position"], "left_anti"), "heads")
 
@@ -109,8 +116,15 @@ def _address(payload: Column) -> Column:
 
 
 def _digest_agrees() -> Column:
-    """Null for a revisit, whose payload is elsewhere, and for a record that states no SHA-1."""
-    stated = F.upper(header_field("WARC-Payload-Digest"))
-    is_checkable = stated.startswith("SHA1:") & (header_field("WARC-Type") != "revisit")
-    spellings = sha1_base32(F.col("payload")), F.upper(F.sha1("payload"))
-    return F.when(is_checkable, F.substring_index(stated, ":", -1).isin(*spellings))
+    """Null for a revisit, whose payload is elsewhere, and without a stated SHA-1 or SHA-256."""
+
+    def agrees(stated: Column) -> Column:
+        def spells(hexadecimal: Column, bits: int) -> Column:
+            value = F.substring_index(stated, ":", -1)
+            return let(hexadecimal, lambda found: value.isin(F.upper(found), base32(found, bits)))
+
+        by_sha1 = F.when(stated.startswith("SHA1:"), spells(F.sha1("payload"), 160))
+        return by_sha1.when(stated.startswith("SHA256:"), spells(F.sha2("payload", 256), 256))
+
+    stated = F.translate(F.upper(header_field("WARC-Payload-Digest")), "-= \t", "")
+    return F.when(header_field("WARC-Type") != "revisit", let(stated, agrees))

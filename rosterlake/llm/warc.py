@@ -128,12 +128,19 @@ def header_field(name: str) -> Column:
 
 def sha1_base32(content: Column) -> Column:
     """The SHA-1 of some bytes as WARC files state it: 32 upper-case base 32 characters."""
+    return base32(F.sha1(content), 160)
 
-    def digits(hexadecimal: Column) -> Column:
-        groups = (F.substring(hexadecimal, start, 10) for start in range(1, 40, 10))
+
+def base32(hexadecimal: Column, bits: int) -> Column:
+    """A digest of so many bits in upper-case base 32, without padding."""
+    starts = range(1, bits // 4 + 1, 10)
+
+    def digits(filled: Column) -> Column:
+        groups = (F.substring(filled, start, 10) for start in starts)
         return F.concat(*[F.lpad(F.conv(group, 16, 32), 8, "0") for group in groups])
 
-    return F.translate(let(F.sha1(content), digits), _BASE32_DIGITS, _BASE32)
+    spelled = let(F.rpad(hexadecimal, 10 * len(starts), "0"), digits)
+    return F.translate(F.substring(spelled, 1, -(-bits // 5)), _BASE32_DIGITS, _BASE32)
 
 
 def _target_uri() -> Column:

@@ -8,6 +8,7 @@ import gzip
 import hashlib
 import zlib
 from datetime import datetime
+from itertools import product
 
 import pytest
 
@@ -17,6 +18,7 @@ from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import rows_of
 
 PAGE = "page_id long, url string, html string"
+RECORD = "file string, position long, head binary, payload binary"
 NOON = datetime(2024, 5, 1, 12)
 LOOKS_LIKE_A_RECORD = "é\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\r\n\r\n\0"
 
@@ -127,6 +129,32 @@ def test_a_later_crawl_adds_only_what_is_new(spark, tmp_path):
     assert rows_of(archive.records(), "payload") == {(b"old",): 3, (b"new",): 2}
 
 
+def test_repeated_rows_and_rows_without_a_place_share_one_payload(spark, tmp_path):
+    rows = [*[("a", 0, b"head", b"twice")] * 2, (None, None, b"one", None), (None, None, None, b"")]
+    archive = Archive(spark, str(tmp_path / "archive"))
+    clashing = [f"0 AS {name}" for name in ("address", "place", "count", "first")]
+    archive.store(spark.createDataFrame(rows, RECORD).selectExpr("*", *clashing))
+    assert rows_of(archive.payloads(), "payload") == {(b"twice",): 1, (b"",): 1}
+    restored = rows_of(archive.records(), "head", "payload")
+    assert restored == {(b"head", b"twice"): 2, (b"one", b""): 1, (None, b""): 1}
+
+
+def test_stated_digests_are_verified_in_every_spelling(spark, tmp_path):
+    expected = {b"md5:" + hashlib.md5(b"body").hexdigest().encode(): None}
+    for name, hashed in product(("sha1", "sha256", "SHA-256"), (b"body", b"other")):
+        raw = hashlib.new(name.lower().replace("-", ""), hashed).digest()
+        for value in (raw.hex().encode(), base64.b32encode(raw), base64.b32encode(raw).strip(b"=")):
+            expected[b"%s:%s" % (name.encode(), value)] = hashed == b"body"
+    rows = [
+        ("a", at, record(b"", b"WARC-Type: resource", b"WARC-Payload-Digest: " + stated), b"body")
+        for at, stated in enumerate(expected)
+    ]
+    archive = Archive(spark, str(tmp_path / "archive"))
+    archive.store(spark.createDataFrame(rows, RECORD))
+    found = [row.digest_agrees for row in archive.heads().orderBy("position").collect()]
+    assert found == list(expected.values())
+
+
 @pytest.mark.parametrize("content", [record(b"whole")[:-6], b"<html>", b"WARC/1.0\r\nA: b\r\n\r\n"])
 def test_a_malformed_file_is_named(spark, tmp_path, content):
     (tmp_path / "bad.warc").write_bytes(content)
