@@ -6,7 +6,8 @@ children's densities have the greatest sum is the core of the content, and the l
 path from the body to that core is the threshold that other subtrees must reach.
 
 Density cannot tell a wordy advert or comment from a paragraph. So what a page itself labels as such
-counts as link text and is never returned.
+counts as link text and is never returned. So does a discussion after the story that gives itself
+away by its heading, or by being a run of dated entries.
 """
 
 import math
@@ -25,6 +26,7 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _UNSEEN = set("script style title template noscript iframe svg canvas object audio video".split())
 _CONTAINERS = set("body main article section div center form td".split())
 _ARTICLES = {"article", "main"}
+_ENTRIES = {"article", "div", "li"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _LISTS = set("ul ol dl table".split())
 _OTHER_BLOCKS = """address aside blockquote br caption dd details dialog dt fieldset figcaption
@@ -47,6 +49,11 @@ _CLUTTER_WORDS = set(
     related share social cookie cookies consent notice alert popup modal dialog newsletter subscribe
     comment comments replies""".split()
 )
+_DISCUSSION_HEADING = re.compile(
+    r"(\d+ |no |one |readers?'? |user )?comments?( \(\d+\))?:?|leave a (comment|reply)"
+    r"|(\d+|one) (comments?|repl(y|ies)|responses?|thoughts?)( (on|to) [\"“].*)?",
+    re.IGNORECASE,
+)
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -54,6 +61,11 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 _LEAST_SHARE_OF_CORE = 0.2
 _MENU_LINK_SHARE = 0.8
 
+# Before this much has been told under the title, a discussion is the content, as in a forum.
+_LEAST_STORY_CHARS = 200
+_LEAST_ENTRIES = 2
+_ENTRY_SHARE = 0.8
+
 
 def with_main_text(pages: DataFrame) -> DataFrame:
     """Add ``text``, the article in each page's ``html``, with one line per block.
@@ -74,6 +86,7 @@ def main_text(html: str) -> str:
     """The article of one page."""
     nodes = _Tree(html).nodes
     _find_clutter(nodes)
+    _find_discussions(nodes)
     _measure_densities(nodes)
     body = nodes[0]
     path = [body.core]
@@ -86,7 +99,7 @@ def main_text(html: str) -> str:
 class _Node:
     """An element. Its counts cover its whole subtree once they have been summed up."""
 
-    chars = own_chars = link_chars = link_tags = 0
+    chars = own_chars = link_chars = link_tags = entries = entry_chars = 0
     tags = 1
     density = density_sum = 0.0
     core = None
@@ -96,7 +109,9 @@ class _Node:
         self.style = tag if tag == "section" else attributes.get("class")
         self.in_link = "href" in attributes or bool(parent and parent.in_link)
         self.in_article = tag in _ARTICLES or bool(parent and parent.in_article)
+        self.in_heading = tag in _HEADINGS or bool(parent and parent.in_heading)
         self.has_landmark = tag in ("main", "h1")
+        self.has_time = tag == "time"
         self.unseen = (
             tag in _UNSEEN
             or "hidden" in attributes
@@ -161,12 +176,48 @@ def _find_clutter(nodes: list[_Node]) -> None:
         if node.parent:
             node.parent.chars += node.chars
             node.parent.has_landmark |= node.has_landmark
+            node.parent.has_time |= node.has_time
     for node in nodes[1:]:
         wraps_page = node.tag in _CONTAINERS and 2 * node.chars > nodes[0].chars
         holds_content = node.has_landmark and (wraps_page or node.tag in _ARTICLES)
         node.clutter = node.parent.clutter or (node.clutter and not holds_content)
 
 
+def _find_discussions(nodes: list[_Node]) -> None:
+    """Mark unlabelled comments after the story as clutter.
+
+    Dated entries within the titled article are its own, as in a live report. So is a section on
+    comments that other sections follow.
+    """
+    later, in_story, told, has_title = [], set(), 0, False
+    for node in (node for node in nodes if not node.clutter):
+        if node.parent in in_story or (node.tag == "article" and node.has_landmark):
+            in_story.add(node)
+        if told >= _LEAST_STORY_CHARS and not node.has_landmark:
+            later.append(node)
+        has_title |= node.tag == "h1"
+        told += node.own_chars if has_title and not node.in_link else 0
+
+    openers, continued = set(), set()
+    for node in reversed(later):
+        if node.in_heading and not node.parent.in_heading and node.tag not in continued:
+            if _DISCUSSION_HEADING.fullmatch(_render(node, {node}, 0)):
+                openers.add(node)
+            else:
+                continued.add(node.tag)
+        if node.entries >= _LEAST_ENTRIES and node.entry_chars >= _ENTRY_SHARE * node.chars:
+            node.clutter = True
+        elif node.has_time and node not in in_story and node.tag in _ENTRIES:
+            node.parent.entries += 1
+            node.parent.entry_chars += node.chars
+
+    opened = set()
+    for node in later:
+        if node in openers:
+            opened.add(node.parent)
+        node.clutter |= node.parent.clutter or node.parent in opened
+
+
 def _measure_densities(nodes: list[_Node]) -> None:
     """Set each node's density, density sum and core: the container in it with the greatest sum."""
     linked = [node.own_chars if node.in_link or node.clutter else 0 for node in nodes]

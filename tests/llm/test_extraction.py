@@ -13,7 +13,8 @@ PARAGRAPHS = [prose(seed, 28) for seed in range(4)] + ["Short."]
 STORY = "<h1>Title</h1>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(12)) + "</ul>"
 CHATTER = f"<p>{prose(9, 28)}</p>" * 9
-SOUP = "<p> </p> <div> </div> <li> <td> <nav> <a href> <svg> <![ < & x".split()
+DATED = f"<div><b>Sam</b> <time>May 1</time><p>{prose(9, 90)}</p></div>" * 9
+SOUP = "<p> </p> <div> </div> <li> <td> <nav> <a href> <svg> <h1> <h2> <time> <![ < & x".split()
 
 DESIGNS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{STORY}</article>
@@ -23,6 +24,10 @@ DESIGNS = {
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Small print</table>",
     "longer comments": f"""<div class="post">{STORY}</div>
         <div id="userComments"><article>{CHATTER}</article></div>""",
+    "dated comments": f"<div>{STORY}</div><div>{DATED}</div>",
+    "announced comments": f"<div>{STORY}</div><div><h2><b>9</b> Comments</h2>{CHATTER}</div>",
+    "comments inside": f"""<article>{STORY}<h3>Comments (9)</h3>{CHATTER}
+        <h3>Leave a reply</h3><p>Be kind.</p></article>""",
     "clutter inside": f"""<article>{STORY}<div class="ad-slot">Buy now</div>{LINKS}
         <form>Sign up</form><p hidden>Hidden</p><p style="display: none">Hidden</p></article>""",
     "labelled wrapper": f"""<form><div class="with-sidebar"><div>{STORY}</div>
@@ -45,6 +50,19 @@ def test_a_story_in_two_places_is_taken_whole():
     assert main_text(f"{first}<div>{LINKS}</div>{second}") == "\n".join(PARAGRAPHS[:4])
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        f"<div><h1>A question</h1><div>{DATED}</div></div>",
+        f"<article>{STORY}<div>{DATED}</div></article>",
+        f"<article>{STORY}<h2>Comments</h2>{DATED}<h2>Naming</h2><p>Be brief.</p></article>",
+    ],
+    ids=["forum", "live report", "section on comments"],
+)
+def test_content_that_resembles_comments_stays(html):
+    assert main_text(html).count(" ".join(prose(9, 90).split())) == 9
+
+
 def test_blocks_white_space_and_references():
     html = "<article><p> a\n\tb<b>c</b> <a href=x>&lt;d&gt;</a><br>&#233;&amp;lt;<p><i>e<p> <p>f"
     assert main_text(html) == "a bc <d>\né&lt;\ne\nf"
@@ -59,6 +77,7 @@ def test_density_follows_the_formula():
 def test_very_deep_and_very_long_pages():
     assert main_text("<div>" * 20_000 + "Deep down" + "</span>" * 20_000) == "Deep down"
     assert main_text("<p>Again and again" * 20_000).count("\n") == 19_999
+    assert main_text(STORY + "<h2>" * 20_000 + "Comments") == main_text(STORY)
 
 
 @settings(deadline=None, max_examples=300)
