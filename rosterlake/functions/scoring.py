@@ -64,21 +64,20 @@ def with_points(lines: DataFrame) -> DataFrame:
     )
 
 
-def with_points_per_stat(lines: DataFrame) -> DataFrame:
-    """Add one points column per stat, null where the stat is unreadable. Stats stay text."""
+def with_points_per_stat(lines: DataFrame, total: str | None = None) -> DataFrame:
+    """Add one points column per stat, null where the stat is unreadable. Stats stay text.
+
+    ``total`` names a further column for their sum, which is taken in whole numbers.
+    """
     tenths = tuple(map(_tenths, STATS))
     weigh = f"zip_with(_stats, array{tenths}, (n, weight) -> {_decimal('n * weight', places=4)})"
     points = [f"get(_points, {index}) AS {name}" for index, name in enumerate(POINTS_COLUMNS)]
+    if total:
+        points.append(f"{_decimal(_weighted(STATS), places=4)} AS {total}")
     counted = lines.withColumn("_stats", read_thousandths(STAT_COLUMNS))
     return counted.withColumn("_points", F.expr(weigh)).selectExpr(*lines.columns, *points)
 
 
-def sum_of_points() -> Column:
-    """The total of the columns added by ``with_points_per_stat``, nulls counting as zero."""
-    terms = " + ".join(f"coalesce({name}, 0)" for name in POINTS_COLUMNS)
-    return F.expr(f"cast({terms} AS decimal(18, 4))")
-
-
 def has_whole_outs(innings: str) -> Column:
     """Whether decimal innings end in .0, .1 or .2, the only fractions that stand for outs."""
     return F.expr(f"abs({innings}) % 1 IN (0, 0.1, 0.2)")
