@@ -17,8 +17,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM only interprets methods over this size, which fused stages on wide tables exceed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# A batch job on one machine gains more from throughput than from short pauses.
+LOCAL_DEFAULTS = {"spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+
 _tuning_lock = threading.Lock()
 _tuning_users: Counter[tuple[int, str]] = Counter()
 
@@ -29,13 +34,17 @@ def build_session(
     """Start a session with the recommended settings. Results are the same in any other session."""
     builder = SparkSession.builder.appName("rosterlake")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_DEFAULTS if _is_local(master) else {})
     return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    return _is_local(spark.sparkContext.master)
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
 
 
 @contextmanager
