@@ -1,10 +1,11 @@
 """Finding benchmark text in documents, even where it was edited or only partly copied.
 
-Benchmark items are cut into overlapping passages. By the q-gram lemma, a passage of ``n``
+A passage starts at every character of a benchmark item. By the q-gram lemma, a passage of ``n``
 characters that a text holds with at most ``k`` edits shares at least ``n + 1 - (k + 1) q`` of its
-q-grams with it, all within ``k + 1`` neighbouring diagonals. So shared q-grams are counted in a
-band from every diagonal, and only bands that reach this bound are aligned. The filter loses no
-match (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters").
+q-grams with it, all within ``k + 1`` neighbouring diagonals. So shared q-grams are counted per band
+of diagonals in a window that slides along the item, and only where they reach this bound are
+passages aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters"). Neighbouring passages
+are ruled out together if the part that they all share is over the budget. No step loses a match.
 
 The benchmark's index goes to the documents, which stay where they are. A large benchmark is taken
 in blocks of bounded size, one pass over the documents for each.
@@ -44,27 +45,21 @@ _NO_TEXT = 0x110000
 class Search:
     """What counts as a leak. Lengths are those of folded text: no case, no punctuation.
 
-    Passages have ``passage_chars`` and start every ``stride`` characters; a shorter item is one
+    Passages have ``passage_chars`` and start at every character of an item; a shorter item is one
     passage. Items under ``min_chars`` say too little to prove a leak and match nothing. A passage
     may differ by ``error_rate`` edits per character, but by no more than leaves it one whole
     q-gram. ``block_chars`` bounds the index and never changes the result.
     """
 
     passage_chars: int = 80
-    stride: int = 20
     min_chars: int = 24
     error_rate: float = 0.1
     q: int = 8
     block_chars: int = 1 << 20
 
     def __post_init__(self):
-        if not 0 < self.q <= self.min_chars <= self.passage_chars or self.stride < 1:
-            raise ValueError("expected 0 < q <= min_chars <= passage_chars and a positive stride")
-
-    def passages(self, item: np.ndarray) -> list[np.ndarray]:
-        last = max(len(item) - self.passage_chars, 0)
-        starts = [*range(0, last, self.stride), last] if len(item) >= self.min_chars else []
-        return [item[start : start + self.passage_chars] for start in starts]
+        if not 0 < self.q <= self.min_chars <= self.passage_chars:
+            raise ValueError("expected 0 < q <= min_chars <= passage_chars")
 
     def edit_budget(self, chars: np.ndarray) -> np.ndarray:
         return np.minimum((chars * self.error_rate + 1e-9).astype(np.int64), chars // self.q - 1)
@@ -128,32 +123,34 @@ def _indexes(benchmark: DataFrame, search: Search) -> Iterator["PassageIndex"]:
 
 
 class PassageIndex:
-    """The passages of some benchmark items, and where each of their q-grams stands."""
+    """Some benchmark items, one after the other, and where each of their q-grams stands."""
 
     def __init__(self, items: list[tuple[int | None, str]], search: Search, fold: Folding):
         self.search, self.fold = search, fold
-        self.item_ids = [item_id for item_id, _ in items]
-        cut = [search.passages(fold(code_points(f"{text} "))[0][:-1]) for _, text in items]
-        passages = [passage for some in cut for passage in some]
-        self.items = np.repeat(np.arange(len(items)), [len(some) for some in cut] or 0)
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
+        folded = [(item_id, fold(code_points(f"{text} "))[0][:-1]) for item_id, text in items]
+        folded = [(item_id, codes) for item_id, codes in folded if len(codes) >= search.min_chars]
+        self.item_ids = [item_id for item_id, _ in folded]
+        self.codes = np.concatenate([code_points(""), *(codes for _, codes in folded)])
+        sizes = np.array([len(codes) for _, codes in folded], np.int64)
+        self.items = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+
+        # Of each item's passages: their length, and where in ``codes`` the first and last start.
+        self.lengths = np.minimum(sizes, search.passage_chars)
+        self.first_starts = offsets(sizes)[:-1]
+        self.last_starts = self.first_starts + sizes - self.lengths
         self.budgets = search.edit_budget(self.lengths)
         self.bounds = self.lengths + 1 - (self.budgets + 1) * search.q
+        self.most_edits = int(search.edit_budget(np.array(search.passage_chars)))
+        self.group_size = max(search.passage_chars // 2, 1)
 
-        width = search.passage_chars
-        self.passages = np.zeros((len(passages), width), np.uint32)
-        for row, passage in zip(self.passages, passages):
-            row[: len(passage)] = passage
-        places = ranges(np.arange(len(passages)) * width, self.lengths - search.q + 1)
-        grams = self._gram_hashes(self.passages.ravel())[places]
+        places = ranges(self.first_starts, sizes - search.q + 1)
+        grams = self._gram_hashes(self.codes)[places]
         distinct, counts = np.unique(grams, return_counts=True)
         self.grams, self.counts, self.firsts = pd.Index(distinct), counts, offsets(counts)
         self.sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self.sieve[distinct >> (32 - _SIEVE_BITS)] = True
-
-        # Adding a text position to a posting gives the passage and, below it, the diagonal.
-        passage, position = np.divmod(places[np.argsort(grams)], width)
-        self.postings = (passage << 32) - position
+        self.postings = places[np.argsort(grams)]
+        self.places_in_item = self.postings - self.first_starts[self.items[self.postings]]
 
     def leaks(self, texts: list[str]) -> list[list[tuple]]:
         """The leaks of each text."""
@@ -165,10 +162,10 @@ class PassageIndex:
         folded, origins = self.fold(joined)
 
         runs: list[list[int]] = []
-        for passages, diagonals in self._candidate_bands(folded):
-            for at in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
+        for groups, diagonals in self._candidate_bands(folded):
+            for at in range(0, len(groups), _ALIGNMENTS_AT_ONCE):
                 some = slice(at, at + _ALIGNMENTS_AT_ONCE)
-                runs += _merged(self._align(folded, passages[some], diagonals[some]).tolist())
+                runs += self._verified(folded, groups[some], diagonals[some])
 
         found: list[list[tuple]] = [[] for _ in texts]
         for item, first, stop, edits in _merged(runs):
@@ -187,7 +184,12 @@ class PassageIndex:
         return hashes
 
     def _candidate_bands(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Passages and diagonals near which a band has as many shared q-grams as the lemma asks."""
+        """Groups of passages, by their first start, and bands that have the q-grams for a match.
+
+        A band is named by its least diagonal. Each overlaps the next by half, so that one of them
+        has all the q-grams of a match.
+        """
+        step = self.most_edits + 1
         hashes = self._gram_hashes(text)
         places = np.flatnonzero(self.sieve.take(hashes >> (32 - _SIEVE_BITS)))
         grams = self.grams.get_indexer(hashes[places])
@@ -196,33 +198,65 @@ class PassageIndex:
             reach = places[piece.stop - 1] + 2 * self.search.passage_chars
             piece = slice(piece.start, np.searchsorted(places, reach))
             counts = self.counts[grams[piece]]
-            hits = self.postings[ranges(self.firsts[grams[piece]], counts)]
-            hits += np.repeat(places[piece], counts)
-            hits.sort()
-            passages = hits >> 32
-            last_needed = np.arange(len(hits)) + self.bounds[passages] - 1
-            spread = np.append(hits, np.iinfo(np.int64).max).take(last_needed, mode="clip") - hits
-            bands = hits[spread <= self.budgets[passages]]
-            bands -= (bands & 0xFFFFFFFF) % (self.budgets.max() + 1)
-            yield np.divmod(pd.unique(bands), 1 << 32)
+            entries = ranges(self.firsts[grams[piece]], counts)
+            diagonals = np.repeat(places[piece], counts) - self.places_in_item[entries]
 
-    def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Rows of item, start, end and edits for the candidates that are within their budget.
+            # A hit holds its band and, below it, its place in ``codes``.
+            hits = (diagonals // step << 32) + self.postings[entries]
+            hits = np.concatenate([hits, hits - (1 << 32), [np.iinfo(np.int64).max]])
+            hits.sort()
+            bands, groups = np.divmod(self._retained_groups(hits), 1 << 32)
+            yield groups, bands * step
+
+    def _retained_groups(self, hits: np.ndarray) -> np.ndarray:
+        """The band and group of each passage with enough hits. A sentinel ends the sorted hits."""
+        items = self.items[hits[:-1] & 0xFFFFFFFF]
+        last_needed = hits.take(np.arange(len(items)) + self.bounds[items] - 1, mode="clip")
+        slack = self.lengths[items] - self.search.q - (last_needed - hits[:-1])
+        enough = np.flatnonzero(slack >= 0)
+        items, slack = items[enough], slack[enough]
+        bands, places = np.divmod(hits[enough], 1 << 32)
+
+        origins = self.first_starts[items]
+        starts = np.clip([places - slack, places], origins, self.last_starts[items])
+        first, last = (starts - origins) // self.group_size
+        counts = last - first + 1
+        groups = ranges(first, counts) * self.group_size
+        return pd.unique(np.repeat((bands << 32) + origins, counts) + groups)
+
+    def _verified(
+        self, text: np.ndarray, groups: np.ndarray, diagonals: np.ndarray
+    ) -> Iterator[list[int]]:
+        """Runs of item, start, end and edits: the groups' passages that are within their budget."""
+        items = self.items[groups]
+        sizes = np.minimum(self.last_starts[items] - groups + 1, self.group_size)
+        shared = self._align(text, groups + sizes - 1, self.lengths[items] - sizes + 1, diagonals)
+        hopeful = shared[:, -1] <= self.budgets[items]
+        groups, sizes, diagonals = groups[hopeful], sizes[hopeful], diagonals[hopeful]
+        for some in pieces(sizes, _ALIGNMENTS_AT_ONCE):
+            starts = ranges(groups[some], sizes[some])
+            items, bands = self.items[starts], np.repeat(diagonals[some], sizes[some])
+            matches = self._align(text, starts, self.lengths[items], bands)
+            yield from _merged(matches[matches[:, -1] <= self.budgets[items]].tolist())
+
+    def _align(
+        self, text: np.ndarray, starts: np.ndarray, lengths: np.ndarray, diagonals: np.ndarray
+    ) -> np.ndarray:
+        """Rows of item, start, end and edits: the best match in its band for each part of an item.
 
         The band covers a whole budget on both sides of the diagonals that a candidate stands for.
         A cell holds its edits times the band's width plus the column that its path started in.
         """
-        budget = self.budgets.max()
-        width = 3 * budget + 1
-        corner = diagonals - budget
-        steps = np.arange(self.search.passage_chars + width)[:, None]
+        items = self.items[starts]
+        width = 3 * self.most_edits + 1
+        corner = diagonals + starts - self.first_starts[items] - self.most_edits
+        steps = np.arange(lengths.max() + width)[:, None]
         windows = text.take(corner + steps, mode="clip")
-        lengths = self.lengths[passages]
         columns = np.arange(width, dtype=np.int32)[:, None]
         edit = np.int32(width)
-        cells = np.repeat(columns, len(passages), axis=1)
+        cells = np.repeat(columns, len(starts), axis=1)
         last_cells = np.empty_like(cells)
-        for row, characters in enumerate(self.passages[passages].T):
+        for row, characters in enumerate(self.codes.take(starts + steps[:-width], mode="clip")):
             above = cells
             cells = above + (windows[row : row + width] != characters) * edit
             np.minimum(cells[:-1], above[1:] + edit, out=cells[:-1])
@@ -230,8 +264,7 @@ class PassageIndex:
             last_cells[:, lengths == row + 1] = cells[:, lengths == row + 1]
         edits, first = np.divmod(last_cells.min(axis=0), width)
         end = corner + last_cells.argmin(axis=0) + lengths
-        matches = np.column_stack([self.items[passages], corner + first, end, edits])
-        return matches[edits <= self.budgets[passages]]
+        return np.column_stack([items, corner + first, end, edits])
 
 
 def _merged(matches: list[list[int]]) -> list[list[int]]:

@@ -13,14 +13,21 @@ from tests.llm.corpus import assert_rows_pass_through, awkward_documents, docume
 ITEM = "item_id long, text string"
 
 
-def least_edits(passage, text):
-    """The edit distance between a passage and the part of a text that is most like it."""
-    row = np.zeros(len(text) + 1, int)
-    columns = np.arange(len(row))
-    for number, character in enumerate(passage, start=1):
-        row = np.append(number, np.minimum(row[:-1] + (text != character), row[1:] + 1))
-        row = np.minimum.accumulate(row - columns) + columns
-    return row.min()
+def least_edits(passages, text):
+    """The edit distance between each passage and the part of a text that is most like it."""
+    rows = np.zeros((len(passages), len(text) + 1), int)
+    columns = np.arange(len(text) + 1)
+    for characters in np.array(passages).T:
+        inner = np.minimum(rows[:, :-1] + (text != characters[:, None]), rows[:, 1:] + 1)
+        rows = np.hstack([rows[:, :1] + 1, inner])
+        rows = np.minimum.accumulate(rows - columns, axis=1) + columns
+    return rows.min(axis=1)
+
+
+def every_passage(item, search):
+    starts = range(max(len(item) - search.passage_chars, 0) + 1)
+    passages = [code_points(item[start : start + search.passage_chars]) for start in starts]
+    return passages if len(item) >= search.min_chars else []
 
 
 def edited(draw, text, edits):
@@ -31,7 +38,7 @@ def edited(draw, text, edits):
 
 
 @pytest.mark.parametrize("hits_at_once", [1 << 20, 40])
-@pytest.mark.parametrize("search", [Search(), Search(30, 7, 12, 0.2, 3)])
+@pytest.mark.parametrize("search", [Search(), Search(30, 12, 0.2, 3)])
 def test_the_filter_loses_no_match(monkeypatch, search, hits_at_once):
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
     draw = random.Random(1)
@@ -48,14 +55,26 @@ def test_the_filter_loses_no_match(monkeypatch, search, hits_at_once):
     found = PassageIndex(items, search, Folding()).leaks(texts)
     for text, leaks in zip(texts, found):
         for item_id, item in items:
-            passages = search.passages(code_points(item))
-            distances = [least_edits(passage, code_points(text)) for passage in passages]
+            passages = every_passage(item, search)
+            distances = least_edits(passages, code_points(text))
             budget = search.edit_budget(np.array(min(len(item), search.passage_chars)))
             expected = min((edits for edits in distances if edits <= budget), default=None)
             assert min((leak[3] for leak in leaks if leak[0] == item_id), default=None) == expected
     assert 10 < sum(map(bool, found)) < len(texts)
 
 
+@pytest.mark.parametrize("edits", [0, 2, 4, 8, 11])
+def test_an_excerpt_is_found_wherever_it_starts(edits):
+    draw, search = random.Random(edits), Search()
+    other, item, noise = ("".join(draw.choices("abcdefghijkl", k=n)) for n in (95, 165, 30))
+    texts = [noise[: at % 30] + edited(draw, item[at : at + 80], edits) + noise for at in range(86)]
+    found = PassageIndex([(0, other), (1, item)], search, Folding()).leaks(texts)
+    passages = every_passage(item, search)
+    for text, leaks in zip(texts, found):
+        least = least_edits(passages, code_points(text)).min()
+        assert [(leak[0], leak[3]) for leak in leaks] == ([(1, least)] if least <= 8 else [])
+
+
 @pytest.mark.parametrize("block_chars", [1 << 20, 300])
 def test_leaks_are_found_and_placed(spark, block_chars):
     items = [(n, prose(n, 40)) for n in range(3)] + [(3, "Yes."), (4, None), (None, prose(9, 40))]
