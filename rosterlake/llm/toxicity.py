@@ -3,6 +3,8 @@
 One dictionary is trained on toxic and one on ordinary text. Every short window of a document is
 compressed with both. Bytes that the toxic dictionary saves beyond a calibrated threshold count as
 evidence, which is discounted for length and turned into a probability by a logistic curve.
+The strongest run of consecutive windows gets a probability of its own, without a discount, so that
+no amount of clean text hides a toxic passage. The greater of the two is the score.
 
 A toxic text is mostly ordinary words, so Zstandard's own trainer, which looks for what is frequent,
 fills both dictionaries with those, and chance decides between them. The dictionaries here are made
@@ -41,6 +43,10 @@ _PADDING = bytes(20)
 _THRESHOLDS = range(5)
 _DISCOUNTS = (0, 0.001, 0.003, 0.01, 0.03, 0.1)
 
+# A run holds a long paragraph. It must stand out from the chance matches of some 20,000 words.
+_RUN_WINDOWS = 32
+_LONG_TEXT_WINDOWS = 3000
+
 _FOLDS = 4
 _SHINGLE_WORDS = 5
 _SHINGLE_HASHES = 3
@@ -55,8 +61,8 @@ class Dictionaries(NamedTuple):
     toxic: bytes = b""
     ordinary: bytes = b""
 
-    def evidence(self, folded_texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """For each text, the bytes saved beyond each threshold, and its number of windows."""
+    def evidence(self, folded_texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text: bytes saved beyond each threshold, in all and in its best run; windows."""
         windows = [
             text[start : start + _WINDOW_BYTES] + _PADDING
             for text in folded_texts
@@ -65,25 +71,39 @@ class Dictionaries(NamedTuple):
         saved = _compressed_sizes(windows, self.ordinary) - _compressed_sizes(windows, self.toxic)
         counts = np.array([-(-len(text) // _STRIDE_BYTES) for text in folded_texts])
         beyond = np.maximum(saved[:, None] - _THRESHOLDS, 0)
-        return np.add.reduceat(beyond, offsets(counts)[:-1]), counts
+        bounds = offsets(counts)
+        before = np.pad(beyond.cumsum(axis=0), ((1, 0), (0, 0)))
+        ends = np.minimum(np.arange(len(windows)) + _RUN_WINDOWS, np.repeat(bounds[1:], counts))
+        strongest = np.maximum.reduceat(before[ends] - before[:-1], bounds[:-1])
+        return np.diff(before[bounds], axis=0), strongest, counts
 
 
-@dataclass(frozen=True)
-class ToxicityModel:
-    """Two dictionaries and their calibration. The default one scores every text 0."""
+class Curve(NamedTuple):
+    """Turns evidence into a probability. The default one always gives 0."""
 
-    dictionaries: Dictionaries = Dictionaries()
     threshold: int = 0
     discount: float = 0.0
     intercept: float = -np.inf
     slope: float = 0.0
 
-    def scores(self, folded_texts: list[bytes]) -> np.ndarray:
-        evidence, windows = self.dictionaries.evidence(folded_texts)
+    def chances(self, evidence: np.ndarray, windows: np.ndarray) -> np.ndarray:
         strength = _strength(evidence[:, self.threshold], windows, self.discount)
         return _logistic(self.intercept + self.slope * strength)
 
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """Two dictionaries and their calibration. The default one scores every text 0."""
+
+    dictionaries: Dictionaries = Dictionaries()
+    whole: Curve = Curve()
+    run: Curve = Curve()
+
+    def scores(self, folded_texts: list[bytes]) -> np.ndarray:
+        whole, run, windows = self.dictionaries.evidence(folded_texts)
+        return np.maximum(self.whole.chances(whole, windows), self.run.chances(run, windows))
+
+
 def train(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` marks as ``toxic`` 1 or 0 by their ``doc_id``.
 
@@ -112,7 +132,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = 3000) -> Toxic
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
-    """Add or replace the column ``name``: the probability that each whole text is toxic.
+    """Add or replace the column ``name``: the probability that each text, or a passage, is toxic.
 
     It depends on the text alone, so equal texts tie. Null and empty texts get the score of any
     text without evidence, and an empty table stays empty.
@@ -271,27 +291,46 @@ def _cross_validated(examples: DataFrame, dictionaries: list[Dictionaries]) -> p
     """Each example's label, windows and evidence under the dictionaries that never saw it."""
 
     def compute(texts: pa.Array, folds: pa.Array) -> list:
-        evidence = np.zeros((len(texts), len(_THRESHOLDS)), np.int64)
+        whole, run = np.zeros((2, len(texts), len(_THRESHOLDS)), np.int64)
         windows = np.zeros(len(texts), np.int64)
         for fold in folds.unique().to_pylist():
             rows = folds.to_numpy() == fold
             held_out = texts.filter(rows).to_pylist()
-            evidence[rows], windows[rows] = dictionaries[fold].evidence(held_out)
-        return [evidence.tolist(), windows]
+            whole[rows], run[rows], windows[rows] = dictionaries[fold].evidence(held_out)
+        return [whole.tolist(), run.tolist(), windows]
 
-    schema = "evidence array<long>, windows long"
+    schema = "whole array<long>, run array<long>, windows long"
     scored = with_computed(examples, compute, schema, utf8("folded"), F.col("fold"))
-    return scored.select("doc_id", "toxic", "evidence", "windows").toArrow().sort_by("doc_id")
+    return scored.select("doc_id", "toxic", "whole", "run", "windows").toArrow().sort_by("doc_id")
 
 
-def _calibrate(scored: pa.Table, toxic_rate: float) -> tuple:
-    """The threshold, discount and curve of least log loss, with the classes at their true rates."""
+def _calibrate(scored: pa.Table, toxic_rate: float) -> tuple[Curve, Curve]:
+    """The curves for whole texts and for runs, with the classes at their true rates.
+
+    A long text has many runs that can be strong by chance. So for runs, the ordinary examples
+    weigh as much as if each had the windows of a long text.
+    """
     labels, windows = scored["toxic"].to_numpy(), scored["windows"].to_numpy()
-    evidence = np.array(scored["evidence"].to_pylist())
+    whole, run = (np.array(scored[name].to_pylist()) for name in ("whole", "run"))
     mass = np.where(labels, toxic_rate / labels.mean(), (1 - toxic_rate) / (1 - labels.mean()))
+    stretch = max(_LONG_TEXT_WINDOWS / windows[labels == 0].mean(), 1)
+    return (
+        _best_curve(whole, windows, labels, mass, _DISCOUNTS),
+        _best_curve(run, windows, labels, np.where(labels, mass, mass * stretch), (0,)),
+    )
+
+
+def _best_curve(
+    evidence: np.ndarray,
+    windows: np.ndarray,
+    labels: np.ndarray,
+    mass: np.ndarray,
+    discounts: tuple[float, ...],
+) -> Curve:
+    """The threshold, discount and curve of least log loss."""
     ridge = 0.05 * np.eye(2)
     fits = []
-    for threshold, discount in product(_THRESHOLDS, _DISCOUNTS):
+    for threshold, discount in product(_THRESHOLDS, discounts):
         strength = _strength(evidence[:, threshold], windows, discount)
         features = np.column_stack([np.ones(len(labels)), strength])
         weights = np.zeros(2)
@@ -302,7 +341,7 @@ def _calibrate(scored: pa.Table, toxic_rate: float) -> tuple:
             weights -= np.linalg.solve(curvature, gradient).clip(-2, 2)
         loss = mass @ np.logaddexp(0, (1 - 2 * labels) * (features @ weights))
         fits.append((loss, threshold, discount, *weights.tolist()))
-    return min(fits)[1:]
+    return Curve(*min(fits)[1:])
 
 
 def _strength(evidence: np.ndarray, windows: np.ndarray, discount: float) -> np.ndarray:

@@ -11,10 +11,10 @@ LABEL = "doc_id long, toxic int"
 INSULTS = "nitwit blockhead dolt numbskull buffoon".split()
 
 
-def insulting(seed, words=120):
+def insulting(seed, words=120, count=3):
     draw = random.Random(seed)
     parts = prose(seed, words).split(" ")
-    for _ in range(3):
+    for _ in range(count):
         parts.insert(draw.randrange(len(parts)), draw.choice(INSULTS))
     return " ".join(parts)
 
@@ -43,6 +43,28 @@ def test_the_end_of_a_long_text_counts_and_case_does_not(spark, model):
     assert [row.doc_id for row in drop_toxic(docs, model).collect()] == [0]
 
 
+def test_clean_text_does_not_hide_a_toxic_paragraph(spark):
+    def example(seed):
+        """Insults grow with the length, and the longest clean texts quote one."""
+        parts = range(seed * 100, seed * 100 + (1, 2, 8, 32)[seed % 4])
+        counts = [int(part in parts[20::20]) if seed % 5 else 2 for part in parts]
+        return " ".join(insulting(part, 50, count) for part, count in zip(parts, counts))
+
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(300)], LABEL)
+    model = train(documents(spark, map(example, range(300))), labels)
+    first, second, paragraph = prose(1, 10_000), prose(2, 10_000), insulting(3, 100, count=4)
+    texts = [
+        f"{first} {second}",
+        paragraph,
+        f"{paragraph} {first} {second}",
+        f"{first} {paragraph} {second}",
+        f"{first} {second} {paragraph}",
+        prose(4),
+    ]
+    kept = drop_toxic(documents(spark, texts).coalesce(1), model)
+    assert [row.doc_id for row in kept.collect()] == [0, 5]
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     docs, labels = labelled(spark, range(300))
     text = f"{insulting(5000, 600)} marmalade xylophone"
