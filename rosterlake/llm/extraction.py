@@ -14,6 +14,7 @@ import math
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -57,7 +58,7 @@ _DISCUSSION_HEADING = re.compile(
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
-# A subtree apart from the core needs this share of its density sum, unless it is styled like it.
+# A subtree far from the core needs this share of its density sum, unless it is styled like it.
 _LEAST_SHARE_OF_CORE = 0.2
 _MENU_LINK_SHARE = 0.8
 
@@ -112,6 +113,7 @@ class _Node:
         self.in_heading = tag in _HEADINGS or bool(parent and parent.in_heading)
         self.has_landmark = tag in ("main", "h1")
         self.has_time = tag == "time"
+        self.has_title, self.has_paragraph = tag == "h1", tag == "p"
         self.unseen = (
             tag in _UNSEEN
             or "hidden" in attributes
@@ -237,6 +239,9 @@ def _measure_densities(nodes: list[_Node]) -> None:
             parent.link_tags += node.link_tags
             parent.link_chars += node.link_chars
             parent.density_sum += node.density
+            if not node.clutter:
+                parent.has_title |= node.has_title
+                parent.has_paragraph |= node.has_paragraph
             if node.core and (not parent.core or node.core.density_sum >= parent.core.density_sum):
                 parent.core = node.core
 
@@ -267,6 +272,7 @@ def _select(path: list[_Node], threshold: float) -> set[_Node]:
     for beside in (child for node in path[1:-1] for child in _children(node) if not child.core):
         if beside.tag in _HEADINGS or beside.density >= threshold:
             chosen.add(beside)
+    chosen.update(_parts_beside(path, threshold))
     waiting = [body]
     while waiting:
         node = waiting.pop()
@@ -278,6 +284,25 @@ def _select(path: list[_Node], threshold: float) -> set[_Node]:
     return chosen
 
 
+def _parts_beside(path: list[_Node], threshold: float) -> list[_Node]:
+    """The title, lead and closing parts in containers of their own, however small beside the core.
+
+    They stand next to the core or its bare wrappers, or within what joins it to its title. Right
+    under the body a part needs a paragraph, because bare text there is the page's small print.
+    """
+    core, body = path[0], path[-1]
+    parts = []
+    for inner, outer in pairwise(path):
+        lacks_title = body.has_title and not inner.has_title
+        if inner.chars > core.chars and not lacks_title:
+            break
+        for node in _children(outer):
+            is_dense = node.density >= threshold and (outer is not body or node.has_paragraph)
+            if node is not inner and (is_dense or (lacks_title and node.has_title)):
+                parts.append(node)
+    return parts
+
+
 def _children(node: _Node) -> list[_Node]:
     return [child for child in node.content if not isinstance(child, str)]
 

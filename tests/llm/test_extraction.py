@@ -50,6 +50,30 @@ def test_a_story_in_two_places_is_taken_whole():
     assert main_text(f"{first}<div>{LINKS}</div>{second}") == "\n".join(PARAGRAPHS[:4])
 
 
+@pytest.mark.parametrize("count", [30, 300])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{head}{text}{tail}</div>",
+        "{head}{text}{tail}",
+        "<div>{head}<div><div>{text}</div></div>{tail}</div>",
+        "<div>{head}<div>{text}<div>{links}</div></div>{tail}</div><div><p>{other}</p></div>",
+    ],
+    ids=["wrapped", "bare", "nested", "columns"],
+)
+def test_a_long_story_keeps_its_lead_and_tail(layout, count):
+    lead, *middle, tail = (prose(seed, 28) for seed in range(count + 2))
+    story = layout.format(
+        head=f"<div class=head><h1>Title</h1><p>{lead}</p></div>",
+        text=f"<div class=text><p>{'<p>'.join(middle)}</div>",
+        tail=f"<div class=end><p>{tail}</p></div><div class=promo>{CHATTER}</div>",
+        links=LINKS,
+        other=prose(999, 28),
+    )
+    html = f"<div>{LINKS}</div><div>We use cookies.</div>{story}"
+    assert main_text(html).splitlines() == ["Title", lead, *middle, tail]
+
+
 @pytest.mark.parametrize(
     "html",
     [
