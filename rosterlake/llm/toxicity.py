@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.llm.batches import Folding, code_points, decoded, offsets, with_computed
+from rosterlake.llm.batches import SPACE, Folding, code_points, decoded, offsets, with_computed
 from rosterlake.llm.columns import let, unused_name, utf8
 from rosterlake.operators.joins import lookup
 from rosterlake.operators.latest import top_rows
@@ -36,6 +36,9 @@ _STRIDE_BYTES = 46
 _MIN_MATCH = 6
 _LONGEST_FRAGMENT = 14
 
+# Brings a short word, with its two spaces, up to a match. Folding leaves no such character.
+_FILLER = ord("_")
+
 # Makes every window worth compressing; one that is not is stored raw, which hides small savings.
 _PADDING = bytes(20)
 
@@ -152,9 +155,16 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = REJECTION_S
 
 
 def _folded(texts: pa.Array, folding: Folding) -> list[bytes]:
-    """Lower-case words, each with a space on both sides."""
+    """Lower-case words, each with a space on both sides and long enough to be matched."""
     words = (folding(code_points(f"{text} "))[0] for text in decoded(texts))
-    return [b" " + codes.tobytes().decode("utf-32-le").encode() for codes in words]
+    return [_filled(b" " + codes.tobytes().decode("utf-32-le").encode()) for codes in words]
+
+
+def _filled(words: bytes) -> bytes:
+    octets = np.frombuffer(words, np.uint8)
+    spaces = np.flatnonzero(octets == SPACE)
+    missing = np.maximum(_MIN_MATCH - 1 - np.diff(spaces), 0)
+    return np.insert(octets, np.repeat(spaces[1:], missing), _FILLER).tobytes()
 
 
 def _sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:

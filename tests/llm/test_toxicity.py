@@ -65,6 +65,19 @@ def test_clean_text_does_not_hide_a_toxic_paragraph(spark):
     assert [row.doc_id for row in kept.collect()] == [0, 5]
 
 
+def test_insults_of_three_letters_or_fewer_are_learned(spark):
+    def text(seed):
+        words = prose(seed).split(" ")
+        for at in (10, 35, 60, 85) if seed % 3 == 0 else ():
+            words.insert(at, ("oaf", "ox", "q")[seed // 3 % 3])
+        return " ".join(words)
+
+    labels = spark.createDataFrame([(n, int(n % 3 == 0)) for n in range(300)], LABEL)
+    model = train(documents(spark, map(text, range(300))), labels)
+    kept = drop_toxic(documents(spark, map(text, range(900, 945))), model).collect()
+    assert [row.doc_id for row in kept] == [n for n in range(45) if n % 3]
+
+
 def test_near_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     docs, labels = labelled(spark, range(300))
     text = f"{insulting(5000, 600)} marmalade xylophone"
