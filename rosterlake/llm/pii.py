@@ -51,7 +51,6 @@ _MENTION = (
     rf"(?:[0-9][ ().-]++(?=[0-9])|[{_TOKEN}])++"
 )
 _WORD = r"\p{L}++"
-_SHORTEST_SEED = len("a@b.c")
 _CONTEXT_CHARS = 64
 _MOST_BROADCAST_PHRASES = 500_000
 _BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
@@ -63,7 +62,8 @@ class Bootstrap:
 
     A pattern needs ``min_support`` different known values. Its confidence is the share of all
     occurrences of its words in the corpus that enclose known values, each weighed by its own
-    confidence, and must reach ``min_confidence``. New values have at least ``min_chars``.
+    confidence, and must reach ``min_confidence``. A new value under ``min_chars`` may mean
+    something else elsewhere, so it counts only where a cue or a confident pattern announces it.
     """
 
     iterations: int = 3
@@ -92,13 +92,10 @@ def redact(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> DataFrame:
 
     Overlapping spans become one mark, named after the first. A text without spans, null included,
     stays as it is, and so do all other columns and the number of rows. Only texts with a mention
-    that is long enough to be a span go through a join.
+    go through a join.
     """
     text, spans = F.col("text"), unused_name(docs, "spans")
-    shortest = min(_SHORTEST_SEED, bootstrap.min_chars)
-    mentions = F.regexp_extract_all(text, F.lit(_MENTION), 0)
-    has_mention = F.exists(mentions, lambda token: F.length(token) >= shortest)
-    may_change = F.when(text.rlike("[0-9@]"), has_mention).otherwise(False)
+    may_change = F.coalesce(text.rlike("[0-9@]"), F.lit(False))
 
     found = _spans_by_document(docs, bootstrap).toDF("key", spans)
     masked = F.when(F.isnull(spans), text).otherwise(_masked(text, F.col(spans)))
@@ -110,16 +107,22 @@ def _spans_by_document(docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     """The ``spans`` of each document ``key`` that has any."""
     with Scratch(docs.sparkSession) as scratch:
         mentions = scratch.materialize(_mentions(docs))
-        known = _known_values(docs, mentions, bootstrap, scratch)
+        known, patterns = _learn(docs, mentions, bootstrap, scratch)
         end = F.col("start") + F.length("value")
         learned = F.array(_span(LEARNED_KIND, F.col("start"), end))
         is_new = (F.size("seeds") == 0) & (F.col("belief") > 0)
         counts = is_new | _is_run_together(bootstrap.min_chars)
         spans = F.when(counts, F.concat("seeds", learned)).otherwise(F.col("seeds"))
         ordered = "transform(sort_array(collect_list(span)), s -> struct(s.kind, s.start, s.end))"
+        short = mentions.where(~_can_spread(bootstrap)).select(
+            "key", learned[0].alias("span"), F.inline("patterns")
+        )
+        enclosed = lookup(short, patterns, ["side", "phrase"], "left_semi")
+        announced = short.where(_is_cue(bootstrap)).unionByName(enclosed)
         return materialize(
             lookup(mentions, known, ["value"])
             .select("key", F.explode(spans).alias("span"))
+            .union(announced.select("key", "span"))
             .distinct()
             .groupBy("key")
             .agg(F.expr(ordered).alias("spans"))
@@ -229,14 +232,23 @@ def _patterns(side: str, outwards: Column) -> Column:
     )
 
 
-def _known_values(
+def _can_spread(bootstrap: Bootstrap) -> Column:
+    """Whether a mention's value is distinctive enough to mean the same wherever it stands."""
+    return (F.size("seeds") > 0) | (F.length("value") >= bootstrap.min_chars)
+
+
+def _is_cue(bootstrap: Bootstrap) -> Column:
+    return (F.col("side") == "before") & F.col("phrase").isin(*bootstrap.cues)
+
+
+def _learn(
     docs: DataFrame, mentions: DataFrame, bootstrap: Bootstrap, scratch: Scratch
-) -> DataFrame:
-    """Each seed and discovered ``value`` with its ``belief``, from 0 to 1."""
+) -> tuple[DataFrame, DataFrame]:
+    """Each seed and discovered ``value`` with its ``belief``, and the confident patterns."""
     is_seed = F.size("seeds") > 0
     seeds = mentions.where(is_seed).select("value", F.lit(1.0).alias("confidence")).distinct()
     edges = scratch.materialize(
-        mentions.where(is_seed | (F.length("value") >= bootstrap.min_chars))
+        mentions.where(_can_spread(bootstrap))
         .select("value", F.inline("patterns"))
         .groupBy("side", "phrase", "value")
         .agg(F.count("*").alias("mentions"))
@@ -244,16 +256,16 @@ def _known_values(
     degrees = edges.groupBy("side", "phrase").count()
     supported = degrees.where(F.col("count") >= bootstrap.min_support)
     occurrences = _occurrences(docs, supported.select("phrase").distinct(), scratch)
-    is_cue = (F.col("side") == "before") & F.col("phrase").isin(*bootstrap.cues)
-    trusted = seeds.union(edges.where(is_cue).select("value", F.lit(1.0)))
+    trusted = seeds.union(edges.where(_is_cue(bootstrap)).select("value", F.lit(1.0)))
 
     def believe(votes: DataFrame) -> tuple[DataFrame, dict]:
         belief = (1 - F.product(1 - F.col("confidence"))).alias("belief")
         return scratch.measured(votes.groupBy("value").agg(belief), values=F.count("*"))
 
     known, size = believe(trusted)
+    patterns = edges.limit(0)
     for _ in range(bootstrap.iterations):
-        patterns = (
+        patterns = scratch.materialize(
             lookup(edges, known, ["value"], "inner")
             .groupBy("side", "phrase")
             .agg(F.count("*").alias("support"), F.expr("sum(belief * mentions) AS hits"))
@@ -267,7 +279,7 @@ def _known_values(
         if grown == size:
             break
         size = grown
-    return known
+    return known, patterns.select("side", "phrase")
 
 
 def _occurrences(docs: DataFrame, phrases: DataFrame, scratch: Scratch) -> DataFrame:

@@ -74,6 +74,19 @@ def test_copies_of_one_seed_prove_no_pattern_but_cues_need_none(spark):
     assert learned(spark, texts) == {"hunter2000"}
 
 
+def test_short_values_are_masked_only_where_they_are_announced(spark):
+    expected = {
+        **{f"Ring me on +1 555 010 100{n}": "Ring me on [PHONE]" for n in range(5)},
+        "Ring me on 4455": "Ring me on [IDENTIFIER]",
+        'password = "abc123"': 'password = "[IDENTIFIER]"',
+        "token 482913, row 482913": "token [IDENTIFIER], row 482913",
+        "passwd: 7": "passwd: [IDENTIFIER]",
+        "Model abc123 costs 4455": "Model abc123 costs 4455",
+    }
+    found = redact(documents(spark, expected)).orderBy("doc_id").collect()
+    assert [row.text for row in found] == list(expected.values())
+
+
 def test_redaction_marks_overlapping_spans_once(spark):
     expected = {
         "\ufeff🦩 a@b.example, é\ufeff10.0.0.1\ufeff": "\ufeff🦩 [EMAIL], é\ufeff[IP]\ufeff",
