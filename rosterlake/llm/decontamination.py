@@ -8,15 +8,18 @@ passages aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters"). Neigh
 are ruled out together if the part that they all share is over the budget. No step loses a match.
 
 The benchmark's index goes to the documents, which stay where they are. A large benchmark is taken
-in blocks of bounded size, one pass over the documents for each.
+in blocks of bounded size, indexed in parallel tasks, with one pass over the documents for each.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import SparkFiles, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +33,14 @@ from rosterlake.llm.batches import (
     with_computed,
 )
 from rosterlake.llm.columns import attach, document_key, unused_name, utf8
-from rosterlake.sources.scratch import materialize
+from rosterlake.sources import files
+from rosterlake.sources.scratch import Scratch, materialize, new_folder
 
 _LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 1 << 12
 _SIEVE_BITS = 22
+_BLOCKS_PER_SHARE = 4
 
 # Stands between two texts. It is no Unicode character, so no passage has it.
 _NO_TEXT = 0x110000
@@ -88,16 +93,17 @@ def drop_contaminated(
 def _searched(docs: DataFrame, benchmark: DataFrame, search: Search, name: str) -> DataFrame:
     """The first block is searched in place. What further ones find is stored and joined."""
 
-    def search_block(rows: DataFrame, index: PassageIndex) -> DataFrame:
-        schema = f"{name} {_LEAKS}"
-        return with_computed(rows, lambda texts: [index.leaks(decoded(texts))], schema, utf8())
+    def search_block(rows: DataFrame, block: _Block) -> DataFrame:
+        return with_computed(rows, block.search, f"{name} {_LEAKS}", utf8())
 
-    indexes = _indexes(benchmark, search)
-    searched = search_block(docs, next(indexes))
+    blocks = _indexed_blocks(benchmark, search)
+    if not blocks:
+        return docs.withColumn(name, F.array().cast(_LEAKS))
+    searched = search_block(docs, blocks[0])
     keyed = docs.select(document_key().alias("key"), "text")
     stored = [
-        materialize(search_block(keyed, index).select("key", F.explode(name).alias("leak")))
-        for index in indexes
+        materialize(search_block(keyed, block).select("key", F.explode(name).alias("leak")))
+        for block in blocks[1:]
     ]
     if stored:
         further = unused_name(searched, "further")
@@ -108,18 +114,52 @@ def _searched(docs: DataFrame, benchmark: DataFrame, search: Search, name: str)
     return searched.withColumn(name, F.sort_array(F.array_distinct(name)))
 
 
-def _indexes(benchmark: DataFrame, search: Search) -> Iterator["PassageIndex"]:
-    """The benchmark in blocks of whole items, fetched one after the other."""
-    fold = Folding()
-    items = benchmark.select(F.col("item_id").cast("long"), utf8()).distinct()
-    block, chars = [], 0
-    for item_id, text in items.toLocalIterator():
-        if block and chars + len(text) > search.block_chars:
-            yield PassageIndex(block, search, fold)
-            block, chars = [], 0
-        block.append((item_id, text.decode(errors="replace")))
-        chars += len(text) + 1
-    yield PassageIndex(block, search, fold)
+@dataclass
+class _Block:
+    """Names a stored index, which a task loads when it first needs it."""
+
+    file_name: str
+
+    @cached_property
+    def index(self) -> "PassageIndex":
+        with pq.ParquetFile(SparkFiles.get(self.file_name)) as stored:
+            return cloudpickle.loads(stored.read(use_threads=False)["index"][0].as_buffer())
+
+    def search(self, texts: pa.Array) -> list:
+        return [self.index.leaks(decoded(texts))]
+
+
+def _indexed_blocks(benchmark: DataFrame, search: Search) -> list[_Block]:
+    """Index the benchmark in tasks, and have Spark hand the executors one file for each block.
+
+    Items are dealt by hash into shares of a few blocks, and a task cuts its share between items.
+    """
+
+    def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        share, fold = pa.Table.from_batches(list(batches)), Folding()
+        for piece in pieces(share["size"].to_numpy(), search.block_chars):
+            items = zip(share["item_id"][piece].to_pylist(), decoded(share["text"][piece]))
+            index = PassageIndex(list(items), search, fold)
+            yield pa.record_batch({"index": [cloudpickle.dumps(index)]})
+
+    spark = benchmark.sparkSession
+    distinct = benchmark.select(F.col("item_id").cast("long"), utf8().alias("text")).distinct()
+    with Scratch(spark) as scratch:
+        sized = distinct.withColumn("size", F.length("text") + 1)
+        items, total = scratch.measured(sized, size=F.sum("size"))
+        if not total["size"]:
+            return []
+        shares = -(-total["size"] // (_BLOCKS_PER_SHARE * search.block_chars))
+        dealt = items.withColumn("share", F.pmod(F.xxhash64("item_id", "text"), F.lit(shares)))
+        indexes = dealt.groupBy("share").applyInArrow(indexed, "index binary")
+        folder = f"{new_folder(spark)}/indexes"
+        indexes.write.option("maxRecordsPerFile", 1).parquet(folder)
+
+    stored = spark.read.schema(indexes.schema).parquet(folder)
+    names = sorted(row.file_name for row in stored.select("_metadata.file_name").collect())
+    for name in names:
+        spark.sparkContext.addFile(files.qualified(spark, f"{folder}/{name}"))
+    return [_Block(name) for name in names]
 
 
 class PassageIndex:

@@ -1,5 +1,6 @@
 """Leaks against a full edit distance table, on benchmark items that are made up and then edited."""
 
+import os
 import random
 
 import numpy as np
@@ -95,6 +96,22 @@ def test_leaks_are_found_and_placed(spark, block_chars):
     assert leaks[0] == [(0, len(lead), len(texts[0]), 0)]
 
 
+def test_the_benchmark_is_indexed_in_tasks(spark, monkeypatch):
+    here, build = os.getpid(), PassageIndex.__init__
+
+    def build_elsewhere(*arguments):
+        if os.getpid() == here:
+            raise AssertionError("an index was built outside the tasks")
+        build(*arguments)
+
+    monkeypatch.setattr(PassageIndex, "__init__", build_elsewhere)
+    texts = [prose(n, 20) for n in range(12)]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), ITEM)
+    rows = with_leaks(documents(spark, texts), benchmark, Search(block_chars=350)).collect()
+    found = {row.doc_id: [leak.item_id for leak in row.leaks] for row in rows}
+    assert found == {n: [n] for n in range(12)}
+
+
 def test_awkward_rows(spark):
     docs, benchmark = awkward_documents(spark), spark.createDataFrame([(1, prose(7))], ITEM)
     rows = assert_rows_pass_through(lambda docs: with_leaks(docs, benchmark), docs, "leaks")
