@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rosterlake.functions.text import read_thousandths
+from rosterlake.functions.text import read_thousandths, thousandths
 
 
 class Stat(NamedTuple):
@@ -67,15 +67,19 @@ def with_points(lines: DataFrame) -> DataFrame:
 def with_points_per_stat(lines: DataFrame, total: str | None = None) -> DataFrame:
     """Add one points column per stat, null where the stat is unreadable. Stats stay text.
 
-    ``total`` names a further column for their sum, which is taken in whole numbers.
+    ``total`` names a further column for their sum, which is taken in whole numbers. Each stat has
+    its own expression, because Spark compiles those but interprets a loop over an array.
     """
-    tenths = tuple(map(_tenths, STATS))
-    weigh = f"zip_with(_stats, array{tenths}, (n, weight) -> {_decimal('n * weight', places=4)})"
-    points = [f"get(_points, {index}) AS {name}" for index, name in enumerate(POINTS_COLUMNS)]
+    units = {f"_{stat.points_column}": stat for stat in STATS}
+    weighed = [f"{thousandths(s.column)} * {_tenths(s)} AS {name}" for name, s in units.items()]
+    points = [
+        f"if({name} = 0, {_decimal('0', 4)}, {_decimal(name, 4)}) AS {stat.points_column}"
+        for name, stat in units.items()
+    ]
     if total:
-        points.append(f"{_decimal(_weighted(STATS), places=4)} AS {total}")
-    counted = lines.withColumn("_stats", read_thousandths(STAT_COLUMNS))
-    return counted.withColumn("_points", F.expr(weigh)).selectExpr(*lines.columns, *points)
+        summed = " + ".join(f"coalesce({name}, 0)" for name in units)
+        points.append(f"{_decimal(summed, 4)} AS {total}")
+    return lines.selectExpr("*", *weighed).selectExpr(*lines.columns, *points)
 
 
 def has_whole_outs(innings: str) -> Column:

@@ -46,16 +46,21 @@ def read_number(text: str) -> Column:
 def read_thousandths(texts: Sequence[str]) -> Column:
     """Like ``read_number`` for many columns, as an array of whole counts of thousandths.
 
-    One loop over an array keeps the generated code small enough for the JVM to compile, and the
-    commonest values get by without the pattern: single digits, and words, which sort after them.
+    One loop over an array keeps the generated code small enough for the JVM to compile.
     """
-    return F.expr(
-        rf"""transform(array({", ".join(texts)}), text -> CASE
-            WHEN text IS NULL OR text >= ':' THEN NULL
-            WHEN octet_length(text) = 1 AND text >= '0' THEN bigint(text) * 1000
-            WHEN text RLIKE r'\A{_NUMBER}\z' THEN bigint(rint(double(text) * 1000))
-        END)"""
-    )
+    return F.expr(f"transform(array({', '.join(texts)}), text -> {thousandths('text')})")
+
+
+def thousandths(text: str) -> str:
+    """SQL for what ``read_number`` reads, as a whole count of thousandths.
+
+    The commonest values need no pattern: single digits, and words, which sort after them.
+    """
+    return rf"""CASE
+        WHEN {text} IS NULL OR {text} = '' OR {text} >= ':' THEN NULL
+        WHEN octet_length({text}) = 1 AND {text} >= '0' THEN bigint({text}) * 1000
+        WHEN {text} RLIKE r'\A{_NUMBER}\z' THEN bigint(rint(double({text}) * 1000))
+    END"""
 
 
 def read_id(text: str) -> Column:

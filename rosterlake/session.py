@@ -10,6 +10,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The JVM only interprets methods over this size, which fused stages on wide tables exceed.
+SMALL_METHODS = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -17,8 +20,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The JVM only interprets methods over this size, which fused stages on wide tables exceed.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
+    **SMALL_METHODS,
 }
 
 # A batch job on one machine gains more from throughput than from short pauses.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rosterlake.operators.shaping import empty_table
+from rosterlake.session import SMALL_METHODS, tuned
 from rosterlake.sources import files, scratch
 from rosterlake.sources.keyed_table import KeyedTable
 from rosterlake.sources.partitions import read_parquet, write_partitions
@@ -65,7 +66,8 @@ class Lake:
         if partition_by:
             write_partitions(rows, self.path(table), [partition_by], replace="all", sort_by=sort_by)
         else:
-            rows.write.parquet(self.path(table), mode="overwrite")
+            with tuned(self.spark, SMALL_METHODS):
+                rows.write.parquet(self.path(table), mode="overwrite")
         return self.read(table, rows.schema)
 
     def publish(self, table: str, rows: DataFrame, **measures: Column) -> DataFrame:
