@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from rosterlake.functions.dates import ALL_DAYS, DayRange, month_of
 from rosterlake.operators.describe import SAMPLE_ROWS
 from rosterlake.operators.latest import top_rows
+from rosterlake.operators.shaping import append_by_name
 from rosterlake.sources.catalog import read_source
 from rosterlake.sources.lake import Lake
 
 METRICS_TABLE = "refined/daily_load_metrics"
 SKETCH_TABLE = "refined/daily_load_sketches"
 
+_COUNTED = {"line_count": "line_id", "player_count": "player_id", "game_count": "game_pk"}
+
 # Sketches of 2 ** 14 registers take at most 16 KiB and have a standard error of 0.8%.
 _SKETCH_BITS = 14
 _SKETCHED = {
@@ -22,26 +25,37 @@ _SKETCHED = {
 
 
 def day_metrics(box_score: DataFrame) -> DataFrame:
-    """Exact counts and a sample of line ids for each daily partition."""
-    lines = box_score.groupBy("line_id", "partition_key", "game_pk", "player_id", "load_time").agg(
-        F.expr("count(*) AS copies")
-    )
-    counts = lines.groupBy("partition_key").agg(
-        F.expr("sum(copies) AS row_count"),
-        F.expr("sum(copies - 1) AS repeated_rows"),
-        F.expr("count(DISTINCT player_id) AS player_count"),
-        F.expr("count(DISTINCT game_pk) AS game_count"),
-        F.expr("sum(if(player_id IS NULL, copies, 0)) AS null_player_rows"),
-        F.expr("sum(if(date(load_time) > partition_key, copies, 0)) AS late_rows"),
+    """Exact counts and a sample of line ids for each daily partition.
+
+    Each kind of id is counted by itself, so no task holds whole lines or several sets of ids.
+    """
+    totals = box_score.groupBy("partition_key").agg(
+        F.expr("count(*) AS row_count"),
+        F.expr("count_if(player_id IS NULL) AS null_player_rows"),
+        F.expr("count_if(date(load_time) > partition_key) AS late_rows"),
         F.expr("max(load_time) AS last_load_time"),
     )
-    ids = box_score.select("partition_key", "line_id").distinct()
-    samples = (
-        top_rows(ids, ["partition_key"], ["line_id"], SAMPLE_ROWS)
+    words = {name: _id_words(box_score, column) for name, column in _COUNTED.items()}
+    counts = (
+        append_by_name(ids.withColumn(name, F.bit_count("bits")) for name, ids in words.items())
         .groupBy("partition_key")
-        .agg(F.expr("sort_array(collect_list(line_id)) AS sample_line_ids"))
+        .agg(*[F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in words])
+    )
+    return (
+        totals.join(counts, "partition_key")
+        .join(_least_ids(words["line_count"]), "partition_key")
+        .selectExpr(
+            "partition_key",
+            "row_count",
+            "row_count - line_count AS repeated_rows",
+            "player_count",
+            "game_count",
+            "null_player_rows",
+            "late_rows",
+            "last_load_time",
+            "ids AS sample_line_ids",
+        )
     )
-    return counts.join(samples, "partition_key")
 
 
 def day_sketches(box_score: DataFrame) -> DataFrame:
@@ -80,6 +94,21 @@ def approx_load_counts(
     return monthly.unionByName(sketches.agg(*figures), allowMissingColumns=True)
 
 
+def _id_words(box_score: DataFrame, column: str) -> DataFrame:
+    """Each day's distinct ids, up to 64 in a row: bit ``n`` stands for the id ``64 * word + n``."""
+    by_word = box_score.groupBy("partition_key", F.expr(f"shiftright({column}, 6) AS word"))
+    return by_word.agg(F.expr(f"bit_or(shiftleft(1L, int({column} & 63))) AS bits"))
+
+
+def _least_ids(words: DataFrame) -> DataFrame:
+    ids = "transform(filter(sequence(0, 63), n -> getbit(bits, n) = 1), n -> 64 * word + n)"
+    return (
+        top_rows(words, ["partition_key"], ["word"], SAMPLE_ROWS)
+        .groupBy("partition_key")
+        .agg(F.expr(f"slice(sort_array(flatten(collect_list({ids}))), 1, {SAMPLE_ROWS}) AS ids"))
+    )
+
+
 def _upsert_days(lake: Lake, name: str, rows: DataFrame) -> DataFrame:
     table = lake.keyed(name, ["partition_key"], rows.schema)
     table.upsert(rows)
