@@ -1,16 +1,29 @@
 """Large sparse linear systems, with the matrix and all vectors held as DataFrames."""
 
+from typing import NamedTuple
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlake.operators.joins import lookup
-from rosterlake.operators.shaping import append_by_name
-from rosterlake.sources.scratch import Scratch, materialize
+from rosterlake.sources.scratch import Scratch, materialize, materialize_measured
 
 _STEPS_PER_PASS = 10
 _MAX_PASSES = 100
 
+# A block has about this many edges at least and at most; in between there is one per core.
+_SMALLEST_BLOCK = 20_000
+_LARGEST_BLOCK = 2_000_000
+
+
+class _Blocks(NamedTuple):
+    """The ``links`` in ``size`` blocks, and the ``routes`` that say which blocks need a node."""
+
+    links: DataFrame
+    routes: DataFrame
+    size: int
+
 
 def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: Column) -> DataFrame:
     """Solve ``value = base + sum of weight * value of source`` over the edges into each ``node``.
@@ -21,44 +34,76 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: Column) ->
 
     Each pass pushes the residual along the edges a few times and then moves to the mix of those
     steps with the least residual (reduced rank extrapolation). Only their inner products are
-    collected.
+    collected. Edges stay in their blocks throughout a pass; a step moves one number per node and
+    block, not one per edge.
     """
     state = materialize(nodes.selectExpr("node", "gain", "0d AS value", "base AS residual"))
-    links = materialize(_links(state, edges))
     if state.isEmpty():
         return state.select("node", "value")
+    blocks = _blocks(state, edges)
     passes = Scratch(nodes.sparkSession)
     for _ in range(_MAX_PASSES):
-        state = _improved(state, links, passes)
+        state = _improved(state, blocks, passes)
         passes.release(keep_last=1)
         if state.agg(F.expr("max(gain * abs(residual))") <= tolerance).first()[0]:
             return state.select("node", "value")
     raise ArithmeticError(f"the system did not converge in {_MAX_PASSES} passes")
 
 
-def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Edges pass on the newest residual; loops keep every residual at its node, one step older."""
-    passing = edges.selectExpr("source AS node", "true AS newest", "target", "weight", "0 AS aging")
-    loops = nodes.selectExpr("node", "node AS target", "1d AS weight", "1 AS aging")
-    return passing.unionByName(loops.withColumn("newest", F.expr("explode(array(true, false))")))
+def _blocks(nodes: DataFrame, edges: DataFrame) -> _Blocks:
+    """Put each edge in the block of its end with fewer edges, so only busy nodes are spread.
 
+    Every node also gets a loop without weight, which ``keeps`` its earlier residuals.
+    """
+    ends = edges.selectExpr("explode(array(source, target)) AS node")
+    degrees, measured = materialize_measured(
+        ends.groupBy("node").count(), edges=F.expr("coalesce(sum(count), 0) div 2")
+    )
+    total, cores = measured["edges"], nodes.sparkSession.sparkContext.defaultParallelism
+    size = max(min(total // _SMALLEST_BLOCK + 1, cores), total // _LARGEST_BLOCK + 1)
+    for end in ("source", "target"):
+        edges = lookup(edges, degrees.toDF(end, f"{end}_degree"), [end])
 
-def _improved(state: DataFrame, links: DataFrame, scratch: Scratch) -> DataFrame:
-    """One pass. A plain step adds the residual to the value, and pushing it gives the next."""
-    trail = state.selectExpr("node", "0 AS age", "residual")
-    for _ in range(_STEPS_PER_PASS):
-        trail = (
-            lookup(links, trail.selectExpr("*", "age = 0 AS newest"), ["node", "newest"], "inner")
-            .groupBy(F.expr("target AS node"), F.expr("age + aging AS age"))
-            .agg(F.expr("sum(weight * residual) AS residual"))
+    def block(node: str) -> str:
+        return f"int(pmod(xxhash64({node}), {size})) AS block"
+
+    quieter = "if((source_degree, source) < (target_degree, target), source, target)"
+    passing = edges.selectExpr(
+        block(quieter), "source AS node", "false AS keeps", "target", "weight"
+    )
+    loops = nodes.selectExpr(
+        block("node"), "node", "true AS keeps", "node AS target", "0d AS weight"
+    )
+    links = materialize(passing.unionByName(loops).repartitionById(size, "block"))
+    return _Blocks(links, materialize(links.select("block", "node", "keeps").distinct()), size)
+
+
+def _pushed(trail: DataFrame, blocks: _Blocks, name: str) -> DataFrame:
+    """Each node's residuals, and under ``name`` what pushing the last of them brings it."""
+    earlier = trail.columns[1:]
+    sent = blocks.routes.join(trail.hint("shuffle_hash"), "node").selectExpr(
+        *blocks.routes.columns,
+        f"if(keeps, 0d, {earlier[-1]}) AS residual",
+        *[f"if(keeps, {step}, NULL) AS {step}" for step in earlier],
+    )
+    links, sent = (rows.repartitionById(blocks.size, "block") for rows in (blocks.links, sent))
+    return (
+        links.join(sent.hint("shuffle_hash"), blocks.routes.columns)
+        .groupBy(F.expr("target AS node"))
+        .agg(
+            *[F.max(step).alias(step) for step in earlier],
+            F.expr(f"sum(weight * residual) AS {name}"),
         )
-    names = [f"r{step}" for step in range(_STEPS_PER_PASS + 1)]
-    by_step = [f"sum(if(age = {age}, residual, 0)) AS {n}" for age, n in enumerate(reversed(names))]
-    side_by_side = (
-        append_by_name([state.drop("residual"), trail])
-        .groupBy("node")
-        .agg(*map(F.expr, ["max(gain) AS gain", "max(value) AS value", *by_step]))
     )
+
+
+def _improved(state: DataFrame, blocks: _Blocks, scratch: Scratch) -> DataFrame:
+    """One pass. A plain step adds the residual to the value, and pushing it gives the next."""
+    names = [f"r{step}" for step in range(_STEPS_PER_PASS + 1)]
+    trail = state.selectExpr("node", f"residual AS {names[0]}")
+    for name in names[1:]:
+        trail = _pushed(trail, blocks, name)
+    side_by_side = state.drop("residual").join(trail, "node")
     products = ", ".join(f"sum(gain * {min(a, b)} * {max(a, b)})" for a in names for b in names)
     stored, measured = scratch.measured(side_by_side, gram=F.expr(f"array({products})"))
     mix = _least_mix(np.reshape(measured["gram"], (len(names), len(names))))
