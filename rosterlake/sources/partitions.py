daily_refresh_chain: write partitions without sorting their rows

Symptom: The daily, monthly and staged writes each sorted all box score lines only to group them by folder. A sort holds its task's rows uncompressed, so these tasks are the first to spill.
Evidence: On 38 MB of input these were the job's largest tasks, with 92, 92 and 117 MB of execution memory at a target of 8 MB of shuffle input a task.
Fix: Unless an order is asked for, partitioned writes stream rows into their files. They are dealt out in at least 128 shares so that a task keeps few files open; large partitions are still split by size.
Effect: at 1 GB of input CPU 2072 -> 2181 s, shuffle 4.28 -> 4.28 GB, spill 0.00 -> 0.00 GB, read 14.24 -> 14.23 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 705 -> 235 MB; at 6 GB of input CPU 7590 -> 7488 s, shuffle 27.21 -> 27.19 GB, spill 1.31 -> 0.00 GB, read 84.65 -> 84.62 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 906 -> 742 MB; with hot keys, at 1 GB of input CPU 2097 -> 2040 s, shuffle 4.34 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 14.41 -> 14.41 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -16,6 +16,11 @@ from rosterlake.sources.parallelism import many_writers
 
 _DAY_PREFIX = "partition_key="
 
+# A write is dealt out in at least this many shares, so that even years of days leave a task only a
+# few files to keep open. Should a task reach the second number, Spark sorts its remaining rows.
+_FEWEST_SHARES = 128
+_MOST_OPEN_FILES = 32
+
 
 def read_parquet(
     spark: SparkSession, *paths: str, schema: StructType | None = None, **options: str | bool
@@ -41,11 +46,22 @@ def write_partitions(
 ) -> None:
     """Write one folder per value of ``columns``, replacing all folders or only the written ones.
 
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
+    Rebalancing gives a small partition one file and splits a large one over many tasks. Without
+    ``sort_by``, rows go straight into their files: sorting them by folder would hold all rows of
+    a task uncompressed, at many times the size by which Spark cuts the tasks.
     """
-    arranged = rows.hint("rebalance", *columns).sortWithinPartitions(*columns, *sort_by)
+    spark = rows.sparkSession
+    fewest = max(_FEWEST_SHARES, spark.sparkContext.defaultParallelism)
+    shares = max(fewest, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    arranged = rows.hint("rebalance", shares, *columns)
+    if sort_by:
+        arranged = arranged.sortWithinPartitions(*columns, *sort_by)
+    few_open_files = {
+        "spark.sql.adaptive.coalescePartitions.minPartitionNum": str(fewest),
+        "spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_FILES),
+    }
     mode = "static" if replace == "all" else "dynamic"
-    with tuned(rows.sparkSession, many_writers(rows)):
+    with tuned(spark, many_writers(rows) | few_open_files):
         writer = arranged.write.option("partitionOverwriteMode", mode)
         writer.parquet(path, mode="overwrite", partitionBy=list(columns))
 
