@@ -50,13 +50,15 @@ def validity_intervals(log: DataFrame) -> DataFrame:
 
 def publish_intervals(lake: Lake, catalog: Catalog) -> DataFrame:
     log = catalog.read("league_transactions")
-    invalid = timed_rows(log).where(f"NOT ({IS_VALID})")
-    with lake.step(TABLE) as facts, ReflectedLog(lake, TABLE).rebuilding(log):
-        intervals = validity_intervals(log)
-        table = lake.keyed(TABLE, KEY, intervals.schema)
-        facts["row_count"], facts["invalid_rows"] = run_together(
-            lake.spark, lambda: table.replace(intervals), invalid.count
-        )
+    judged = timed_rows(log).selectExpr(
+        "*", "fantasy_id AS player_id", f"NOT ({IS_VALID}) AS invalid"
+    )
+    with lake.step(TABLE) as facts:
+        with ReflectedLog(lake, TABLE).rebuilding(judged, "invalid") as flagged:
+            intervals = validity_intervals(log)
+            table = lake.keyed(TABLE, KEY, intervals.schema)
+            facts["row_count"] = table.replace(intervals)
+        facts["invalid_rows"] = flagged.get["invalid"]
     return table.read()
 
 
